@@ -20,6 +20,12 @@ def count_sum(counts: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counts if where is None else F.when(where, counts)), F.lit(0))
 
 
+def active_months(where: Column | None = None) -> Column:
+    """The number of months with payments, in a group within one year. A bit per month spares a distinct count."""
+    bit = F.call_function("shiftleft", F.lit(1), F.col("payment_month"))
+    return F.bit_count(F.bit_or(bit if where is None else F.when(where, bit)))
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null if that is null or 0."""
     return F.try_divide((as_column(part) * 100).cast("double"), as_column(whole).cast("double"))

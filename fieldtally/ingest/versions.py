@@ -1,8 +1,14 @@
-"""Disclosures are republished when a maker corrects them; this keeps the version that stands."""
+"""Disclosures arrive late and are republished when a maker corrects them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.functions.dates import month_boundaries, utc_day
+from fieldtally.functions.measures import percent
+from fieldtally.functions.money import total
+from fieldtally.ingest import cleaning
+from fieldtally.rules import DEFAULT_RULES, CleaningRules
+
 
 def latest_disclosures(disclosures: DataFrame) -> DataFrame:
     """The last received row of each record id, and in ``versions`` the number of its distinct rows.
@@ -19,3 +25,20 @@ def latest_disclosures(disclosures: DataFrame) -> DataFrame:
         .select("record_id", "latest.*", "versions")
         .select(*disclosures.columns, "versions")
     )
+
+
+def reporting_lag(disclosures: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """How many calendar months after the payment each company's valid disclosures were received.
+
+    ``received_pct`` is the share of the company's dollars that was in by then, which tells how far a
+    recent month's total can be trusted. Every version of a record counts, as it does in the staging table.
+    """
+    valid = cleaning.assess(disclosures.where(cleaning.is_tracked(rules)), rules).where(F.isnull("reason"))
+    months_late = month_boundaries("payment_date", utc_day("received_at")).alias("months_late")
+    company = Window.partitionBy("company_name")
+    by_then = F.sum("total_usd").over(company.orderBy("months_late"))
+    return (
+        valid.groupBy("company_name", months_late)
+        .agg(F.count("*").alias("records"), total().alias("total_usd"))
+        .withColumn("received_pct", percent(by_then, F.sum("total_usd").over(company)))
+    )

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.measures import active_months
 from fieldtally.functions.money import total
 from fieldtally.operators.joins import lookup_join
 from fieldtally.rules import REPORT_YEAR
@@ -26,7 +27,7 @@ def account_features(facts: DataFrame, first: int, last: int) -> DataFrame:
         .groupBy(*ACCOUNT, "payment_year")
         .agg(
             total().alias("usd"),
-            F.bit_count(F.bit_or(F.pow(2, "payment_month").cast("int"))).alias("months"),
+            active_months().alias("months"),
             F.max("payment_month").alias("last_month"),
         ),
         "accounts",

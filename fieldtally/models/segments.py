@@ -32,7 +32,9 @@ def segment_surgeons(
     if profiles.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        assigned = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points).transform(points)
+        # The block solver fails when there are fewer distinct profiles than segments.
+        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="segment")
+        assigned = k_means.fit(points).transform(points)
 
     axes = range(len(rules.payment_types))
     profile, centre = F.col("profile"), F.col("centre")

@@ -6,7 +6,7 @@ from fieldtally.ingest import cleaning, disclosure_audits, extract_audits, load,
 from fieldtally.rules import DEFAULT_RULES, REPORT_YEARS, CleaningRules, YearRange
 from fieldtally.sources.extracts import Extract, extracts_in_tables, flawed_lines
 from fieldtally.sources.scratch import materialize
-from fieldtally.sources.store import Store, read_tables
+from fieldtally.sources.store import Store, read_disclosures, read_tables
 from fieldtally.tables import (
     EXTRACT_FILES,
     EXTRACT_LINES,
@@ -17,11 +17,6 @@ from fieldtally.tables import (
 )
 
 
-def read_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published disclosures, under the library's short column names."""
-    return cleaning.with_short_names(Store(spark, data_dir).read(GENERAL_PAYMENTS))
-
-
 def _landed_extracts(spark: SparkSession, data_dir: str, years: YearRange) -> list[Extract]:
     return extracts_in_tables(*read_tables(spark, data_dir, EXTRACT_FILES, EXTRACT_LINES), years)
 
@@ -108,6 +103,11 @@ def latest_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.latest_disclosures(read_disclosures(spark, data_dir))
 
 
+def audit_reporting_lag(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show how late each company's disclosures arrive, and so how complete recent months are."""
+    return versions.reporting_lag(read_disclosures(spark, data_dir), **options)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Profile every text column by program year: nulls, longest value and approximate distinct count."""
     return profiles.column_profile(Store(spark, data_dir).read(GENERAL_PAYMENTS), **options)

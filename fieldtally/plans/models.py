@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.models import forecast, influence, lapse, payment_type, segments
-from fieldtally.plans.ingest import read_disclosures
 from fieldtally.plans.reports import MARKET
-from fieldtally.sources.store import Store, read_tables
+from fieldtally.sources.store import Store, read_disclosures, read_tables
 from fieldtally.tables import FACT_PAYMENTS, RAW_PAYMENTS
 
 

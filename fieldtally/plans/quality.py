@@ -48,6 +48,11 @@ def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.fact_grain(Store(spark, data_dir).read(FACT_PAYMENTS))
 
 
+def check_fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fact rows whose date key contradicts their year, month or quarter."""
+    return constraints.fact_dates(Store(spark, data_dir).read(FACT_PAYMENTS))
+
+
 def diff_staged_against_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the staged records that the warehouse lacks or holds with another amount."""
     return anomalies.staged_differences(*read_tables(spark, data_dir, RAW_PAYMENTS, FACT_PAYMENTS))

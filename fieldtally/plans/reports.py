@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.plans.warehouse import STAR, publish_gold_table
-from fieldtally.reports import accounts, dashboards, estimates, loyalty, market, territories, trends
+from fieldtally.reports import accounts, dashboards, estimates, loyalty, market, slices, territories, trends
 from fieldtally.sources.store import Store, read_tables
 from fieldtally.tables import DIM_COMPANY, DIM_GEOGRAPHY, DIM_SURGEON, FACT_PAYMENTS, GOLD_PAYMENTS, SURGEON_SKETCHES
 
@@ -76,6 +76,11 @@ def focal_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.focal_share_by_state(*read_tables(spark, data_dir, *MARKET))
 
 
+def device_payment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the devices that each company's payments promote, year by year."""
+    return market.device_ranking(*read_tables(spark, data_dir, FACT_PAYMENTS, DIM_COMPANY))
+
+
 def territory_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which states and sales districts grow or decline for the focal company."""
     return territories.territory_scorecard(*read_tables(spark, data_dir, *MARKET))
@@ -91,11 +96,21 @@ def quota_attainment(spark: SparkSession, data_dir: str, **options) -> DataFrame
     return territories.quota_attainment(*read_tables(spark, data_dir, *MARKET), **options)
 
 
+def quota_pacing(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show month by month whether each district is on course for its quota, and what it still needs."""
+    return territories.quota_pacing(*read_tables(spark, data_dir, *MARKET), **options)
+
+
 def monthly_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Give each company's monthly payments with a rolling mean and month-over-month and year-over-year growth."""
     return trends.monthly_trend(*read_tables(spark, data_dir, FACT_PAYMENTS, DIM_COMPANY), **options)
 
 
+def competitor_gap_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show whether the focal company's lead over each competitor is widening or narrowing."""
+    return trends.competitor_gap(*read_tables(spark, data_dir, FACT_PAYMENTS, DIM_COMPANY), **options)
+
+
 def ytd_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give year-to-date payments by company and state, beside the same span a year earlier."""
     return trends.ytd_payments(*read_tables(spark, data_dir, *MARKET))
@@ -148,6 +163,11 @@ def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.slicer_cube(*read_tables(spark, data_dir, *MARKET))
 
 
+def sliced_measures(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Give all the dashboard's measures by territory and period, under any year, company and region filter."""
+    return slices.sliced_measures(*read_tables(spark, data_dir, *MARKET), **options)
+
+
 def approx_unique_surgeons(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store small monthly sketches of the surgeons, and estimate unique surgeons at every level from them."""
     sketches = estimates.surgeon_sketches(*read_tables(spark, data_dir, *MARKET))

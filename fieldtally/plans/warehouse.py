@@ -66,13 +66,16 @@ def upsert_fact_payments(spark: SparkSession, data_dir: str, target: str | None
 
 def repair_fact_grain(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write an inflated fact anew with one row per payment record, without going back to the source files."""
-    repaired = facts.one_row_per_record(Store(spark, data_dir).read(FACT_PAYMENTS))
-    return Store.for_output(spark, target).replace(FACT_PAYMENTS, repaired)
+    store = Store.for_output(spark, target)
+    store.finish_rewrite(FACT_PAYMENTS)
+    return store.replace(FACT_PAYMENTS, facts.one_row_per_record(Store(spark, data_dir).read(FACT_PAYMENTS)))
 
 
 def partition_fact_by_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the fact by year and sorted by company and date, so that filters skip files; summarize the copy."""
-    stored = Store.for_output(spark, target).replace(FACT_PAYMENTS, Store(spark, data_dir).read(FACT_PAYMENTS))
+    store = Store.for_output(spark, target)
+    store.finish_rewrite(FACT_PAYMENTS)
+    stored = store.replace(FACT_PAYMENTS, Store(spark, data_dir).read(FACT_PAYMENTS))
     return stored.groupBy("payment_year", "company_key").agg(
         F.count("*").alias("records"),
         total().alias("total_usd"),

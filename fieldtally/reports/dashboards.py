@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import measures
-from fieldtally.functions.dates import each_between, month_index, month_indexes, month_start
+from fieldtally.functions.dates import month_start
 from fieldtally.functions.money import total, total_or_zero
 from fieldtally.operators.frames import stack
 from fieldtally.operators.ranking import rank_by_amount
 from fieldtally.reports.territories import quota_attainment
+from fieldtally.reports.trends import company_months
 from fieldtally.rules import DEFAULT_QUOTA_PLAN, REPORT_YEAR, REPORT_YEARS, QuotaPlan, YearRange
 from fieldtally.warehouse.star import in_years, with_company, with_market
 
@@ -93,11 +94,7 @@ def trend_page(
     plan: QuotaPlan = DEFAULT_QUOTA_PLAN,
 ) -> DataFrame:
     """Two series: every company's ``monthly`` line without gaps, and every district's yearly ``attainment``."""
-    shown = month_indexes(years)
-    payments = in_years(facts, *years).select("company_key", month_index().alias("month_index"), "payment_usd")
-    grid = companies.select("company_key", each_between(shown[0], shown[-1]).alias("month_index"))
-    months = stack([payments, grid]).groupBy("company_key", "month_index").agg(total_or_zero().alias("total_usd"))
-    monthly = with_company(months, companies).select(
+    monthly = company_months(facts, companies, years).select(
         F.lit("monthly").alias("series"),
         F.col("company_name").alias("label"),
         month_start("month_index").alias("period_start"),

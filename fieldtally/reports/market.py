@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from fieldtally.functions.dates import each_between
 from fieldtally.functions.measures import percent, prior_year
 from fieldtally.functions.money import or_zero, total, total_or_zero
+from fieldtally.functions.text import fold, has_text
+from fieldtally.operators.ranking import rank_by_amount
 from fieldtally.rules import CALENDAR_END, CALENDAR_START
 from fieldtally.warehouse.star import with_company, with_market
 
@@ -74,3 +76,15 @@ def focal_share_by_state(facts: DataFrame, companies: DataFrame, geography: Data
             F.max(F.when(~focal, F.col("usd"))).alias("top_competitor_usd"),
         )
     )
+
+
+def device_ranking(facts: DataFrame, companies: DataFrame) -> DataFrame:
+    """The products that each company promotes: every named device's dollars, reach, rank and share in a year."""
+    totals = (
+        with_company(facts.where(has_text("device_name")), companies)
+        .groupBy("company_name", "payment_year", fold("device_name").alias("device"))
+        .agg(total().alias("total_usd"), F.count_distinct("surgeon_key").alias("surgeons"))
+    )
+    return rank_by_amount(totals, "total_usd", ["company_name", "payment_year"]).select(
+        *totals.columns, F.col("rank").alias("device_rank"), percent("total_usd", "overall_amount").alias("share_pct")
+    )

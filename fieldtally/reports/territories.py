@@ -7,7 +7,7 @@ from fieldtally.functions import measures
 from fieldtally.functions.dates import each_between
 from fieldtally.functions.money import total, total_or_zero
 from fieldtally.operators.frames import stack
-from fieldtally.rules import DEFAULT_QUOTA_PLAN, REPORT_YEARS, QuotaPlan, YearRange
+from fieldtally.rules import DEFAULT_QUOTA_PLAN, REPORT_YEAR, REPORT_YEARS, QuotaPlan, YearRange
 from fieldtally.warehouse.star import focal_company, in_years, with_company, with_geography, with_market
 
 
@@ -66,3 +66,41 @@ def quota_attainment(
             }
         )
     )
+
+
+def quota_pacing(
+    facts: DataFrame,
+    companies: DataFrame,
+    geography: DataFrame,
+    year: int = REPORT_YEAR,
+    plan: QuotaPlan = DEFAULT_QUOTA_PLAN,
+) -> DataFrame:
+    """Month by month, whether each district is on course for its quota, and what each remaining month must bring.
+
+    The quota is phased like the year before, so a district whose season comes late is not called behind in spring.
+    """
+    payments = with_market(in_years(facts, year - 1, year), focal_company(companies), geography)
+    grid = geography.select("sales_district", each_between(1, 12).alias("payment_month"))
+    months = (
+        stack([payments.select("sales_district", "payment_month", "payment_year", "payment_usd"), grid])
+        .groupBy("sales_district", "payment_month")
+        .agg(
+            total_or_zero(where=F.col("payment_year") == year).alias("current"),
+            total_or_zero(where=F.col("payment_year") < year).alias("prior"),
+        )
+        .withColumn("payment_year", F.lit(year))
+    )
+    district = ["sales_district"]
+    so_far = measures.year_to_date("current", district)
+    due_so_far = measures.quota(measures.year_to_date("prior", district), plan)
+    prior_total = F.sum("prior").over(Window.partitionBy(*district, "payment_year"))
+    shortfall = -measures.gap_to_quota(so_far, measures.quota(prior_total, plan))
+    still_needed = F.when(shortfall < 0, 0).otherwise(shortfall).cast("double")
+    return months.select(
+        "sales_district",
+        "payment_month",
+        so_far.alias("ytd_usd"),
+        due_so_far.alias("ytd_quota_usd"),
+        measures.percent(so_far, due_so_far).alias("pace_pct"),
+        F.try_divide(still_needed, 12 - F.col("payment_month")).alias("needed_per_month_usd"),
+    )

@@ -46,6 +46,42 @@ def monthly_trend(facts: DataFrame, companies: DataFrame, years: YearRange = REP
     )
 
 
+def company_months(facts: DataFrame, companies: DataFrame, years: YearRange) -> DataFrame:
+    """Every company's ``total_usd`` in every month of the years, 0 where it paid nothing."""
+    shown = month_indexes(years)
+    payments = in_years(facts, *years).select("company_key", month_index().alias("month_index"), "payment_usd")
+    grid = companies.select("company_key", each_between(shown[0], shown[-1]).alias("month_index"))
+    months = stack([payments, grid]).groupBy("company_key", "month_index").agg(total_or_zero().alias("total_usd"))
+    return with_company(months, companies)
+
+
+def competitor_gap(facts: DataFrame, companies: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
+    """How far the focal company is ahead of each competitor, and whether that lead is growing.
+
+    Trailing twelve-month totals take out the season. ``lead_change_usd`` compares with a year earlier.
+    """
+    trailing = F.sum("total_usd").over(measures.trailing_periods(["company_key"], "month_index")).cast(TOTAL)
+    focal = F.max(F.when(F.col("is_focal"), F.col("competitor_12m_usd"))).over(Window.partitionBy("month_index"))
+    lead = F.col("lead_usd")
+    year_earlier = F.lag(lead, 12).over(Window.partitionBy("company_key").orderBy("month_index"))
+    return (
+        company_months(facts, companies, (years[0] - 2, years[1]))
+        .withColumn("competitor_12m_usd", trailing)
+        .withColumn("focal_12m_usd", focal)
+        .where(~F.col("is_focal"))
+        .withColumn("lead_usd", (F.col("focal_12m_usd") - F.col("competitor_12m_usd")).cast(TOTAL))
+        .select(
+            F.col("company_name").alias("competitor"),
+            month_start("month_index").alias("month_start"),
+            "focal_12m_usd",
+            "competitor_12m_usd",
+            lead,
+            (lead - year_earlier).cast(TOTAL).alias("lead_change_usd"),
+        )
+        .where(F.year("month_start") >= years[0])
+    )
+
+
 def ytd_payments(facts: DataFrame, companies: DataFrame, geography: DataFrame) -> DataFrame:
     """Twelve rows per company, state and year: the month, the year so far, and the same span a year earlier."""
     series = ["company_key", "geo_key"]

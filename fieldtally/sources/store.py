@@ -7,18 +7,21 @@ stop. A table takes one writer at a time.
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.sources import files
 from fieldtally.sources.scratch import scratch_path
-from fieldtally.tables import LONG, Table, schema_of
+from fieldtally.tables import GENERAL_PAYMENTS, LONG, SHORT_NAMES, Table, schema_of
 
 SESSION_CATALOG = "spark_catalog"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_END_OF_LIST = "end"
+# A rewrite notes the partitions that it is about to replace. A note without its last line was cut short.
+_WHOLE_TABLE = "*"
+_END_OF_NOTE = "end"
 
 
 @dataclass(frozen=True)
@@ -49,38 +52,38 @@ class Store:
             files.make_folder(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
+        """Read a table with its declared types; fail rather than return one that is half rewritten."""
+        if self._unfinished(table):
+            raise RuntimeError(f"A rewrite of {self.path(table)} is running or was stopped; if stopped, run it again")
         return self._read(table, self.path(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, with the declared types, and return it as read back."""
-        if self._unfinished_partitions(table):
-            self._note_unfinished(table, [])
-        writer = _writer(table, rows).mode("overwrite")
-        if name := self._catalog_name(table):
-            self.spark.sql(
-                "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :folder",
-                args={"namespace": f"{self.catalog}.{table.namespace}", "folder": f"{self.folder}/{table.namespace}.db"},
-            )
-            writer.option("path", self.path(table)).saveAsTable(name)
+        if self._is_read_by(table, rows):
+            self._rewrite(table, [_WHOLE_TABLE], rows)
         else:
-            writer.save(self.path(table))
-        return self.read(table)
+            if self._unfinished(table):
+                self._note_unfinished(table, [])
+            self._overwrite(table, rows)
+        return self._read(table, self.path(table))
 
     def start_from(self, table: Table, source: Self) -> None:
-        """Copy the table from ``source``, unless an earlier run has already stored it here."""
+        """Get ready to change a table: copy it from ``source``, unless an earlier run has stored it here."""
+        self.finish_rewrite(table)
         copying = f"{self._work_folder(table)}/copying"
-        if self.exists(table) and not files.read_note(self.spark, copying):
-            return
-        files.write_note(self.spark, copying, source.path(table))
-        self.replace(table, source.read(table))
-        files.write_note(self.spark, copying, "")
+        if not self.exists(table) or files.read_note(self.spark, copying):
+            files.write_note(self.spark, copying, source.path(table))
+            self._overwrite(table, source.read(table))
+            files.write_note(self.spark, copying, "")
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        self._require_layout(table)
         _writer(table, rows).mode("append").save(self.path(table))
         self._refresh_catalog(table)
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> None:
         """Replace one partition by those of ``rows`` that belong in it. They must not come from the table."""
+        self._require_layout(table)
         column = table.partition_by
         partition = _typed(table, rows).where(F.col(column).eqNullSafe(value)).drop(column)
         if table.sort_by:
@@ -89,26 +92,25 @@ class Store:
         self._refresh_catalog(table)
 
     def rewrite_partitions(self, table: Table, values: Collection, rows: DataFrame) -> None:
-        """Replace the partitions with these values by ``rows``, which may come from the table itself.
-
-        The rows are staged in full before the table is touched, so a stop never destroys the only
-        copy of a row. Call :meth:`finish_rewrite` before reading the table for another change.
-        """
-        _writer(table, rows).mode("overwrite").save(f"{self._work_folder(table)}/staged")
-        self._note_unfinished(table, [_partition_name(table, value) for value in values])
-        self.finish_rewrite(table)
+        """Replace the partitions with these values by ``rows``, which may come from the table itself."""
+        self._require_layout(table)
+        self._rewrite(table, [_partition_name(table, value) for value in values], rows)
 
     def finish_rewrite(self, table: Table) -> None:
-        """Put the staged partitions in place, if a rewrite has left any."""
-        unfinished = self._unfinished_partitions(table)
+        """Put the staged rows in place, if a rewrite has left any."""
+        unfinished = self._unfinished(table)
         if not unfinished:
             return
         stage = f"{self._work_folder(table)}/staged"
         staged = self._read(table, stage)
-        _writer(table, staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(table))
-        for emptied in set(unfinished) - set(files.list_names(self.spark, stage)):
-            staged.drop(table.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{emptied}")
-        self._refresh_catalog(table)
+        if unfinished == [_WHOLE_TABLE]:
+            self._overwrite(table, staged)
+        else:
+            _writer(table, staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(table))
+            nothing = staged.drop(table.partition_by).limit(0)
+            for emptied in set(unfinished) - set(files.list_names(self.spark, stage)):
+                nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{emptied}")
+            self._refresh_catalog(table)
         self._note_unfinished(table, [])
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -121,17 +123,51 @@ class Store:
         return batches.where(F.col("batch_id") < before).select(*table.columns)
 
     def _read(self, table: Table, path: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
+        return self.spark.read.schema(table.schema).parquet(path).to(table.schema)
+
+    def _is_read_by(self, table: Table, rows: DataFrame) -> bool:
+        if not self.exists(table):
+            return False
+        own = urlparse(files.qualified(self.spark, self.path(table))).path
+        return any(f"{unquote(urlparse(name).path)}/".startswith(f"{own}/") for name in rows.inputFiles())
+
+    def _require_layout(self, table: Table) -> None:
+        """Changing part of a table that is laid out differently would leave old rows beside the new ones."""
+        self.finish_rewrite(table)
+        if not self.exists(table):
+            return
+        path = self.path(table)
+        columns = {name.split("=")[0] if "=" in name else None for name in files.list_names(self.spark, path)}
+        if not files.is_folder(self.spark, path) or columns - {table.partition_by}:
+            raise ValueError(f"{path} is not in the layout of {table.name}; store it with Store.replace first")
+
+    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+        writer = _writer(table, rows).mode("overwrite")
+        if name := self._catalog_name(table):
+            folder = files.qualified(self.spark, f"{self.folder}/{table.namespace}.db")
+            self.spark.sql(
+                "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :folder",
+                args={"namespace": f"{self.catalog}.{table.namespace}", "folder": folder},
+            )
+            writer.option("path", files.qualified(self.spark, self.path(table))).saveAsTable(name)
+        else:
+            writer.save(self.path(table))
+
+    def _rewrite(self, table: Table, partitions: list[str], rows: DataFrame) -> None:
+        """Stage the rows in full before the table is touched, so that a stop never destroys a row's only copy."""
+        _writer(table, rows).mode("overwrite").save(f"{self._work_folder(table)}/staged")
+        self._note_unfinished(table, partitions)
+        self.finish_rewrite(table)
 
     def _work_folder(self, table: Table) -> str:
         return f"{self.folder}/work/{table.name}"
 
-    def _unfinished_partitions(self, table: Table) -> list[str]:
+    def _unfinished(self, table: Table) -> list[str]:
         lines = files.read_note(self.spark, f"{self._work_folder(table)}/unfinished").splitlines()
-        return lines[:-1] if lines[-1:] == [_END_OF_LIST] else []
+        return lines[:-1] if lines[-1:] == [_END_OF_NOTE] else []
 
     def _note_unfinished(self, table: Table, partitions: list[str]) -> None:
-        files.write_note(self.spark, f"{self._work_folder(table)}/unfinished", "\n".join([*partitions, _END_OF_LIST]))
+        files.write_note(self.spark, f"{self._work_folder(table)}/unfinished", "\n".join([*partitions, _END_OF_NOTE]))
 
     def _catalog_name(self, table: Table) -> str | None:
         return f"{self.catalog}.{table.namespace}.{table.name}" if self.catalog and table.namespace else None
@@ -150,6 +186,11 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return [store.read(table) for table in tables]
 
 
+def read_disclosures(spark: SparkSession, folder: str) -> DataFrame:
+    """The published disclosures of a folder, under the library's short column names."""
+    return Store(spark, folder).read(GENERAL_PAYMENTS).withColumnsRenamed(SHORT_NAMES)
+
+
 def _partition_name(table: Table, value: object) -> str:
     """The folder of a partition whose value is a number, a date or null."""
     return f"{table.partition_by}={_NULL_PARTITION if value is None else value}"

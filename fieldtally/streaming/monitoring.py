@@ -46,6 +46,7 @@ def quality_monitor(feed: Feed, store: Store, rules: CleaningRules = DEFAULT_RUL
             (rejected * 100 > tracked * ALARM_PCT).alias("alarm"),
         )
     )
+    store.create_if_absent(DAILY_QUALITY)
     return feed.start(days, store, "quality_monitor", lambda rows, _: store.replace(DAILY_QUALITY, rows), "complete")
 
 
@@ -67,6 +68,7 @@ def monthly_totals(feed: Feed, store: Store, companies: DataFrame) -> StreamingQ
         )
         .withColumn("month_start", month_start("month_index"))
     )
+    store.create_if_absent(MONTHLY_TOTALS)
     return feed.start(totals, store, "monthly_totals", lambda rows, _: store.replace(MONTHLY_TOTALS, rows), "complete")
 
 

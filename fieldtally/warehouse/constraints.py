@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.logic import any_of
+from fieldtally.functions.logic import any_of, first_failure
 from fieldtally.functions.measures import count_sum
 from fieldtally.functions.money import total, total_or_zero
 from fieldtally.functions.text import fold
 from fieldtally.operators.frames import stack
+from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.tables import DIM_COMPANY, DIM_GEOGRAPHY, DIM_SURGEON, FACT_PAYMENTS, LONG, TEXT
 from fieldtally.warehouse.calendar import calendar
 
@@ -131,6 +132,24 @@ def fact_grain(facts: DataFrame) -> DataFrame:
     )
 
 
+def fact_dates(facts: DataFrame) -> DataFrame:
+    """By payment year, the fact rows whose ``date_key`` is no calendar day or contradicts their year, month or quarter.
+
+    Some reports go by the key and others by the three columns, so these rows are why two can disagree.
+    """
+    tests = {
+        "day": F.isnotnull("full_date"),
+        **{part: F.col(part) == F.col(f"payment_{part}") for part in ("year", "month", "quarter")},
+    }
+    return (
+        facts.join(broadcast_if_small(calendar(facts.sparkSession)), "date_key", "left")
+        .withColumn("mismatch", first_failure(tests))
+        .where(F.isnotnull("mismatch"))
+        .groupBy("payment_year", "mismatch")
+        .agg(F.count("*").alias("fact_rows"), total().alias("total_usd"))
+    )
+
+
 def _row_each(rows: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
     """Compute several structs of aggregates in one pass and give each a row, also when there is no input."""
     return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

@@ -1,0 +1,66 @@
+"""The session and the folders of tables that the tests share."""
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldtally.session import build_session
+from fieldtally.warehouse.seeds import company_seed, geography_seed
+from tests.awkward import AwkwardTables
+from tests.support import CLUSTER_LIKE, settings
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    home = tmp_path_factory.mktemp("spark")
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables(1).write(folder, rows=1_200)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    AwkwardTables(1).write(folder, rows=0)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+    """Each set of tables in turn. The awkward one also runs under the settings of a large job."""
+    with settings(spark, CLUSTER_LIKE if request.param == "awkward" else {}):
+        yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def companies(spark: SparkSession) -> DataFrame:
+    return company_seed(spark)
+
+
+@pytest.fixture
+def geography(spark: SparkSession) -> DataFrame:
+    return geography_seed(spark)
