@@ -15,6 +15,7 @@ from fieldtally.refresh import refresh
 from fieldtally.rules import REPORT_YEARS, CleaningRules, QuotaPlan
 from fieldtally.session import build_session
 from fieldtally.sources.extracts import FILE_PATTERNS, ExtractLayout
+from fieldtally.sources.scratch import scratch_scope
 from fieldtally.sources.store import Store
 from fieldtally.streaming import loading, monitoring
 from fieldtally.streaming.feed import Feed
@@ -43,7 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fieldtally").setLevel(logging.INFO)
-    args.handler(build_session(args.master), args)
+    with scratch_scope():
+        args.handler(build_session(args.master), args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--catalog", help="also enter the tables in this catalog, such as spark_catalog")
     full.add_argument("--file-pattern", action="append", help="a name with {year} in it; repeat in order of preference")
     full.add_argument(
-        "--header", type=_pair, action="append", default=[], metavar="COLUMN=HEADER", help="one more header for a column"
+        "--header", type=_pair, action="append", default=[], metavar="COLUMN=HEADER", help="another header for a column"
     )
     full.add_argument("--one-row-per-payment", action="store_true", help="match surgeons on all six attributes")
     full.set_defaults(handler=_refresh)

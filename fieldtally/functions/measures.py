@@ -10,6 +10,7 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldtally.functions.logic import ColumnOrName, as_column, first_label
+from fieldtally.functions.money import total_or_zero
 from fieldtally.rules import QuotaPlan
 from fieldtally.tables import QUOTA, TOTAL
 
@@ -20,6 +21,11 @@ def count_sum(counts: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counts if where is None else F.when(where, counts)), F.lit(0))
 
 
+def totals_by_month(amount: ColumnOrName) -> Column:
+    """An array of twelve totals, January first, with 0 for an empty month."""
+    return F.array(*(total_or_zero(amount, where=F.col("payment_month") == month) for month in range(1, 13)))
+
+
 def active_months(where: Column | None = None) -> Column:
     """The number of months with payments, in a group within one year. A bit per month spares a distinct count."""
     bit = F.call_function("shiftleft", F.lit(1), F.col("payment_month"))

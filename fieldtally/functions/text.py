@@ -9,9 +9,8 @@ from fieldtally.functions.logic import ColumnOrName, all_of, any_of, as_column,
 from fieldtally.rules import LabelRule
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+_SPACE_CODES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = "".join(map(chr, _SPACE_CODES))
 # What the published files write in a field that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "None")
 
@@ -54,9 +53,11 @@ def title_case(text: ColumnOrName) -> Column:
     """Capitalize each letter that follows a non-letter, as in ``O'Fallon`` and ``Winston-Salem``.
 
     ``initcap`` starts words at spaces, so one is put after each non-letter and taken out again.
+    That is slow, and text that is in title case already skips it.
     """
-    spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    text = as_column(text)
+    converted = F.regexp_replace(F.initcap(F.regexp_replace(text, r"(\P{L})", "$1 ")), r"(\P{L}) ", "$1")
+    return F.when(text.rlike(r"\A(?:\p{Lu}\p{Ll}*+(?:\P{L}++|\z))*+\z"), text).otherwise(converted)
 
 
 def label_by_rules(text: Column, rules: Iterable[LabelRule], otherwise: str, case: Callable[[str], str]) -> Column:

@@ -81,12 +81,12 @@ def with_recipient_fields(disclosures: DataFrame, rules: CleaningRules = DEFAULT
             "surgeon_name": strip(F.concat_ws(" ", "covered_recipient_first_name", "covered_recipient_last_name")),
             "npi": or_empty("physician_npi"),
             "specialty": strip(F.coalesce("covered_recipient_specialty_1", F.lit(rules.unknown_specialty))),
-            "city": title_case(strip(or_empty("recipient_city"))),
+            "city": strip(or_empty("recipient_city")),
             "state": _state_code(),
             "hospital_name": strip(or_empty("teaching_hospital_name")),
             "device_name": strip(or_empty("device_name")),
         }
-    )
+    ).withColumn("city", title_case("city"))
 
 
 def validate(disclosures: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -23,16 +23,16 @@ def column_profile(
     def profile(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            (F.count("*") - F.count(name)).alias("null_rows"),
-            F.max(F.length(name)).alias("max_length"),
-            # The sketch ignores empty text, which is a value here.
-            (F.hll_sketch_estimate(distinct_sketch(name)) + F.sign(F.count_if(F.col(name) == "")))
-            .cast("long")
-            .alias("approx_distinct"),
+            F.count_if(F.isnull(f"{name}_length")).alias("null_rows"),
+            F.max(f"{name}_length").alias("max_length"),
+            F.hll_sketch_estimate(distinct_sketch(f"{name}_hash")).alias("approx_distinct"),
         )
 
-    profiles = F.array(*(profile(name) for name in columns if name != by))
-    return published.groupBy(by).agg(profiles.alias("profiles")).select(by, F.inline("profiles"))
+    profiled = [name for name in columns if name != by]
+    # The sketch takes numbers faster than text, and it would ignore empty text, which is a value here.
+    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(f"{name}_hash") for name in profiled)
+    measured = published.select(by, *hashes, *(F.length(name).alias(f"{name}_length") for name in profiled))
+    return measured.groupBy(by).agg(F.array(*map(profile, profiled)).alias("columns")).select(by, F.inline("columns"))
 
 
 def frequent_recipients(disclosures: DataFrame, least_share: float = 0.0015) -> DataFrame:

@@ -11,7 +11,12 @@ from fieldtally.sources.literals import literal_table
 from fieldtally.tables import TEXT, schema_of
 
 # The null counts of the verification and the columns that they watch.
-KEY_COLUMNS = {"null_company": "company_name", "null_usd": "payment_usd", "null_state": "state", "null_date": "payment_date"}
+KEY_COLUMNS = {
+    "null_company": "company_name",
+    "null_usd": "payment_usd",
+    "null_state": "state",
+    "null_date": "payment_date",
+}
 
 
 def verify_by_company(staged: DataFrame) -> DataFrame:

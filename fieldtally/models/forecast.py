@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import each_between
+from fieldtally.functions.measures import totals_by_month
 from fieldtally.functions.money import total_or_zero
 from fieldtally.rules import REPORT_YEARS, YearRange
 from fieldtally.warehouse.star import in_years, with_market
@@ -28,13 +29,12 @@ def forecast_districts(
 
     spread = 12 * sum(months_from_middle(year) ** 2 for year in range(first, last + 1))
     slope = total_or_zero(F.col("usd") * months_from_middle(F.col("payment_year"))).cast("double") / spread
-    month_sums = F.array(*(total_or_zero("usd", F.col("payment_month") == month) for month in range(1, 13)))
     series = (
         with_market(in_years(facts, first, last), companies, geography)
         .groupBy("company_name", "sales_district", "payment_year", "payment_month")
         .agg(total_or_zero().alias("usd"))
         .groupBy("company_name", "sales_district")
-        .agg(slope.alias("monthly_slope"), month_sums.alias("month_sums"))
+        .agg(slope.alias("monthly_slope"), totals_by_month("usd").alias("month_sums"))
     )
     month_mean = F.element_at("month_sums", F.col("month")).cast("double") / year_count
     fitted = month_mean + F.col("monthly_slope") * months_from_middle(last + 1)

@@ -14,7 +14,7 @@ HASHED_CLUES = 1 << 14
 
 
 def clues() -> Column:
-    """The tokens that describe a disclosure: size and evenness of the amount, form, device and every word of the note."""
+    """A disclosure as tokens: size and evenness of the amount, form, device and every word of the note."""
     amount = F.col("payment_usd")
     traits = {
         "size": F.floor(F.log2(F.when(amount > 0, amount)) * 2),
@@ -40,7 +40,8 @@ def infer_payment_types(
         .withColumn("payment_usd", parse_amount("payment_usd"))
         .withColumn("clues", clues())
     )
-    examples = HashingTF(numFeatures=HASHED_CLUES, binary=True, inputCol="clues", outputCol="features").transform(labelled)
+    hasher = HashingTF(numFeatures=HASHED_CLUES, binary=True, inputCol="clues", outputCol="features")
+    examples = hasher.transform(labelled)
     teaches = F.isnotnull("nature") & ~F.col("program_year").eqNullSafe(str(holdout_year))
     training, scored = examples.where(teaches), examples.where(~teaches)
 

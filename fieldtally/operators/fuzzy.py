@@ -14,7 +14,7 @@ from fieldtally.session import shuffle_width
 from fieldtally.sources.scratch import materialize
 
 # The forms with two deletions grow with the square of the length, so longer texts meet on their thirds instead.
-LONGEST_BY_DELETION = 64
+LONGEST_BY_DELETION = 100
 
 
 def pairs_one_edit_apart(entries: DataFrame, key: str, text: str, within: Sequence[str]) -> DataFrame:
@@ -25,10 +25,11 @@ def pairs_one_edit_apart(entries: DataFrame, key: str, text: str, within: Sequen
     so only true pairs meet and the work follows the size of the result, not that of a group.
     """
     stored = materialize(entries, "entries")
+    form = F.xxhash64(*within, _without(F.col(text), F.col("place")))
     shortened = (
         _spread(stored, key)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select(F.col(key).alias("one"), "place", F.xxhash64(*within, _without(F.col(text), F.col("place"))).alias("form"))
+        .select(F.col(key).alias("one"), "place", form.alias("form"))
         # The optimizer does not see how much an explode grows a table, and might broadcast it.
         .hint("merge")
     )

@@ -45,14 +45,19 @@ def lookup_join(
         return rows.join(lookup, list(on), how)
 
     key = F.xxhash64(*on)
-    is_hot = _is_frequent(rows if sample_from is None else sample_from, key)
-    lanes = shuffle_width(spark)
+    hot_keys = _frequent_values(rows if sample_from is None else sample_from, key)
+    if not hot_keys:
+        return rows.join(lookup, list(on), how)
+
+    is_hot, lanes = key.isin(hot_keys), shuffle_width(spark)
     dealt = rows.withColumn("_lane", F.when(is_hot, F.spark_partition_id() % lanes).otherwise(0))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
-def _is_frequent(rows: DataFrame, key: Column) -> Column:
-    """A test for the hot keys of ``rows``, of which there are at most ``1 / HOT_KEY_SHARE``."""
-    sample = rows.select(key.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    return key.isin(sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
+def _frequent_values(rows: DataFrame, key: Column) -> list[int]:
+    """The hot values of ``key``. At most ``1 / HOT_KEY_SHARE`` can be, so only that many counts are collected."""
+    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).select(key.alias("key"))
+    # The largest count of the rollup is its grand total.
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(int(1 / HOT_KEY_SHARE) + 1)
+    return [value for value, count in counts[1:] if count > max(1, counts[0]["count"] * HOT_KEY_SHARE)]

@@ -14,9 +14,9 @@ ROWS_PER_BLOCK = 10_000
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[str] = (), start: int = 1) -> DataFrame:
-    """Add consecutive numbers from ``start``, in the given order or else in any.
+    """Add consecutive numbers from ``start``, in the given order or else in the one that the rows are in.
 
-    The rows are range-partitioned and stored with their place in their partition. Only the size of
+    The sorted rows are stored with their place in their partition. Only the size of
     each partition is collected, to find the number at which it begins.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows

@@ -44,7 +44,8 @@ def bipartite_pagerank(
             scored = edges.withColumn("score", F.lit(1.0))
         else:
             per_lane = scores.select(sender, "score", F.explode(F.sequence(F.lit(0), lanes(sender) - 1)).alias("lane"))
-            scored = edges.withColumn("lane", F.pmod(F.xxhash64(receiver), lanes(sender))).join(per_lane, [sender, "lane"])
+            lane = F.pmod(F.xxhash64(receiver), lanes(sender))
+            scored = edges.withColumn("lane", lane).join(per_lane, [sender, "lane"])
         senders = F.col("weight") if sender == "left" else F.lit(1)
         received = F.sum(senders * F.col("score") / F.col(f"{sender}_degree"))
         scores = scored.groupBy(receiver, f"{receiver}_degree").agg((1 - damping + damping * received).alias("score"))

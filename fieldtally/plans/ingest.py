@@ -85,7 +85,9 @@ def quarantine_invalid_payments(spark: SparkSession, data_dir: str, target: str
     """Store the tracked disclosures that fail validation; return the offending text and the reason."""
     rejected = cleaning.rejected_payments(read_disclosures(spark, data_dir), **options)
     stored = Store.for_output(spark, target).replace(REJECTED_PAYMENTS, cleaning.with_published_names(rejected))
-    return stored.select("record_id", "total_amount_of_payment_usdollars", "date_of_payment", "recipient_state", "reason")
+    return stored.select(
+        "record_id", "total_amount_of_payment_usdollars", "date_of_payment", "recipient_state", "reason"
+    )
 
 
 def audit_cleaning_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:

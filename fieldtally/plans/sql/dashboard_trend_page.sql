@@ -5,7 +5,8 @@ WITH grid AS (
 ),
 paid AS (SELECT company_key, make_date(payment_year, payment_month, 1) AS period_start, payment_usd FROM fact_payments)
 SELECT 'monthly' AS series, company_name AS label, period_start,
-    coalesce(sum(payment_usd), 0)::DECIMAL(24, 2) AS total_usd, NULL::DOUBLE AS attainment_pct, NULL::BOOL AS meets_quota
+    coalesce(sum(payment_usd), 0)::DECIMAL(24, 2) AS total_usd,
+    NULL::DOUBLE AS attainment_pct, NULL::BOOL AS meets_quota
 FROM grid LEFT JOIN paid USING (company_key, period_start)
 GROUP BY ALL
 UNION ALL

@@ -2,7 +2,9 @@
 WITH spellings AS (
     FROM {{screened_payments}}
     WHERE geo_key IS NOT NULL AND description[1] <> ''
-    QUALIFY row_number() OVER (PARTITION BY description ORDER BY surgeon_name, npi, specialty, city, state, hospital_name) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY description ORDER BY surgeon_name, npi, specialty, city, state, hospital_name
+    ) = 1
 )
 SELECT
     row_number() OVER (

@@ -4,7 +4,8 @@ WITH grid AS (
     FROM dim_geography
 ),
 aged AS (
-    SELECT *, make_date(payment_year, payment_month, 1) AS paid_month, datediff('quarter', paid_month, period_start) AS age
+    SELECT *, make_date(payment_year, payment_month, 1) AS paid_month,
+        datediff('quarter', paid_month, period_start) AS age
     FROM grid LEFT JOIN {{market_facts}} USING (sales_district)
 )
 SELECT sales_district, period_start, sum(if(age = 0, payment_usd, 0))::DECIMAL(24, 2) AS total_usd,

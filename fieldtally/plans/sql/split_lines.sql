@@ -1,8 +1,8 @@
 -- The lines of the chosen files, read as Latin-1 and split into fields, with what is wrong with them.
 WITH decoded AS (
     SELECT *,
-        coalesce(array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(line_bytes), '..')], ''), '')
-            AS line
+        [chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(line_bytes), '..')] AS characters,
+        coalesce(array_to_string(characters, ''), '') AS line
     FROM extract_lines JOIN {{chosen_files}} USING (file_name)
 ),
 split AS (

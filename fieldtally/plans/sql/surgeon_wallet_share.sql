@@ -4,7 +4,8 @@ WITH paid AS (
 ),
 wallets AS (
     SELECT surgeon_key, payment_year, sum(usd)::DECIMAL(24, 2) AS total_usd, count(*)::INT AS companies,
-        sum(if(is_focal, usd, 0))::DECIMAL(24, 2) AS focal_usd, 100 * focal_usd / nullif(total_usd, 0) AS focal_share_pct,
+        sum(if(is_focal, usd, 0))::DECIMAL(24, 2) AS focal_usd,
+        100 * focal_usd / nullif(total_usd, 0) AS focal_share_pct,
         first(company_name ORDER BY usd DESC, company_name) AS lead_company
     FROM paid GROUP BY surgeon_key, payment_year
 )

@@ -47,7 +47,8 @@ def refresh(
     facts = load_star(target, staged, companies, geography, match)
     surgeons = target.read(DIM_SURGEON)
 
-    verdict = target.replace(LOAD_VALIDATION, validate_load(staged, facts, surgeons, companies, geography, days)).first()
+    validation = validate_load(staged, facts, surgeons, companies, geography, days)
+    verdict = target.replace(LOAD_VALIDATION, validation).first()
     log.log(logging.WARNING if verdict.alarm else logging.INFO, "Load validation: %s", verdict.asDict())
 
     target.replace(GOLD_PAYMENTS, gold_payments(staged, companies))

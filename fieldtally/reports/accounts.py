@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.dates import month_boundaries
 from fieldtally.functions.measures import percent, percent_to_tenth
 from fieldtally.functions.money import total, total_or_zero, whole_dollars
-from fieldtally.functions.text import fold, folded, has_text
+from fieldtally.functions.text import fold, has_text
 from fieldtally.operators.ranking import rank_by_amount, top_by_amount
 from fieldtally.rules import REPORT_YEAR, TOP_ACCOUNTS
 from fieldtally.warehouse.facts import one_row_per_record
@@ -32,12 +32,14 @@ def surgeon_leaderboard(
     ``pct_rank`` is the percentage of all the company's other accounts that received less.
     """
     payments = with_calendar(with_market(in_years(facts, year), focal_company(companies), geography))
+    compared = {f"folded_{name}": fold(name) for name in ACCOUNT_ATTRIBUTES}
     accounts = (
         _by_payment_type(payments, ["surgeon_key", "company_name", "region", "sales_district"])
         .join(surgeons, "surgeon_key")
-        .groupBy("company_name", folded(ACCOUNT_ATTRIBUTES).alias("account"))
+        .withColumns(compared)
+        .groupBy(*compared, "company_name")
         .agg(F.min(F.struct(*ACCOUNT_ATTRIBUTES)).alias("shown"), *_relationship_measures())
-        .drop("account")
+        .drop(*compared)
     )
     return (
         top_by_amount(accounts, "total_paid", top)

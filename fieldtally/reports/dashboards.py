@@ -1,11 +1,14 @@
 """The tables behind the dashboard's pages and filters."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import measures
 from fieldtally.functions.dates import month_start
 from fieldtally.functions.money import total, total_or_zero
+from fieldtally.operators.distinct import totals_with_distinct
 from fieldtally.operators.frames import stack
 from fieldtally.operators.ranking import rank_by_amount
 from fieldtally.reports.territories import quota_attainment
@@ -19,15 +22,10 @@ def executive_scorecard(facts: DataFrame, companies: DataFrame) -> DataFrame:
 
     The overall row's market share is that of the focal company.
     """
-    by_surgeon = facts.groupBy("payment_year", "company_key", "surgeon_key").agg(total().alias("usd"))
-    selections = (
-        with_company(by_surgeon, companies)
-        .groupingSets([["payment_year", "company_name"], ["payment_year"]], "payment_year", "company_name")
-        .agg(
-            total("usd").alias("total_usd"),
-            F.count_distinct("surgeon_key").alias("unique_surgeons"),
-            total_or_zero("usd", where=F.col("is_focal")).alias("focal_usd"),
-        )
+    by = ["payment_year", "company_name"]
+    sums = {"total_usd": total(), "focal_usd": total_or_zero(where=F.col("is_focal"))}
+    selections = totals_with_distinct(
+        with_company(facts, companies), by, sums, "surgeon_key", "unique_surgeons", groupings=[by, ["payment_year"]]
     )
     overall = F.isnull("company_name")
     market_usd = F.max(F.when(overall, F.col("total_usd"))).over(Window.partitionBy("payment_year"))
@@ -81,9 +79,9 @@ def surgeon_page(facts: DataFrame, surgeons: DataFrame, year: int = REPORT_YEAR)
         .groupBy("visual", F.when(F.col("visual") == "surgeon", F.col("surgeon_key")).alias("surgeon_key"), "label")
         .agg(total("usd").alias("total_usd"))
     )
-    return rank_by_amount(items, "total_usd", ["visual"]).select(
-        *items.columns, F.col("rank").alias("item_rank"), measures.percent("total_usd", "overall_amount").alias("share_pct")
-    )
+    share = measures.percent("total_usd", "overall_amount")
+    ranked = rank_by_amount(items, "total_usd", ["visual"])
+    return ranked.select(*items.columns, F.col("rank").alias("item_rank"), share.alias("share_pct"))
 
 
 def trend_page(
@@ -119,19 +117,9 @@ def gold_by_state(gold: DataFrame) -> DataFrame:
 
 
 def slicer_cube(facts: DataFrame, companies: DataFrame, geography: DataFrame) -> DataFrame:
-    """Dollars, records and exact unique surgeons for each choice of year, company and region; null means any.
-
-    The cube copies each row eight times, so it starts from totals per surgeon and not from payments.
-    """
+    """Dollars, records and exact unique surgeons for each choice of year, company and region; null means any."""
     slicers = ["payment_year", "company_name", "region"]
-    return (
-        with_market(facts, companies, geography)
-        .groupBy(*slicers, "surgeon_key")
-        .agg(total().alias("usd"), F.count("*").alias("records"))
-        .cube(*slicers)
-        .agg(
-            total("usd").alias("total_usd"),
-            F.sum("records").alias("payment_records"),
-            F.count_distinct("surgeon_key").alias("unique_surgeons"),
-        )
-    )
+    choices = [chosen for size in range(len(slicers) + 1) for chosen in combinations(slicers, size)]
+    sums = {"total_usd": total(), "payment_records": F.count("*")}
+    payments = with_market(facts, companies, geography)
+    return totals_with_distinct(payments, slicers, sums, "surgeon_key", "unique_surgeons", groupings=choices)

@@ -7,6 +7,7 @@ from fieldtally.functions.dates import each_between
 from fieldtally.functions.measures import percent, prior_year
 from fieldtally.functions.money import or_zero, total, total_or_zero
 from fieldtally.functions.text import fold, has_text
+from fieldtally.operators.distinct import totals_with_distinct
 from fieldtally.operators.ranking import rank_by_amount
 from fieldtally.rules import CALENDAR_END, CALENDAR_START
 from fieldtally.warehouse.star import with_company, with_market
@@ -20,9 +21,8 @@ def largest_payer(amount: str, where: Column | None = None) -> Column:
 
 def company_totals(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Records, dollars and distinct surgeon keys of each company over all years, largest total first."""
-    totals = facts.groupBy("company_key").agg(
-        F.count("*").alias("records"), total().alias("total_usd"), F.count_distinct("surgeon_key").alias("unique_surgeons")
-    )
+    sums = {"records": F.count("*"), "total_usd": total()}
+    totals = totals_with_distinct(facts, ["company_key"], sums, "surgeon_key", "unique_surgeons")
     return (
         with_company(totals, companies)
         .select("company_name", "records", "total_usd", "unique_surgeons")
@@ -80,11 +80,9 @@ def focal_share_by_state(facts: DataFrame, companies: DataFrame, geography: Data
 
 def device_ranking(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """The products that each company promotes: every named device's dollars, reach, rank and share in a year."""
-    totals = (
-        with_company(facts.where(has_text("device_name")), companies)
-        .groupBy("company_name", "payment_year", fold("device_name").alias("device"))
-        .agg(total().alias("total_usd"), F.count_distinct("surgeon_key").alias("surgeons"))
-    )
+    named = with_company(facts.where(has_text("device_name")), companies).withColumn("device", fold("device_name"))
+    device = ["company_name", "payment_year", "device"]
+    totals = totals_with_distinct(named, device, {"total_usd": total()}, "surgeon_key", "surgeons")
     return rank_by_amount(totals, "total_usd", ["company_name", "payment_year"]).select(
         *totals.columns, F.col("rank").alias("device_rank"), percent("total_usd", "overall_amount").alias("share_pct")
     )

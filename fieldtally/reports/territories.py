@@ -13,7 +13,8 @@ from fieldtally.warehouse.star import focal_company, in_years, with_company, wit
 
 def territory_scorecard(facts: DataFrame, companies: DataFrame, geography: DataFrame) -> DataFrame:
     """The focal company's yearly total and growth in each state and in each sales district."""
-    by_state = with_company(facts, focal_company(companies)).groupBy("geo_key", "payment_year").agg(total().alias("usd"))
+    payments = with_company(facts, focal_company(companies))
+    by_state = payments.groupBy("geo_key", "payment_year").agg(total().alias("usd"))
     return (
         with_geography(by_state, geography)
         .withColumnRenamed("sales_district", "district")

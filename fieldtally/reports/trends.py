@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions import measures
 from fieldtally.functions.dates import each_between, month_index, month_indexes, month_start
 from fieldtally.functions.money import or_zero, total, total_or_zero
+from fieldtally.operators.distinct import totals_with_distinct
 from fieldtally.operators.frames import stack
 from fieldtally.rules import REPORT_YEAR, REPORT_YEARS, YearRange
 from fieldtally.tables import TOTAL
@@ -20,10 +21,10 @@ def monthly_trend(facts: DataFrame, companies: DataFrame, years: YearRange = REP
     rates count rows, so a month without payments shifts them; :func:`prior_year_growth` and
     :func:`rolling_average` go by the calendar instead.
     """
-    dated = with_calendar(facts.where(F.col("date_key").between(years[0] * 10_000, years[1] * 10_000 + 1231)))
-    months = dated.groupBy("company_key", month_index("year", "month").alias("month_index")).agg(
-        total().alias("monthly_total"), F.count_distinct("surgeon_key").alias("active_surgeons")
-    )
+    selected = facts.where(F.col("date_key").between(years[0] * 10_000, years[1] * 10_000 + 1231))
+    dated = with_calendar(selected).withColumn("month_index", month_index("year", "month"))
+    sums = {"monthly_total": total()}
+    months = totals_with_distinct(dated, ["company_key", "month_index"], sums, "surgeon_key", "active_surgeons")
     labels = day_attributes(F.col("month_start"))
     in_time = Window.partitionBy("company_key").orderBy("month_index")
     last_twelve = in_time.rowsBetween(-11, 0)
@@ -91,7 +92,7 @@ def ytd_payments(facts: DataFrame, companies: DataFrame, geography: DataFrame) -
         .agg(total().alias("usd"))
         .repartition(*series)
         .groupBy(*series, "payment_year")
-        .agg(F.array(*(total_or_zero("usd", F.col("payment_month") == month) for month in range(1, 13))).alias("months"))
+        .agg(measures.totals_by_month("usd").alias("months"))
     )
     months = (
         years.withColumn("payment_month", each_between(1, 12))
@@ -162,4 +163,6 @@ def rolling_active_surgeons(facts: DataFrame, companies: DataFrame, years: YearR
             measures.count_sum("count").alias("active_surgeons_12m"),
         )
     )
-    return with_company(counts, companies).select("company_name", "month_start", "active_surgeons", "active_surgeons_12m")
+    return with_company(counts, companies).select(
+        "company_name", "month_start", "active_surgeons", "active_surgeons_12m"
+    )

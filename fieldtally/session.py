@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line behind every column doubles the calls that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One session owns the application. Isolation would make each stream start compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.sources.files import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_scope")
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -37,4 +44,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
+    _made_in_scope.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` made inside this scope, and nothing else.
+
+    A DataFrame that was built on them cannot be used afterwards, so store or show results first.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for spark, path in made:
+            file_system, location = hadoop_path(spark, path)
+            file_system.delete(location, True)

@@ -77,13 +77,13 @@ class Store:
             files.write_note(self.spark, copying, "")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._require_layout(table)
+        self._require_layout(table, table.partition_by)
         _writer(table, rows).mode("append").save(self.path(table))
         self._refresh_catalog(table)
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> None:
         """Replace one partition by those of ``rows`` that belong in it. They must not come from the table."""
-        self._require_layout(table)
+        self._require_layout(table, table.partition_by)
         column = table.partition_by
         partition = _typed(table, rows).where(F.col(column).eqNullSafe(value)).drop(column)
         if table.sort_by:
@@ -93,7 +93,7 @@ class Store:
 
     def rewrite_partitions(self, table: Table, values: Collection, rows: DataFrame) -> None:
         """Replace the partitions with these values by ``rows``, which may come from the table itself."""
-        self._require_layout(table)
+        self._require_layout(table, table.partition_by)
         self._rewrite(table, [_partition_name(table, value) for value in values], rows)
 
     def finish_rewrite(self, table: Table) -> None:
@@ -101,18 +101,24 @@ class Store:
         unfinished = self._unfinished(table)
         if not unfinished:
             return
-        stage = f"{self._work_folder(table)}/staged"
-        staged = self._read(table, stage)
+        staged = self._read(table, f"{self._work_folder(table)}/staged")
         if unfinished == [_WHOLE_TABLE]:
             self._overwrite(table, staged)
         else:
             _writer(table, staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(table))
+            filled = staged.select(table.partition_by).distinct().collect()
             nothing = staged.drop(table.partition_by).limit(0)
-            for emptied in set(unfinished) - set(files.list_names(self.spark, stage)):
+            for emptied in set(unfinished) - {_partition_name(table, value) for (value,) in filled}:
                 nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{emptied}")
             self._refresh_catalog(table)
         self._note_unfinished(table, [])
 
+    def prepare_for_batches(self, *tables: Table) -> None:
+        """Create the tables that a stream appends to; fail if one holds rows that no stream put there."""
+        self.create_if_absent(*tables)
+        for table in tables:
+            self._require_layout(table, "batch_id")
+
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch in a folder of its own, which a replay of the batch overwrites."""
         _writer(table, rows).mode("overwrite").save(f"{self.path(table)}/batch_id={batch_id}")
@@ -131,15 +137,15 @@ class Store:
         own = urlparse(files.qualified(self.spark, self.path(table))).path
         return any(f"{unquote(urlparse(name).path)}/".startswith(f"{own}/") for name in rows.inputFiles())
 
-    def _require_layout(self, table: Table) -> None:
+    def _require_layout(self, table: Table, partition_by: str | None) -> None:
         """Changing part of a table that is laid out differently would leave old rows beside the new ones."""
         self.finish_rewrite(table)
         if not self.exists(table):
             return
         path = self.path(table)
         columns = {name.split("=")[0] if "=" in name else None for name in files.list_names(self.spark, path)}
-        if not files.is_folder(self.spark, path) or columns - {table.partition_by}:
-            raise ValueError(f"{path} is not in the layout of {table.name}; store it with Store.replace first")
+        if not files.is_folder(self.spark, path) or columns - {partition_by}:
+            raise ValueError(f"{path} must be a folder partitioned by {partition_by or 'nothing'}")
 
     def _overwrite(self, table: Table, rows: DataFrame) -> None:
         writer = _writer(table, rows).mode("overwrite")
@@ -155,7 +161,7 @@ class Store:
 
     def _rewrite(self, table: Table, partitions: list[str], rows: DataFrame) -> None:
         """Stage the rows in full before the table is touched, so that a stop never destroys a row's only copy."""
-        _writer(table, rows).mode("overwrite").save(f"{self._work_folder(table)}/staged")
+        _typed(table, rows).write.mode("overwrite").parquet(f"{self._work_folder(table)}/staged")
         self._note_unfinished(table, partitions)
         self.finish_rewrite(table)
 

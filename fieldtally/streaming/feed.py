@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldtally.sources.scratch import scratch_scope
 from fieldtally.sources.store import Store
 from fieldtally.tables import Table
 
@@ -17,6 +18,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,7 +51,7 @@ class Feed:
         """Start or resume the query ``name``. ``write_batch`` must be safe to call twice for a batch."""
         spark = rows.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(write_batch)).trigger(**trigger)
         settings = {key: spark.conf.get(key, None) or value for key, value in STATE_DEFAULTS.items()}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)

@@ -32,7 +32,7 @@ def clean_payments(feed: Feed, store: Store, rules: CleaningRules = DEFAULT_RULE
         rejected = cleaning.rejected_payments(disclosures, rules)
         store.append_batch(REJECTED_PAYMENTS, cleaning.with_published_names(rejected), batch_id)
 
-    store.create_if_absent(RAW_PAYMENTS, REJECTED_PAYMENTS)
+    store.prepare_for_batches(RAW_PAYMENTS, REJECTED_PAYMENTS)
     arriving = cleaning.with_short_names(feed.read(store.spark, GENERAL_PAYMENTS))
     return feed.start(arriving, store, "clean_payments", write_batch)
 
@@ -56,12 +56,13 @@ def load_star(feed: Feed, store: Store, companies: DataFrame, geography: DataFra
         loadable = facts.loadable_payments(staged, companies, geography)
         known = store.read_batches(DIM_SURGEON, before=batch_id)
         last_key = upserts.highest_key(known, "surgeon_key")
-        unseen = surgeons.unseen_surgeons(surgeons.describe_surgeons(loadable), known, last_key)
+        unseen = surgeons.unseen_surgeons(surgeons.spellings(loadable), known, last_key)
         store.append_batch(DIM_SURGEON, unseen, batch_id)
 
         values = facts.fact_values(loadable, known.union(unseen), facts.SurgeonMatch.ALL_ATTRIBUTES)
-        keyed = facts.with_payment_keys(values.coalesce(TASKS_PER_BATCH), after=(batch_id * TASKS_PER_BATCH) << ROW_BITS)
+        range_start = (batch_id * TASKS_PER_BATCH) << ROW_BITS
+        keyed = facts.with_payment_keys(values.coalesce(TASKS_PER_BATCH), after=range_start)
         store.append_batch(FACT_PAYMENTS, keyed, batch_id)
 
-    store.create_if_absent(DIM_SURGEON, FACT_PAYMENTS)
+    store.prepare_for_batches(DIM_SURGEON, FACT_PAYMENTS)
     return feed.start(feed.read(store.spark, RAW_PAYMENTS), store, "load_star", write_batch)

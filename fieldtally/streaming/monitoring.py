@@ -100,8 +100,9 @@ def quota_progress(
             stack([paid, geography.select("sales_district")])
             .groupBy("sales_district")
             .agg(total_or_zero("current").alias("actual_usd"), measures.quota(total("prior"), plan).alias("quota_usd"))
+            .withColumn("attainment_pct", measures.percent("actual_usd", "quota_usd"))
         )
-        store.replace(QUOTA_PROGRESS, progress.withColumn("attainment_pct", measures.percent("actual_usd", "quota_usd")))
+        store.replace(QUOTA_PROGRESS, progress)
 
     if not store.exists(QUOTA_PROGRESS):
         write_batch(literal_table(store.spark, [], districts.schema), 0)
@@ -122,5 +123,5 @@ def competitor_alerts(feed: Feed, store: Store, companies: DataFrame, threshold:
         raised = store.read_batches(COMPETITOR_ALERTS, before=batch_id)
         store.append_batch(COMPETITOR_ALERTS, changed.join(raised, account, "left_anti"), batch_id)
 
-    store.create_if_absent(COMPETITOR_ALERTS)
+    store.prepare_for_batches(COMPETITOR_ALERTS)
     return feed.start(reached, store, "competitor_alerts", write_batch, "update")

@@ -12,10 +12,10 @@ from fieldtally.sources.scratch import materialize
 
 def staged_differences(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """The staged rows whose record id the fact lacks (``unloaded``) or holds only with other amounts (``changed``)."""
-    amounts = materialize(facts.select("record_id", "payment_usd").dropna().distinct(), "stored-amounts")
-    largest = amounts.groupBy("record_id").agg(F.max("payment_usd").alias("stored_usd"))
+    stored = facts.select("record_id", "payment_usd").where(F.isnotnull("record_id"))
+    largest = stored.groupBy("record_id").agg(F.max("payment_usd").alias("stored_usd"))
     payments = staged.select("record_id", "payment_usd")
-    differing = lookup_join(payments, amounts, ["record_id", "payment_usd"], "left_anti")
+    differing = lookup_join(payments, stored.distinct(), ["record_id", "payment_usd"], "left_anti")
     status = F.when(F.isnull("stored_usd"), "unloaded").otherwise("changed")
     return lookup_join(differing, largest, ["record_id"], "left", sample_from=payments).select(
         "record_id", "payment_usd", status.alias("status"), "stored_usd"
@@ -38,7 +38,9 @@ def double_reports(staged: DataFrame, within_days: int = 1) -> DataFrame:
         with_previous_row(records, ["payment_usd", "parties", "payment_date", "record_id"])
         .where((previous["payment_usd"] == F.col("payment_usd")) & (previous["parties"] == F.col("parties")))
         .where(F.datediff("payment_date", previous["payment_date"]) <= within_days)
-        .select("record_id", "parties.*", "payment_usd", "payment_date", previous["record_id"].alias("previous_record_id"))
+        .select(
+            "record_id", "parties.*", "payment_usd", "payment_date", previous["record_id"].alias("previous_record_id")
+        )
     )
 
 

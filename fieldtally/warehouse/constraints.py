@@ -63,7 +63,9 @@ def foreign_keys(facts: DataFrame, surgeons: DataFrame, companies: DataFrame, ge
             total_or_zero("usd", where=broken).alias("orphan_usd"),
         )
 
-    return _row_each(orphans, [outcome(name, F.col("position") == position) for position, name in enumerate(constraints)])
+    return _row_each(
+        orphans, [outcome(name, F.col("position") == position) for position, name in enumerate(constraints)]
+    )
 
 
 def unique_key(rows: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
@@ -113,7 +115,9 @@ def column_rules(
         )
 
     nulls = [outcome(name, "not_null", None, F.isnull(name)) for name in not_null]
-    lengths = [outcome(name, "max_length", limit, F.length(F.rtrim(name)) > limit) for name, limit in max_lengths.items()]
+    lengths = [
+        outcome(name, "max_length", limit, F.length(F.rtrim(name)) > limit) for name, limit in max_lengths.items()
+    ]
     return _row_each(staged, nulls + lengths)
 
 

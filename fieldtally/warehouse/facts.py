@@ -1,16 +1,16 @@
 """Turning staged payments into fact rows."""
 
-from enum import Enum
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import in_calendar, to_date_key
 from fieldtally.functions.logic import all_of, first_failure
-from fieldtally.functions.text import fold, folded, has_text
+from fieldtally.functions.text import fold, has_text
 from fieldtally.operators.joins import broadcast_if_small, lookup_join
-from fieldtally.tables import FACT_PAYMENTS, SURGEON_ATTRIBUTES
-from fieldtally.warehouse.surgeons import keys_by_description
+from fieldtally.tables import FACT_PAYMENTS
+from fieldtally.warehouse.surgeons import FINGERPRINT, keys_by_fingerprint, with_description, with_fingerprint
 
 FACT_VALUES = [name for name in FACT_PAYMENTS.columns if name != "payment_key"]
 
@@ -22,8 +22,8 @@ class SurgeonMatch(Enum):
     namesake and address, and inflates totals. Matching on all attributes keeps one row per payment.
     """
 
-    NAME_AND_STATE = ("surgeon_name", "state")
-    ALL_ATTRIBUTES = SURGEON_ATTRIBUTES
+    NAME_AND_STATE = auto()
+    ALL_ATTRIBUTES = auto()
 
 
 def with_dimension_keys(staged: DataFrame, companies: DataFrame, geography: DataFrame) -> DataFrame:
@@ -70,12 +70,13 @@ def unloaded_payments(staged: DataFrame, companies: DataFrame, geography: DataFr
 
 def fact_values(loadable: DataFrame, surgeons: DataFrame, match: SurgeonMatch) -> DataFrame:
     """Fact rows without their ``payment_key``: one for each loadable payment and surgeon that it matches."""
-    description = folded(match.value).alias("description")
+    payments = with_description(loadable)
     if match is SurgeonMatch.ALL_ATTRIBUTES:
-        keys = keys_by_description(surgeons)
+        matched = lookup_join(with_fingerprint(payments), keys_by_fingerprint(surgeons), FINGERPRINT)
     else:
-        keys = surgeons.select(description, "surgeon_key")
-    return lookup_join(loadable.select("*", description), keys, ["description"]).select(*FACT_VALUES)
+        on = ["folded_surgeon_name", "folded_state"]
+        matched = lookup_join(payments, with_description(surgeons).select(*on, "surgeon_key"), on)
+    return matched.select(*FACT_VALUES)
 
 
 def with_payment_keys(values: DataFrame, after: int = 0) -> DataFrame:

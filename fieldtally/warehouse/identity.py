@@ -18,12 +18,9 @@ def persons(surgeons: DataFrame) -> DataFrame:
     Rows are one person if a chain of links joins them. A link is a shared NPI, or a shared name, city
     and state. Each row is tied only to the first row with the link, so n rows need n - 1 edges.
     """
-    no_place = F.when(F.lit(False), folded(NAME_AND_PLACE))
-    by_npi = F.when(is_npi("npi"), F.struct("npi", no_place.alias("place")))
-    by_place = F.when(
-        all_of(map(has_text, NAME_AND_PLACE)), F.struct(F.lit("").alias("npi"), folded(NAME_AND_PLACE).alias("place"))
-    )
-    links = surgeons.select(F.col("surgeon_key").alias("a"), F.explode(F.array(by_npi, by_place)).alias("link")).dropna()
+    by_npi = F.when(is_npi("npi"), F.array("npi"))
+    by_place = F.when(all_of(map(has_text, NAME_AND_PLACE)), F.array(*map(fold, NAME_AND_PLACE)))
+    links = surgeons.select("surgeon_key", F.explode(F.array(by_npi, by_place))).toDF("a", "link").dropna()
     shared = links.groupBy("link").agg(F.min("a").alias("b"), F.count("*").alias("rows")).where(F.col("rows") > 1)
     members = connected_components(lookup_join(links, shared, ["link"])).withColumnRenamed("node", "surgeon_key")
 

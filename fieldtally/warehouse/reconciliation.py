@@ -26,7 +26,12 @@ def row_counts(**frames: DataFrame) -> DataFrame:
 
 
 def validate_load(
-    staged: DataFrame, facts: DataFrame, surgeons: DataFrame, companies: DataFrame, geography: DataFrame, days: DataFrame
+    staged: DataFrame,
+    facts: DataFrame,
+    surgeons: DataFrame,
+    companies: DataFrame,
+    geography: DataFrame,
+    days: DataFrame,
 ) -> DataFrame:
     """One row that sets a stored warehouse against the staging table it was loaded from.
 
@@ -79,7 +84,7 @@ def company_reconciliation(staged: DataFrame, companies: DataFrame, geography: D
     cells = keyed.groupBy("company_key", _name_key(), "geo_key", is_loadable().alias("loadable")).agg(
         F.count("*").alias("rows"), total().alias("usd")
     )
-    with_copies = cells.join(_names(keyed).select("name_key", "geo_key", "surgeon_rows"), ["name_key", "geo_key"], "left")
+    with_copies = cells.join(_names(keyed), ["name_key", "geo_key"], "left")
     unknown = literal_table(staged.sparkSession, [(None,)], schema_of(company_key=LONG))
 
     loadable, copies = F.col("loadable"), F.col("surgeon_rows")
@@ -122,7 +127,9 @@ def _names(keyed: DataFrame) -> DataFrame:
 def _verdict(sightings: DataFrame, *sizes: DataFrame) -> DataFrame:
     """Each sighting of a record id is a staged row (``loadable`` is set), proof that it is ``in_fact``, or both."""
     records = sightings.groupBy("record_id").agg(
-        F.count("loadable").alias("staged"), F.count_if("loadable").alias("loadable"), F.count_if("in_fact").alias("loaded")
+        F.count("loadable").alias("staged"),
+        F.count_if("loadable").alias("loadable"),
+        F.count_if("in_fact").alias("loaded"),
     )
     matching = records.agg(
         count_sum("staged").alias("raw_rows"),

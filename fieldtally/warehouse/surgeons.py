@@ -3,50 +3,71 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.text import fold, folded, has_text
+from fieldtally.functions.logic import all_of
+from fieldtally.functions.text import fold, has_text
 from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.operators.ordering import number_rows
 from fieldtally.tables import DIM_SURGEON, SURGEON_ATTRIBUTES
 
+# The columns that hold the folded attributes. Two rows describe the same surgeon if they agree in all of them.
+DESCRIPTION = [f"folded_{name}" for name in SURGEON_ATTRIBUTES]
+FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
 
-def describe_surgeons(payments: DataFrame) -> DataFrame:
-    """One row per folded ``description`` in the payments, with the spelling of it that sorts first.
 
-    Exact repeats are removed first, by a hash aggregation, so that only distinct rows are folded and sorted.
-    """
-    return (
-        payments.select(*SURGEON_ATTRIBUTES)
-        .groupBy(*SURGEON_ATTRIBUTES)
-        .count()
-        .groupBy(folded(SURGEON_ATTRIBUTES).alias("description"))
-        .agg(F.min(F.struct(*SURGEON_ATTRIBUTES, "count")).alias("spelling"))
-        .select("description", *(f"spelling.{name}" for name in SURGEON_ATTRIBUTES))
-    )
+def with_description(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict(zip(DESCRIPTION, map(fold, SURGEON_ATTRIBUTES))))
+
 
+def with_fingerprint(described: DataFrame) -> DataFrame:
+    """Add a 128-bit stand-in for the description, so that a join need not shuffle and compare six texts."""
+    # A hash skips nulls, so their places are hashed too.
+    parts = [*DESCRIPTION, *map(F.isnull, DESCRIPTION)]
+    return described.withColumns({name: F.xxhash64(F.lit(name), *parts) for name in FINGERPRINT})
 
-def staged_surgeons(staged: DataFrame, geography: DataFrame) -> DataFrame:
-    """The descriptions in the staging table that have a name and a known state."""
-    states = broadcast_if_small(geography.select(fold("state").alias("known_state")))
-    named = staged.where(has_text("surgeon_name"))
-    return describe_surgeons(named.join(states, fold("state") == F.col("known_state"), "left_semi"))
 
+def keys_by_fingerprint(surgeons: DataFrame) -> DataFrame:
+    """One ``surgeon_key`` per description: the lowest, where a dimension holds it twice.
 
-def assign_keys(described: DataFrame, after: int = 0) -> DataFrame:
-    """Number descriptions in name order, without gaps and the same way in every run."""
-    return number_rows(described, "surgeon_key", ["description"], start=after + 1).select(*DIM_SURGEON.columns)
+    Should two descriptions ever share a fingerprint, the job fails instead of mixing up their payments.
+    """
+    described = with_description(surgeons).groupBy(*DESCRIPTION).agg(F.min("surgeon_key").alias("surgeon_key"))
+    collision = F.raise_error("Two surgeon descriptions share a fingerprint")
+    key = F.when(F.count("*") == 1, F.min("surgeon_key")).otherwise(collision)
+    return with_fingerprint(described).groupBy(*FINGERPRINT).agg(key.alias("surgeon_key"))
 
 
-def build_dim_surgeon(staged: DataFrame, geography: DataFrame) -> DataFrame:
-    return assign_keys(staged_surgeons(staged, geography))
+def spellings(payments: DataFrame) -> DataFrame:
+    """Each distinct way in which the payments write a surgeon, with its description."""
+    return with_description(payments.select(*SURGEON_ATTRIBUTES).distinct())
+
 
+def staged_spellings(staged: DataFrame, geography: DataFrame) -> DataFrame:
+    """The spellings in the staging table that have a name and a known state."""
+    states = broadcast_if_small(geography.select(fold("state").alias("folded_state")))
+    return spellings(staged.where(has_text("surgeon_name"))).join(states, "folded_state", "left_semi")
 
-def keys_by_description(surgeons: DataFrame) -> DataFrame:
-    """One ``surgeon_key`` for each ``description``: the lowest, where a dimension holds it twice."""
-    return surgeons.groupBy(folded(SURGEON_ATTRIBUTES).alias("description")).agg(
-        F.min("surgeon_key").alias("surgeon_key")
+
+def assign_keys(spelt: DataFrame, after: int = 0) -> DataFrame:
+    """A dimension row per description, in its first spelling, with gapless keys in the order of the descriptions.
+
+    One range shuffle both brings a description's spellings together and puts the descriptions in order.
+    """
+    ordered = (
+        spelt.repartitionByRange(*DESCRIPTION)
+        .groupBy(*DESCRIPTION)
+        .agg(F.min(F.struct(*SURGEON_ATTRIBUTES)).alias("spelling"))
+        .sortWithinPartitions(*DESCRIPTION)
+        .select("spelling.*")
     )
+    return number_rows(ordered, "surgeon_key", start=after + 1).select(*DIM_SURGEON.columns)
+
+
+def build_dim_surgeon(staged: DataFrame, geography: DataFrame) -> DataFrame:
+    return assign_keys(staged_spellings(staged, geography))
 
 
-def unseen_surgeons(described: DataFrame, surgeons: DataFrame, after: int) -> DataFrame:
+def unseen_surgeons(spelt: DataFrame, surgeons: DataFrame, after: int) -> DataFrame:
     """The descriptions that the dimension lacks, as dimension rows with the keys that follow ``after``."""
-    return assign_keys(described.join(keys_by_description(surgeons), "description", "left_anti"), after)
+    known = with_description(surgeons).select(*(F.col(name).alias(f"known_{name}") for name in DESCRIPTION)).distinct()
+    same = all_of(F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in DESCRIPTION)
+    return assign_keys(spelt.join(known, same, "left_anti"), after)

@@ -10,7 +10,7 @@ from fieldtally.sources.store import Store
 from fieldtally.tables import DIM_SURGEON, FACT_PAYMENTS, RAW_PAYMENTS, Table
 from fieldtally.warehouse.changes import corrected_rows
 from fieldtally.warehouse.facts import SurgeonMatch, fact_values, loadable_payments
-from fieldtally.warehouse.surgeons import staged_surgeons, unseen_surgeons
+from fieldtally.warehouse.surgeons import staged_spellings, unseen_surgeons
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -26,7 +26,8 @@ def replace_records(store: Store, table: Table, record_ids: DataFrame, replaceme
     store.finish_rewrite(table)
     stored, partition = store.read(table), F.col(table.partition_by)
     losing = lookup_join(stored.select("record_id", partition), record_ids, ["record_id"], "left_semi")
-    touched = [value for (value,) in losing.select(partition).union(replacements.select(partition)).distinct().collect()]
+    changing = losing.select(partition).union(replacements.select(partition))
+    touched = [value for (value,) in changing.distinct().collect()]
     if not touched:
         return
     is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
@@ -44,7 +45,7 @@ def upsert_surgeons(store: Store, staged: DataFrame, geography: DataFrame) -> Da
     """Add the staged surgeons that the stored dimension lacks; return it, with ``is_new`` marking them."""
     stored = store.read(DIM_SURGEON)
     last_key = highest_key(stored, "surgeon_key")
-    store.append(DIM_SURGEON, unseen_surgeons(staged_surgeons(staged, geography), stored, last_key))
+    store.append(DIM_SURGEON, unseen_surgeons(staged_spellings(staged, geography), stored, last_key))
     return store.read(DIM_SURGEON).withColumn("is_new", F.col("surgeon_key") > last_key)
 
 

@@ -14,7 +14,9 @@ from fieldtally import tables
 from fieldtally.rules import DEFAULT_RULES
 from tests.support import write_parquet
 
-NAMES = ["Ann Lee", "ANN LEE", "Ann Lee  ", " Ann Lee", "Ann Lée", "Ann Le", "Anne Lee", "Bo Ray", "Bo Ray\t", "B", "𠮷 Ito"]
+NAMES = [
+    "Ann Lee", "ANN LEE", "Ann Lee  ", " Ann Lee", "Ann Lée", "Ann Le", "Anne Lee", "Bo Ray", "Bo Ray\t", "B", "𠮷 Ito"
+]
 NPIS = ["0000000001", "9000000002", "9000000003", "9000000003 ", "9000000003\n", "٩٠٠٠٠٠٠٠٠٣", "12", "", None]
 CITIES = ["Reno", "RENO ", "o'varn-île", "29TH st", "st.louis  park", "\xa0cañon\t", "", "  ", None]
 STATES = ["NV", "NV", "nv ", "TX", "TX", "VA", "NY", "PR", " TX", "Texas", "", None]
@@ -25,20 +27,21 @@ TEXTS = [
     *['Nail 12"', '"', '""', 'a,"b",c', "two\nlines", "cr\rlf\r\n", "back\\slash\\", '\\"', "nul\0", "#note", " pad "],
     *["NA", "N/A", "None", "null", "Ω€𠮷", "x" * 400, "", None, None],
 ]
-LONG_MAKER = "Veltrana International Holdings for Joint Replacement and Trauma Care Limited"
+LONG_MAKER = "Veltrana International Holdings for Joint Replacement and Trauma Care in the Northern Territories Limited"
 MAKERS = [
-    *["Veltrana Inc", " veltrana inc\xa0", "Veltrana Ind", "Veltrna Inc", "Vetlrana Inc", "Vetrna Inx", "Axomere", "Axomer"],
-    *["Quorrel Veltrana Venture", "Thrale & Fennow", "Fennow Thrale", "Thrale\nFennow", "Thrale\x85Fennow"],
+    *["Veltrana Inc", " veltrana inc\xa0", "Veltrana Ind", "Veltrna Inc", "Vetlrana Inc", "Vetrna Inx", "Axomere"],
+    *["Axomer", "Quorrel Veltrana Venture", "Thrale & Fennow", "Fennow Thrale", "Thrale\nFennow", "Thrale\x85Fennow"],
     *["Fennow Thrale Medravo", "Jaskell", "Pellorin", "Pellorin Medical", "Cormidex, S.A.", "Acme", "", None],
-    *[LONG_MAKER, LONG_MAKER.replace("Velt", "Vet").replace("Care", "Cares"), LONG_MAKER[:65], LONG_MAKER[2:65]],
+    *[LONG_MAKER, LONG_MAKER.replace("Velt", "Vet").replace("Care", "Cares"), LONG_MAKER[:101], LONG_MAKER[2:101]],
 ]
 AMOUNT_TEXTS = [
-    *["$1,234.56", "12.5", "\xa0$ 7\t", "1e3", "+.5E1", "5.", "2.675", "-2.675", "0.004", "0.005", "1e-99999999999", "0"],
-    *["999999999999.99", "999999999999.995", "1e400", "(5)", "1 000", "1_000", "٥", "NaN", "inf", "1d", ".", "", None],
+    *["$1,234.56", "12.5", "\xa0$ 7\t", "1e3", "+.5E1", "5.", "2.675", "-2.675", "0.004", "0.005", "0"],
+    *["1e-99999999999", "1e400"],
+    *["999999999999.99", "999999999999.995", "(5)", "1 000", "1_000", "٥", "NaN", "inf", "1d", ".", "", None],
 ]
 DATE_TEXTS = [
-    *["1/5/2023", "12/31/2024", "01/01/2018", "2/29/2020", "12/31/2017", "1/1/2025", "2/29/2023", "13/1/2023", "0/1/2023"],
-    *["2023-01-05", "1/5/23", "1/5/2023 ", "1/5/2023\n", "001/5/2023", "1/5/20233", "1/1/0000", "", None],
+    *["1/5/2023", "12/31/2024", "01/01/2018", "2/29/2020", "12/31/2017", "1/1/2025", "2/29/2023", "13/1/2023"],
+    *["0/1/2023", "2023-01-05", "1/5/23", "1/5/2023 ", "1/5/2023\n", "001/5/2023", "1/5/20233", "1/1/0000", "", None],
 ]
 AMOUNTS = ["0", "0.01", "2.50", "10", "10", "10", "100", "108", "1500.50", "6000", "250000"]
 GEOGRAPHY = [
@@ -63,7 +66,8 @@ LAYOUTS = {
     "general_2022.csv": ["Record_ID", *COMMON_HEADERS],
     "general_2022_rev1.csv": [*reversed(COMMON_HEADERS), "COVERED_RECIPIENT_LAST_NAME", "Odd `header`.name"],
     "general_2023_rev2.csv": [
-        *["Contextual_Information", "Covered_Recipient_NPI", "Covered_Recipient_First_Name", "Covered_Recipient_Last_Name"],
+        *["Contextual_Information", "Covered_Recipient_NPI"],
+        *["Covered_Recipient_First_Name", "Covered_Recipient_Last_Name"],
         *[*COMMON_HEADERS, "Covered_Recipient_Specialty_1", "Teaching_Hospital_Name", "record_id"],
     ],
 }
@@ -80,7 +84,9 @@ class AwkwardTables(random.Random):
 
     def write(self, folder: Path, rows: int) -> None:
         """Write all tables, each in two files. With no rows, only the fixed tables are filled."""
-        companies = [(key, name, "Niche", key == 1, key != 1) for key, name in enumerate(DEFAULT_RULES.company_names, 1)]
+        companies = [
+            (key, name, "Niche", key == 1, key != 1) for key, name in enumerate(DEFAULT_RULES.company_names, 1)
+        ]
         fixed = {
             tables.DIM_COMPANY: companies,
             tables.DIM_GEOGRAPHY: GEOGRAPHY,
@@ -109,11 +115,15 @@ class AwkwardTables(random.Random):
         return self.choice([f"r{number}"] * 12 + [f"R{number}", f"r{number} ", "", None])
 
     def day(self) -> date:
-        start = self.choice([date(2019, 12, 30), date(2021, 1, 1), date(2022, 1, 1), date(2023, 1, 1), date(2023, 1, 30)])
+        start = self.choice(
+            [date(2019, 12, 30), date(2021, 1, 1), date(2022, 1, 1), date(2023, 1, 1), date(2023, 1, 30)]
+        )
         return start + timedelta(self.randrange(self.choice([4, 400])))
 
     def instant(self) -> datetime:
-        return datetime(2024, 3, 9, tzinfo=UTC) + timedelta(hours=self.randrange(12) * 6, microseconds=-self.randrange(2))
+        return datetime(2024, 3, 9, tzinfo=UTC) + timedelta(
+            hours=self.randrange(12) * 6, microseconds=-self.randrange(2)
+        )
 
     def surgeon(self) -> dict:
         number = self.randrange(40)
@@ -167,7 +177,9 @@ class AwkwardTables(random.Random):
             "company_key": self.mostly(1, [2, 2, 3, 5, 99]),
             "surgeon_key": self.choice([1, self.randrange(-3, surgeons), self.randrange(-3, surgeons)]),
             "geo_key": self.mostly(1, [2, 3, 4, 99]),
-            "date_key": self.choice([int(f"{record['payment_date']:%Y%m%d}")] * 40 + [20230230, 20231301, 20260101, -1]),
+            "date_key": self.choice(
+                [int(f"{record['payment_date']:%Y%m%d}")] * 40 + [20230230, 20231301, 20260101, -1]
+            ),
         }
 
     def disclosure(self) -> dict:
@@ -177,7 +189,7 @@ class AwkwardTables(random.Random):
             self.choice(["2022", "2023", "2023 ", None]),
             self.choice(["Practitioner", "Hospital", None]),
             self.choice(NPIS),
-            self.choice(["Ann", " Ann ", "　Bo", "", None]),
+            self.choice(["Ann", " Ann ", "\N{IDEOGRAPHIC SPACE}Bo", "", None]),
             self.choice(["Lee", "de  la Ray\xa0", "", None]),
             self.mostly("Spine", SPECIALTIES),
             self.choice(CITIES),
@@ -187,7 +199,9 @@ class AwkwardTables(random.Random):
             self.mostly(self.choice(AMOUNTS), AMOUNT_TEXTS),
             self.mostly(f"{day:%m/%d/%Y}", DATE_TEXTS),
             self.choice(["Cash", None]),
-            self.choice(["ROYALTY", "Speaker, not consulting", "Education", "food on travel", "Research", "Gift", None]),
+            self.choice(
+                ["ROYALTY", "Speaker, not consulting", "Education", "food on travel", "Research", "Gift", None]
+            ),
             self.choice(TEXTS),
             self.choice(TEXTS),
             self.instant(),
@@ -201,6 +215,7 @@ class AwkwardTables(random.Random):
         buffer = io.StringIO()
         csv.writer(buffer, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
         line = buffer.getvalue()
-        broken = ["", " ", "\t", ",", '""', f"{line},", f"{line},,x", line[: self.randrange(len(line))], ",".join(LAYOUTS[name])]
+        cut_short = line[: self.randrange(len(line))]
+        broken = ["", " ", "\t", ",", '""', f"{line},", f"{line},,x", cut_short, ",".join(LAYOUTS[name])]
         line = self.choice([line, line, self.choice(broken)])
         return {"line_id": number, "file_name": name, "line_bytes": line.encode("latin-1", "replace")}

@@ -12,6 +12,8 @@ from fieldtally.warehouse.seeds import company_seed, geography_seed
 from tests.awkward import AwkwardTables
 from tests.support import CLUSTER_LIKE, settings
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -22,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            # Test jobs are too short to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_COMPILER}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

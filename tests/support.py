@@ -106,7 +106,9 @@ def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert all(map(_close, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows

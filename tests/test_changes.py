@@ -41,7 +41,10 @@ def staged(spark):
 
 @pytest.fixture
 def notices(spark):
-    rows = [notice(1, "DELETED", {"record_id": "deleted"}), notice(2, "CHANGED", staged_payment("moved", day=date(2024, 1, 1)))]
+    rows = [
+        notice(1, "DELETED", {"record_id": "deleted"}),
+        notice(2, "CHANGED", staged_payment("moved", day=date(2024, 1, 1))),
+    ]
     return latest_notices(table_frame(spark, PAYMENT_CHANGES, rows))
 
 
@@ -82,10 +85,14 @@ def stopped_merge(store, staged, notices, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(Store, "finish_rewrite", lambda *_: None)
         upserts.apply_notices(store, notices)
-    staged.drop("payment_year").limit(0).write.mode("overwrite").parquet(f"{store.path(RAW_PAYMENTS)}/payment_year=2022")
+    staged.drop("payment_year").limit(0).write.mode("overwrite").parquet(
+        f"{store.path(RAW_PAYMENTS)}/payment_year=2022"
+    )
 
 
-def test_a_stopped_merge_loses_no_row(store, notices, stopped_merge):
+def test_a_stopped_merge_is_noticed_by_readers_and_loses_no_row(store, notices, stopped_merge):
+    with pytest.raises(RuntimeError, match="run it again"):
+        store.read(RAW_PAYMENTS)
     upserts.apply_notices(store, notices)
     assert_holds(store.read(RAW_PAYMENTS), MERGED)
 
@@ -102,20 +109,34 @@ def test_a_stopped_merge_does_not_undo_a_later_reload_of_one_year(spark, store,
     assert_holds(store.read(RAW_PAYMENTS), MERGED - {("neighbour", 2022)})
 
 
+def test_a_table_in_another_layout_is_not_changed(store, staged, notices):
+    staged.write.parquet(store.path(RAW_PAYMENTS))
+    with pytest.raises(ValueError, match="partitioned by payment_year"):
+        upserts.apply_notices(store, notices)
+    with pytest.raises(ValueError, match="partitioned by batch_id"):
+        store.prepare_for_batches(RAW_PAYMENTS)
+
+
 def test_reloading_a_year_leaves_the_files_of_the_others(spark, store, staged):
     store.replace(RAW_PAYMENTS, staged.where("payment_year <= 2021"))
     before = files_of(store, "payment_year=2020")
-    fresh = table_frame(spark, RAW_PAYMENTS, [staged_payment("new", day=date(2021, 2, 2)), staged_payment("other year")])
+    fresh = table_frame(
+        spark, RAW_PAYMENTS, [staged_payment("new", day=date(2021, 2, 2)), staged_payment("other year")]
+    )
     store.replace_partition(RAW_PAYMENTS, 2021, fresh)
     assert_holds(store.read(RAW_PAYMENTS), {("untouched", 2020), ("new", 2021)})
     assert files_of(store, "payment_year=2020") == before
 
 
-def test_a_failed_first_copy_is_made_again_but_a_finished_one_is_kept(spark, store, staged, notices, tmp_path, monkeypatch):
+def test_a_failed_first_copy_is_made_again_but_a_finished_one_is_kept(
+    spark, store, staged, notices, tmp_path, monkeypatch
+):
     source = Store(spark, str(tmp_path / "source"))
     source.replace(RAW_PAYMENTS, staged)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Store, "read", lambda *_: staged.repartition(2).where(F.raise_error("stopped").isNull() | (F.rand() < 0)))
+        patch.setattr(
+            Store, "read", lambda *_: staged.repartition(2).where(F.raise_error("stopped").isNull() | (F.rand() < 0))
+        )
         store.start_from(RAW_PAYMENTS, source)
     store.start_from(RAW_PAYMENTS, source)
     upserts.apply_notices(store, notices)
@@ -125,8 +146,12 @@ def test_a_failed_first_copy_is_made_again_but_a_finished_one_is_kept(spark, sto
 
 def test_upserting_a_delivery_twice_adds_nothing(spark, store, companies, geography):
     store.replace(DIM_SURGEON, table_frame(spark, DIM_SURGEON, [{**staged_payment(None), "surgeon_key": 40}]))
-    store.replace(FACT_PAYMENTS, table_frame(spark, FACT_PAYMENTS, [fact(1, surgeon_key=40), fact(2, day=date(2019, 1, 1))]))
-    delivery = [staged_payment("2", surgeon_name="ANN LEE "), *[staged_payment("3", city="Elko")] * 2, staged_payment(None)]
+    store.replace(
+        FACT_PAYMENTS, table_frame(spark, FACT_PAYMENTS, [fact(1, surgeon_key=40), fact(2, day=date(2019, 1, 1))])
+    )
+    delivery = [
+        staged_payment("2", surgeon_name="ANN LEE "), *[staged_payment("3", city="Elko")] * 2, staged_payment(None)
+    ]
     for _ in range(2):
         facts = upserts.upsert_facts(store, table_frame(spark, RAW_PAYMENTS, delivery), companies, geography)
         assert sorted(rows_of(facts.select("record_id", "surgeon_key", "payment_year", "origin"))) == [
@@ -137,7 +162,9 @@ def test_upserting_a_delivery_twice_adds_nothing(spark, store, companies, geogra
         assert store.read(DIM_SURGEON).count() == 2
 
 
-@pytest.mark.parametrize(("job", "keys"), [(warehouse.repair_fact_grain, [2, 3]), (warehouse.partition_fact_by_year, [1, 2, 3])])
+@pytest.mark.parametrize(
+    ("job", "keys"), [(warehouse.repair_fact_grain, [2, 3]), (warehouse.partition_fact_by_year, [1, 2, 3])]
+)
 def test_the_fact_can_be_rewritten_in_its_own_folder(spark, store, job, keys):
     rows = [fact(1, "5", date(2019, 1, 1), record_id="twice"), fact(2, "9", record_id="twice"), fact(3, record_id=None)]
     store.replace(FACT_PAYMENTS, table_frame(spark, FACT_PAYMENTS, rows))

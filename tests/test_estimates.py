@@ -16,7 +16,9 @@ from tests.support import query, rows_of
 def assert_counts_are_near(estimated: list[tuple], exact: list[tuple]):
     """Rows agree exactly but for the last column, which may be off by 5% or by 2."""
     assert len(estimated) == len(exact)
-    assert {row[:-1]: row[-1] for row in estimated} == pytest.approx({row[:-1]: row[-1] for row in exact}, rel=0.05, abs=2)
+    assert {row[:-1]: row[-1] for row in estimated} == pytest.approx(
+        {row[:-1]: row[-1] for row in exact}, rel=0.05, abs=2
+    )
 
 
 def test_unique_surgeons_come_from_the_stored_sketches(spark, data_dir, tmp_path):
@@ -30,7 +32,9 @@ def test_unique_surgeons_come_from_the_stored_sketches(spark, data_dir, tmp_path
 
 
 def test_a_sketch_stays_small_and_accurate_with_many_surgeons(spark, companies, geography):
-    keys = {"company_key": F.lit(1), "geo_key": F.lit(1), "payment_year": F.lit(2023), "payment_month": F.col("id") % 2 + 1}
+    keys = {
+        "company_key": F.lit(1), "geo_key": F.lit(1), "payment_year": F.lit(2023), "payment_month": F.col("id") % 2 + 1
+    }
     facts = spark.range(600_000).withColumns({**keys, "surgeon_key": F.col("id") % 250_001})
     sketches = estimates.surgeon_sketches(facts, companies, geography)
     assert sketches.agg(F.max(F.length("surgeon_sketch"))).first()[0] < 17_000

@@ -51,7 +51,9 @@ def test_the_first_matching_rule_gives_the_label(spark):
 
 
 def test_a_name_can_have_a_label_without_being_tracked(spark):
-    cases = {"jaskell": False, "Pellorin": False, "pellorin medical": True, "Thrale\rFennow": True, "Thrale\nFennow": False}
+    cases = {
+        "jaskell": False, "Pellorin": False, "pellorin medical": True, "Thrale\rFennow": True, "Thrale\nFennow": False
+    }
     assert_maps(spark, cleaning.maker_is_tracked("value"), cases)
 
 
@@ -87,6 +89,8 @@ def test_percentages_to_a_tenth_decide_halves_exactly(spark):
 
 def test_an_amount_exactly_on_a_limit_takes_the_higher_tier(spark):
     quota = measures.quota(F.lit(Decimal("1000.00")), DEFAULT_QUOTA_PLAN)
-    tiers = {"1188": "President's Club", "1187.99": "At Quota", "1080": "At Quota", "972": "Near Quota", "0": "Below Quota"}
+    tiers = {
+        "1188": "President's Club", "1187.99": "At Quota", "1080": "At Quota", "972": "Near Quota", "0": "Below Quota"
+    }
     cases = {Decimal(actual): tier for actual, tier in tiers.items()}
     assert_maps(spark, measures.quota_tier("value", quota, DEFAULT_QUOTA_PLAN), cases, "decimal(24,2)")

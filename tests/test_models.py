@@ -16,9 +16,11 @@ from tests.support import assert_same, fact, query, rows_of, table_frame
 
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, data_dir):
-    shares = ", ".join(f"sum(if(payment_type = '{name}', payment_usd, 0)) / usd" for name in DEFAULT_RULES.payment_types[:-1])
-    exact = f"SELECT surgeon_key, sum(payment_usd) AS usd, {shares} FROM fact_payments GROUP BY 1 HAVING usd > 0 ORDER BY 1"
-    surgeons = rows_of(query(data_dir, exact))
+    shares = ", ".join(
+        f"sum(if(payment_type = '{name}', payment_usd, 0)) / usd" for name in DEFAULT_RULES.payment_types[:-1]
+    )
+    exact = f"SELECT surgeon_key, sum(payment_usd) AS usd, {shares} FROM fact_payments GROUP BY 1 HAVING usd > 0"
+    surgeons = sorted(rows_of(query(data_dir, exact)))
     result = sorted(rows_of(models.segment_surgeons(spark, data_dir)))
     assert [row[:2] for row in result] == [row[:2] for row in surgeons]
     if not result:
@@ -92,10 +94,16 @@ def test_inferred_types_beat_the_commonest_without_seeing_the_answers(spark, sam
 def test_the_forecast_is_the_least_squares_fit(spark, companies, geography, first_year):
     steps = np.arange((2024 - first_year) * 12)
     amounts = np.random.default_rng(0).integers(0, 900, len(steps)) * (steps % 7 > 0) * (steps < len(steps) - 5)
-    rows = [fact(step, str(usd), date(first_year + step // 12, step % 12 + 1, 1)) for step, usd in enumerate(amounts) if usd]
+    rows = [
+        fact(step, str(usd), date(first_year + step // 12, step % 12 + 1, 1)) for step, usd in enumerate(amounts) if usd
+    ]
     facts = table_frame(spark, FACT_PAYMENTS, rows)
-    result = forecast.forecast_districts(facts, companies, geography, (first_year, 2023)).orderBy("month_start").collect()
+    result = forecast.forecast_districts(
+        facts, companies, geography, (first_year, 2023)
+    ).orderBy("month_start").collect()
 
     *levels, slope = np.linalg.lstsq(np.column_stack([np.eye(12)[steps % 12], steps]), amounts)[0]
     assert [row.monthly_slope for row in result] == pytest.approx([slope] * 12)
-    assert [row.forecast_usd for row in result] == pytest.approx(np.maximum(levels + slope * (len(steps) + np.arange(12)), 0))
+    assert [row.forecast_usd for row in result] == pytest.approx(
+        np.maximum(levels + slope * (len(steps) + np.arange(12)), 0)
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators import fuzzy
 from fieldtally.operators.components import connected_components
+from fieldtally.operators.distinct import totals_with_distinct
 from fieldtally.operators.joins import broadcast_if_small, lookup_join
 from fieldtally.operators.ordering import number_rows, with_previous_row
 from fieldtally.operators.pagerank import bipartite_pagerank
@@ -50,6 +51,14 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark):
     assert "Broadcast" not in physical_plan(rows.join(broadcast_if_small(spark.range(10**8)), "id"))
 
 
+def test_distinct_keys_are_counted_exactly_at_every_grain(spark):
+    draw = random.Random(0)
+    keys = [*range(-130, 130), 2**63 - 1, -(2**63), None]
+    rows = frame(spark, [(draw.choice(["a", None]), draw.choice(keys)) for _ in range(900)], "team string, key long")
+    counted = totals_with_distinct(rows, ["team"], {"rows": F.count("*")}, "key", "keys", groupings=[["team"], []])
+    assert_same(counted, rows.rollup("team").agg(F.count("*").alias("rows"), F.count_distinct("key").alias("keys")))
+
+
 def test_rows_are_numbered_in_order_across_partitions(spark):
     values = random.Random(0).sample(range(10_000), 500)
     numbered = number_rows(frame(spark, zip(values), "value long"), "number", ["value"], start=2**40)
@@ -59,7 +68,9 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
 def test_the_previous_row_is_found_across_blocks(spark):
     values = sorted(random.Random(0).sample(range(10_000), 100))
     linked = with_previous_row(frame(spark, zip(values[::-1]), "value long"), ["value"], rows_per_block=7)
-    assert set(rows_of(linked.select(F.col("previous.value").alias("before"), "value"))) == set(pairwise([None, *values]))
+    assert set(
+        rows_of(linked.select(F.col("previous.value").alias("before"), "value"))
+    ) == set(pairwise([None, *values]))
 
 
 @pytest.fixture
@@ -91,14 +102,20 @@ def test_the_median_is_the_lower_middle_value(spark, amounts):
 
 def test_the_top_keeps_everyone_tied_at_the_cut(spark):
     totals = frame(spark, zip(map(Decimal, [100, 300, 500, 300, 50])), "usd decimal(24,2)")
-    leaders = top_by_amount(totals, "usd", 2).select("rank", "usd", "below", "others", "cumulative_amount", "overall_amount")
-    assert sorted(rows_of(leaders)) == [(1, 500, 4, 4, 500, 1250), (2, 300, 2, 4, 1100, 1250), (2, 300, 2, 4, 1100, 1250)]
+    leaders = top_by_amount(totals, "usd", 2).select(
+        "rank", "usd", "below", "others", "cumulative_amount", "overall_amount"
+    )
+    assert sorted(rows_of(leaders)) == [
+        (1, 500, 4, 4, 500, 1250), (2, 300, 2, 4, 1100, 1250), (2, 300, 2, 4, 1100, 1250)
+    ]
 
 
 def test_all_pairs_one_edit_apart_are_found_once(spark):
     words = ["".join(letters) for length in range(1, 5) for letters in product("aé𠮷", repeat=length)]
     entries = [(key, word, city) for key, (city, word) in enumerate(product("xy", random.Random(0).sample(words, 90)))]
-    pairs = fuzzy.pairs_one_edit_apart(frame(spark, entries, "key long, word string, city string"), "key", "word", ["city"])
+    pairs = fuzzy.pairs_one_edit_apart(
+        frame(spark, entries, "key long, word string, city string"), "key", "word", ["city"]
+    )
     assert sorted(rows_of(pairs.select(F.col("a.key").alias("first"), "b.key"))) == [
         (a[0], b[0]) for a, b in combinations(entries, 2) if a[2] == b[2] and brute_force.edit_distance(a[1], b[1]) == 1
     ]
@@ -114,12 +131,15 @@ def test_texts_within_two_edits_are_matched_at_every_length(spark):
         return word
 
     limit = fuzzy.LONGEST_BY_DELETION
-    known = ["".join(draw.choices("abc", k=length)) for length in (0, 1, 2, 3, 9, *range(limit - 2, limit + 4), 90)]
+    known = [
+        "".join(draw.choices("abc", k=length)) for length in (0, 1, 2, 3, 9, *range(limit - 2, limit + 4), limit + 30)
+    ]
     typed = {misspelt(word) for word in known for _ in range(14)}
     matched = fuzzy.match_within_two_edits(
         frame(spark, zip(typed), "typed string"), "typed", frame(spark, zip(known), "known string"), "known"
     )
-    distances = [(one, other, brute_force.edit_distance(one, other)) for one in typed for other in known]
+    possible = [(one, other) for one, other in product(typed, known) if abs(len(one) - len(other)) <= 2]
+    distances = [(one, other, brute_force.edit_distance(one, other)) for one, other in possible]
     assert sorted(rows_of(matched)) == sorted(pair for pair in distances if pair[2] <= 2)
 
 

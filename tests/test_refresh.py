@@ -30,8 +30,8 @@ HEADERS = [
 ]
 # 1 to 5 load, and Bo Ray's two cities double 3 and 4. The load drops 6 and 7, validation 8 to 11, the filter the rest.
 LINES = """\
-1,Veltrana Corporation,Ann,Lée,Orthopaedic Surgery,O'FALLON,mo,01/31/2023,"$1,000.50",Royalty or License
-2,Kornadyne Ossivar,Ann,Lée,Orthopaedic Surgery,O'FALLON,MO,2/1/2023,500,Consulting Fee
+1,Veltrana Corporation,Ann,Lée,Orthopaedics,O'FALLON,mo,01/31/2023,"$1,000.50",Royalty or License
+2,Kornadyne Ossivar,Ann,Lée,Orthopaedics,O'FALLON,MO,2/1/2023,500,Consulting Fee
 3,Veltrana Sales,Bo,Ray,Hand Surgery,AUSTIN,TX,03/15/2023,150,Travel and Lodging
 4,Veltrana Sales,Bo,Ray,Hand Surgery,DALLAS,TX,06/15/2023,50,Food and Beverage
 5,Quorrel Holdings,Cy,Fox,Spine,WINSTON-SALEM,NC,12/31/2022,300,Education
@@ -45,7 +45,7 @@ LINES = """\
 13,Veltrana Corporation,Ed,Poe,orthopaedic surgery,RENO,NV,05/05/2023,10,Gift
 """
 LEADERBOARD = [
-    (1, "Ann Lée", "Orthopaedic Surgery", "MO", "O'Fallon", "", "Plains", "Veltrana", "$1,501", 2, 2, "$1,001", 1, 100.0),
+    (1, "Ann Lée", "Orthopaedics", "MO", "O'Fallon", "", "Plains", "Veltrana", "$1,501", 2, 2, "$1,001", 1, 100.0),
     (2, "Bo Ray", "Hand Surgery", "TX", "Austin", "", "South Central", "Veltrana", "$200", 2, 2, "$150", 3, 0.0),
     (2, "Bo Ray", "Hand Surgery", "TX", "Dallas", "", "South Central", "Veltrana", "$200", 2, 2, "$150", 3, 0.0),
 ]
@@ -106,7 +106,9 @@ def test_reports_read_the_refreshed_folder(spark, store):
 
 
 def test_the_tables_are_in_the_catalog(spark, store):
-    sizes = {"raw.raw_payments": 7, "dw.fact_payments": 7, "dw.dim_surgeon": 4, "dw.dim_date": 2922, "gold.gold_payments": 4}
+    sizes = {
+        "raw.raw_payments": 7, "dw.fact_payments": 7, "dw.dim_surgeon": 4, "dw.dim_date": 2922, "gold.gold_payments": 4
+    }
     assert {name: spark.table(name).count() for name in sizes} == sizes
 
 
@@ -125,7 +127,9 @@ def test_a_stopped_run_is_mended_by_running_again(spark, extracts, store, tmp_pa
 
 def test_the_command_line_refreshes_with_one_row_per_payment_and_runs_a_job(spark, extracts, tmp_path, capsys):
     target, output = str(tmp_path / "warehouse"), str(tmp_path / "result")
-    cli.main(["refresh", "--extracts", extracts, "--years", "2023", "2023", "--target", target, "--one-row-per-payment"])
+    cli.main(
+        ["refresh", "--extracts", extracts, "--years", "2023", "2023", "--target", target, "--one-row-per-payment"]
+    )
     assert "$1,501" in capsys.readouterr().out
     cli.main(["run", "surgeon_leaderboard", "--data", target, "--set", "top=2", "--output", output])
     shown = spark.read.parquet(output).select("national_rank", "city", "total_paid_fmt")

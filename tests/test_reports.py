@@ -30,7 +30,9 @@ def test_rows_come_in_reading_order(spark, sample_dir, job, order):
 @pytest.fixture
 def series_with_gap(spark):
     """Fifteen months from January 2021, worth 100 dollars times their number. The sixth is missing."""
-    months = {number: date(2021 + (number - 1) // 12, (number - 1) % 12 + 1, 1) for number in range(1, 16) if number != 6}
+    months = {
+        number: date(2021 + (number - 1) // 12, (number - 1) % 12 + 1, 1) for number in range(1, 16) if number != 6
+    }
     return table_frame(spark, FACT_PAYMENTS, [fact(number, str(100 * number), day) for number, day in months.items()])
 
 
@@ -53,4 +55,6 @@ def test_market_share_sees_past_the_company_filter_but_not_the_region_filter(spa
     filters = {"years": (2023, 2023), "company": "Axomere", "region": "West"}
     facts = table_frame(spark, FACT_PAYMENTS, rows)
     measured = slices.sliced_measures(facts, companies, geography, by=["region"], period="year", **filters)
-    assert rows_of(measured.select("region", "total_usd", "unique_surgeons", "focal_share_pct")) == [("West", 75, 1, 25.0)]
+    assert rows_of(
+        measured.select("region", "total_usd", "unique_surgeons", "focal_share_pct")
+    ) == [("West", 75, 1, 25.0)]

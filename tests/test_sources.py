@@ -9,10 +9,10 @@ import pytest
 
 from fieldtally.ingest.extract_audits import header_drift
 from fieldtally.ingest.load import replace_raw_table
-from fieldtally.sources import delimited
+from fieldtally.sources import delimited, files
 from fieldtally.sources.extracts import ExtractLayout, extracts_in_folder, flawed_lines, scan_extracts
 from fieldtally.sources.jdbc import Database
-from fieldtally.sources.scratch import scratch_path
+from fieldtally.sources.scratch import materialize, scratch_path, scratch_scope
 from fieldtally.tables import RAW_PAYMENTS
 from tests.awkward import COMMON_HEADERS
 from tests.support import assert_same, rows_of, settings, sorted_rows, staged_payment, table_frame
@@ -103,3 +103,11 @@ def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
     assert scratch_path(cluster_session("hdfs:///shared/"), "ranks").startswith("hdfs:///shared/fieldtally-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster_session(None), "ranks")
+
+
+def test_a_scratch_scope_removes_only_the_tables_made_inside_it(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with scratch_scope():
+        made_inside = materialize(earlier, "inside").inputFiles()
+    assert made_inside and not any(files.exists(spark, name) for name in made_inside)
+    assert earlier.count() == 3

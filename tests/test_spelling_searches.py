@@ -10,7 +10,9 @@ from tests.support import query, rows_of
 
 def test_missed_maker_spellings(spark, data_dir):
     tracked, untracked, labels = Counter(), Counter(), {}
-    makers = "SELECT maker_name, {{maker_is_tracked}}, {{company_of_maker}} FROM {{disclosures}} WHERE maker_name NOTNULL"
+    makers = """
+        SELECT maker_name, {{maker_is_tracked}}, {{company_of_maker}} FROM {{disclosures}} WHERE maker_name IS NOT NULL
+    """
     for written, is_tracked, label in rows_of(query(data_dir, makers)):
         name = written.upper().strip()
         (tracked if is_tracked else untracked)[name] += 1
@@ -19,7 +21,9 @@ def test_missed_maker_spellings(spark, data_dir):
     expected = []
     for name, records in untracked.items():
         rivals = [other for other in tracked if abs(len(other) - len(name)) <= 2]
-        edits, _, nearest = min(((edit_distance(name, other), -tracked[other], other) for other in rivals), default=(3, 0, ""))
+        edits, _, nearest = min(
+            ((edit_distance(name, other), -tracked[other], other) for other in rivals), default=(3, 0, "")
+        )
         if edits <= 2:
             expected.append((name, records, nearest, edits, labels[nearest]))
     assert sorted(rows_of(ingest.find_missed_maker_spellings(spark, data_dir))) == sorted(expected)
@@ -27,7 +31,9 @@ def test_missed_maker_spellings(spark, data_dir):
 
 def test_similar_surgeons(spark, data_dir):
     places = defaultdict(dict)
-    for key, *texts in rows_of(query(data_dir, "SELECT surgeon_key, surgeon_name, city, state FROM dim_surgeon ORDER BY 1")):
+    for key, *texts in rows_of(
+        query(data_dir, "SELECT surgeon_key, surgeon_name, city, state FROM dim_surgeon ORDER BY 1")
+    ):
         name, city, state = ((text or "").rstrip(" ").lower() for text in texts)
         if name and city and state:
             places[city, state].setdefault(name, key)

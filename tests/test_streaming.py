@@ -94,7 +94,9 @@ def test_surgeons_keep_the_key_of_their_first_sight(store, deliver, companies, g
     first = [staged_payment("1", surgeon_name="Zed"), staged_payment("unloadable", "0", surgeon_name="Nobody")]
     second = [staged_payment("2", surgeon_name="ZED "), *[staged_payment("3", surgeon_name="Abe", npi=None)] * 2]
     deliver(loading.load_star, tables.RAW_PAYMENTS, [first, second], companies, geography)
-    assert sorted(rows_of(store.read(tables.DIM_SURGEON).select("surgeon_key", "surgeon_name"))) == [(1, "Zed"), (2, "Abe")]
+    assert sorted(
+        rows_of(store.read(tables.DIM_SURGEON).select("surgeon_key", "surgeon_name"))
+    ) == [(1, "Zed"), (2, "Abe")]
     facts = store.read(tables.FACT_PAYMENTS)
     assert sorted(rows_of(facts.select("record_id", "surgeon_key"))) == [("1", 1), ("2", 1), ("3", 2), ("3", 2)]
     assert facts.select("payment_key").distinct().count() == 4
@@ -129,7 +131,9 @@ def test_an_alert_is_raised_once_with_the_total_of_its_time(store, deliver, comp
     ]
 
 
-def test_the_command_line_catches_up_in_several_batches_and_leaves_the_session_as_it_was(spark, store, tmp_path, companies):
+def test_the_command_line_catches_up_in_several_batches_and_leaves_the_session_as_it_was(
+    spark, store, tmp_path, companies
+):
     store.replace(tables.DIM_COMPANY, companies)
     for key in range(2):
         write_parquet(tmp_path / "inbox" / f"{key}.parquet", tables.FACT_PAYMENTS, [fact(key, "6000", company_key=2)])
