@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, refresh everything from the extracts, or start a stream."""
+"""The command line: list and run jobs, ingest the extracts, refresh everything from them, or start a stream."""
 
 import argparse
 import ast
@@ -10,11 +10,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.ingest.load import ingest_extracts
+from fieldtally.ingest.summaries import closing_summary
 from fieldtally.plans import ingest, models, quality, reports, staging, warehouse
 from fieldtally.refresh import refresh
 from fieldtally.rules import REPORT_YEARS, CleaningRules, QuotaPlan
 from fieldtally.session import build_session
-from fieldtally.sources.extracts import FILE_PATTERNS, ExtractLayout
+from fieldtally.sources.extracts import FILE_PATTERNS, ExtractLayout, extracts_in_folder
 from fieldtally.sources.scratch import scratch_scope
 from fieldtally.sources.store import Store
 from fieldtally.streaming import loading, monitoring
@@ -37,28 +39,41 @@ STREAMS = _public_functions(loading, monitoring)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     if args.command == "list":
         for name, job in JOBS.items():
             print(f"{name:<32}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if args.command == "run" and _stores_tables(args.job) != bool(args.target):
+        parser.error(f"{args.job} {'takes no' if args.target else 'needs a'} --target")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fieldtally").setLevel(logging.INFO)
     with scratch_scope():
         args.handler(build_session(args.master), args)
 
 
+def _stores_tables(job: str) -> bool:
+    return "target" in inspect.signature(JOBS[job]).parameters
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     target = {"target": args.target} if args.target else {}
     _deliver(JOBS[args.job](spark, args.data, **target, **_options(args)), args)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    extracts = extracts_in_folder(spark, args.extracts, tuple(args.years), _layout(args))
+    staged = ingest_extracts(extracts, Store(spark, args.target, args.catalog), **_options(args))
+    _deliver(closing_summary(staged), args)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     leaderboard = refresh(
         args.extracts,
         tuple(args.years),
         Store(spark, args.target, args.catalog),
-        layout=ExtractLayout(tuple(args.file_pattern or FILE_PATTERNS), tuple(args.header)),
+        layout=_layout(args),
         match=SurgeonMatch.ALL_ATTRIBUTES if args.one_row_per_payment else SurgeonMatch.NAME_AND_STATE,
         **_dimensions(spark, args.dimensions, refresh),
         **_options(args),
@@ -73,6 +88,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(feed, Store(spark, args.target), **dimensions, **_options(args)).awaitTermination()
 
 
+def _layout(args: argparse.Namespace) -> ExtractLayout:
+    return ExtractLayout(tuple(args.file_pattern or FILE_PATTERNS), tuple(args.header))
+
+
 def _dimensions(spark: SparkSession, folder: str | None, function) -> dict[str, DataFrame]:
     """The fixed dimensions in ``folder`` that the function has parameters for."""
     wanted = inspect.signature(function).parameters if folder else ()
@@ -129,19 +148,24 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common, shown], help="run one job on a folder of tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of input tables")
-    run.add_argument("--target", help="folder for the tables that the job stores; by default scratch space")
+    run.add_argument("--target", help="folder for the tables that the job stores, if it stores any")
     run.set_defaults(handler=_run)
 
-    full = commands.add_parser("refresh", parents=[common, shown], help="rebuild everything from the CSV extracts")
-    full.add_argument("--extracts", required=True, help="folder of yearly CSV files")
-    full.add_argument("--target", required=True, help="folder of the warehouse")
-    full.add_argument("--years", type=int, nargs=2, default=REPORT_YEARS, metavar=("FIRST", "LAST"))
-    full.add_argument("--dimensions", help="folder with dim_company and dim_geography; by default the built-in seeds")
-    full.add_argument("--catalog", help="also enter the tables in this catalog, such as spark_catalog")
-    full.add_argument("--file-pattern", action="append", help="a name with {year} in it; repeat in order of preference")
-    full.add_argument(
+    files = argparse.ArgumentParser(add_help=False, parents=[common, shown])
+    files.add_argument("--extracts", required=True, help="folder of yearly CSV files")
+    files.add_argument("--target", required=True, help="folder of the warehouse")
+    files.add_argument("--years", type=int, nargs=2, default=REPORT_YEARS, metavar=("FIRST", "LAST"))
+    files.add_argument("--catalog", help="also enter the tables in this catalog, such as spark_catalog")
+    files.add_argument("--file-pattern", action="append", help="a name with {year} in it; repeat, preferred one first")
+    files.add_argument(
         "--header", type=_pair, action="append", default=[], metavar="COLUMN=HEADER", help="another header for a column"
     )
+
+    staging_only = commands.add_parser("ingest", parents=[files], help="load the CSV extracts into the staging table")
+    staging_only.set_defaults(handler=_ingest)
+
+    full = commands.add_parser("refresh", parents=[files], help="rebuild everything from the CSV extracts")
+    full.add_argument("--dimensions", help="folder with dim_company and dim_geography; by default the built-in seeds")
     full.add_argument("--one-row-per-payment", action="store_true", help="match surgeons on all six attributes")
     full.set_defaults(handler=_refresh)
 

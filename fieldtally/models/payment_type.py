@@ -5,8 +5,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.money import number_text, parse_amount
-from fieldtally.functions.text import or_empty, strip
+from fieldtally.functions.money import number_text
 from fieldtally.ingest.cleaning import with_payment_type
 from fieldtally.rules import DEFAULT_RULES, REPORT_YEAR, CleaningRules
 
@@ -14,16 +13,17 @@ HASHED_CLUES = 1 << 14
 
 
 def clues() -> Column:
-    """A disclosure as tokens: size and evenness of the amount, form, device and every word of the note."""
-    amount = F.col("payment_usd")
+    """A disclosure as hashes: size and evenness of the amount, form, device and every word of the note."""
+    amount = F.when(F.col("amount").between(0.01, 1e12), F.col("amount"))
     traits = {
-        "size": F.floor(F.log2(F.when(amount > 0, amount)) * 2),
+        "size": F.floor(F.log2(amount) * 2),
         "even": amount % 50 == 0,
-        "form": F.lower(strip("payment_form")),
+        "form": F.lower("payment_form"),
         "device": F.isnotnull("device_name"),
     }
-    words = F.regexp_extract_all(F.lower(or_empty("contextual_information")), F.lit(r"\p{L}+"), 0)
-    return F.concat(F.array(*(F.concat_ws("=", F.lit(f"#{name}"), value) for name, value in traits.items())), words)
+    fixed = F.array(*(F.hash(F.lit(name), value) for name, value in traits.items()))
+    words = F.regexp_extract_all(F.lower("contextual_information"), F.lit(r"\p{L}+"), 0)
+    return F.concat(fixed, F.coalesce(F.transform(words, lambda word: F.hash(word)), F.array()))
 
 
 def infer_payment_types(
@@ -36,8 +36,7 @@ def infer_payment_types(
     labelled = (
         with_payment_type(disclosures, rules)
         .withColumn("known_type", F.when(F.isnotnull("nature"), F.col("payment_type")))
-        .withColumn("payment_usd", number_text("total_amount_of_payment_usdollars"))
-        .withColumn("payment_usd", parse_amount("payment_usd"))
+        .withColumn("amount", number_text("total_amount_of_payment_usdollars").try_cast("double"))
         .withColumn("clues", clues())
     )
     hasher = HashingTF(numFeatures=HASHED_CLUES, binary=True, inputCol="clues", outputCol="features")

@@ -38,7 +38,8 @@ def lookup_join(
     Adaptive skew handling cannot be relied on for this, as it skips joins that follow an aggregation.
 
     Finding the hot keys takes one more pass over the key columns. If ``rows`` is costly to compute,
-    name a cheaper frame with the same keys in ``sample_from``.
+    name a cheaper frame with the same keys in ``sample_from``. The salt reads every column of
+    ``rows``, so select the needed ones first.
     """
     spark = rows.sparkSession
     if estimated_bytes(lookup) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
@@ -50,7 +51,9 @@ def lookup_join(
         return rows.join(lookup, list(on), how)
 
     is_hot, lanes = key.isin(hot_keys), shuffle_width(spark)
-    dealt = rows.withColumn("_lane", F.when(is_hot, F.spark_partition_id() % lanes).otherwise(0))
+    # The partition number parts exact copies. Unlike a random salt, it is the same when a task is run again.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes).cast("int")
+    dealt = rows.withColumn("_lane", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 

@@ -7,7 +7,7 @@ from fieldtally.operators.joins import lookup_join
 from fieldtally.sources.scratch import materialize
 
 # A node with more links than this has them split into lanes, which are joined in different tasks.
-LINKS_PER_LANE = 100_000
+LINKS_PER_LANE = 10_000
 STEPS_BETWEEN_SAVES = 7
 
 _OTHER_SIDE = {"left": "right", "right": "left"}

@@ -151,10 +151,13 @@ def dashboard_trend_page(spark: SparkSession, data_dir: str, **options) -> DataF
     return dashboards.trend_page(*read_tables(spark, data_dir, *MARKET), **options)
 
 
-def dashboard_gold_by_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Feed the gold page from the stored gold table, which is published first if ``data_dir`` has none."""
+def dashboard_gold_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the gold page: the focal company's payments by state, read from the stored gold table.
+
+    If ``data_dir`` has no gold table yet, one is published in scratch space first.
+    """
     source = Store(spark, data_dir)
-    gold = source.read(GOLD_PAYMENTS) if source.exists(GOLD_PAYMENTS) else publish_gold_table(spark, data_dir, target)
+    gold = source.read(GOLD_PAYMENTS) if source.exists(GOLD_PAYMENTS) else publish_gold_table(spark, data_dir)
     return dashboards.gold_by_state(gold)
 
 

@@ -142,12 +142,10 @@ def target_accounts(
         by_district.withColumn("paid_anywhere", F.bool_or("paid_here").over(Window.partitionBy("surgeon_key")))
         .where(~F.col("paid_anywhere"))
         .join(surgeons.select("surgeon_key", "surgeon_name"), "surgeon_key")
+        .select("sales_district", "surgeon_key", "surgeon_name", "competitor_usd", "competitors")
     )
-    # With the filter right after it, Spark cuts each task's rows to their own top before the window's shuffle.
-    rank = F.rank().over(Window.partitionBy("sales_district").orderBy(F.desc("competitor_usd")))
-    return targets.select(
-        "sales_district", "surgeon_key", "surgeon_name", "competitor_usd", "competitors", rank.alias("target_rank")
-    ).where(F.col("target_rank") <= top)
+    ranked = rank_by_amount(targets, "competitor_usd", ["sales_district"]).where(F.col("rank") <= top)
+    return ranked.select(*targets.columns, F.col("rank").cast("int").alias("target_rank"))
 
 
 def hospital_ranking(

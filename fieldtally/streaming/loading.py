@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldtally.ingest import cleaning
 from fieldtally.operators.ordering import ROW_BITS
 from fieldtally.rules import DEFAULT_RULES, CleaningRules
+from fieldtally.sources.scratch import materialize
 from fieldtally.sources.store import Store
 from fieldtally.streaming.feed import Feed
 from fieldtally.tables import (
@@ -54,9 +55,10 @@ def load_star(feed: Feed, store: Store, companies: DataFrame, geography: DataFra
 
     def write_batch(staged: DataFrame, batch_id: int) -> None:
         loadable = facts.loadable_payments(staged, companies, geography)
-        known = store.read_batches(DIM_SURGEON, before=batch_id)
-        last_key = upserts.highest_key(known, "surgeon_key")
-        unseen = surgeons.unseen_surgeons(surgeons.spellings(loadable), known, last_key)
+        spelt = materialize(surgeons.spellings(loadable), "spellings")
+        dimension = store.read_batches(DIM_SURGEON, before=batch_id)
+        known = materialize(surgeons.possible_matches(dimension, spelt), "known-surgeons")
+        unseen = surgeons.unseen_surgeons(spelt, known, upserts.highest_key(dimension, "surgeon_key"))
         store.append_batch(DIM_SURGEON, unseen, batch_id)
 
         values = facts.fact_values(loadable, known.union(unseen), facts.SurgeonMatch.ALL_ATTRIBUTES)

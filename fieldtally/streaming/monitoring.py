@@ -13,6 +13,7 @@ from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.rules import ALARM_PCT, DEFAULT_QUOTA_PLAN, DEFAULT_RULES, REPORT_YEAR, CleaningRules, QuotaPlan
 from fieldtally.sources.literals import literal_table
 from fieldtally.sources.store import Store
+from fieldtally.streaming.distinct import first_sightings
 from fieldtally.streaming.feed import Feed
 from fieldtally.tables import (
     COMPETITOR_ALERTS,
@@ -59,7 +60,7 @@ def monthly_totals(feed: Feed, store: Store, companies: DataFrame) -> StreamingQ
     payments = with_company(feed.read(store.spark, FACT_PAYMENTS), companies).withColumn("month_index", month_index())
     month = ["company_name", "month_index"]
     totals = (
-        stack([payments.select(*month, "payment_usd"), payments.select(*month, "surgeon_key").dropDuplicates()])
+        stack([payments.select(*month, "payment_usd"), first_sightings(payments.select(*month, "surgeon_key"))])
         .groupBy(*month)
         .agg(
             total().alias("monthly_total"),
@@ -89,7 +90,7 @@ def quota_progress(
     payments = loadable_payments(staged, focal_company(companies), geography).select(*SAME_PAYMENT, "geo_key")
     has_id = F.isnotnull("record_id")
     districts = (
-        stack([payments.where(has_id).dropDuplicates(SAME_PAYMENT), payments.where(~has_id)])
+        stack([first_sightings(payments.where(has_id)), payments.where(~has_id)])
         .join(broadcast_if_small(geography.select("geo_key", "sales_district")), "geo_key")
         .groupBy("sales_district")
         .agg(total(where=paid_in == year).alias("current"), total(where=paid_in < year).alias("prior"))

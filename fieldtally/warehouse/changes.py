@@ -27,7 +27,8 @@ def corrected_rows(latest: DataFrame) -> DataFrame:
 def restatement_impact(staged: DataFrame, notices: DataFrame) -> DataFrame:
     """Each company's yearly records and dollars before and after the notices, without applying them."""
     noticed = notices.select("record_id").distinct().withColumn("noticed", F.lit(True))
-    existing = lookup_join(staged, noticed, ["record_id"], "left")
+    amounts = staged.select("record_id", "company_name", "payment_year", "payment_usd")
+    existing = lookup_join(amounts, noticed, ["record_id"], "left")
     rows = stack(
         [
             existing.withColumns({"before": F.lit(True), "after": F.isnull("noticed")}),

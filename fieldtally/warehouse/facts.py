@@ -72,11 +72,12 @@ def fact_values(loadable: DataFrame, surgeons: DataFrame, match: SurgeonMatch) -
     """Fact rows without their ``payment_key``: one for each loadable payment and surgeon that it matches."""
     payments = with_description(loadable)
     if match is SurgeonMatch.ALL_ATTRIBUTES:
-        matched = lookup_join(with_fingerprint(payments), keys_by_fingerprint(surgeons), FINGERPRINT)
+        on, payments, keys = FINGERPRINT, with_fingerprint(payments), keys_by_fingerprint(surgeons)
     else:
         on = ["folded_surgeon_name", "folded_state"]
-        matched = lookup_join(payments, with_description(surgeons).select(*on, "surgeon_key"), on)
-    return matched.select(*FACT_VALUES)
+        keys = with_description(surgeons).select(*on, "surgeon_key")
+    own_values = (name for name in FACT_VALUES if name != "surgeon_key")
+    return lookup_join(payments.select(*on, *own_values), keys, on).select(*FACT_VALUES)
 
 
 def with_payment_keys(values: DataFrame, after: int = 0) -> DataFrame:

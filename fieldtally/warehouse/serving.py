@@ -28,4 +28,5 @@ def star_slice(
     """
     selected = in_years(facts, *years).where(F.col("payment_usd") > 0)
     payments = with_calendar(with_market(selected, focal_company(companies), geography))
-    return lookup_join(payments, surgeons.drop("state"), ["surgeon_key"]).select(*STAR_SLICE.columns)
+    exported = payments.select("surgeon_key", *(name for name in STAR_SLICE.columns if name in payments.columns))
+    return lookup_join(exported, surgeons.drop("state"), ["surgeon_key"]).select(*STAR_SLICE.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.logic import all_of
 from fieldtally.functions.text import fold, has_text
-from fieldtally.operators.joins import broadcast_if_small
+from fieldtally.operators.joins import broadcast_if_small, lookup_join
 from fieldtally.operators.ordering import number_rows
 from fieldtally.tables import DIM_SURGEON, SURGEON_ATTRIBUTES
 
@@ -66,6 +66,13 @@ def build_dim_surgeon(staged: DataFrame, geography: DataFrame) -> DataFrame:
     return assign_keys(staged_spellings(staged, geography))
 
 
+def possible_matches(surgeons: DataFrame, spelt: DataFrame) -> DataFrame:
+    """The part of a dimension that the spellings may refer to, so that a small delivery does not shuffle all of it."""
+    wanted = with_fingerprint(spelt).select(*FINGERPRINT).distinct()
+    found = lookup_join(with_fingerprint(with_description(surgeons)), wanted, FINGERPRINT, "left_semi")
+    return found.select(*surgeons.columns)
+
+
 def unseen_surgeons(spelt: DataFrame, surgeons: DataFrame, after: int) -> DataFrame:
     """The descriptions that the dimension lacks, as dimension rows with the keys that follow ``after``."""
     known = with_description(surgeons).select(*(F.col(name).alias(f"known_{name}") for name in DESCRIPTION)).distinct()

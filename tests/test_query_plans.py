@@ -5,9 +5,11 @@ import re
 import pytest
 
 from fieldtally.plans import ingest, reports
+from fieldtally.plans.warehouse import STAR
 from fieldtally.reports.territories import quota_attainment
-from fieldtally.sources.store import Store
+from fieldtally.sources.store import Store, read_tables
 from fieldtally.tables import FACT_PAYMENTS
+from fieldtally.warehouse.serving import star_slice
 from tests.support import CLUSTER_LIKE, fact, physical_plan, settings, table_frame
 
 
@@ -34,7 +36,11 @@ def test_a_report_reads_only_its_years_and_columns(spark, tmp_path, companies, g
     assert "ReadSchema: struct<company_key:bigint,geo_key:bigint,payment_usd:decimal(14,2)>" in plan
 
 
-def test_district_targets_are_cut_before_their_shuffle_and_surgeons_are_not_broadcast(spark, sample_dir):
-    plan = physical_plan(reports.district_target_accounts(spark, sample_dir))
-    assert re.search(r"WindowGroupLimit .*Partial", plan)
-    assert "BroadcastHashJoin [surgeon_key" not in plan
+def test_only_the_fixed_dimensions_are_marked_for_broadcast(spark, sample_dir):
+    plan = physical_plan(star_slice(*read_tables(spark, sample_dir, *STAR)))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"company_key", "geo_key", "date_key"}
+
+
+def test_accounts_are_ranked_without_a_window_over_them(spark, sample_dir):
+    for job in (reports.district_target_accounts, reports.dashboard_surgeon_page):
+        assert "Window" not in physical_plan(job(spark, sample_dir))
