@@ -76,7 +76,7 @@ def with_date_and_amount(disclosures: DataFrame) -> DataFrame:
 
 def with_recipient_fields(disclosures: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add the six surgeon attributes and tidy the device name. None of them is ever null."""
-    return disclosures.withColumns(
+    stripped = disclosures.withColumns(
         {
             "surgeon_name": strip(F.concat_ws(" ", "covered_recipient_first_name", "covered_recipient_last_name")),
             "npi": or_empty("physician_npi"),
@@ -86,18 +86,23 @@ def with_recipient_fields(disclosures: DataFrame, rules: CleaningRules = DEFAULT
             "hospital_name": strip(or_empty("teaching_hospital_name")),
             "device_name": strip(or_empty("device_name")),
         }
-    ).withColumn("city", title_case("city"))
+    )
+    return stripped.withColumn("city", title_case("city"))
 
 
-def validate(disclosures: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add the typed values and ``reason``, the first test that a row fails; null for a valid row."""
-    tests = {
+def validity_tests(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
+    """What a row of :func:`with_date_and_amount` must pass, by the reason given if it does not."""
+    return {
         "amount": F.col("payment_usd") > 0,
         "date": F.col("payment_date").isNotNull(),
         "state": F.length(_state_code()) == 2,
         "year": F.col("payment_year").between(*rules.valid_years),
     }
-    return with_date_and_amount(disclosures).withColumn("reason", first_failure(tests))
+
+
+def validate(disclosures: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add the typed values and ``reason``, the first test that a row fails; null for a valid row."""
+    return with_date_and_amount(disclosures).withColumn("reason", first_failure(validity_tests(rules)))
 
 
 def assess(tracked: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -1,6 +1,6 @@
 """Summaries of the staging table, to read before it is loaded into the warehouse."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.measures import count_sum
@@ -72,12 +72,14 @@ def closing_summary(staged: DataFrame) -> DataFrame:
 
 def top_companies(staged: DataFrame, top: int = 5) -> DataFrame:
     """The companies with the largest totals, numbered from 1. Equal totals go by name."""
-    order = [F.desc("total_usd"), "company_name"]
     leaders = (
         staged.where(F.col("company_name").isNotNull())
         .groupBy("company_name")
         .agg(total_or_zero().alias("total_usd"))
-        .orderBy(*order)
+        .select(F.struct(-F.col("total_usd"), "company_name", "total_usd").alias("entry"))
+        .orderBy("entry")
         .limit(top)
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .select(F.posexplode("entries").alias("place", "entry"))
     )
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "company_name", "total_usd")
+    return leaders.select((F.col("place") + 1).alias("position"), "entry.company_name", "entry.total_usd")

@@ -29,7 +29,7 @@ def clues() -> Column:
 def infer_payment_types(
     disclosures: DataFrame, holdout_year: int = REPORT_YEAR, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Predict the type of the disclosures without a nature, and of one program year held out to judge the guesses.
+    """Predict the type of the disclosures without a nature, and of one program year held out to check the guesses.
 
     The model is naive Bayes, which learns from all other labelled rows in a single pass.
     """

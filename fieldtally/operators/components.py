@@ -11,7 +11,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup_join
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     remaining = _proper_edges(edges)
     for seed in count():
         tasks = math.ceil(remaining.count() / edges_per_task)
-        renamings.append(_contract(remaining, max(tasks, 1), seed))
+        renamings.append(_new_names(remaining, max(tasks, 1), seed))
+        # Edges that fit one task have all been seen together, so this pass has finished their components.
         if tasks <= 1:
             break
         remaining = _proper_edges(_renamed(remaining, renamings[-1]))
@@ -55,7 +56,7 @@ def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     return both_ends.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
 
 
-def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+def _new_names(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """One pass. Edges are dealt out by their own hash, so a hub's edges are spread like any others."""
 
     # Defined here so that it is shipped with the task and executors need not have this package.
@@ -74,7 +75,7 @@ def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
             ends = ends[:, ends[0] != ends[1]]
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     roots = (

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.money import total
 from fieldtally.operators.joins import lookup_join
+from fieldtally.sources.literals import literal_table
 from fieldtally.sources.scratch import materialize
+from fieldtally.tables import LONG, TOTAL, schema_of
 
 # Amounts fall into bands on a logarithmic scale. A band is 0.4% wide, so some 9,000 reach a trillion dollars.
 BANDS_PER_LOG_UNIT = 256
@@ -73,32 +75,26 @@ def top_by_amount(rows: DataFrame, amount: str, top: int) -> DataFrame:
     """The rows ranked ``top`` or better, ties included. Amounts must not be null.
 
     Adds the columns of :func:`rank_by_amount` and ``cumulative_amount``, the sum over the rows with
-    at least this amount. The only window and the only broadcast hold ``top + 1`` rows at most.
+    at least this amount. Only the ``top`` largest amounts are collected and broadcast, never their rows.
     """
     stored = materialize(rows, "ranked")
-    # The rollup's grand total has a null amount and sorts first, ahead of the largest levels.
-    levels = (
+    # The rollup's grand total has a null amount and sorts first. An empty table has none.
+    counted = (
         stored.rollup(F.col(amount).alias("level"))
-        .agg(F.count("*").alias("tied"), F.sum(amount).alias("level_amount"))
+        .agg(F.count("*"), total(amount))
         .orderBy(F.desc_nulls_first("level"))
-        .limit(top + 1)
-    )
-    so_far = Window.orderBy(F.desc_nulls_first("level")).rowsBetween(Window.unboundedPreceding, 0)
-    all_rows, overall_amount = F.first("tied").over(so_far), F.first("level_amount").over(so_far)
-    at_or_above = F.sum("tied").over(so_far) - all_rows
-    leaders = (
-        levels.withColumns(
-            {
-                "above": at_or_above - F.col("tied"),
-                "below": all_rows - at_or_above,
-                "cumulative_amount": F.sum("level_amount").over(so_far) - overall_amount,
-                "overall_amount": overall_amount,
-            }
-        )
-        .select(F.col("level").alias(amount), *_standing(), "cumulative_amount")
-        .where(F.col("rank") <= top)
     )
-    return stored.join(F.broadcast(leaders), amount)
+    (_, all_rows, overall), *largest = counted.take(top + 1) or [(None, 0, None)]
+
+    levels, above, cumulative = [], 0, 0
+    for level, tied, level_amount in largest:
+        cumulative += level_amount
+        if above < top:
+            levels.append((level, above, tied, all_rows - above - tied, overall, cumulative))
+        above += tied
+    schema = schema_of(level=TOTAL, above=LONG, tied=LONG, below=LONG, overall_amount=TOTAL, cumulative_amount=TOTAL)
+    leaders = literal_table(rows.sparkSession, levels, schema).withColumnRenamed("level", amount)
+    return stored.join(F.broadcast(leaders.select(amount, *_standing(), "cumulative_amount")), amount)
 
 
 def lower_median(rows: DataFrame, amount: str, by: Sequence[str], name: str) -> DataFrame:

@@ -75,7 +75,7 @@ def partition_fact_by_year(spark: SparkSession, data_dir: str, target: str | Non
     """Store the fact by year and sorted by company and date, so that filters skip files; summarize the copy."""
     store = Store.for_output(spark, target)
     store.finish_rewrite(FACT_PAYMENTS)
-    stored = store.replace(FACT_PAYMENTS, Store(spark, data_dir).read(FACT_PAYMENTS))
+    stored = store.replace(FACT_PAYMENTS, facts.clustered(Store(spark, data_dir).read(FACT_PAYMENTS)))
     return stored.groupBy("payment_year", "company_key").agg(
         F.count("*").alias("records"),
         total().alias("total_usd"),

@@ -85,6 +85,11 @@ def with_payment_keys(values: DataFrame, after: int = 0) -> DataFrame:
     return values.select((F.monotonically_increasing_id() + (after + 1)).alias("payment_key"), *FACT_VALUES)
 
 
+def clustered(facts: DataFrame) -> DataFrame:
+    """Give each task, and so each file, a narrow range of year, company and day. The key splits a crowded day."""
+    return facts.repartitionByRange(FACT_PAYMENTS.partition_by, *FACT_PAYMENTS.sort_by, "payment_key")
+
+
 def one_row_per_record(facts: DataFrame) -> DataFrame:
     """Undo a multiplying load: of each record id keep the largest amount, then the lowest payment key.
 

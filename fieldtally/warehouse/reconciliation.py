@@ -106,6 +106,12 @@ def company_reconciliation(staged: DataFrame, companies: DataFrame, geography: D
     )
 
 
+def payments_by_surgeon(facts: DataFrame, surgeons: DataFrame) -> DataFrame:
+    """Every stored surgeon, folded, with the fact rows and dollars that carry its key; null if there are none."""
+    paid = facts.groupBy("surgeon_key").agg(F.count("*").alias("payment_records"), total().alias("total_usd"))
+    return surgeons.withColumns({name: fold(name) for name in SURGEON_ATTRIBUTES}).join(paid, "surgeon_key", "left")
+
+
 def _name_key() -> Column:
     return fold("surgeon_name").alias("name_key")
 

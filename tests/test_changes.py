@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
 from fieldtally.plans import warehouse
 from fieldtally.sources.store import SESSION_CATALOG, Store
@@ -128,15 +128,15 @@ def test_reloading_a_year_leaves_the_files_of_the_others(spark, store, staged):
     assert files_of(store, "payment_year=2020") == before
 
 
-def test_a_failed_first_copy_is_made_again_but_a_finished_one_is_kept(
-    spark, store, staged, notices, tmp_path, monkeypatch
-):
-    source = Store(spark, str(tmp_path / "source"))
+def test_a_stopped_first_copy_is_made_again_but_a_finished_one_is_kept(spark, store, staged, notices, monkeypatch):
+    def save_one_row_and_stop(_, path):
+        staged.limit(1).write.partitionBy("payment_year").parquet(path)
+        raise InterruptedError
+
+    source = Store(spark, f"{store.folder}/source")
     source.replace(RAW_PAYMENTS, staged)
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(
-            Store, "read", lambda *_: staged.repartition(2).where(F.raise_error("stopped").isNull() | (F.rand() < 0))
-        )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "save", save_one_row_and_stop)
         store.start_from(RAW_PAYMENTS, source)
     store.start_from(RAW_PAYMENTS, source)
     upserts.apply_notices(store, notices)

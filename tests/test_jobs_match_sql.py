@@ -4,18 +4,35 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fieldtally.cli import JOBS
 from fieldtally.plans import sql, warehouse
 from tests.support import assert_same, physical_plan, query, rows_of
 
 STATED = [name for name in JOBS if (sql.FOLDER / f"{name}.sql").exists()]
+# All-pairs joins, row-at-a-time Python, and a sort or window over everything in one task.
+DOES_NOT_SCALE = r"CartesianProduct|NestedLoopJoin|EvalPython|(Sort|Window) .*\n.*Exchange SinglePartition"
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of everything that a job stores on the way to its result."""
+    plans, writer = [], DataFrame.write
+
+    def note_plan(rows):
+        plans.append(physical_plan(rows))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(note_plan))
+    return plans
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, data_dir, name):
+def test_job_matches_its_statement(spark, data_dir, written_plans, name):
     result = JOBS[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    for plan in [*written_plans, physical_plan(result)]:
+        assert not re.search(DOES_NOT_SCALE, plan)
     assert_same(result, query(data_dir, sql.statement(name)))
 
 

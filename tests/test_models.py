@@ -1,4 +1,4 @@
-"""The models are judged on data that they have not seen, and cope with too little of it."""
+"""The models are measured on data that they have not seen, and cope with too little of it."""
 
 from collections import Counter
 from datetime import date
@@ -81,9 +81,9 @@ def test_every_held_out_or_unlabelled_disclosure_gets_a_type(spark, data_dir):
 def test_inferred_types_beat_the_commonest_without_seeing_the_answers(spark, sample_dir):
     disclosures = read_disclosures(spark, sample_dir)
     inferred = payment_type.infer_payment_types(disclosures).toArrow()
-    judged = [(known, predicted) for _, known, predicted in rows_of(inferred) if known]
-    commonest = max(Counter(known for known, _ in judged).values())
-    assert sum(known == predicted for known, predicted in judged) >= commonest + 0.10 * len(judged)
+    labelled = [(known, predicted) for _, known, predicted in rows_of(inferred) if known]
+    commonest = max(Counter(known for known, _ in labelled).values())
+    assert sum(known == predicted for known, predicted in labelled) >= commonest + 0.10 * len(labelled)
 
     hidden = F.when((F.col("program_year") == "2023") & F.isnotnull("nature"), "Gift").otherwise(F.col("nature"))
     blind = payment_type.infer_payment_types(disclosures.withColumn("nature", hidden))
@@ -98,9 +98,7 @@ def test_the_forecast_is_the_least_squares_fit(spark, companies, geography, firs
         fact(step, str(usd), date(first_year + step // 12, step % 12 + 1, 1)) for step, usd in enumerate(amounts) if usd
     ]
     facts = table_frame(spark, FACT_PAYMENTS, rows)
-    result = forecast.forecast_districts(
-        facts, companies, geography, (first_year, 2023)
-    ).orderBy("month_start").collect()
+    result = sorted(forecast.forecast_districts(facts, companies, geography, (first_year, 2023)).collect())
 
     *levels, slope = np.linalg.lstsq(np.column_stack([np.eye(12)[steps % 12], steps]), amounts)[0]
     assert [row.monthly_slope for row in result] == pytest.approx([slope] * 12)

@@ -68,9 +68,8 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
 def test_the_previous_row_is_found_across_blocks(spark):
     values = sorted(random.Random(0).sample(range(10_000), 100))
     linked = with_previous_row(frame(spark, zip(values[::-1]), "value long"), ["value"], rows_per_block=7)
-    assert set(
-        rows_of(linked.select(F.col("previous.value").alias("before"), "value"))
-    ) == set(pairwise([None, *values]))
+    pairs = rows_of(linked.select(F.col("previous.value").alias("before"), "value").orderBy("value"))
+    assert pairs == list(pairwise([None, *values]))
 
 
 @pytest.fixture

@@ -1,16 +1,18 @@
-"""The physical plans keep the shape that lets them scale."""
+"""The physical plans and the stored layout keep the shape that lets them scale."""
 
 import re
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
-from fieldtally.plans import ingest, reports
-from fieldtally.plans.warehouse import STAR
+from fieldtally.plans import ingest
+from fieldtally.plans.warehouse import STAR, partition_fact_by_year
 from fieldtally.reports.territories import quota_attainment
 from fieldtally.sources.store import Store, read_tables
 from fieldtally.tables import FACT_PAYMENTS
 from fieldtally.warehouse.serving import star_slice
-from tests.support import CLUSTER_LIKE, fact, physical_plan, settings, table_frame
+from tests.support import CLUSTER_LIKE, fact, physical_plan, rows_of, settings, table_frame
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +43,9 @@ def test_only_the_fixed_dimensions_are_marked_for_broadcast(spark, sample_dir):
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"company_key", "geo_key", "date_key"}
 
 
-def test_accounts_are_ranked_without_a_window_over_them(spark, sample_dir):
-    for job in (reports.district_target_accounts, reports.dashboard_surgeon_page):
-        assert "Window" not in physical_plan(job(spark, sample_dir))
+def test_the_files_of_a_partitioned_fact_cover_separate_ranges_of_company_and_date(spark, sample_dir, tmp_path):
+    partition_fact_by_year(spark, sample_dir, str(tmp_path))
+    paths = tmp_path.glob("fact_payments.parquet/payment_year=2023/*.parquet")
+    files = sorted(rows_of(pq.read_table(path, columns=["company_key", "date_key"])) for path in paths)
+    assert len(files) > 1
+    assert all(earlier <= later for earlier, later in pairwise(row for file in files for row in file))

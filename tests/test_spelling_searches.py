@@ -31,9 +31,8 @@ def test_missed_maker_spellings(spark, data_dir):
 
 def test_similar_surgeons(spark, data_dir):
     places = defaultdict(dict)
-    for key, *texts in rows_of(
-        query(data_dir, "SELECT surgeon_key, surgeon_name, city, state FROM dim_surgeon ORDER BY 1")
-    ):
+    surgeons = query(data_dir, "SELECT surgeon_key, surgeon_name, city, state FROM dim_surgeon ORDER BY 1")
+    for key, *texts in rows_of(surgeons):
         name, city, state = ((text or "").rstrip(" ").lower() for text in texts)
         if name and city and state:
             places[city, state].setdefault(name, key)
