@@ -6,6 +6,7 @@ from fieldtally.plans.warehouse import LOAD_INPUTS, STAR
 from fieldtally.sources.store import Store, read_tables
 from fieldtally.tables import FACT_PAYMENTS, RAW_PAYMENTS
 from fieldtally.warehouse import anomalies, constraints, facts, reconciliation
+from fieldtally.warehouse.calendar import calendar
 
 
 def validate_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +14,11 @@ def validate_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.preview_load(*read_tables(spark, data_dir, *LOAD_INPUTS))
 
 
+def validate_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the fact and surgeons as they are stored, however they were loaded, against the staging table."""
+    return reconciliation.validate_load(*read_tables(spark, data_dir, RAW_PAYMENTS, *STAR), calendar(spark))
+
+
 def explain_unloaded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged payments that the load drops, with the test that drops each one."""
     return facts.unloaded_payments(*read_tables(spark, data_dir, *LOAD_INPUTS))

@@ -67,7 +67,7 @@ def reload_one_year(
     """Replace one year of the stored staging table by freshly cleaned disclosures; return its yearly totals."""
     store = Store.for_output(spark, target)
     store.start_from(RAW_PAYMENTS, Store(spark, data_dir))
-    store.replace_partition(RAW_PAYMENTS, year, clean_payments(spark, data_dir, **options))
+    upserts.replace_year(store, year, clean_payments(spark, data_dir, **options))
     return (
         store.read(RAW_PAYMENTS)
         .groupBy("payment_year")

@@ -81,16 +81,6 @@ class Store:
         _writer(table, rows).mode("append").save(self.path(table))
         self._refresh_catalog(table)
 
-    def replace_partition(self, table: Table, value: object, rows: DataFrame) -> None:
-        """Replace one partition by those of ``rows`` that belong in it. They must not come from the table."""
-        self._require_layout(table, table.partition_by)
-        column = table.partition_by
-        partition = _typed(table, rows).where(F.col(column).eqNullSafe(value)).drop(column)
-        if table.sort_by:
-            partition = partition.sortWithinPartitions(*table.sort_by)
-        partition.write.mode("overwrite").parquet(f"{self.path(table)}/{_partition_name(table, value)}")
-        self._refresh_catalog(table)
-
     def rewrite_partitions(self, table: Table, values: Collection, rows: DataFrame) -> None:
         """Replace the partitions with these values by ``rows``, which may come from the table itself."""
         self._require_layout(table, table.partition_by)

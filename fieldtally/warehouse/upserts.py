@@ -10,6 +10,7 @@ from fieldtally.sources.store import Store
 from fieldtally.tables import DIM_SURGEON, FACT_PAYMENTS, RAW_PAYMENTS, Table
 from fieldtally.warehouse.changes import corrected_rows
 from fieldtally.warehouse.facts import SurgeonMatch, fact_values, loadable_payments
+from fieldtally.warehouse.star import in_years
 from fieldtally.warehouse.surgeons import staged_spellings, unseen_surgeons
 
 
@@ -18,6 +19,11 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.zeroifnull(F.max(key))).first()[0]
 
 
+def replace_year(store: Store, year: int, payments: DataFrame) -> None:
+    """Replace one year of the stored staging table by that year's ``payments``, even if there are none."""
+    store.rewrite_partitions(RAW_PAYMENTS, [year], in_years(payments, year))
+
+
 def replace_records(store: Store, table: Table, record_ids: DataFrame, replacements: DataFrame) -> None:
     """Remove the rows with these distinct ``record_ids`` from a partitioned table and add ``replacements``.
 

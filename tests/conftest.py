@@ -12,7 +12,8 @@ from fieldtally.warehouse.seeds import company_seed, geography_seed
 from tests.awkward import AwkwardTables
 from tests.support import CLUSTER_LIKE, settings
 
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Test jobs are too short to repay the optimizing compiler or a concurrent garbage collector.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")
@@ -23,9 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
-            # Test jobs are too short to repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_COMPILER}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {SHORT_JOB_OPTIONS}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

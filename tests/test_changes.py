@@ -104,7 +104,7 @@ def test_a_stopped_merge_does_not_come_back_after_a_full_reload(store, staged, s
 
 
 def test_a_stopped_merge_does_not_undo_a_later_reload_of_one_year(spark, store, stopped_merge):
-    store.replace_partition(RAW_PAYMENTS, 2022, table_frame(spark, RAW_PAYMENTS, []))
+    upserts.replace_year(store, 2022, table_frame(spark, RAW_PAYMENTS, []))
     store.finish_rewrite(RAW_PAYMENTS)
     assert_holds(store.read(RAW_PAYMENTS), MERGED - {("neighbour", 2022)})
 
@@ -123,7 +123,7 @@ def test_reloading_a_year_leaves_the_files_of_the_others(spark, store, staged):
     fresh = table_frame(
         spark, RAW_PAYMENTS, [staged_payment("new", day=date(2021, 2, 2)), staged_payment("other year")]
     )
-    store.replace_partition(RAW_PAYMENTS, 2021, fresh)
+    upserts.replace_year(store, 2021, fresh)
     assert_holds(store.read(RAW_PAYMENTS), {("untouched", 2020), ("new", 2021)})
     assert files_of(store, "payment_year=2020") == before
 

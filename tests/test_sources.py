@@ -2,6 +2,8 @@
 
 import csv
 import gzip
+import io
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -36,6 +38,36 @@ def test_bad_lines_are_skipped_and_short_ones_padded(spark, tmp_path, line_end):
     assert sorted(rows_of(flawed_lines(extracts).where("skipped").select("line_bytes"))) == sorted(zip(skipped))
 
 
+def noise(draw: random.Random, longest: int, extra: str = "") -> str:
+    """Random text of the characters that CSV parsers treat specially."""
+    return "".join(draw.choices('"",, \t\0#\\aé' + extra, k=draw.randrange(longest + 1)))
+
+
+def test_any_line_is_either_scanned_or_skipped(spark, tmp_path):
+    draw = random.Random(0)
+    lines = [noise(draw, 40).encode("latin-1") for _ in range(5_000)]
+    extracts = open_file(spark, tmp_path, [HEADER, *lines, b""])
+    assert scan_extracts(extracts).count() + flawed_lines(extracts).where("skipped").count() == len(lines)
+
+
+def test_any_properly_quoted_value_is_scanned_unchanged(spark, tmp_path):
+    draw = random.Random(0)
+    records = [[noise(draw, 5) for _ in range(7)] for _ in range(3_000)]
+    written = io.StringIO()
+    csv.writer(written, lineterminator="\n").writerows(records)
+    scanned = scan_extracts(open_file(spark, tmp_path, [HEADER, written.getvalue().encode("latin-1")]))
+    values = scanned.select("record_id", "maker_name", "nature").fillna("")
+    assert sorted(rows_of(values)) == sorted((record[0], record[1], record[-1]) for record in records)
+
+
+def test_any_text_survives_an_export(spark, tmp_path):
+    draw = random.Random(0)
+    texts = [{name: noise(draw, 5, "\r\n𠮷") for name in ("company_name", "city", "record_id")} for _ in range(3_000)]
+    payments = table_frame(spark, RAW_PAYMENTS, [staged_payment(**text) for text in texts if text["record_id"]])
+    delimited.write_clean_csv(payments, str(tmp_path))
+    assert_same(delimited.read_clean_csv(spark, str(tmp_path)), payments)
+
+
 def test_a_file_read_by_many_tasks_loses_only_its_header(spark, tmp_path):
     lines = [HEADER, *(b"%d,Maker,5,d,NV,Reno,n" % number for number in range(500))]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
