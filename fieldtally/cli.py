@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:<32}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if args.command == "run" and _stores_tables(args.job) != bool(args.target):
+    if args.command == "run" and _needs_target(args) != bool(args.target):
         parser.error(f"{args.job} {'takes no' if args.target else 'needs a'} --target")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fieldtally").setLevel(logging.INFO)
@@ -53,8 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         args.handler(build_session(args.master), args)
 
 
-def _stores_tables(job: str) -> bool:
-    return "target" in inspect.signature(JOBS[job]).parameters
+def _needs_target(args: argparse.Namespace) -> bool:
+    return "target" in inspect.signature(JOBS[args.job]).parameters and "jdbc_url" not in dict(args.set)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,24 +7,29 @@ from fieldtally.functions.dates import month_boundaries, utc_day
 from fieldtally.functions.measures import percent
 from fieldtally.functions.money import total
 from fieldtally.ingest import cleaning
+from fieldtally.operators.joins import lookup_join
 from fieldtally.rules import DEFAULT_RULES, CleaningRules
+from fieldtally.sources.scratch import materialize
 
 
 def latest_disclosures(disclosures: DataFrame) -> DataFrame:
     """The last received row of each record id, and in ``versions`` the number of its distinct rows.
 
     Rows received at the same time are decided by their other columns, so input order does not matter.
-    Both steps are aggregations, which shrink a much-repeated record before it is shuffled.
+    Most records come only once. A pass over the ids finds the others, and only their rows are compared.
     """
+    identified = disclosures.where(F.col("record_id").isNotNull())
+    repeated = materialize(identified.groupBy("record_id").count().where("count > 1").drop("count"), "repeated-ids")
     content = [name for name in disclosures.columns if name not in ("record_id", "received_at")]
-    return (
-        disclosures.where(F.col("record_id").isNotNull())
+    republished = (
+        lookup_join(identified, repeated, ["record_id"], "left_semi")
         .distinct()
         .groupBy("record_id")
         .agg(F.max(F.struct("received_at", *content)).alias("latest"), F.count("*").alias("versions"))
         .select("record_id", "latest.*", "versions")
-        .select(*disclosures.columns, "versions")
     )
+    once = lookup_join(identified, repeated, ["record_id"], "left_anti").withColumn("versions", F.lit(1))
+    return once.unionByName(republished).select(*disclosures.columns, "versions")
 
 
 def reporting_lag(disclosures: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -1,7 +1,7 @@
 """A folder of Parquet tables, optionally entered in a catalog.
 
-Tables are plain partitioned Parquet that any tool can read. Every write can be repeated after a
-stop. A table takes one writer at a time.
+Tables are plain partitioned Parquet that any tool can read. A replacement or rewrite that was
+stopped can be run again. A table takes one writer at a time.
 """
 
 from collections.abc import Collection

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -36,6 +37,12 @@ def test_job_matches_its_statement(spark, data_dir, written_plans, name):
     assert_same(result, query(data_dir, sql.statement(name)))
 
 
+def test_the_plan_check_notices_what_does_not_scale(spark):
+    rows = spark.range(100)
+    for careless in (rows.crossJoin(rows), rows.select(F.rank().over(Window.orderBy("id")))):
+        assert re.search(DOES_NOT_SCALE, physical_plan(careless))
+
+
 def assert_unique_payment_keys(facts):
     keys = rows_of(facts.select("payment_key"))
     assert len(set(keys)) == len(keys) and (None,) not in keys
