@@ -134,3 +134,11 @@ def test_the_command_line_refreshes_with_one_row_per_payment_and_runs_a_job(spar
     cli.main(["run", "surgeon_leaderboard", "--data", target, "--set", "top=2", "--output", output])
     shown = spark.read.parquet(output).select("national_rank", "city", "total_paid_fmt")
     assert sorted(rows_of(shown)) == [(1, "O'Fallon", "$1,501"), (2, "Austin", "$150")]
+
+
+def test_the_command_line_ingests_by_a_rules_file(spark, extracts, tmp_path):
+    rules, target = tmp_path / "rules.toml", str(tmp_path / "staging")
+    rules.write_text('maker_patterns = ["JASKELL"]')
+    cli.main(["ingest", "--extracts", extracts, "--years", "2023", "2023", "--target", target, "--rules", str(rules)])
+    staged = Store(spark, target).read(RAW_PAYMENTS)
+    assert rows_of(staged.select("record_id", "company_name")) == [("12", "Jaskell Group")]
