@@ -1,17 +1,24 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.session import settings
 from fieldtally.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once rows are stored, nothing reads the shuffles that led to them, so their disk space can be given back at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Masters whose tasks run inside the session's own process. "local-cluster" is not one of them.
+_SINGLE_PROCESS = re.compile(r"local(\[.*])?")
 
 _made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_scope")
 
@@ -25,14 +32,26 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return _local_folder().name
+    if _SINGLE_PROCESS.fullmatch(spark.sparkContext.master):
+        return f"file:{Path(_local_folder().name).resolve()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's part of the checkpoint folder."""
+    return f"{_shared_folder(spark)}/fieldtally-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, in this application's part of the checkpoint folder."""
-    return f"{_shared_folder(spark)}/fieldtally-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet. What is put there goes with the :func:`scratch_scope` or the application."""
+    path = f"{scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append((spark, path))
+    else:
+        file_system, location = hadoop_path(spark, path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return f"{path}/data"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -43,14 +62,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    _made_in_scope.get([]).append((spark, path))
+    with settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the tables that :func:`materialize` made inside this scope, and nothing else.
+    """On leaving, remove the scratch paths that were made inside this scope, and nothing else.
 
     A DataFrame that was built on them cannot be used afterwards, so store or show results first.
     """
