@@ -18,15 +18,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fieldtally.llm import arrays
-from fieldtally.llm.columns import ROW_KEY_TYPE, row_key
+from fieldtally.llm.columns import row_key
 from fieldtally.llm.hashing import RangeHasher
 from fieldtally.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
-from fieldtally.operators.frames import stack
 from fieldtally.operators.joins import lookup_join
 from fieldtally.session import shuffle_width
 from fieldtally.sources.scratch import materialize
@@ -36,7 +35,7 @@ BLOCK_BYTES = 1 << 18
 
 _WINDOWS_PER_STEP = 1 << 16
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_SEGMENTS = f"row_key {ROW_KEY_TYPE}, offset bigint, start bigint, end bigint, anchor bigint, digest bigint, twice boolean"
+_SEGMENT = "copies bigint, start bigint, end bigint, anchor bigint, digest bigint, twice boolean"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -48,66 +47,69 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int
     """
     if not 0 < 4 * min_bytes <= block_bytes <= MAX_SYMBOLS // 4:
         raise ValueError(f"block_bytes must lie between four times min_bytes and {MAX_SYMBOLS // 4}")
-    texts = docs.select(row_key(docs), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
-    pieces, found = texts.withColumn("offset", F.lit(0).cast("bigint")), []
-    for anchor_bytes in sorted({max(min_bytes // 5, 1), max(min_bytes * 9 // 10, 1), min_bytes}):
-        spans, pieces = _search(pieces, min_bytes, anchor_bytes, block_bytes)
-        found.append(spans)
-        if pieces.isEmpty():
-            break
-    spans = materialize(stack(found).groupBy("row_key").agg(F.collect_set("span").alias("spans")), "repeated-spans")
+    texts = docs.select(row_key(docs).alias("piece"), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
+    anchor_lengths = sorted({max(min_bytes // 5, 1), max(min_bytes * 9 // 10, 1), min_bytes})
+    found = _search(texts.withColumn("copies", F.lit(1).cast("bigint")), anchor_lengths, block_bytes)
+    spans = found.groupBy("piece").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return (
-        lookup_join(texts, spans, ["row_key"], "left")
-        .select("row_key.doc_id", "text", F.coalesce(F.sort_array("spans"), F.array()).alias("spans"))
+        lookup_join(texts, materialize(spans, "repeated-spans"), ["piece"], "left")
+        .select("piece.doc_id", "text", F.coalesce(F.sort_array("spans"), F.array()).alias("spans"))
         .mapInArrow(_cut_out_spans, f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary")
     )
 
 
-def _search(pieces: DataFrame, min_bytes: int, anchor_bytes: int, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Search pieces of ``text`` that lie at an ``offset`` of a row. Return the spans found and the pieces left."""
-    cut = partial(_cut_into_segments, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
-    segments = materialize(pieces.mapInArrow(cut, _SEGMENTS), "segments")
-    shared = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("twice")).alias("shared")).where("shared")
-    segments = lookup_join(segments, materialize(shared.select("anchor"), "anchors"), ["anchor"], "left_semi")
-    segments = materialize(segments.drop("twice"), "candidates")
-
-    first = F.min(F.struct("row_key", "offset", "start", "end")).alias("first")
-    variants = segments.groupBy("anchor", "digest").agg(first, F.count("*").alias("copies"))
-    variants = materialize(variants.select("anchor", "digest", "copies", "first.*"), "variants")
-    is_crowded = (F.sum(F.col("end") - F.col("start")) > block_bytes) & F.lit(anchor_bytes < min_bytes)
-    crowded = variants.groupBy("anchor").agg(is_crowded.alias("crowded")).where("crowded").select("anchor")
-    crowded = materialize(crowded, "crowded-anchors")
-    to_index = lookup_join(variants, crowded, ["anchor"], "left_anti").withColumn("postponed", F.lit(False))
-    postponed = lookup_join(segments, crowded, ["anchor"], "left_semi").withColumn("postponed", F.lit(True))
-    fetched = materialize(_with_text(stack([to_index, postponed]), pieces), "segment-texts")
+def _search(pieces: DataFrame, anchor_lengths: list[int], block_bytes: int) -> DataFrame:
+    """The ``start`` and ``end`` of the repeats in the ``text`` of each ``piece``, which stands for some ``copies``.
 
+    The last of the anchor lengths is that of a window.
+    """
+    anchor_bytes, *longer = anchor_lengths
+    min_bytes = anchor_lengths[-1]
+    cut = partial(_cut_into_segments, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
+    segments = materialize(pieces.mapInArrow(cut, f"piece {dict(pieces.dtypes)['piece']}, {_SEGMENT}"), "segments")
+    shared = segments.groupBy("anchor").agg(F.expr("sum(copies) > 1 OR any(twice) AS shared")).where("shared")
+    segments = lookup_join(segments.drop("twice"), materialize(shared, "anchors"), ["anchor"], "left_semi")
+    segments = materialize(segments, "candidates")
+
+    first = F.min(F.struct("piece", "start", "end")).alias("first")
+    variants = segments.groupBy("anchor", "digest").agg(first, F.sum("copies").alias("copies"))
+    variants = materialize(_with_text(variants.select("first.*", "anchor", "digest", "copies"), pieces), "variants")
+    sizes = variants.groupBy("anchor").agg(F.sum("size").alias("size"))
+    crowded = materialize(sizes.where((F.col("size") > block_bytes) & F.lit(bool(longer))), "crowded-anchors")
+
+    variant = F.struct("anchor", "digest").alias("piece")
     mark = partial(_mark_repeats, min_bytes=min_bytes, block_bytes=block_bytes)
     marks = (
-        fetched.where(~F.col("postponed"))
+        lookup_join(variants, crowded, ["anchor"], "left_anti")
         .select("anchor", "digest", "copies", "text")
         .repartition(shuffle_width(pieces.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(mark, "anchor bigint, digest bigint, mark_start bigint, mark_end bigint")
     )
-    place = F.col("offset") + F.col("start")
-    span = F.struct((place + F.col("mark_start")).alias("start"), (place + F.col("mark_end")).alias("end"))
-    spans = lookup_join(segments, materialize(marks, "marks"), ["anchor", "digest"])
-    left = fetched.where("postponed").select("row_key", "text", place.alias("offset"))
-    return spans.select("row_key", span.alias("span")), left
+    if not crowded.isEmpty():
+        postponed = lookup_join(variants, crowded, ["anchor"], "left_semi").select(variant, "text", "copies")
+        marks = marks.union(_search(postponed, longer, block_bytes).select("piece.*", "start", "end"))
+    return lookup_join(segments, materialize(marks, "marks"), ["anchor", "digest"]).selectExpr(
+        "piece", "start + mark_start AS start", "start + mark_end AS end"
+    )
 
 
 def _with_text(segments: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Add each segment's ``text``. A piece is joined once, however many segments it has and however often it recurs."""
-    piece = ["row_key", "offset"]
-    segment = F.struct("start", *(name for name in segments.columns if name not in {"start", *piece}))
-    wanted = segments.groupBy(*piece).agg(F.sort_array(F.collect_set(segment)).alias("segments"))
-    with_text = F.transform(
-        "segments", lambda one: one.withField("text", F.substr("text", one.start + 1, one.end - one.start))
-    )
-    return pieces.dropDuplicates(piece).join(wanted, piece).select(*piece, F.inline(with_text))
+    """Each segment's ``text`` and ``size`` for its place. A piece is joined once, however many segments it has."""
+    wanted = segments.groupBy("piece").agg(F.sort_array(F.collect_list(F.struct(*segments.columns[1:]))).alias("wanted"))
+
+    def cut_out(segment: Column) -> Column:
+        size = segment.end - segment.start
+        text = F.substr("text", segment.start + 1, size)
+        return segment.dropFields("start", "end").withField("size", size).withField("text", text)
+
+    texts = pieces.select("piece", "text").dropDuplicates(["piece"])
+    return texts.join(wanted, "piece").select(F.inline(F.transform("wanted", cut_out)))
 
 
-def _cut_into_segments(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut_into_segments(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int
+) -> Iterator[pa.RecordBatch]:
     hasher = RangeHasher(_WINDOWS_PER_STEP + min_bytes)
     for batch in arrays.small_batches(batches):
         parts = []
@@ -121,8 +123,8 @@ def _cut_into_segments(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor
             rows, starts, ends, anchors, digests, twice = map(np.concatenate, zip(*parts))
             yield pa.record_batch(
                 {
-                    "row_key": batch["row_key"].take(rows),
-                    "offset": batch["offset"].take(rows),
+                    "piece": batch["piece"].take(rows),
+                    "copies": batch["copies"].take(rows),
                     "start": starts,
                     "end": ends,
                     "anchor": anchors.view(np.int64),
