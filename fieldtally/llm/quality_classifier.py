@@ -39,13 +39,12 @@ BYTE_KINDS = (
     b"|",
 )
 BINS_PER_STATISTIC = 16
-# Besides the kinds of byte: the number of words, their length, and the shares of distinct ones and of the commonest.
-STATISTICS = len(BYTE_KINDS) + 1 + 4
+# Besides the kinds of byte: the number and length of words, and the shares of distinct words, of the commonest one
+# and of those that repeat the word before.
+STATISTICS = len(BYTE_KINDS) + 1 + 5
 FEATURES = (1 << HASH_BITS) + STATISTICS * BINS_PER_STATISTIC
 
 _KIND_OF_BYTE = np.array([next((n for n, kind in enumerate(BYTE_KINDS, 1) if byte in kind), 0) for byte in range(256)])
-# The words of a document have a norm of one, and so, about, have its other features together.
-_DENSE_VALUE = 0.25
 
 
 @dataclass(frozen=True)
@@ -56,7 +55,7 @@ class Training:
     rank: int = 8
     shards: int = 8
     epochs: int = 3
-    min_steps_per_epoch: int = 24
+    min_steps_per_epoch: int = 32
     batch_size: int = 32
     learning_rate: float = 0.15
     shrinkage: float = 0.01
@@ -187,11 +186,12 @@ def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     hashes, word_offsets = hashed_words(batch["text"])
     n_words = np.maximum(np.diff(word_offsets), 1)
     cells = arrays.row_numbers(word_offsets) << HASH_BITS | _buckets(hashes)
+    stutters = np.bincount(cells[1:][cells[1:] == cells[:-1]] >> HASH_BITS, minlength=len(batch))
     cells, counts = np.unique(cells, return_counts=True)
     rows, words = np.divmod(cells, 1 << HASH_BITS)
     shares = counts / n_words[rows]
 
-    statistics = _structure(batch["text"], n_words, rows, shares)
+    statistics = np.column_stack([_structure(batch["text"], n_words, rows, shares), stutters / n_words])
     bins = np.minimum(statistics * BINS_PER_STATISTIC, BINS_PER_STATISTIC - 1).astype(np.int64)
     binned = (1 << HASH_BITS) + BINS_PER_STATISTIC * np.arange(STATISTICS) + bins
     dense = np.hstack([binned, _buckets(arrays.flat_values(batch["metadata"])[0]).reshape(len(batch), -1)])
@@ -200,7 +200,7 @@ def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     row_ends = np.repeat(offsets[1:], dense.shape[1])
     return (
         np.insert(words, row_ends, dense.ravel()).astype(np.int32),
-        np.insert(np.sqrt(shares), row_ends, _DENSE_VALUE).astype(np.float32),
+        np.insert(np.sqrt(shares), row_ends, 1).astype(np.float32),
         offsets + dense.shape[1] * np.arange(len(offsets)),
     )
 
