@@ -149,16 +149,12 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = P
     """All rows, with each run of overlapping secrets in their ``text`` replaced. Null texts stay null."""
     shared = Shared(docs.sparkSession, model)
 
-    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"]
-            found = _scan(texts.fill_null(""), shared.value)
-            redacted = [_replaced(texts[row].as_py(), spans, placeholder) for row, spans in enumerate(found) if spans]
-            texts = pc.replace_with_mask(texts, list(map(bool, found)), pa.array(redacted, texts.type))
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
-
-    valid = docs.withColumn("text", F.make_valid_utf8("text"))
-    return valid.mapInArrow(redact, valid.schema)
+    def redact(texts: pa.Array) -> pa.Array:
+        found = _scan(texts.fill_null(""), shared.value)
+        redacted = [_replaced(texts[row].as_py(), spans, placeholder) for row, spans in enumerate(found) if spans]
+        return pc.replace_with_mask(texts, list(map(bool, found)), pa.array(redacted, texts.type))
+
+    return docs.withColumn("text", F.arrow_udf(redact, "string")(F.make_valid_utf8("text")))
 
 
 def _scan(texts: pa.Array, model: RandomnessModel) -> list[list[Span]]:
