@@ -21,7 +21,7 @@ from fieldtally.llm import arrays
 from fieldtally.llm.columns import id_of, text_of
 from fieldtally.llm.hashing import MULTIPLIER
 from fieldtally.llm.shared import Shared
-from fieldtally.llm.word_cache import BATCH_BYTES, SPLIT_PATTERN, encode_by_word
+from fieldtally.llm.word_cache import BATCH_BYTES, SPLIT_PATTERN, WordCache
 from fieldtally.sources.files import read_note
 
 # Pads a row, and is the rank of a pair that does not merge.
@@ -78,11 +78,10 @@ class Vocabulary:
         self._tokens = pa.array(tokens, pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(*np.array(merges, np.int32).reshape(-1, 3).T)
+        self._by_word = WordCache(self._split_and_merge)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._pattern == SPLIT_PATTERN:
-            return encode_by_word(texts, self._split_and_merge)
-        return self._split_and_merge(texts.to_pylist())
+        return self._by_word(texts) if self._pattern == SPLIT_PATTERN else self._split_and_merge(texts.to_pylist())
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         values, offsets = arrays.flat_values(ids)

@@ -1,23 +1,26 @@
 """Sending a model to the executors."""
 
 import pickle
-from typing import Generic, TypeVar
+from collections.abc import Callable
+from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-Model = TypeVar("Model")
 
+class Shared:
+    """A broadcast that carries its value's class along, which a plain one expects to find on the executors.
 
-class Shared(Generic[Model]):
-    """A broadcast that carries its value's class along, which a plain one expects to find on the executors."""
+    Each worker process unpacks the value once, passes it through ``prepare``, and keeps the result between tasks.
+    """
 
-    def __init__(self, spark: SparkSession, value: Model):
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-        self._value = None
+    def __init__(self, spark: SparkSession, value: Any, prepare: Callable[[Any], Any] | None = None):
+        self._box = spark.sparkContext.broadcast({"packed": cloudpickle.dumps((value, prepare))})
 
     @property
-    def value(self) -> Model:
-        if self._value is None:
-            self._value = pickle.loads(self._pickled.value)
-        return self._value
+    def value(self) -> Any:
+        box = self._box.value
+        if "ready" not in box:
+            value, prepare = pickle.loads(box["packed"])
+            box["ready"] = prepare(value) if prepare else value
+        return box["ready"]

@@ -25,7 +25,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from fieldtally.llm import arrays
 from fieldtally.llm.addressable_codes import ID_LIMIT, AddressableIds, encode_ids
 from fieldtally.llm.columns import id_of, text_of
-from fieldtally.llm.word_cache import BATCH_BYTES, encode_by_word
+from fieldtally.llm.shared import Shared
+from fieldtally.llm.word_cache import BATCH_BYTES, WordCache
 from fieldtally.operators.joins import broadcast_if_small, lookup_join
 from fieldtally.session import shuffle_width
 from fieldtally.sources import files
@@ -51,12 +52,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
         raise FileNotFoundError(f"No tokenizer at {tokenizer_path}")
     if files.exists(spark, f"{folder}/index.parquet"):
         raise FileExistsError(f"{folder} already holds a token store")
-    definition = spark.sparkContext.broadcast(files.read_note(spark, tokenizer_path))
+    tokenizer = Shared(spark, files.read_note(spark, tokenizer_path), prepare=_tokenizer)
     files.make_folder(spark, f"{folder}/shards")
     location = _shard_location(spark, folder)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, tokenize, written = TaskContext.get(), _tokenizer(definition.value), 0
+        task, tokenize, written = TaskContext.get(), tokenizer.value, 0
         file_system, path = fs.FileSystem.from_uri(location)
         for number, batch in enumerate(arrays.small_batches(batches, BATCH_BYTES)):
             ids, offsets = arrays.flat_values(tokenize(batch["text"]))
@@ -154,7 +155,7 @@ def _tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    return (lambda texts: encode_by_word(texts, encode_words)) if splits_as_usual else encode_texts
+    return WordCache(encode_words) if splits_as_usual else encode_texts
 
 
 def _counted_through(placed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word of a batch once.
+"""Tokenizing each distinct word once per worker.
 
 Under ``SPLIT_PATTERN`` no piece runs from other characters into white space, and none depends on what comes before
 it. A text can therefore be cut wherever white space begins, and its tokens are those of its parts, end to end.
@@ -8,24 +8,46 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fieldtally.llm.arrays import as_binary, concatenate_lists, flat_bytes
 
 # The customary pattern by which byte-level BPE vocabularies split text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Larger batches repeat more of their words.
+# Every batch is set against the whole cache, so batches should not be small.
 BATCH_BYTES = 12 << 20
+CACHE_BYTES = 48 << 20
 
 _LAST_SPACE = 0x3000
 
 
-def encode_by_word(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
-    """The same ids as ``encode`` gives for the texts, from one call of it on their distinct words."""
-    data, offsets = flat_bytes(texts)
-    cuts = _word_starts(data, offsets)
-    words = as_binary(data, cuts).dictionary_encode()
-    ids = encode(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-    return concatenate_lists(ids.take(words.indices), np.searchsorted(cuts, offsets))
+class WordCache:
+    """Gives texts the same ids as ``encode`` would, but calls it only on words that it has not seen."""
+
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(texts)
+        cuts = _word_starts(data, offsets)
+        words = as_binary(data, cuts).dictionary_encode()
+        slots = self._slots_of(words.dictionary).take(words.indices)
+        return concatenate_lists(self._ids.take(slots), np.searchsorted(cuts, offsets))
+
+    def _slots_of(self, distinct: pa.BinaryArray) -> pa.Array:
+        """Where the words are in the cache, once the new ones have been added."""
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            # Frequent words tend to be seen first, so it is the earlier half that is kept.
+            self._words, self._ids = (part[: len(part) // 2] for part in (self._words, self._ids))
+        places = pc.index_in(self._words, distinct)
+        slots = np.full(len(distinct), -1, np.int32)
+        slots[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new_words = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new_words))
+        new_ids = self._encode(new_words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        return pa.array(slots)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
