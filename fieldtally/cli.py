@@ -4,6 +4,7 @@ import argparse
 import ast
 import inspect
 import logging
+import tomllib
 from collections.abc import Sequence
 from decimal import Decimal
 from pathlib import Path
@@ -11,17 +12,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.ingest.load import ingest_extracts
+from fieldtally.ingest.revisions import derive_changes
 from fieldtally.ingest.summaries import closing_summary
 from fieldtally.plans import ingest, models, quality, reports, staging, warehouse
 from fieldtally.refresh import refresh
 from fieldtally.rules import REPORT_YEARS, CleaningRules, QuotaPlan
 from fieldtally.session import build_session
-from fieldtally.sources.extracts import FILE_PATTERNS, ExtractLayout, extracts_in_folder
+from fieldtally.sources.extracts import FILE_PATTERNS, ExtractLayout, extracts_in_folder, superseded_extracts
+from fieldtally.sources.jdbc import Database
 from fieldtally.sources.scratch import scratch_scope
 from fieldtally.sources.store import Store
 from fieldtally.streaming import loading, monitoring
 from fieldtally.streaming.feed import Feed
-from fieldtally.tables import DIM_COMPANY, DIM_GEOGRAPHY
+from fieldtally.tables import CHANGING_TABLES, DIM_COMPANY, DIM_GEOGRAPHY
 from fieldtally.warehouse.facts import SurgeonMatch
 
 
@@ -64,10 +67,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     extracts = extracts_in_folder(spark, args.extracts, tuple(args.years), _layout(args))
-    staged = ingest_extracts(extracts, Store(spark, args.target, args.catalog), **_options(args))
+    connection = tomllib.loads(args.jdbc_options.read_text(encoding="utf-8")) if args.jdbc_options else {}
+    database = args.jdbc_url and Database(spark, args.jdbc_url, connection)
+    staged = ingest_extracts(extracts, Store(spark, args.target, args.catalog), database=database, **_options(args))
     _deliver(closing_summary(staged), args)
 
 
+def _revisions(spark: SparkSession, args: argparse.Namespace) -> None:
+    new = extracts_in_folder(spark, args.extracts, tuple(args.years), _layout(args))
+    old = superseded_extracts(spark, args.extracts, new)
+    _deliver(derive_changes(new, old, Store(spark, args.target), **_options(args)), args)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     leaderboard = refresh(
         args.extracts,
@@ -88,8 +99,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(feed, Store(spark, args.target), **dimensions, **_options(args)).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    for table in CHANGING_TABLES:
+        Store(spark, args.target).compact(table)
+
+
 def _layout(args: argparse.Namespace) -> ExtractLayout:
-    return ExtractLayout(tuple(args.file_pattern or FILE_PATTERNS), tuple(args.header))
+    return ExtractLayout(tuple(args.file_pattern or FILE_PATTERNS), tuple(args.header), args.multiline)
 
 
 def _dimensions(spark: SparkSession, folder: str | None, function) -> dict[str, DataFrame]:
@@ -160,10 +176,16 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument(
         "--header", type=_pair, action="append", default=[], metavar="COLUMN=HEADER", help="another header for a column"
     )
+    files.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
 
     staging_only = commands.add_parser("ingest", parents=[files], help="load the CSV extracts into the staging table")
+    staging_only.add_argument("--jdbc-url", help="load the staging table of this database instead of the target's")
+    staging_only.add_argument("--jdbc-options", type=Path, help="TOML file of its options, such as user and password")
     staging_only.set_defaults(handler=_ingest)
 
+    revised = commands.add_parser("revisions", parents=[files], help="find what republished extracts change")
+    revised.set_defaults(handler=_revisions)
+
     full = commands.add_parser("refresh", parents=[files], help="rebuild everything from the CSV extracts")
     full.add_argument("--dimensions", help="folder with dim_company and dim_geography; by default the built-in seeds")
     full.add_argument("--one-row-per-payment", action="store_true", help="match surgeons on all six attributes")
@@ -177,4 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval; by default catch up and stop")
     stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     stream.set_defaults(handler=_stream)
+
+    compact = commands.add_parser("compact", parents=[common], help="fold merged and streamed changes into plain files")
+    compact.add_argument("--target", required=True, help="folder of the tables")
+    compact.set_defaults(handler=_compact)
     return parser

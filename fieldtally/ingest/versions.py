@@ -36,14 +36,20 @@ def reporting_lag(disclosures: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     """How many calendar months after the payment each company's valid disclosures were received.
 
     ``received_pct`` is the share of the company's dollars that was in by then, which tells how far a
-    recent month's total can be trusted. Every version of a record counts, as it does in the staging table.
+    recent month's total can be trusted. A record counts once, as first received. Rows without an id all count.
     """
     valid = cleaning.assess(disclosures.where(cleaning.is_tracked(rules)), rules).where(F.isnull("reason"))
+    receipt, lacks_id = F.struct("received_at", "company_name", "payment_date", "payment_usd"), F.isnull("record_id")
+    first_receipts = (
+        valid.groupBy("record_id", F.when(lacks_id, receipt).alias("anonymous"))
+        .agg(F.min(receipt).alias("first"), F.when(lacks_id, F.count("*")).otherwise(1).alias("records"))
+        .select("first.*", "records")
+    )
     months_late = month_boundaries("payment_date", utc_day("received_at")).alias("months_late")
     company = Window.partitionBy("company_name")
     by_then = F.sum("total_usd").over(company.orderBy("months_late"))
     return (
-        valid.groupBy("company_name", months_late)
-        .agg(F.count("*").alias("records"), total().alias("total_usd"))
+        first_receipts.groupBy("company_name", months_late)
+        .agg(F.sum("records").alias("records"), total(F.col("payment_usd") * F.col("records")).alias("total_usd"))
         .withColumn("received_pct", percent(by_then, F.sum("total_usd").over(company)))
     )

@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.logic import all_of
+from fieldtally.operators.frames import stack
+from fieldtally.operators.joins import lookup_join
 from fieldtally.session import shuffle_width
 from fieldtally.sources.scratch import materialize
 
-# The forms with two deletions grow with the square of the length, so longer texts meet on their thirds instead.
-LONGEST_BY_DELETION = 100
+# A text is compared by one window of this many characters. Windows overlap by half.
+WINDOW = 12
+_STRIDE = WINDOW // 2
+_CHUNK = 3
 
 
 def pairs_one_edit_apart(entries: DataFrame, key: str, text: str, within: Sequence[str]) -> DataFrame:
@@ -52,28 +56,53 @@ def match_within_two_edits(left: DataFrame, left_text: str, right: DataFrame, ri
 
     Texts are distinct on each side, and the sides share no column name.
     """
+    pairs = two_edit_candidates(left.select(left_text).toDF("text"), right.select(right_text).toDF("text")).distinct()
+    return (
+        pairs.join(left, F.col("one") == F.xxhash64(left_text))
+        .join(right, F.col("other") == F.xxhash64(right_text))
+        .select(*left.columns, *right.columns, F.levenshtein(left_text, right_text, 2).alias("edits"))
+        .where(F.col("edits") >= 0)
+    )
 
-    def signed(rows: DataFrame, text: str, signatures: Column) -> DataFrame:
-        return _spread(rows, text).withColumn("_signature", F.explode(F.array_distinct(signatures)))
 
-    one, other = F.col(left_text), F.col(right_text)
-    nothing = F.array().cast("array<bigint>")
-    # The right text's length decides the method, so a left text near the limit tries both.
-    sought = F.concat(
-        F.when(F.length(one) <= LONGEST_BY_DELETION + 2, _deletion_signatures(one)).otherwise(nothing),
-        F.when(F.length(one) > LONGEST_BY_DELETION - 2, _third_signatures(one, slack=2)).otherwise(nothing),
-    )
-    offered = F.when(F.length(other) <= LONGEST_BY_DELETION, _deletion_signatures(other)).otherwise(
-        _third_signatures(other, slack=0)
-    )
-    return (
-        signed(left, left_text, sought)
-        .join(signed(right, right_text, offered).hint("merge"), "_signature")
-        .drop("_signature")
-        .distinct()
-        .withColumn("edits", F.explode(F.array(F.levenshtein(one, other))))
-        .where(F.col("edits") <= 2)
+def two_edit_candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The hashes, ``one`` and ``other``, of a left and a right ``text`` that may be two edits apart. None is missed.
+
+    Such texts have windows, at any one place, that become equal when two characters are deleted from each. So each
+    right text offers only its rarest window, which keeps clear of whatever many names share, such as a legal suffix.
+    The left texts try the places that right texts of about their length have chosen.
+    """
+    text, place = F.col("text"), F.col("place")
+    chunks = stack([left, right]).select(F.explode(_chunks(text)).alias("chunk"))
+    sizes = materialize(chunks.groupBy("chunk").count(), "chunk-counts")
+    rarity = F.log((sizes.agg(F.sum("count")).first()[0] or 1) / F.col("count"))
+
+    def windows(texts: DataFrame, name: str, slack: int) -> DataFrame:
+        places = F.sequence(F.lit(1), F.greatest(F.length(text) + slack - _STRIDE, F.lit(1)), F.lit(_STRIDE))
+        placed = _spread(texts, "text").withColumn("place", F.explode(places))
+        window = F.substr(text, place, F.lit(WINDOW)).alias("window")
+        return placed.select(F.xxhash64(text).alias(name), F.length(text).alias("length"), place, window)
+
+    choices = windows(right, "other", slack=0)
+    rarest = (
+        lookup_join(choices.withColumn("chunk", F.explode(_chunks(F.col("window")))), sizes, ["chunk"])
+        .groupBy(*choices.columns)
+        .agg(F.sum(rarity).alias("rarity"))
+        .groupBy("other", "length")
+        .agg(F.max(F.struct("rarity", "place", "window")).alias("chosen"))
     )
+    offered = materialize(rarest.select("other", "length", "chosen.place", "chosen.window"), "rarest-windows")
+    lengths = F.explode(F.sequence(F.col("length") - 2, F.col("length") + 2)).alias("length")
+    in_use = offered.select(place, lengths).distinct()
+    sought = lookup_join(windows(left, "one", slack=2), in_use, ["place", "length"], "left_semi")
+
+    def signed(rows: DataFrame, name: str) -> DataFrame:
+        signature = F.explode(F.array_distinct(_deletion_signatures(F.col("window"), place))).alias("signature")
+        return _spread(rows, name).select(name, F.col("length").alias(f"{name}_length"), signature)
+
+    # The optimizer does not see how much an explode grows a table, and might broadcast it.
+    meeting = signed(sought, "one").join(signed(offered, "other").hint("merge"), "signature")
+    return meeting.where("abs(one_length - other_length) <= 2").select("one", "other")
 
 
 def _spread(rows: DataFrame, key: str) -> DataFrame:
@@ -86,31 +115,16 @@ def _without(text: Column, place: Column) -> Column:
     return F.overlay(text, F.lit(""), place, 1)
 
 
-def _deletion_signatures(text: Column) -> Column:
-    """Hashes of the text with up to two characters deleted."""
-    past_end = F.length(text) + 1
-
-    def with_first_at(first: Column) -> Column:
-        return F.transform(
-            F.sequence(first + 1, past_end + 1), lambda second: F.xxhash64(_without(_without(text, second), first))
-        )
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), past_end), with_first_at))
-
-
-def _third_signatures(text: Column, slack: int) -> Column:
-    """Hashes of the thirds of the text, for a partner whose length and thirds may be off by ``slack``.
+def _chunks(text: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(_CHUNK))
+    return F.transform(starts, lambda start: F.substr(text, start, F.lit(_CHUNK)))
 
-    Two edits leave at least one third of a text untouched.
-    """
-    offsets = F.sequence(F.lit(-slack), F.lit(slack))
 
-    def thirds(length: Column, shift: Column) -> Column:
-        cuts = [F.floor(length * part / 3).cast("int") for part in range(4)]
-        pieces = (F.substr(text, start + shift + 1, end - start) for start, end in zip(cuts, cuts[1:]))
-        return F.array(*(F.xxhash64(length, F.lit(part), piece) for part, piece in enumerate(pieces)))
+def _deletion_signatures(window: Column, place: Column) -> Column:
+    """Hashes of the place and the window with up to two characters deleted."""
 
-    def for_length(extra: Column) -> Column:
-        return F.flatten(F.transform(offsets, lambda shift: thirds(F.length(text) + extra, shift)))
+    def with_first_at(first: Column) -> Column:
+        seconds = F.sequence(first + 1, F.lit(WINDOW + 2))
+        return F.transform(seconds, lambda second: F.xxhash64(place, _without(_without(window, second), first)))
 
-    return F.flatten(F.transform(offsets, for_length))
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(WINDOW + 1)), with_first_at))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from fieldtally.session import shuffle_width
 
 SMALL_DIMENSION_BYTES = 8 * 1024 * 1024
+SMALL_DIMENSION_ROWS = 10_000
+# The optimizer gives rows that come from no file a size beyond this.
+UNKNOWN_BYTES = 1 << 56
 # A key is hot from this share of the rows. The sample only steers how rows are spread, never which are kept.
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
@@ -20,8 +23,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Mark a fixed list, such as the companies or the states, for broadcast after checking its size."""
-    return F.broadcast(dimension) if estimated_bytes(dimension) <= SMALL_DIMENSION_BYTES else dimension
+    """Mark a fixed list, such as the companies or the states, for broadcast after checking its size.
+
+    Where the optimizer has no estimate, a bounded number of rows is measured.
+    """
+    size = estimated_bytes(dimension)
+    if size > UNKNOWN_BYTES:
+        row_bytes = F.octet_length(F.struct("*").cast("string"))
+        rows, measured = dimension.limit(SMALL_DIMENSION_ROWS).agg(F.count("*"), F.sum(row_bytes)).first()
+        size = (measured or 0) if rows < SMALL_DIMENSION_ROWS else size
+    return F.broadcast(dimension) if size <= SMALL_DIMENSION_BYTES else dimension
 
 
 def lookup_join(
@@ -30,6 +41,7 @@ def lookup_join(
     on: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     sample_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``lookup`` with few rows per key.
 
@@ -38,29 +50,33 @@ def lookup_join(
     Adaptive skew handling cannot be relied on for this, as it skips joins that follow an aggregation.
 
     Finding the hot keys takes one more pass over the key columns. If ``rows`` is costly to compute,
-    name a cheaper frame with the same keys in ``sample_from``. The salt reads every column of
-    ``rows``, so select the needed ones first.
+    name a cheaper frame with the same keys in ``sample_from``, or one that already has their ``count``
+    in ``key_counts``. The salt reads every column of ``rows``, so select the needed ones first.
     """
     spark = rows.sparkSession
     if estimated_bytes(lookup) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(lookup, list(on), how)
 
     key = F.xxhash64(*on)
-    hot_keys = _frequent_values(rows if sample_from is None else sample_from, key)
+    if key_counts is None:
+        sample = (rows if sample_from is None else sample_from).select(*on).sample(HOT_KEY_SAMPLE, seed=0)
+        key_counts = sample.withColumn("count", F.lit(1))
+    hot_keys = _frequent_values(key_counts, key)
     if not hot_keys:
         return rows.join(lookup, list(on), how)
 
     is_hot, lanes = key.isin(hot_keys), shuffle_width(spark)
     # The partition number parts exact copies. Unlike a random salt, it is the same when a task is run again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes).cast("int")
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), lanes).cast("int")
     dealt = rows.withColumn("_lane", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
-def _frequent_values(rows: DataFrame, key: Column) -> list[int]:
+def _frequent_values(key_counts: DataFrame, key: Column) -> list[int]:
     """The hot values of ``key``. At most ``1 / HOT_KEY_SHARE`` can be, so only that many counts are collected."""
-    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).select(key.alias("key"))
+    totals = key_counts.select(key.alias("key"), "count").rollup("key").agg(F.sum("count").alias("rows"))
     # The largest count of the rollup is its grand total.
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(int(1 / HOT_KEY_SHARE) + 1)
-    return [value for value, count in counts[1:] if count > max(1, counts[0]["count"] * HOT_KEY_SHARE)]
+    counts = totals.orderBy(F.desc("rows"), "key").take(int(1 / HOT_KEY_SHARE) + 1)
+    return [value for value, rows in counts[1:] if rows > max(1, counts[0].rows * HOT_KEY_SHARE)]

@@ -20,7 +20,15 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str] = (), start:
     each partition is collected, to find the number at which it begins.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
-    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    return number_by_place(materialize(with_place(ordered), "numbered"), name, start)
+
+
+def with_place(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_place", F.monotonically_increasing_id())
+
+
+def number_by_place(placed: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Close the gaps between the places of :func:`with_place`. The rows are read twice and must keep their places."""
     partition = F.shiftright("_place", ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))

@@ -97,6 +97,24 @@ def top_by_amount(rows: DataFrame, amount: str, top: int) -> DataFrame:
     return stored.join(F.broadcast(leaders.select(amount, *_standing(), "cumulative_amount")), amount)
 
 
+def top_in_groups(rows: DataFrame, amount: str, by: Sequence[str], top: int) -> DataFrame:
+    """The rows whose ``rank`` in their group is ``top`` or better. Amounts and group keys must not be null.
+
+    Each task passes on only its ``top`` largest distinct amounts of a group, and the rows meet just those.
+    """
+    stored = materialize(rows, "ranked")
+    downwards = Window.partitionBy(*by).orderBy(F.desc(amount))
+    leading = (
+        stored.groupBy(*by, amount)
+        .count()
+        .withColumn("place", F.row_number().over(downwards))
+        .where(F.col("place") <= top)
+        .select(*by, amount, (F.sum("count").over(downwards) - F.col("count") + 1).alias("rank"))
+        .where(F.col("rank") <= top)
+    )
+    return lookup_join(stored, materialize(leading, "leading-amounts"), [*by, amount])
+
+
 def lower_median(rows: DataFrame, amount: str, by: Sequence[str], name: str) -> DataFrame:
     """Each group's exact median as ``name``: the lower middle value where the count is even."""
     above, tied, below = F.col("above"), F.col("tied"), F.col("below")

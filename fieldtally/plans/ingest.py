@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.ingest import cleaning, disclosure_audits, extract_audits, load, profiles, versions
 from fieldtally.rules import DEFAULT_RULES, REPORT_YEARS, CleaningRules, YearRange
-from fieldtally.sources.extracts import Extract, extracts_in_tables, flawed_lines
+from fieldtally.sources.extracts import Extract, extracts_in_folder, extracts_in_tables, flawed_lines
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.store import Store, read_disclosures, read_tables
 from fieldtally.tables import (
@@ -17,36 +17,39 @@ from fieldtally.tables import (
 )
 
 
-def _landed_extracts(spark: SparkSession, data_dir: str, years: YearRange) -> list[Extract]:
-    return extracts_in_tables(*read_tables(spark, data_dir, EXTRACT_FILES, EXTRACT_LINES), years)
+def _extracts(spark: SparkSession, data_dir: str, years: YearRange) -> list[Extract]:
+    """The yearly files of a folder that holds them as they were published, or landed as two tables."""
+    if Store(spark, data_dir).exists(EXTRACT_FILES):
+        return extracts_in_tables(*read_tables(spark, data_dir, EXTRACT_FILES, EXTRACT_LINES), years)
+    return extracts_in_folder(spark, data_dir, years)
 
 
 def quarantine_malformed_lines(
     spark: SparkSession, data_dir: str, target: str | None = None, years: YearRange = REPORT_YEARS
 ) -> DataFrame:
     """Explain the extract lines that the scan skips or pads, and store the skipped ones with their bytes intact."""
-    flawed = materialize(flawed_lines(_landed_extracts(spark, data_dir, years)), "flawed-lines")
+    flawed = materialize(flawed_lines(_extracts(spark, data_dir, years)), "flawed-lines")
     Store.for_output(spark, target).replace(SKIPPED_LINES, flawed.where("skipped"))
     return flawed.drop("line_bytes")
 
 
 def audit_header_drift(spark: SparkSession, data_dir: str, years: YearRange = REPORT_YEARS) -> DataFrame:
     """Show which header feeds each column in each year, so that a renamed or missing one is noticed."""
-    return extract_audits.header_drift(_landed_extracts(spark, data_dir, years))
+    return extract_audits.header_drift(_extracts(spark, data_dir, years))
 
 
 def audit_null_pct(
     spark: SparkSession, data_dir: str, target: str | None = None, years: YearRange = REPORT_YEARS, **options
 ) -> DataFrame:
     """Measure the gaps in every file column before cleaning, and store them as one CSV file."""
-    audit = extract_audits.null_audit(_landed_extracts(spark, data_dir, years), **options)
+    audit = extract_audits.null_audit(_extracts(spark, data_dir, years), **options)
     load.write_null_audit(audit, Store.for_output(spark, target))
     return audit
 
 
 def audit_filter_yield(spark: SparkSession, data_dir: str, years: YearRange = REPORT_YEARS, **options) -> DataFrame:
     """Report how much of each yearly file survives the company and specialty filter."""
-    return extract_audits.filter_yield(_landed_extracts(spark, data_dir, years), **options)
+    return extract_audits.filter_yield(_extracts(spark, data_dir, years), **options)
 
 
 def filter_tracked_payments(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.plans.warehouse import LOAD_INPUTS, STAR
+from fieldtally.plans.warehouse import LOAD_INPUTS, STAR, upsert_fact_payments
 from fieldtally.sources.store import Store, read_tables
 from fieldtally.tables import FACT_PAYMENTS, RAW_PAYMENTS
 from fieldtally.warehouse import anomalies, constraints, facts, reconciliation
-from fieldtally.warehouse.calendar import calendar
 
 
 def validate_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,9 +13,14 @@ def validate_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.preview_load(*read_tables(spark, data_dir, *LOAD_INPUTS))
 
 
-def validate_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the fact and surgeons as they are stored, however they were loaded, against the staging table."""
-    return reconciliation.validate_load(*read_tables(spark, data_dir, RAW_PAYMENTS, *STAR), calendar(spark))
+def validate_stored_warehouse(spark: SparkSession, data_dir: str, warehouse: str | None = None, **options) -> DataFrame:
+    """Check that a stored fact holds each record of the staged delivery as delivered, whatever else it holds.
+
+    Without the folder of a ``warehouse``, the delivery is first upserted in a trial run, and that is checked.
+    """
+    stored = Store(spark, warehouse).read(FACT_PAYMENTS) if warehouse else upsert_fact_payments(spark, data_dir)
+    staged, companies, geography = read_tables(spark, data_dir, *LOAD_INPUTS)
+    return reconciliation.validate_delivery(staged, stored, companies, geography, **options)
 
 
 def explain_unloaded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fact rows whose date key contradicts their year, month or quarter."""
+    """List the fact rows whose date key is no calendar day or contradicts their year, month or quarter."""
     return constraints.fact_dates(Store(spark, data_dir).read(FACT_PAYMENTS))
 
 

@@ -1,9 +1,11 @@
 """Jobs that answer questions from the stored warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fieldtally.functions.text import fold
 from fieldtally.plans.warehouse import STAR, publish_gold_table
-from fieldtally.reports import accounts, dashboards, estimates, loyalty, market, slices, territories, trends
+from fieldtally.reports import accounts, dashboards, estimates, loyalty, market, publishing, slices, territories, trends
 from fieldtally.sources.store import Store, read_tables
 from fieldtally.tables import DIM_COMPANY, DIM_GEOGRAPHY, DIM_SURGEON, FACT_PAYMENTS, GOLD_PAYMENTS, SURGEON_SKETCHES
 
@@ -141,11 +143,19 @@ def dashboard_territory_map(spark: SparkSession, data_dir: str, **options) -> Da
     return dashboards.territory_map(*read_tables(spark, data_dir, FACT_PAYMENTS, DIM_GEOGRAPHY), **options)
 
 
-def dashboard_surgeon_page(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Feed the surgeon page: a rank for every surgeon, and the split by payment type."""
+def dashboard_surgeon_page(spark: SparkSession, data_dir: str, company: str | None = None, **options) -> DataFrame:
+    """Feed the surgeon page: a rank for every surgeon, and the split by payment type, for one company or all."""
+    if company is not None:
+        companies = Store(spark, data_dir).read(DIM_COMPANY)
+        options["companies"] = companies.where(fold("company_name") == fold(F.lit(company)))
     return dashboards.surgeon_page(*read_tables(spark, data_dir, FACT_PAYMENTS, DIM_SURGEON), **options)
 
 
+def sliced_surgeon_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precompute the surgeon page for every choice of its company and year filters."""
+    return dashboards.sliced_surgeon_pages(*read_tables(spark, data_dir, *ACCOUNTS))
+
+
 def dashboard_trend_page(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Feed the trend page: a monthly line for each company, and district attainment against the 100% line."""
     return dashboards.trend_page(*read_tables(spark, data_dir, *MARKET), **options)
@@ -161,6 +171,12 @@ def dashboard_gold_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.gold_by_state(gold)
 
 
+def publish_report_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish five reports and four dashboard pages as one set, and return each table's rows and control total."""
+    folder = f"{Store.for_output(spark, target).folder}/reports"
+    return publishing.publish_reports(*read_tables(spark, data_dir, *STAR), folder)
+
+
 def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the key figures for every combination of the year, company and region filters."""
     return dashboards.slicer_cube(*read_tables(spark, data_dir, *MARKET))

@@ -1,11 +1,11 @@
-SELECT payment_year,
-    CASE
-        WHEN date_key NOT IN (SELECT date_key FROM {{create_dimensions}}) THEN 'day'
-        WHEN date_key // 10000 <> payment_year THEN 'year'
-        WHEN date_key // 100 % 100 <> payment_month THEN 'month'
-        WHEN (payment_month + 2) // 3 <> payment_quarter THEN 'quarter'
-    END AS mismatch,
-    count(*) AS fact_rows, sum(payment_usd)::DECIMAL(24, 2) AS total_usd
-FROM fact_payments
-GROUP BY 1, 2
-HAVING mismatch IS NOT NULL
+WITH checked AS (
+    SELECT payment_key, date_key, payment_year, payment_month, payment_quarter, payment_usd,
+        CASE
+            WHEN date_key NOT IN (SELECT date_key FROM {{create_dimensions}}) THEN 'day'
+            WHEN date_key // 10000 <> payment_year THEN 'year'
+            WHEN date_key // 100 % 100 <> payment_month THEN 'month'
+            WHEN (payment_month + 2) // 3 <> payment_quarter THEN 'quarter'
+        END AS reason
+    FROM fact_payments
+)
+FROM checked WHERE reason IS NOT NULL

@@ -1,5 +1,7 @@
 """Jobs on the staging table: summaries, exports and corrections."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +44,12 @@ def replace_raw_table(
     target: str | None = None,
     catalog: str = SESSION_CATALOG,
     jdbc_url: str | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the clean payments as ``raw.raw_payments`` of a catalog or a database, and prove that all arrived."""
-    destination = Database(spark, jdbc_url) if jdbc_url else Store.for_output(spark, target, catalog)
-    return load.replace_raw_table(Store(spark, data_dir).read(RAW_PAYMENTS), destination)
+    database = jdbc_url and Database(spark, jdbc_url, jdbc_options or {})
+    payments = Store(spark, data_dir).read(RAW_PAYMENTS)
+    return load.replace_raw_table(payments, database or Store.for_output(spark, target, catalog))
 
 
 def merge_payment_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

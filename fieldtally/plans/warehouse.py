@@ -11,10 +11,11 @@ from fieldtally.tables import (
     DIM_SURGEON,
     FACT_PAYMENTS,
     GOLD_PAYMENTS,
+    PAYMENT_CHANGES,
     RAW_PAYMENTS,
     STAR_SLICE,
 )
-from fieldtally.warehouse import facts, identity, load, serving, surgeons, upserts
+from fieldtally.warehouse import changes, facts, identity, load, serving, surgeons, upserts
 
 LOAD_INPUTS = (RAW_PAYMENTS, DIM_COMPANY, DIM_GEOGRAPHY)
 STAR = (FACT_PAYMENTS, DIM_SURGEON, DIM_COMPANY, DIM_GEOGRAPHY)
@@ -64,6 +65,18 @@ def upsert_fact_payments(spark: SparkSession, data_dir: str, target: str | None
     return upserts.upsert_facts(store, *read_tables(spark, data_dir, *LOAD_INPUTS))
 
 
+def propagate_corrections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Carry the correction notices through staging into the star schema and the gold table; return the fact."""
+    source, store = Store(spark, data_dir), Store.for_output(spark, target)
+    companies, geography = source.read(DIM_COMPANY), source.read(DIM_GEOGRAPHY)
+    store.start_from(RAW_PAYMENTS, source)
+    if not store.is_complete(DIM_SURGEON, FACT_PAYMENTS):
+        load.load_star(store, store.read(RAW_PAYMENTS), companies, geography, facts.SurgeonMatch.ALL_ATTRIBUTES)
+    if not store.is_complete(GOLD_PAYMENTS):
+        store.replace(GOLD_PAYMENTS, serving.gold_payments(store.read(RAW_PAYMENTS), companies))
+    return upserts.propagate_notices(store, changes.latest_notices(source.read(PAYMENT_CHANGES)), companies, geography)
+
+
 def repair_fact_grain(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write an inflated fact anew with one row per payment record, without going back to the source files."""
     store = Store.for_output(spark, target)

@@ -9,7 +9,7 @@ from fieldtally.reports.accounts import surgeon_leaderboard
 from fieldtally.rules import DEFAULT_RULES, CleaningRules, YearRange
 from fieldtally.sources.extracts import DEFAULT_LAYOUT, ExtractLayout, extracts_in_folder
 from fieldtally.sources.store import Store
-from fieldtally.tables import DIM_COMPANY, DIM_GEOGRAPHY, DIM_SURGEON, GOLD_PAYMENTS, LOAD_VALIDATION
+from fieldtally.tables import DIM_COMPANY, DIM_GEOGRAPHY, DIM_SURGEON, FACT_PAYMENTS, GOLD_PAYMENTS, LOAD_VALIDATION
 from fieldtally.warehouse.facts import SurgeonMatch
 from fieldtally.warehouse.load import create_dimensions, load_star
 from fieldtally.warehouse.reconciliation import validate_load
@@ -38,13 +38,15 @@ def refresh(
     spark = target.spark
     staged = ingest_extracts(extracts_in_folder(spark, extract_folder, years, layout), target, rules)
 
-    days = create_dimensions(
-        target,
-        company_seed(spark, rules) if companies is None else companies,
-        geography_seed(spark) if geography is None else geography,
-    )
-    companies, geography = target.read(DIM_COMPANY), target.read(DIM_GEOGRAPHY)
-    facts = load_star(target, staged, companies, geography, match)
+    # Between these two steps the fact is empty, which no report should see.
+    with target.replacing(FACT_PAYMENTS, DIM_SURGEON):
+        days = create_dimensions(
+            target,
+            company_seed(spark, rules) if companies is None else companies,
+            geography_seed(spark) if geography is None else geography,
+        )
+        companies, geography = target.read(DIM_COMPANY), target.read(DIM_GEOGRAPHY)
+        facts = load_star(target, staged, companies, geography, match)
     surgeons = target.read(DIM_SURGEON)
 
     validation = validate_load(staged, facts, surgeons, companies, geography, days)

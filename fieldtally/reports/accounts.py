@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from fieldtally.functions.dates import month_boundaries
 from fieldtally.functions.measures import percent, percent_to_tenth
 from fieldtally.functions.money import total, total_or_zero, whole_dollars
-from fieldtally.functions.text import fold, has_text
-from fieldtally.operators.ranking import rank_by_amount, top_by_amount
+from fieldtally.functions.text import fold, folded, has_text
+from fieldtally.operators.joins import lookup_join
+from fieldtally.operators.ranking import rank_by_amount, top_by_amount, top_in_groups
 from fieldtally.rules import REPORT_YEAR, TOP_ACCOUNTS
+from fieldtally.sources.scratch import materialize
 from fieldtally.warehouse.facts import one_row_per_record
 from fieldtally.warehouse.identity import persons
 from fieldtally.warehouse.star import focal_company, in_years, with_calendar, with_company, with_market
 
 # What tells one account from another on the leaderboard. Rows that differ only in NPI are one account.
-ACCOUNT_ATTRIBUTES = ("surgeon_name", "specialty", "state", "city", "hospital_name", "region", "sales_district")
+HOLDER_ATTRIBUTES = ("surgeon_name", "specialty", "state", "city", "hospital_name")
+TERRITORY_ATTRIBUTES = ("region", "sales_district")
+ACCOUNT_ATTRIBUTES = HOLDER_ATTRIBUTES + TERRITORY_ATTRIBUTES
 
 
 def surgeon_leaderboard(
@@ -29,20 +33,26 @@ def surgeon_leaderboard(
 ) -> DataFrame:
     """The focal company's largest accounts of a year in rank order, ties included.
 
-    ``pct_rank`` is the percentage of all the company's other accounts that received less.
+    ``pct_rank`` is the percentage of all the company's other accounts that received less. All accounts are
+    ranked on plain sums. Spellings and the other measures are worked out only for those that make the list.
     """
-    payments = with_calendar(with_market(in_years(facts, year), focal_company(companies), geography))
-    compared = {f"folded_{name}": fold(name) for name in ACCOUNT_ATTRIBUTES}
-    accounts = (
-        _by_payment_type(payments, ["surgeon_key", "company_name", "region", "sales_district"])
-        .join(surgeons, "surgeon_key")
-        .withColumns(compared)
-        .groupBy(*compared, "company_name")
-        .agg(F.min(F.struct(*ACCOUNT_ATTRIBUTES)).alias("shown"), *_relationship_measures())
-        .drop(*compared)
+    holder, territory = folded(HOLDER_ATTRIBUTES).alias("holder"), folded(TERRITORY_ATTRIBUTES).alias("territory")
+    holders = surgeons.select("surgeon_key", holder, *HOLDER_ATTRIBUTES)
+    territories = geography.select("geo_key", territory, *TERRITORY_ATTRIBUTES)
+    payments = with_calendar(with_market(in_years(facts, year), focal_company(companies), territories))
+    sums = (
+        payments.groupBy("surgeon_key", "territory")
+        .agg(total().alias("usd"))
+        .join(holders, "surgeon_key")
+        .groupBy("holder", "territory")
+        .agg(total("usd").alias("usd"))
     )
+    winners = materialize(top_by_amount(sums, "usd", top).drop("usd").join(holders, "holder"), "winners")
+    standing = ["holder", "territory", "company_name", "rank", "below", "others"]
     return (
-        top_by_amount(accounts, "total_paid", top)
+        _by_payment_type(lookup_join(payments, winners, ["surgeon_key", "territory"]), [*standing, *ACCOUNT_ATTRIBUTES])
+        .groupBy(*standing)
+        .agg(F.min(F.struct(*ACCOUNT_ATTRIBUTES)).alias("shown"), *_relationship_measures())
         .orderBy("rank", "shown")
         .select(
             F.col("rank").cast("int").alias("national_rank"),
@@ -144,7 +154,7 @@ def target_accounts(
         .join(surgeons.select("surgeon_key", "surgeon_name"), "surgeon_key")
         .select("sales_district", "surgeon_key", "surgeon_name", "competitor_usd", "competitors")
     )
-    ranked = rank_by_amount(targets, "competitor_usd", ["sales_district"]).where(F.col("rank") <= top)
+    ranked = top_in_groups(targets, "competitor_usd", ["sales_district"], top)
     return ranked.select(*targets.columns, F.col("rank").cast("int").alias("target_rank"))
 
 

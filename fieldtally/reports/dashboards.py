@@ -1,8 +1,8 @@
 """The tables behind the dashboard's pages and filters."""
 
-from itertools import combinations
+from itertools import combinations, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import measures
@@ -10,6 +10,7 @@ from fieldtally.functions.dates import month_start
 from fieldtally.functions.money import total, total_or_zero
 from fieldtally.operators.distinct import totals_with_distinct
 from fieldtally.operators.frames import stack
+from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.operators.ranking import rank_by_amount
 from fieldtally.reports.territories import quota_attainment
 from fieldtally.reports.trends import company_months
@@ -66,22 +67,30 @@ def territory_map(
     )
 
 
-def surgeon_page(facts: DataFrame, surgeons: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """A year's payments ranked twice: by surgeon (visual ``surgeon``) and by type (visual ``payment_type``)."""
+def surgeon_page(
+    facts: DataFrame, surgeons: DataFrame, year: int = REPORT_YEAR, companies: DataFrame | None = None
+) -> DataFrame:
+    """A year's payments ranked twice: by surgeon (visual ``surgeon``) and by type (visual ``payment_type``).
+
+    With ``companies``, only their payments count.
+    """
+    selected = in_years(facts if companies is None else with_company(facts, companies), year)
+    return _ranked_visuals(selected.groupBy("surgeon_key", "payment_type").agg(total().alias("usd")), surgeons)
+
+
+def sliced_surgeon_pages(facts: DataFrame, surgeons: DataFrame, companies: DataFrame) -> DataFrame:
+    """The surgeon page under every choice of company and year, where null means any.
+
+    Payments of an unknown company count only where the company is left free.
+    """
     cells = (
-        in_years(facts, year)
-        .groupBy("surgeon_key", "payment_type")
+        facts.groupBy("surgeon_key", "payment_type", "company_key", "payment_year")
         .agg(total().alias("usd"))
-        .join(surgeons.select("surgeon_key", F.col("surgeon_name").alias("surgeon")), "surgeon_key")
-    )
-    items = (
-        cells.unpivot(["surgeon_key", "usd"], ["surgeon", "payment_type"], "visual", "label")
-        .groupBy("visual", F.when(F.col("visual") == "surgeon", F.col("surgeon_key")).alias("surgeon_key"), "label")
-        .agg(total("usd").alias("total_usd"))
+        .join(broadcast_if_small(companies), "company_key", "left")
     )
-    share = measures.percent("total_usd", "overall_amount")
-    ranked = rank_by_amount(items, "total_usd", ["visual"])
-    return ranked.select(*items.columns, F.col("rank").alias("item_rank"), share.alias("share_pct"))
+    choices = ((F.col(name), F.when(F.lit(False), F.col(name)).alias(name)) for name in ("company_name", "payment_year"))
+    selections = F.array_distinct(F.array(*(F.struct(*chosen) for chosen in product(*choices))))
+    return _ranked_visuals(cells, surgeons, selection=F.explode(selections)).select("selection.*", "*").drop("selection")
 
 
 def trend_page(
@@ -123,3 +132,18 @@ def slicer_cube(facts: DataFrame, companies: DataFrame, geography: DataFrame) ->
     sums = {"total_usd": total(), "payment_records": F.count("*")}
     payments = with_market(facts, companies, geography)
     return totals_with_distinct(payments, slicers, sums, "surgeon_key", "unique_surgeons", groupings=choices)
+
+
+def _ranked_visuals(cells: DataFrame, surgeons: DataFrame, **within: Column) -> DataFrame:
+    """Rank the ``usd`` of cells of surgeon and payment type by either, within each value of the further columns."""
+    items = (
+        cells.join(surgeons.select("surgeon_key", F.col("surgeon_name").alias("surgeon")), "surgeon_key")
+        .withColumns(within)
+        .unpivot([*within, "surgeon_key", "usd"], ["surgeon", "payment_type"], "visual", "label")
+        .withColumn("surgeon_key", F.when(F.col("visual") == "surgeon", F.col("surgeon_key")))
+        .groupBy(*within, "visual", "surgeon_key", "label")
+        .agg(total("usd").alias("total_usd"))
+    )
+    share = measures.percent("total_usd", "overall_amount")
+    ranked = rank_by_amount(items, "total_usd", [*within, "visual"])
+    return ranked.select(*items.columns, F.col("rank").alias("item_rank"), share.alias("share_pct"))

@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.dates import each_between
 from fieldtally.functions.measures import percent, prior_year
 from fieldtally.functions.money import or_zero, total, total_or_zero
 from fieldtally.functions.text import fold, has_text
 from fieldtally.operators.distinct import totals_with_distinct
 from fieldtally.operators.ranking import rank_by_amount
-from fieldtally.rules import CALENDAR_END, CALENDAR_START
 from fieldtally.warehouse.star import with_company, with_market
 
 
@@ -49,12 +47,14 @@ def payment_mix(facts: DataFrame, companies: DataFrame) -> DataFrame:
 def market_share_trend(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Every company's share of each year in which anyone paid, and its change in points from the year before."""
     totals = facts.groupBy("company_key", "payment_year").agg(total().alias("usd"))
+    by_company = F.map_from_entries(F.collect_list(F.struct("company_name", "usd")))
     shares = (
-        companies.withColumn("payment_year", each_between(CALENDAR_START.year, CALENDAR_END.year))
-        .join(totals, ["company_key", "payment_year"], "left")
-        .withColumn("market_usd", F.sum("usd").over(Window.partitionBy("payment_year")))
-        .where(F.col("market_usd").isNotNull())
-        .withColumn("total_usd", or_zero("usd"))
+        with_company(totals, companies)
+        .groupBy("payment_year")
+        .agg(by_company.alias("by_company"), F.sum("usd").alias("market_usd"))
+        .withColumn("names", companies.agg(F.collect_set("company_name")).scalar())
+        .withColumn("company_name", F.explode("names"))
+        .withColumn("total_usd", or_zero(F.try_element_at("by_company", "company_name")))
         .select("company_name", "payment_year", "total_usd", percent("total_usd", "market_usd").alias("share_pct"))
     )
     return shares.withColumn("share_change_points", F.col("share_pct") - prior_year("share_pct", ["company_name"]))

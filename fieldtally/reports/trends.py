@@ -56,18 +56,27 @@ def company_months(facts: DataFrame, companies: DataFrame, years: YearRange) ->
     return with_company(months, companies)
 
 
-def competitor_gap(facts: DataFrame, companies: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
+def competitor_gap(
+    facts: DataFrame, companies: DataFrame, years: YearRange = REPORT_YEARS, complete_from: int | None = None
+) -> DataFrame:
     """How far the focal company is ahead of each competitor, and whether that lead is growing.
 
-    Trailing twelve-month totals take out the season. ``lead_change_usd`` compares with a year earlier.
+    Trailing twelve-month totals take out the season. ``lead_change_usd`` compares with a year earlier. The payments
+    are taken to be complete from the year ``complete_from``, by default the first one shown, and then from the first
+    to the last month in which anyone paid. A figure that would reach outside those months is null.
     """
-    trailing = F.sum("total_usd").over(measures.trailing_periods(["company_key"], "month_index")).cast(TOTAL)
+    first_year, month = complete_from or years[0], F.col("month_index")
+    market_paid = F.when(F.sum("total_usd").over(Window.partitionBy(month)) != 0, month)
+    series = Window.partitionBy("company_key")
+    is_covered = month.between(F.min("market_paid").over(series) + 11, F.max("market_paid").over(series))
+    trailing = F.sum("total_usd").over(measures.trailing_periods(["company_key"], month)).cast(TOTAL)
     focal = F.max(F.when(F.col("is_focal"), F.col("competitor_12m_usd"))).over(Window.partitionBy("month_index"))
     lead = F.col("lead_usd")
     year_earlier = F.lag(lead, 12).over(Window.partitionBy("company_key").orderBy("month_index"))
     return (
-        company_months(facts, companies, (years[0] - 2, years[1]))
-        .withColumn("competitor_12m_usd", trailing)
+        company_months(in_years(facts, first_year, years[1]), companies, (min(first_year, years[0]), years[1]))
+        .withColumn("market_paid", market_paid)
+        .withColumn("competitor_12m_usd", F.when(is_covered, trailing))
         .withColumn("focal_12m_usd", focal)
         .where(~F.col("is_focal"))
         .withColumn("lead_usd", (F.col("focal_12m_usd") - F.col("competitor_12m_usd")).cast(TOTAL))

@@ -1,5 +1,8 @@
 """Small file operations through Hadoop, so that they work on any path that Spark can read."""
 
+import json
+from contextlib import suppress
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
@@ -56,3 +65,18 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def read_state(spark: SparkSession, folder: str) -> dict:
+    """The last state that was completely written to the folder, with its ``version``, which is 0 if there is none."""
+    copies = [{"version": 0}]
+    for slot in range(2):
+        with suppress(json.JSONDecodeError):
+            copies.append(json.loads(read_note(spark, f"{folder}/state-{slot}.json")))
+    return max(copies, key=lambda copy: copy["version"])
+
+
+def write_state(spark: SparkSession, folder: str, state: dict) -> None:
+    """Two files take turns, so a write that is cut short leaves the state before it, on any file system."""
+    version = read_state(spark, folder)["version"] + 1
+    write_note(spark, f"{folder}/state-{version % 2}.json", json.dumps({**state, "version": version}))

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.session import settings
-from fieldtally.sources.files import hadoop_path
+from fieldtally.sources.files import hadoop_path, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once rows are stored, nothing reads the shuffles that led to them, so their disk space can be given back at once.
@@ -28,23 +28,20 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="fieldtally-", ignore_cleanup_errors=True)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def scratch_prefix(spark: SparkSession) -> str | None:
+    """How all scratch paths begin. There are none on a cluster that names no checkpoint folder."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if _SINGLE_PROCESS.fullmatch(spark.sparkContext.master):
-        return f"file:{Path(_local_folder().name).resolve()}"
-    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """This application's part of the checkpoint folder."""
-    return f"{_shared_folder(spark)}/fieldtally-{spark.sparkContext.applicationId}"
+    if not folder and _SINGLE_PROCESS.fullmatch(spark.sparkContext.master):
+        folder = f"file:{Path(_local_folder().name).resolve()}"
+    return f"{qualified(spark, folder)}/fieldtally-" if folder else None
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet. What is put there goes with the :func:`scratch_scope` or the application."""
-    path = f"{scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    prefix = scratch_prefix(spark)
+    if prefix is None:
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    path = f"{prefix}{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
     if (made := _made_in_scope.get(None)) is not None:
         made.append((spark, path))
     else:

@@ -1,27 +1,57 @@
 """A folder of Parquet tables, optionally entered in a catalog.
 
-Tables are plain partitioned Parquet that any tool can read. A replacement or rewrite that was
-stopped can be run again. A table takes one writer at a time.
+A table is plain partitioned Parquet. A change to it rewrites none of that: it writes the rows that it adds and the
+record ids that it removes, once, into the hidden folder ``_changes``, and counts from the moment that the table's
+small state file says so. Reading sets the changes against the rows, and :meth:`Store.compact` folds them in.
+
+Whatever is stopped leaves the old content or a table that refuses to be read, and can be run again.
+A table takes one writer at a time.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass
-from typing import Self
+import dataclasses
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Literal, Self
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fieldtally.operators.joins import lookup_join
 from fieldtally.sources import files
+from fieldtally.sources.catalog import CatalogEntry
 from fieldtally.sources.scratch import scratch_path
-from fieldtally.tables import GENERAL_PAYMENTS, LONG, SHORT_NAMES, Table, schema_of
+from fieldtally.tables import GENERAL_PAYMENTS, INT, SHORT_NAMES, TEXT, Table, schema_of
 
 SESSION_CATALOG = "spark_catalog"
+# A table compacts itself once its changes are this many and hold this share of its bytes, so that on average a
+# change still costs in proportion to its own size.
+COMPACT_AT_CHANGES = 50
+COMPACT_AT_SHARE = 0.2
+
+
+@dataclass(frozen=True)
+class TableState:
+    """What must be known about a table besides its files.
+
+    ``changes`` are numbered from 1. ``removing`` lists those that remove records, and ``clearing`` pairs a partition
+    value with a change that emptied it first. ``marks`` are the writers' own, such as the last batch of a stream.
+    """
+
+    version: int = 0
+    unfinished: Literal["", "write", "copy", "rewrite"] = ""
+    changes: int = 0
+    removing: list[int] = field(default_factory=list)
+    clearing: list[tuple[int, int]] = field(default_factory=list)
+    marks: dict[str, int] = field(default_factory=dict)
+    catalog: str | None = None
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A rewrite notes the partitions that it is about to replace. A note without its last line was cut short.
-_WHOLE_TABLE = "*"
-_END_OF_NOTE = "end"
+    def not_cleared(self, table: Table) -> str:
+        """The SQL condition that a row of some ``change`` has not gone with its partition."""
+        gone = (f"({table.partition_by} <=> {value:d} AND change < {change:d})" for value, change in self.clearing)
+        return f"NOT ({' OR '.join(gone) or 'false'})"
 
 
 @dataclass(frozen=True)
@@ -34,6 +64,7 @@ class Store:
     spark: SparkSession
     folder: str
     catalog: str | None = None
+    _being_replaced: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def for_output(cls, spark: SparkSession, target: str | None, catalog: str | None = None) -> Self:
@@ -46,134 +77,163 @@ class Store:
     def exists(self, table: Table) -> bool:
         return files.exists(self.spark, self.path(table))
 
+    def is_complete(self, *tables: Table) -> bool:
+        """Whether the tables were written to the end. A stopped rewrite is finished first, as it has lost nothing."""
+        for table in tables:
+            self.finish_rewrite(table)
+        return all(self.exists(table) and not self.state(table).unfinished for table in tables)
+
+    def state(self, table: Table) -> TableState:
+        return TableState(**files.read_state(self.spark, self._work_folder(table)))
+
     def create_if_absent(self, *tables: Table) -> None:
         """Make sure that the tables can be read, if only as empty ones."""
         for table in tables:
+            self.finish_rewrite(table)
             files.make_folder(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
-        """Read a table with its declared types; fail rather than return one that is half rewritten."""
-        if self._unfinished(table):
-            raise RuntimeError(f"A rewrite of {self.path(table)} is running or was stopped; if stopped, run it again")
-        return self._read(table, self.path(table))
+        """Read a table with its declared types and all its changes; fail rather than return one half written."""
+        state = self.state(table)
+        if state.unfinished and table.name not in self._being_replaced:
+            raise RuntimeError(f"A job that writes {self.path(table)} is running or was stopped; if so, run it again")
+        rows = self._read(table, self.path(table))
+        if not state.changes:
+            return rows
+        added = self._read_changes(table, "added", table.schema, list(range(1, state.changes + 1)))
+        rows = rows.withColumn("change", F.lit(0)).unionByName(added).where(state.not_cleared(table))
+        if state.removing:
+            removed = self._read_changes(table, "removed", schema_of(record_id=TEXT), state.removing)
+            last_removed = removed.groupBy("record_id").agg(F.max("change").alias("removed_by"))
+            rows = lookup_join(rows, last_removed, ["record_id"], "left").where("change >= coalesce(removed_by, 0)")
+        return rows.select(*table.columns)
+
+    def last_key(self, table: Table) -> int:
+        """The largest key given out so far, or 0. It is sought in the rows only until a change has noted it."""
+        self.finish_rewrite(table)
+        marks = self.state(table).marks
+        return marks["last_key"] if "last_key" in marks else _largest_key(table, self.read(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, **marks: int) -> DataFrame:
         """Make ``rows`` the table's whole content, with the declared types, and return it as read back."""
         if self._is_read_by(table, rows):
-            self._rewrite(table, [_WHOLE_TABLE], rows)
+            self._rewrite(table, rows, marks)
         else:
-            if self._unfinished(table):
-                self._note_unfinished(table, [])
-            self._overwrite(table, rows)
+            with self.replacing(table, **marks):
+                _writer(table, rows).save(self.path(table))
         return self._read(table, self.path(table))
 
+    @contextmanager
+    def replacing(self, *tables: Table, **marks: int) -> Iterator[None]:
+        """Keep other readers off tables that belong together, until the block has replaced all of them."""
+        tables = [table for table in tables if table.name not in self._being_replaced]
+        for table in tables:
+            self._publish(table, TableState(unfinished="write"))
+        self._being_replaced.update(table.name for table in tables)
+        try:
+            yield
+        finally:
+            self._being_replaced.difference_update(table.name for table in tables)
+        for table in tables:
+            self._publish(table, TableState(marks=marks))
+
     def start_from(self, table: Table, source: Self) -> None:
         """Get ready to change a table: copy it from ``source``, unless an earlier run has stored it here."""
         self.finish_rewrite(table)
-        copying = f"{self._work_folder(table)}/copying"
-        if not self.exists(table) or files.read_note(self.spark, copying):
-            files.write_note(self.spark, copying, source.path(table))
-            self._overwrite(table, source.read(table))
-            files.write_note(self.spark, copying, "")
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._require_layout(table, table.partition_by)
-        _writer(table, rows).mode("append").save(self.path(table))
-        self._refresh_catalog(table)
-
-    def rewrite_partitions(self, table: Table, values: Collection, rows: DataFrame) -> None:
-        """Replace the partitions with these values by ``rows``, which may come from the table itself."""
-        self._require_layout(table, table.partition_by)
-        self._rewrite(table, [_partition_name(table, value) for value in values], rows)
+        if not self.exists(table) or self.state(table).unfinished == "copy":
+            self._publish(table, TableState(unfinished="copy"))
+            _writer(table, source.read(table)).save(self.path(table))
+            self._publish(table, TableState())
+
+    def change(
+        self, table: Table, add: DataFrame, remove: DataFrame | None = None, clear: int | None = None, **marks: int
+    ) -> None:
+        """At one stroke ``remove`` the rows of some record ids, ``clear`` a partition, ``add`` rows and set ``marks``.
+
+        If the table bears those marks already, nothing happens, so a stream can safely repeat its last batch.
+        """
+        if not self.is_complete(table) or not files.is_folder(self.spark, self.path(table)):
+            raise ValueError(f"{self.path(table)} must be a completely written folder to be changed")
+        state = self.state(table)
+        if marks and marks.items() <= state.marks.items():
+            return
+        number = state.changes + 1
+        added, removed = (f"{self._changes_folder(table)}/{part}/change={number}" for part in ("added", "removed"))
+        _writer(table, add).save(added)
+        if remove is not None:
+            remove.select("record_id").write.mode("overwrite").parquet(removed)
+            state.removing.append(number)
+        if clear is not None:
+            state.clearing.append((clear, number))
+        if table.key:
+            marks["last_key"] = max(self.last_key(table), _largest_key(table, self._read(table, added)))
+        self._publish(table, dataclasses.replace(state, changes=number, marks=state.marks | marks))
+        if number >= COMPACT_AT_CHANGES and self._changed_share(table) >= COMPACT_AT_SHARE:
+            self.compact(table)
+
+    def compact(self, table: Table) -> None:
+        """Fold the changes into the table's plain files. DataFrames that were read from it before become invalid."""
+        self.finish_rewrite(table)
+        state = self.state(table)
+        if state.changes:
+            self._rewrite(table, self.read(table).hint("rebalance", *table.partitions), state.marks)
 
     def finish_rewrite(self, table: Table) -> None:
         """Put the staged rows in place, if a rewrite has left any."""
-        unfinished = self._unfinished(table)
-        if not unfinished:
+        state = self.state(table)
+        if state.unfinished == "rewrite":
+            _writer(table, self._read(table, self._staging_folder(table, state.version))).save(self.path(table))
+            self._publish(table, TableState(marks=state.marks))
+
+    def _rewrite(self, table: Table, rows: DataFrame, marks: dict[str, int]) -> None:
+        """Stage rows that come from the table itself, so that a stop never destroys their only copy."""
+        staged = self._staging_folder(table, self.state(table).version + 1)
+        _typed(table, rows).write.mode("overwrite").parquet(staged)
+        self._publish(table, TableState(unfinished="rewrite", marks=marks))
+        self.finish_rewrite(table)
+        file_system, made_here = files.hadoop_path(self.spark, staged)
+        file_system.delete(made_here, True)
+
+    def _publish(self, table: Table, state: TableState) -> None:
+        """Make a state the current one, also for the catalog that the table is, or once was, written with."""
+        state = dataclasses.replace(state, catalog=self.catalog or self.state(table).catalog)
+        files.write_state(self.spark, self._work_folder(table), dataclasses.asdict(state))
+        if not (state.catalog and table.namespace):
             return
-        staged = self._read(table, f"{self._work_folder(table)}/staged")
-        if unfinished == [_WHOLE_TABLE]:
-            self._overwrite(table, staged)
-        else:
-            _writer(table, staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(table))
-            filled = staged.select(table.partition_by).distinct().collect()
-            nothing = staged.drop(table.partition_by).limit(0)
-            for emptied in set(unfinished) - {_partition_name(table, value) for (value,) in filled}:
-                nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{emptied}")
-            self._refresh_catalog(table)
-        self._note_unfinished(table, [])
-
-    def prepare_for_batches(self, *tables: Table) -> None:
-        """Create the tables that a stream appends to; fail if one holds rows that no stream put there."""
-        self.create_if_absent(*tables)
-        for table in tables:
-            self._require_layout(table, "batch_id")
-
-    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch in a folder of its own, which a replay of the batch overwrites."""
-        _writer(table, rows).mode("overwrite").save(f"{self.path(table)}/batch_id={batch_id}")
-
-    def read_batches(self, table: Table, before: int) -> DataFrame:
-        """The rows of the batches before this one, whatever a stopped attempt at it has left behind."""
-        batches = self.spark.read.schema(schema_of(*table.schema, batch_id=LONG)).parquet(self.path(table))
-        return batches.where(F.col("batch_id") < before).select(*table.columns)
+        entry = CatalogEntry(self.spark, state.catalog, table, files.qualified(self.spark, self.path(table)))
+        if state.unfinished:
+            entry.withdraw()
+        elif entry.withdraw(even_if_elsewhere=bool(self.catalog)):
+            if state.changes:
+                entry.enter_as_view(state.changes, state.removing, state.not_cleared(table))
+            else:
+                entry.enter_as_table()
 
     def _read(self, table: Table, path: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(path).to(table.schema)
 
+    def _read_changes(self, table: Table, part: str, schema: StructType, numbers: list[int]) -> DataFrame:
+        folder = f"{self._changes_folder(table)}/{part}"
+        reader = self.spark.read.schema(schema_of(*schema, change=INT)).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/change={number}" for number in numbers))
+
     def _is_read_by(self, table: Table, rows: DataFrame) -> bool:
         if not self.exists(table):
             return False
         own = urlparse(files.qualified(self.spark, self.path(table))).path
         return any(f"{unquote(urlparse(name).path)}/".startswith(f"{own}/") for name in rows.inputFiles())
 
-    def _require_layout(self, table: Table, partition_by: str | None) -> None:
-        """Changing part of a table that is laid out differently would leave old rows beside the new ones."""
-        self.finish_rewrite(table)
-        if not self.exists(table):
-            return
-        path = self.path(table)
-        columns = {name.split("=")[0] if "=" in name else None for name in files.list_names(self.spark, path)}
-        if not files.is_folder(self.spark, path) or columns - {partition_by}:
-            raise ValueError(f"{path} must be a folder partitioned by {partition_by or 'nothing'}")
-
-    def _overwrite(self, table: Table, rows: DataFrame) -> None:
-        writer = _writer(table, rows).mode("overwrite")
-        if name := self._catalog_name(table):
-            folder = files.qualified(self.spark, f"{self.folder}/{table.namespace}.db")
-            self.spark.sql(
-                "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :folder",
-                args={"namespace": f"{self.catalog}.{table.namespace}", "folder": folder},
-            )
-            writer.option("path", files.qualified(self.spark, self.path(table))).saveAsTable(name)
-        else:
-            writer.save(self.path(table))
+    def _changed_share(self, table: Table) -> float:
+        return files.size(self.spark, self._changes_folder(table)) / max(files.size(self.spark, self.path(table)), 1)
 
-    def _rewrite(self, table: Table, partitions: list[str], rows: DataFrame) -> None:
-        """Stage the rows in full before the table is touched, so that a stop never destroys a row's only copy."""
-        _typed(table, rows).write.mode("overwrite").parquet(f"{self._work_folder(table)}/staged")
-        self._note_unfinished(table, partitions)
-        self.finish_rewrite(table)
+    def _changes_folder(self, table: Table) -> str:
+        return f"{self.path(table)}/_changes"
 
     def _work_folder(self, table: Table) -> str:
         return f"{self.folder}/work/{table.name}"
 
-    def _unfinished(self, table: Table) -> list[str]:
-        lines = files.read_note(self.spark, f"{self._work_folder(table)}/unfinished").splitlines()
-        return lines[:-1] if lines[-1:] == [_END_OF_NOTE] else []
-
-    def _note_unfinished(self, table: Table, partitions: list[str]) -> None:
-        files.write_note(self.spark, f"{self._work_folder(table)}/unfinished", "\n".join([*partitions, _END_OF_NOTE]))
-
-    def _catalog_name(self, table: Table) -> str | None:
-        return f"{self.catalog}.{table.namespace}.{table.name}" if self.catalog and table.namespace else None
-
-    def _refresh_catalog(self, table: Table) -> None:
-        name = self._catalog_name(table)
-        if name and self.spark.catalog.tableExists(name):
-            if table.partition_by:
-                self.spark.catalog.recoverPartitions(name)
-            self.spark.catalog.refreshTable(name)
+    def _staging_folder(self, table: Table, version: int) -> str:
+        return f"{self._work_folder(table)}/staged-{version}"
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -187,9 +247,8 @@ def read_disclosures(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(GENERAL_PAYMENTS).withColumnsRenamed(SHORT_NAMES)
 
 
-def _partition_name(table: Table, value: object) -> str:
-    """The folder of a partition whose value is a number, a date or null."""
-    return f"{table.partition_by}={_NULL_PARTITION if value is None else value}"
+def _largest_key(table: Table, rows: DataFrame) -> int:
+    return rows.agg(F.zeroifnull(F.max(table.key))).first()[0]
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:
@@ -197,10 +256,9 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    """A writer for the table's layout. Each task sorts its own rows, so writing needs no shuffle."""
-    partition = [table.partition_by] if table.partition_by else []
+    """A writer that replaces a folder by rows in the table's layout. Each task sorts its own, without a shuffle."""
     typed = _typed(table, rows)
     if table.sort_by:
-        typed = typed.sortWithinPartitions(*partition, *table.sort_by)
-    writer = typed.write.format("parquet").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition) if partition else writer
+        typed = typed.sortWithinPartitions(*table.partitions, *table.sort_by)
+    writer = typed.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*table.partitions) if table.partitions else writer

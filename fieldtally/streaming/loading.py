@@ -1,12 +1,11 @@
-"""Streams that fill the staging table and the star schema."""
+"""Streams that fill the staging table and the star schema. They change the same tables as the batch jobs do."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.ingest import cleaning
-from fieldtally.operators.ordering import ROW_BITS
+from fieldtally.operators.frames import cached
 from fieldtally.rules import DEFAULT_RULES, CleaningRules
-from fieldtally.sources.scratch import materialize
 from fieldtally.sources.store import Store
 from fieldtally.streaming.feed import Feed
 from fieldtally.tables import (
@@ -16,12 +15,11 @@ from fieldtally.tables import (
     PAYMENT_CHANGES,
     RAW_PAYMENTS,
     REJECTED_PAYMENTS,
-    Table,
 )
 from fieldtally.warehouse import facts, surgeons, upserts
 from fieldtally.warehouse.changes import latest_notices
 
-# Each batch has a range of payment keys to itself, wide enough for this many tasks. That allows half a million batches.
+# Each task that writes facts uses up a wide range of payment keys. With this many, they last half a million batches.
 TASKS_PER_BATCH = 2_048
 
 
@@ -29,25 +27,28 @@ def clean_payments(feed: Feed, store: Store, rules: CleaningRules = DEFAULT_RULE
     """Append each delivery's valid disclosures to the staging table, and its rejected ones to the quarantine."""
 
     def write_batch(disclosures: DataFrame, batch_id: int) -> None:
-        store.append_batch(RAW_PAYMENTS, cleaning.clean_payments(disclosures, rules), batch_id)
-        rejected = cleaning.rejected_payments(disclosures, rules)
-        store.append_batch(REJECTED_PAYMENTS, cleaning.with_published_names(rejected), batch_id)
+        with cached(cleaning.assess(disclosures.where(cleaning.is_tracked(rules)), rules)) as assessed:
+            rejected = cleaning.with_published_names(assessed.where("reason IS NOT NULL"))
+            store.change(RAW_PAYMENTS, add=cleaning.accepted(assessed, rules), cleaned_batch=batch_id)
+            store.change(REJECTED_PAYMENTS, add=rejected, cleaned_batch=batch_id)
 
-    store.prepare_for_batches(RAW_PAYMENTS, REJECTED_PAYMENTS)
+    store.create_if_absent(RAW_PAYMENTS, REJECTED_PAYMENTS)
     arriving = cleaning.with_short_names(feed.read(store.spark, GENERAL_PAYMENTS))
     return feed.start(arriving, store, "clean_payments", write_batch)
 
 
-def apply_changes(feed: Feed, store: Store, table: Table = RAW_PAYMENTS) -> StreamingQuery:
+def apply_changes(feed: Feed, store: Store) -> StreamingQuery:
     """Apply correction notices to the stored staging table, however late, often or disordered they come.
 
     The query's state is the latest notice of each record, deletions included. A batch applies that
     notice and not the one that just arrived, so an older notice can never undo a newer one.
     """
+
+    def write_batch(latest: DataFrame, batch_id: int) -> None:
+        upserts.apply_notices(store, latest, notice_batch=batch_id)
+
     standing = latest_notices(feed.read(store.spark, PAYMENT_CHANGES))
-    return feed.start(
-        standing, store, "apply_changes", lambda latest, _: upserts.apply_notices(store, latest, table), "update"
-    )
+    return feed.start(standing, store, "apply_changes", write_batch, "update")
 
 
 def load_star(feed: Feed, store: Store, companies: DataFrame, geography: DataFrame) -> StreamingQuery:
@@ -55,16 +56,9 @@ def load_star(feed: Feed, store: Store, companies: DataFrame, geography: DataFra
 
     def write_batch(staged: DataFrame, batch_id: int) -> None:
         loadable = facts.loadable_payments(staged, companies, geography)
-        spelt = materialize(surgeons.spellings(loadable), "spellings")
-        dimension = store.read_batches(DIM_SURGEON, before=batch_id)
-        known = materialize(surgeons.possible_matches(dimension, spelt), "known-surgeons")
-        unseen = surgeons.unseen_surgeons(spelt, known, upserts.highest_key(dimension, "surgeon_key"))
-        store.append_batch(DIM_SURGEON, unseen, batch_id)
-
-        values = facts.fact_values(loadable, known.union(unseen), facts.SurgeonMatch.ALL_ATTRIBUTES)
-        range_start = (batch_id * TASKS_PER_BATCH) << ROW_BITS
-        keyed = facts.with_payment_keys(values.coalesce(TASKS_PER_BATCH), after=range_start)
-        store.append_batch(FACT_PAYMENTS, keyed, batch_id)
-
-    store.prepare_for_batches(DIM_SURGEON, FACT_PAYMENTS)
+        keys = upserts.add_surgeons(store, surgeons.spellings(loadable))
+        values = facts.with_surgeon_keys(loadable, keys)
+        upserts.add_facts(store, values.coalesce(TASKS_PER_BATCH), loaded_batch=batch_id)
+
+    store.create_if_absent(DIM_SURGEON, FACT_PAYMENTS)
     return feed.start(feed.read(store.spark, RAW_PAYMENTS), store, "load_star", write_batch)

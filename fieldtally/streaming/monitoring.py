@@ -120,9 +120,8 @@ def competitor_alerts(feed: Feed, store: Store, companies: DataFrame, threshold:
         .where(F.col("total_at_alert") >= threshold)
     )
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        raised = store.read_batches(COMPETITOR_ALERTS, before=batch_id)
-        store.append_batch(COMPETITOR_ALERTS, changed.join(raised, account, "left_anti"), batch_id)
+    def write_batch(changed: DataFrame, _: int) -> None:
+        store.change(COMPETITOR_ALERTS, add=changed.join(store.read(COMPETITOR_ALERTS), account, "left_anti"))
 
-    store.prepare_for_batches(COMPETITOR_ALERTS)
+    store.create_if_absent(COMPETITOR_ALERTS)
     return feed.start(reached, store, "competitor_alerts", write_batch, "update")

@@ -19,18 +19,23 @@ QUOTA = T.DecimalType(28, 4)
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table. Only tables with a ``namespace`` are entered in a catalog."""
+    """A Parquet table. Only tables with a ``namespace`` are entered in a catalog. ``key`` is a generated number."""
 
     name: str
     schema: T.StructType
     namespace: str | None = None
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    key: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def partitions(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
 
 def schema_of(*inherited: T.StructField, **columns: T.DataType) -> T.StructType:
     """A schema of the ``inherited`` fields followed by the named ones."""
@@ -103,6 +108,13 @@ PAYMENT_CHANGES = Table(
 REJECTED_PAYMENTS = Table("rejected_payments", schema_of(*GENERAL_PAYMENTS.schema, reason=TEXT))
 SKIPPED_LINES = Table("skipped_lines", schema_of(*EXTRACT_LINES.schema, problem=TEXT))
 INGEST_COUNTS = Table("ingest_counts", schema_of(measure=TEXT, category=TEXT, records=LONG))
+REVISION_CHANGES = Table(
+    "revision_changes", schema_of(*schema_of(source_year=INT, change_type=TEXT), *RAW_PAYMENTS.schema)
+)
+REVISION_COUNTS = Table(
+    "revision_counts",
+    schema_of(source_year=INT, added=LONG, changed=LONG, deleted=LONG, unchanged=LONG, rows_without_id=LONG),
+)
 
 # Star schema
 
@@ -133,7 +145,14 @@ DIM_DATE = Table(
     ),
     namespace="dw",
 )
-DIM_SURGEON = Table("dim_surgeon", schema_of(*schema_of(surgeon_key=LONG), *SURGEON_SCHEMA), namespace="dw")
+DIM_SURGEON = Table(
+    "dim_surgeon", schema_of(*schema_of(surgeon_key=LONG), *SURGEON_SCHEMA), namespace="dw", key="surgeon_key"
+)
+SURGEON_KEYS = Table(
+    "surgeon_keys",
+    schema_of(fingerprint_high=LONG, fingerprint_low=LONG, surgeon_key=LONG),
+    sort_by=("fingerprint_high",),
+)
 FACT_PAYMENTS = Table(
     "fact_payments",
     schema_of(
@@ -153,6 +172,7 @@ FACT_PAYMENTS = Table(
     namespace="dw",
     partition_by="payment_year",
     sort_by=("company_key", "date_key"),
+    key="payment_key",
 )
 LOAD_VALIDATION = Table(
     "load_validation",
@@ -227,3 +247,8 @@ QUOTA_PROGRESS = Table(
 COMPETITOR_ALERTS = Table(
     "competitor_alerts", schema_of(company_name=TEXT, surgeon_key=LONG, payment_year=INT, total_at_alert=TOTAL)
 )
+
+# The tables that merges and streams change in place.
+CHANGING_TABLES = (
+    RAW_PAYMENTS, REJECTED_PAYMENTS, DIM_SURGEON, SURGEON_KEYS, FACT_PAYMENTS, GOLD_PAYMENTS, COMPETITOR_ALERTS
+)

@@ -137,9 +137,10 @@ def fact_grain(facts: DataFrame) -> DataFrame:
 
 
 def fact_dates(facts: DataFrame) -> DataFrame:
-    """By payment year, the fact rows whose ``date_key`` is no calendar day or contradicts their year, month or quarter.
+    """The fact rows whose ``date_key`` is no calendar day or contradicts their year, month or quarter.
 
     Some reports go by the key and others by the three columns, so these rows are why two can disagree.
+    ``reason`` is the first of ``day``, ``year``, ``month`` and ``quarter`` that is wrong.
     """
     tests = {
         "day": F.isnotnull("full_date"),
@@ -147,10 +148,9 @@ def fact_dates(facts: DataFrame) -> DataFrame:
     }
     return (
         facts.join(broadcast_if_small(calendar(facts.sparkSession)), "date_key", "left")
-        .withColumn("mismatch", first_failure(tests))
-        .where(F.isnotnull("mismatch"))
-        .groupBy("payment_year", "mismatch")
-        .agg(F.count("*").alias("fact_rows"), total().alias("total_usd"))
+        .withColumn("reason", first_failure(tests))
+        .where(F.isnotnull("reason"))
+        .select("payment_key", "date_key", "payment_year", "payment_month", "payment_quarter", "payment_usd", "reason")
     )
 
 

@@ -68,16 +68,21 @@ def unloaded_payments(staged: DataFrame, companies: DataFrame, geography: DataFr
     )
 
 
-def fact_values(loadable: DataFrame, surgeons: DataFrame, match: SurgeonMatch) -> DataFrame:
-    """Fact rows without their ``payment_key``: one for each loadable payment and surgeon that it matches."""
-    payments = with_description(loadable)
+def fact_values(loadable: DataFrame, surgeons: DataFrame, match: SurgeonMatch, counted: DataFrame) -> DataFrame:
+    """Fact rows without their ``payment_key``: one for each loadable payment and surgeon that it matches.
+
+    ``counted`` has the surgeons with their ``count`` of payments, which shows the busy ones without another scan.
+    """
+    counted = with_description(counted)
     if match is SurgeonMatch.ALL_ATTRIBUTES:
-        on, payments, keys = FINGERPRINT, with_fingerprint(payments), keys_by_fingerprint(surgeons)
-    else:
-        on = ["folded_surgeon_name", "folded_state"]
-        keys = with_description(surgeons).select(*on, "surgeon_key")
-    own_values = (name for name in FACT_VALUES if name != "surgeon_key")
-    return lookup_join(payments.select(*on, *own_values), keys, on).select(*FACT_VALUES)
+        return with_surgeon_keys(loadable, keys_by_fingerprint(surgeons), with_fingerprint(counted))
+    on = ["folded_surgeon_name", "folded_state"]
+    return _keyed(with_description(loadable), with_description(surgeons), on, counted)
+
+
+def with_surgeon_keys(loadable: DataFrame, keys: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
+    """One fact row per loadable payment, without its ``payment_key``, given each fingerprint's ``surgeon_key``."""
+    return _keyed(with_fingerprint(with_description(loadable)), keys, FINGERPRINT, key_counts)
 
 
 def with_payment_keys(values: DataFrame, after: int = 0) -> DataFrame:
@@ -100,3 +105,8 @@ def one_row_per_record(facts: DataFrame) -> DataFrame:
     has_id = F.col("record_id").isNotNull()
     kept = facts.where(has_id).groupBy("record_id").agg(preferred.alias("kept")).select("record_id", "kept.*")
     return kept.select(*facts.columns).union(facts.where(~has_id))
+
+
+def _keyed(payments: DataFrame, surgeons: DataFrame, on: list[str], key_counts: DataFrame | None) -> DataFrame:
+    own_values = payments.select(*on, *(name for name in FACT_VALUES if name != "surgeon_key"))
+    return lookup_join(own_values, surgeons.select(*on, "surgeon_key"), on, key_counts=key_counts).select(*FACT_VALUES)

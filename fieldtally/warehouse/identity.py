@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.logic import all_of
 from fieldtally.functions.text import fold, folded, has_text, is_npi
-from fieldtally.operators.components import connected_components
+from fieldtally.operators.components import EDGES_PER_TASK, connected_components
 from fieldtally.operators.fuzzy import pairs_one_edit_apart
 from fieldtally.operators.joins import lookup_join
 
 NAME_AND_PLACE = ("surgeon_name", "city", "state")
 
 
-def persons(surgeons: DataFrame) -> DataFrame:
+def persons(surgeons: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each dimension row its ``person_key``, the lowest key of its person, and that person's number of rows.
 
     Rows are one person if a chain of links joins them. A link is a shared NPI, or a shared name, city
@@ -22,7 +22,8 @@ def persons(surgeons: DataFrame) -> DataFrame:
     by_place = F.when(all_of(map(has_text, NAME_AND_PLACE)), F.array(*map(fold, NAME_AND_PLACE)))
     links = surgeons.select("surgeon_key", F.explode(F.array(by_npi, by_place))).toDF("a", "link").dropna()
     shared = links.groupBy("link").agg(F.min("a").alias("b"), F.count("*").alias("rows")).where(F.col("rows") > 1)
-    members = connected_components(lookup_join(links, shared, ["link"])).withColumnRenamed("node", "surgeon_key")
+    edges = lookup_join(links, shared, ["link"])
+    members = connected_components(edges, edges_per_task).withColumnRenamed("node", "surgeon_key")
 
     people = members.groupBy("component").agg(F.min("surgeon_key").alias("person_key"), F.count("*").alias("rows"))
     linked = lookup_join(members, people, ["component"])

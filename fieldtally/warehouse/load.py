@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.measures import count_sum
 from fieldtally.functions.money import total_or_zero
-from fieldtally.operators.frames import stack
+from fieldtally.operators.frames import cached, stack
+from fieldtally.operators.ordering import number_by_place, with_place
 from fieldtally.sources.literals import literal_table
 from fieldtally.sources.store import Store
 from fieldtally.tables import DIM_COMPANY, DIM_DATE, DIM_GEOGRAPHY, DIM_SURGEON, FACT_PAYMENTS
@@ -15,19 +16,18 @@ from fieldtally.warehouse import facts
 from fieldtally.warehouse.calendar import calendar
 from fieldtally.warehouse.facts import SurgeonMatch
 from fieldtally.warehouse.reconciliation import row_counts
-from fieldtally.warehouse.surgeons import build_dim_surgeon
+from fieldtally.warehouse.surgeons import descriptions_in_order, staged_spellings
 
 log = logging.getLogger(__name__)
 
 
 def create_dimensions(store: Store, companies: DataFrame, geography: DataFrame) -> DataFrame:
     """Store the three fixed dimensions and empty surgeon and fact tables; return the stored calendar."""
-    filled = {
-        table.name: store.replace(table, rows)
-        for table, rows in ((DIM_COMPANY, companies), (DIM_GEOGRAPHY, geography), (DIM_DATE, calendar(store.spark)))
-    }
-    for table in (FACT_PAYMENTS, DIM_SURGEON):
-        store.replace(table, literal_table(store.spark, [], table.schema))
+    fixed = ((DIM_COMPANY, companies), (DIM_GEOGRAPHY, geography), (DIM_DATE, calendar(store.spark)))
+    with store.replacing(FACT_PAYMENTS, DIM_SURGEON):
+        filled = {table.name: store.replace(table, rows) for table, rows in fixed}
+        for table in (FACT_PAYMENTS, DIM_SURGEON):
+            store.replace(table, literal_table(store.spark, [], table.schema))
     log.info("Stored dimension rows: %s", row_counts(**filled).first().asDict())
     return filled[DIM_DATE.name]
 
@@ -41,14 +41,17 @@ def load_star(
 ) -> DataFrame:
     """Replace the surgeon dimension and the fact from the staging table; return the fact as read back.
 
-    The fact takes its surgeon keys from the dimension as stored, so none can point at a missing row.
+    A load numbers the surgeons anew, so neither table can be read until both are written and, where that is
+    checked, balance. The fact takes its surgeon keys from the dimension as stored.
     """
-    surgeons = store.replace(DIM_SURGEON, build_dim_surgeon(staged, geography))
-    values = facts.fact_values(facts.loadable_payments(staged, companies, geography), surgeons, match)
-    stored = store.replace(FACT_PAYMENTS, facts.with_payment_keys(values))
+    ordered = with_place(descriptions_in_order(staged_spellings(staged, geography)))
+    with cached(ordered) as described, store.replacing(FACT_PAYMENTS, DIM_SURGEON):
+        surgeons = store.replace(DIM_SURGEON, number_by_place(described, "surgeon_key"))
+        values = facts.fact_values(facts.loadable_payments(staged, companies, geography), surgeons, match, described)
+        stored = store.replace(FACT_PAYMENTS, facts.with_payment_keys(values))
+        if match is SurgeonMatch.ALL_ATTRIBUTES:
+            require_balance(staged, stored, facts.unloaded_payments(staged, companies, geography))
     log.info("Loaded rows: %s", row_counts(dim_surgeon=surgeons, fact_payments=stored).first().asDict())
-    if match is SurgeonMatch.ALL_ATTRIBUTES:
-        require_balance(staged, stored, facts.unloaded_payments(staged, companies, geography))
     return stored
 
 

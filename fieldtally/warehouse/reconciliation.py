@@ -15,7 +15,7 @@ from fieldtally.rules import ALARM_PCT
 from fieldtally.sources.literals import literal_table
 from fieldtally.tables import LOAD_VALIDATION, LONG, SURGEON_ATTRIBUTES, schema_of
 from fieldtally.warehouse.calendar import calendar
-from fieldtally.warehouse.facts import is_loadable, load_tests, with_dimension_keys
+from fieldtally.warehouse.facts import FACT_VALUES, is_loadable, load_tests, loadable_payments, with_dimension_keys
 from fieldtally.warehouse.star import with_geography
 
 
@@ -33,7 +33,7 @@ def validate_load(
     geography: DataFrame,
     days: DataFrame,
 ) -> DataFrame:
-    """One row that sets a stored warehouse against the staging table it was loaded from.
+    """One row that sets a fully reloaded warehouse against the staging table it was loaded from.
 
     A staged row is unmatched if its record id is in no fact row, as a null id never is.
     """
@@ -49,6 +49,43 @@ def validate_load(
     return _verdict(sightings, sizes)
 
 
+def validate_delivery(
+    staged: DataFrame, facts: DataFrame, companies: DataFrame, geography: DataFrame, keep_repeats: bool = False
+) -> DataFrame:
+    """One row that sets a stored fact against a delivery that was upserted or, with ``keep_repeats``, streamed in.
+
+    For each delivered record id, the fact must hold exactly the delivered payments. What it lacks is ``missing``
+    and what it has besides is ``excess``, so a row with a wrong value is both. Rows of other records are earlier
+    history, and delivered rows without an id cannot be followed up. Neither raises the ``alarm``.
+    """
+    values = [name for name in FACT_VALUES if name not in ("surgeon_key", "record_id")]
+    content = F.xxhash64(*values, *map(F.isnull, values)).alias("content")
+    keyed, has_id = with_dimension_keys(staged, companies, geography), F.isnotnull("record_id")
+    delivered = loadable_payments(staged.where(has_id), companies, geography)
+    delivered = delivered.select("record_id", content, folded(SURGEON_ATTRIBUTES), F.lit(True).alias("expected"))
+    payments = (
+        stack([delivered if keep_repeats else delivered.distinct(), facts.select("record_id", content)])
+        .groupBy("record_id", "content")
+        .agg(F.count("expected").alias("expected"), F.count_if(F.isnull("expected")).alias("stored"))
+    )
+    expected, stored, found = F.col("expected"), F.col("stored"), F.col("found")
+    records = payments.groupBy("record_id").agg(
+        F.sum(expected).alias("expected"), F.sum(stored).alias("stored"), F.sum(F.least(expected, stored)).alias("found")
+    )
+    delivery = keyed.agg(
+        F.count("*").alias("delivered_rows"),
+        F.count_if(~is_loadable()).alias("unloadable_rows"),
+        F.count_if(is_loadable() & ~has_id).alias("rows_without_id"),
+    )
+    comparison = records.agg(
+        count_sum(expected).alias("expected_fact_rows"),
+        count_sum(expected - found).alias("missing_fact_rows"),
+        count_sum(stored - found, where=expected > 0).alias("excess_fact_rows"),
+        count_sum(stored, where=expected == 0).alias("other_fact_rows"),
+    )
+    return side_by_side(delivery, comparison).withColumn("alarm", F.expr("missing_fact_rows + excess_fact_rows > 0"))
+
+
 def preview_load(staged: DataFrame, companies: DataFrame, geography: DataFrame) -> DataFrame:
     """What :func:`validate_load` would say after a load by name and state, without running that load."""
     keyed = with_dimension_keys(staged, companies, geography)

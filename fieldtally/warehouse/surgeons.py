@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.logic import all_of
 from fieldtally.functions.text import fold, has_text
-from fieldtally.operators.joins import broadcast_if_small, lookup_join
+from fieldtally.operators.joins import broadcast_if_small
 from fieldtally.operators.ordering import number_rows
 from fieldtally.tables import DIM_SURGEON, SURGEON_ATTRIBUTES
 
@@ -37,8 +36,8 @@ def keys_by_fingerprint(surgeons: DataFrame) -> DataFrame:
 
 
 def spellings(payments: DataFrame) -> DataFrame:
-    """Each distinct way in which the payments write a surgeon, with its description."""
-    return with_description(payments.select(*SURGEON_ATTRIBUTES).distinct())
+    """Each distinct way in which the payments write a surgeon, with its description and its ``count``."""
+    return with_description(payments.groupBy(*SURGEON_ATTRIBUTES).count())
 
 
 def staged_spellings(staged: DataFrame, geography: DataFrame) -> DataFrame:
@@ -47,34 +46,24 @@ def staged_spellings(staged: DataFrame, geography: DataFrame) -> DataFrame:
     return spellings(staged.where(has_text("surgeon_name"))).join(states, "folded_state", "left_semi")
 
 
-def assign_keys(spelt: DataFrame, after: int = 0) -> DataFrame:
-    """A dimension row per description, in its first spelling, with gapless keys in the order of the descriptions.
+def descriptions_in_order(spelt: DataFrame) -> DataFrame:
+    """A row per description, in its first spelling and with its ``count`` of payments, in the descriptions' order.
 
     One range shuffle both brings a description's spellings together and puts the descriptions in order.
     """
-    ordered = (
+    return (
         spelt.repartitionByRange(*DESCRIPTION)
         .groupBy(*DESCRIPTION)
-        .agg(F.min(F.struct(*SURGEON_ATTRIBUTES)).alias("spelling"))
+        .agg(F.min(F.struct(*SURGEON_ATTRIBUTES)).alias("spelling"), F.sum("count").alias("count"))
         .sortWithinPartitions(*DESCRIPTION)
-        .select("spelling.*")
+        .select("spelling.*", "count")
     )
-    return number_rows(ordered, "surgeon_key", start=after + 1).select(*DIM_SURGEON.columns)
-
-
-def build_dim_surgeon(staged: DataFrame, geography: DataFrame) -> DataFrame:
-    return assign_keys(staged_spellings(staged, geography))
 
 
-def possible_matches(surgeons: DataFrame, spelt: DataFrame) -> DataFrame:
-    """The part of a dimension that the spellings may refer to, so that a small delivery does not shuffle all of it."""
-    wanted = with_fingerprint(spelt).select(*FINGERPRINT).distinct()
-    found = lookup_join(with_fingerprint(with_description(surgeons)), wanted, FINGERPRINT, "left_semi")
-    return found.select(*surgeons.columns)
+def assign_keys(spelt: DataFrame, after: int = 0) -> DataFrame:
+    """A dimension row per description, with gapless keys in the order of the descriptions."""
+    return number_rows(descriptions_in_order(spelt), "surgeon_key", start=after + 1).select(*DIM_SURGEON.columns)
 
 
-def unseen_surgeons(spelt: DataFrame, surgeons: DataFrame, after: int) -> DataFrame:
-    """The descriptions that the dimension lacks, as dimension rows with the keys that follow ``after``."""
-    known = with_description(surgeons).select(*(F.col(name).alias(f"known_{name}") for name in DESCRIPTION)).distinct()
-    same = all_of(F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in DESCRIPTION)
-    return assign_keys(spelt.join(known, same, "left_anti"), after)
+def build_dim_surgeon(staged: DataFrame, geography: DataFrame) -> DataFrame:
+    return assign_keys(staged_spellings(staged, geography))

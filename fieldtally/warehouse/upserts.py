@@ -1,57 +1,79 @@
-"""Changing stored tables in place of a full reload. Each change can be stopped and run again."""
+"""Changing stored tables in place of a full reload. A change writes only its own rows, and can be run again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup_join
-from fieldtally.operators.ordering import number_rows
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.store import Store
-from fieldtally.tables import DIM_SURGEON, FACT_PAYMENTS, RAW_PAYMENTS, Table
+from fieldtally.tables import DIM_SURGEON, FACT_PAYMENTS, GOLD_PAYMENTS, RAW_PAYMENTS, SURGEON_KEYS
+from fieldtally.warehouse import facts, surgeons
 from fieldtally.warehouse.changes import corrected_rows
-from fieldtally.warehouse.facts import SurgeonMatch, fact_values, loadable_payments
+from fieldtally.warehouse.load import require_balance
+from fieldtally.warehouse.serving import gold_payments
 from fieldtally.warehouse.star import in_years
-from fieldtally.warehouse.surgeons import staged_spellings, unseen_surgeons
-
-
-def highest_key(rows: DataFrame, key: str) -> int:
-    """The largest key in use, or 0 in an empty table."""
-    return rows.agg(F.zeroifnull(F.max(key))).first()[0]
 
 
 def replace_year(store: Store, year: int, payments: DataFrame) -> None:
     """Replace one year of the stored staging table by that year's ``payments``, even if there are none."""
-    store.rewrite_partitions(RAW_PAYMENTS, [year], in_years(payments, year))
+    store.change(RAW_PAYMENTS, add=in_years(payments, year), clear=year)
 
 
-def replace_records(store: Store, table: Table, record_ids: DataFrame, replacements: DataFrame) -> None:
-    """Remove the rows with these distinct ``record_ids`` from a partitioned table and add ``replacements``.
+def apply_notices(store: Store, latest: DataFrame, **marks: int) -> DataFrame:
+    """Apply one notice per record to the stored staging table. Returns the notices, computed once."""
+    latest = materialize(latest, "notices")
+    store.change(RAW_PAYMENTS, add=corrected_rows(latest), remove=latest, **marks)
+    return latest
+
 
-    Only the partitions that lose or gain a row are rewritten; finding them reads just the id column.
+def propagate_notices(store: Store, latest: DataFrame, companies: DataFrame, geography: DataFrame) -> DataFrame:
+    """Carry one notice per record through staging, surgeons, fact and gold table; return the fact.
+
+    The fact must have one row per payment. Every step replaces whole records, so a stopped run is just run again.
     """
-    store.finish_rewrite(table)
-    stored, partition = store.read(table), F.col(table.partition_by)
-    losing = lookup_join(stored.select("record_id", partition), record_ids, ["record_id"], "left_semi")
-    changing = losing.select(partition).union(replacements.select(partition))
-    touched = [value for (value,) in changing.distinct().collect()]
-    if not touched:
-        return
-    is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-    kept = lookup_join(stored.where(is_touched), record_ids, ["record_id"], "left_anti")
-    store.rewrite_partitions(table, touched, kept.unionByName(replacements))
-
-
-def apply_notices(store: Store, latest: DataFrame, table: Table = RAW_PAYMENTS) -> None:
-    """Apply one notice per record to the stored staging table."""
-    latest = materialize(latest, "notices")
-    replace_records(store, table, latest.select("record_id"), corrected_rows(latest))
+    latest = apply_notices(store, latest)
+    corrected = corrected_rows(latest)
+    keys = add_surgeons(store, surgeons.staged_spellings(corrected, geography))
+    add_facts(store, facts.with_surgeon_keys(facts.loadable_payments(corrected, companies, geography), keys), latest)
+    store.change(GOLD_PAYMENTS, add=gold_payments(corrected, companies), remove=latest)
+
+    staged, stored = store.read(RAW_PAYMENTS), store.read(FACT_PAYMENTS)
+    require_balance(staged, stored, facts.unloaded_payments(staged, companies, geography))
+    return stored
+
+
+def add_surgeons(store: Store, spelt: DataFrame) -> DataFrame:
+    """Store the surgeons that the dimension lacks, and return the ``surgeon_key`` of each spelling's fingerprint.
+
+    Surgeons are looked up in a narrow table of fingerprints. The dimension's texts are read only to build that
+    table anew, when the dimension was last written by something else.
+    """
+    store.finish_rewrite(DIM_SURGEON)
+    store.finish_rewrite(SURGEON_KEYS)
+    version = store.state(DIM_SURGEON).version
+    if store.state(SURGEON_KEYS).marks.get("dimension") != version:
+        store.replace(SURGEON_KEYS, surgeons.keys_by_fingerprint(store.read(DIM_SURGEON)), dimension=version)
+
+    spelt = materialize(surgeons.with_fingerprint(spelt), "spellings")
+    wanted = spelt.select(*surgeons.FINGERPRINT)
+    known = materialize(lookup_join(store.read(SURGEON_KEYS), wanted, surgeons.FINGERPRINT, "left_semi"), "known-keys")
+    unseen = surgeons.assign_keys(spelt.join(known, surgeons.FINGERPRINT, "left_anti"), store.last_key(DIM_SURGEON))
+    new_keys = surgeons.keys_by_fingerprint(unseen)
+    store.change(DIM_SURGEON, add=unseen)
+    store.change(SURGEON_KEYS, add=new_keys, dimension=store.state(DIM_SURGEON).version)
+    return known.unionByName(new_keys)
+
+
+def add_facts(store: Store, values: DataFrame, replaced: DataFrame | None = None, **marks: int) -> None:
+    """Give fact rows new keys and store them, in place of those with the ``replaced`` record ids."""
+    keyed = facts.with_payment_keys(values, after=store.last_key(FACT_PAYMENTS))
+    store.change(FACT_PAYMENTS, add=keyed, remove=replaced, **marks)
 
 
 def upsert_surgeons(store: Store, staged: DataFrame, geography: DataFrame) -> DataFrame:
     """Add the staged surgeons that the stored dimension lacks; return it, with ``is_new`` marking them."""
-    stored = store.read(DIM_SURGEON)
-    last_key = highest_key(stored, "surgeon_key")
-    store.append(DIM_SURGEON, unseen_surgeons(staged_spellings(staged, geography), stored, last_key))
+    last_key = store.last_key(DIM_SURGEON)
+    add_surgeons(store, surgeons.staged_spellings(staged, geography))
     return store.read(DIM_SURGEON).withColumn("is_new", F.col("surgeon_key") > last_key)
 
 
@@ -61,12 +83,9 @@ def upsert_facts(store: Store, staged: DataFrame, companies: DataFrame, geograph
     New surgeons are stored first, so no fact row ever points at a missing one. Staged rows without
     an id are left out, since a second run could not recognize them.
     """
-    surgeons = upsert_surgeons(store, staged, geography)
-    delivered = loadable_payments(staged.where(F.col("record_id").isNotNull()), companies, geography)
-    store.finish_rewrite(FACT_PAYMENTS)
-    last_key = highest_key(store.read(FACT_PAYMENTS), "payment_key")
-    values = fact_values(delivered, surgeons, SurgeonMatch.ALL_ATTRIBUTES).distinct()
-    incoming = number_rows(values, "payment_key", start=last_key + 1)
-    replace_records(store, FACT_PAYMENTS, incoming.select("record_id").distinct(), incoming)
+    keys = add_surgeons(store, surgeons.staged_spellings(staged, geography))
+    delivered = facts.loadable_payments(staged.where(F.col("record_id").isNotNull()), companies, geography)
+    last_key = store.last_key(FACT_PAYMENTS)
+    add_facts(store, facts.with_surgeon_keys(delivered, keys).distinct(), replaced=delivered)
     origin = F.when(F.col("payment_key") > last_key, "incoming").otherwise("stored")
     return store.read(FACT_PAYMENTS).withColumn("origin", origin)

@@ -5,12 +5,13 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
-from fieldtally.session import build_session
+from fieldtally.session import build_session, settings
 from fieldtally.warehouse.seeds import company_seed, geography_seed
 from tests.awkward import AwkwardTables
-from tests.support import CLUSTER_LIKE, settings
+from tests.support import CLUSTER_LIKE, physical_plan
 
 # Test jobs are too short to repay the optimizing compiler or a concurrent garbage collector.
 SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
@@ -68,3 +69,16 @@ def companies(spark: SparkSession) -> DataFrame:
 @pytest.fixture
 def geography(spark: SparkSession) -> DataFrame:
     return geography_seed(spark)
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of everything that a job stores on the way to its result."""
+    plans, writer = [], DataFrame.write
+
+    def note_plan(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(note_plan))
+    return plans

@@ -1,18 +1,33 @@
 """Changes to stored tables touch only what they must, and can be stopped and repeated."""
 
-from dataclasses import replace
+from contextlib import contextmanager, suppress
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from fieldtally.plans import warehouse
+from fieldtally import cli
+from fieldtally.plans import staging, warehouse
+from fieldtally.sources import files
 from fieldtally.sources.store import SESSION_CATALOG, Store
-from fieldtally.tables import DIM_SURGEON, FACT_PAYMENTS, PAYMENT_CHANGES, RAW_PAYMENTS
+from fieldtally.tables import (
+    DIM_COMPANY,
+    DIM_GEOGRAPHY,
+    DIM_SURGEON,
+    FACT_PAYMENTS,
+    GOLD_PAYMENTS,
+    PAYMENT_CHANGES,
+    RAW_PAYMENTS,
+)
 from fieldtally.warehouse import upserts
 from fieldtally.warehouse.changes import latest_notices
-from tests.support import fact, rows_of, staged_payment, table_frame
+from fieldtally.warehouse.load import load_star
+from fieldtally.warehouse.reconciliation import validate_delivery
+from tests.support import assert_same, fact, rows_of, staged_payment, table_frame
 
 STARTING_ROWS = [
     staged_payment("untouched", day=date(2020, 1, 1)),
@@ -53,79 +68,176 @@ def assert_holds(rows, expected: set):
     assert set(found) == expected and len(found) == len(expected)
 
 
-def files_of(store: Store, partition: str) -> dict:
-    found = {path: path.stat().st_mtime_ns for path in Path(store.path(RAW_PAYMENTS)).glob(f"{partition}/*.parquet")}
-    assert found
-    return found
+def stored_files(store: Store) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(store.folder).rglob("part-*.parquet")}
+
+
+def rows_written_since(before: dict[Path, int], store: Store) -> int:
+    """Fails if any earlier file was touched."""
+    assert before.items() <= stored_files(store).items()
+    return sum(pq.read_metadata(path).num_rows for path in stored_files(store).keys() - before.keys())
 
 
-@pytest.mark.parametrize("partition_by", ["payment_year", "payment_date"])
-def test_a_merge_rewrites_only_the_partitions_it_changes_and_can_be_repeated(store, staged, notices, partition_by):
-    table = replace(RAW_PAYMENTS, partition_by=partition_by)
-    store.replace(table, staged)
-    before = files_of(store, "*=2020*")
+def test_a_merge_writes_only_its_own_rows_and_can_be_repeated(store, staged, notices):
+    store.replace(RAW_PAYMENTS, staged)
     for _ in range(2):
-        upserts.apply_notices(store, notices, table)
-        assert_holds(store.read(table), MERGED)
-    assert files_of(store, "*=2020*") == before
+        before = stored_files(store)
+        upserts.apply_notices(store, notices)
+        assert_holds(store.read(RAW_PAYMENTS), MERGED)
+        # One corrected row and two record ids.
+        assert rows_written_since(before, store) == 3
 
 
-def test_the_catalog_sees_a_merge(spark, tmp_path, staged, notices):
-    store = Store(spark, str(tmp_path), SESSION_CATALOG)
+def test_compaction_leaves_plain_files_and_no_second_copy(spark, store, staged, notices):
     store.replace(RAW_PAYMENTS, staged)
+    upserts.apply_notices(store, notices)
+    cli.main(["compact", "--target", store.folder])
+    assert_holds(store.read(RAW_PAYMENTS), MERGED)
+    assert_holds(spark.read.parquet(store.path(RAW_PAYMENTS)), MERGED)
+    assert rows_written_since({}, store) == len(MERGED)
+
+
+def test_a_table_compacts_itself_and_still_knows_its_last_batch(spark, store, staged, monkeypatch):
+    monkeypatch.setattr("fieldtally.sources.store.COMPACT_AT_CHANGES", 2)
+    store.create_if_absent(RAW_PAYMENTS)
+    for batch in (0, 1, 1):
+        store.change(RAW_PAYMENTS, add=staged, batch=batch)
+    assert spark.read.parquet(store.path(RAW_PAYMENTS)).count() == store.read(RAW_PAYMENTS).count() == 12
+
+
+def test_the_catalog_follows_every_change(spark, tmp_path, staged, notices):
+    store = Store(spark, str(tmp_path / "a folder"))
+    Store(spark, store.folder, SESSION_CATALOG).replace(RAW_PAYMENTS, staged)
     assert spark.table("raw.raw_payments").count() == len(STARTING_ROWS)
+    upserts.replace_year(store, 2020, staged.limit(0))
+    assert spark.table("raw.raw_payments").count() == len(STARTING_ROWS) - 1
     upserts.apply_notices(store, notices)
-    assert_holds(spark.table("raw.raw_payments"), MERGED)
+    assert_holds(spark.table("raw.raw_payments"), MERGED - {("untouched", 2020)})
+    store.compact(RAW_PAYMENTS)
+    assert_holds(spark.table("raw.raw_payments"), MERGED - {("untouched", 2020)})
+
+
+def test_a_trial_run_leaves_a_real_catalog_table_alone(spark, tmp_path, staged, empty_dir):
+    Store(spark, str(tmp_path), SESSION_CATALOG).replace(RAW_PAYMENTS, staged)
+    assert staging.replace_raw_table(spark, empty_dir).first().stored_rows == 0
+    assert spark.table("raw.raw_payments").count() == len(STARTING_ROWS)
 
 
 @pytest.fixture
-def stopped_merge(store, staged, notices, monkeypatch):
-    """A merge that was stopped at the worst moment: an old partition is gone and the new one not yet in place."""
+def stopping(monkeypatch):
+    """Runs a block until it has written half of the state file that comes after ``writes`` others."""
+
+    @contextmanager
+    def stop_after(writes: int):
+        def write_or_stop(spark, path, text):
+            is_last = next(counter) == writes
+            write_note(spark, path, text[: len(text) // 2] if is_last else text)
+            if is_last:
+                raise InterruptedError
+
+        write_note, counter = files.write_note, count()
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "write_note", write_or_stop)
+            yield
+
+    return stop_after
+
+
+def test_a_stopped_merge_changes_nothing_then_or_later(store, staged, notices, stopping):
     store.replace(RAW_PAYMENTS, staged)
-    with monkeypatch.context() as patch:
-        patch.setattr(Store, "finish_rewrite", lambda *_: None)
+    with stopping(0):
         upserts.apply_notices(store, notices)
-    staged.drop("payment_year").limit(0).write.mode("overwrite").parquet(
-        f"{store.path(RAW_PAYMENTS)}/payment_year=2022"
-    )
+    assert_same(store.read(RAW_PAYMENTS), staged)
+    store.change(RAW_PAYMENTS, add=staged.limit(0))
+    assert_same(store.read(RAW_PAYMENTS), staged)
+    upserts.apply_notices(store, notices)
+    assert_holds(store.read(RAW_PAYMENTS), MERGED)
 
 
-def test_a_stopped_merge_is_noticed_by_readers_and_loses_no_row(store, notices, stopped_merge):
+def test_a_stopped_compaction_is_noticed_by_readers_and_loses_no_row(store, staged, notices, stopping):
+    store.replace(RAW_PAYMENTS, staged)
+    upserts.apply_notices(store, notices)
+    with stopping(1):
+        store.compact(RAW_PAYMENTS)
+    # At the worst moment the old files are gone and the new ones not yet there.
+    staged.limit(0).write.mode("overwrite").parquet(store.path(RAW_PAYMENTS))
     with pytest.raises(RuntimeError, match="run it again"):
         store.read(RAW_PAYMENTS)
-    upserts.apply_notices(store, notices)
+    store.compact(RAW_PAYMENTS)
     assert_holds(store.read(RAW_PAYMENTS), MERGED)
 
 
-def test_a_stopped_merge_does_not_come_back_after_a_full_reload(store, staged, stopped_merge):
-    store.replace(RAW_PAYMENTS, staged.where("payment_year = 2021"))
-    store.finish_rewrite(RAW_PAYMENTS)
-    assert_holds(store.read(RAW_PAYMENTS), {("deleted", 2021)})
+@pytest.mark.parametrize("writes", range(4))
+def test_after_a_stopped_load_a_report_gets_the_old_answer_or_an_error(spark, store, companies, geography, stopping, writes):
+    def load(*names: str) -> None:
+        payments = [staged_payment(name, surgeon_name=name) for name in names]
+        load_star(store, table_frame(spark, RAW_PAYMENTS, payments), companies, geography)
 
+    def owners() -> list[tuple]:
+        joined = store.read(FACT_PAYMENTS).join(store.read(DIM_SURGEON), "surgeon_key")
+        return sorted(rows_of(joined.select("record_id", "surgeon_name")))
 
-def test_a_stopped_merge_does_not_undo_a_later_reload_of_one_year(spark, store, stopped_merge):
-    upserts.replace_year(store, 2022, table_frame(spark, RAW_PAYMENTS, []))
-    store.finish_rewrite(RAW_PAYMENTS)
-    assert_holds(store.read(RAW_PAYMENTS), MERGED - {("neighbour", 2022)})
+    load("Zed")
+    with stopping(writes):
+        load("Zed", "Abe")
+    with suppress(RuntimeError):
+        assert owners() == [("Zed", "Zed")]
+    load("Zed", "Abe")
+    assert owners() == [("Abe", "Abe"), ("Zed", "Zed")]
 
 
-def test_a_table_in_another_layout_is_not_changed(store, staged, notices):
-    staged.write.parquet(store.path(RAW_PAYMENTS))
-    with pytest.raises(ValueError, match="partitioned by payment_year"):
-        upserts.apply_notices(store, notices)
-    with pytest.raises(ValueError, match="partitioned by batch_id"):
-        store.prepare_for_batches(RAW_PAYMENTS)
+def test_a_failed_write_does_not_read_back_as_an_empty_table(store, staged):
+    store.replace(RAW_PAYMENTS, staged)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        store.replace(RAW_PAYMENTS, staged.repartition(1).withColumn("city", F.raise_error("stopped on purpose")))
+    with pytest.raises(RuntimeError, match="run it again"):
+        store.read(RAW_PAYMENTS)
 
 
-def test_reloading_a_year_leaves_the_files_of_the_others(spark, store, staged):
-    store.replace(RAW_PAYMENTS, staged.where("payment_year <= 2021"))
-    before = files_of(store, "payment_year=2020")
-    fresh = table_frame(
-        spark, RAW_PAYMENTS, [staged_payment("new", day=date(2021, 2, 2)), staged_payment("other year")]
-    )
-    upserts.replace_year(store, 2021, fresh)
-    assert_holds(store.read(RAW_PAYMENTS), {("untouched", 2020), ("new", 2021)})
-    assert files_of(store, "payment_year=2020") == before
+def test_reloading_a_year_writes_only_its_rows_and_also_replaces_merged_ones(spark, store, staged, notices):
+    store.replace(RAW_PAYMENTS, staged)
+    upserts.apply_notices(store, notices)
+    before = stored_files(store)
+    fresh = table_frame(spark, RAW_PAYMENTS, [staged_payment("new", day=date(2024, 2, 2)), staged_payment("other")])
+    for year in (2024, 2022):
+        upserts.replace_year(store, year, fresh)
+    assert_holds(store.read(RAW_PAYMENTS), {("untouched", 2020), ("new", 2024), (None, None)})
+    assert rows_written_since(before, store) == 1
+
+
+def test_corrections_reach_fact_and_gold_table_although_a_run_is_stopped(spark, store, companies, geography, stopping):
+    source = Store(spark, f"{store.folder}/source")
+    corrections = [
+        notice(1, "DELETED", {"record_id": "deleted"}),
+        notice(2, "CHANGED", staged_payment("moved", surgeon_name="Abe", company_name="Axomere")),
+        notice(3, "CHANGED", staged_payment("neighbour", "0")),
+    ]
+    source.replace(RAW_PAYMENTS, table_frame(spark, RAW_PAYMENTS, STARTING_ROWS))
+    source.replace(PAYMENT_CHANGES, table_frame(spark, PAYMENT_CHANGES, corrections))
+    source.replace(DIM_COMPANY, companies)
+    source.replace(DIM_GEOGRAPHY, geography)
+    with stopping(12):
+        warehouse.propagate_corrections(spark, source.folder, store.folder)
+    untouched = store.read(FACT_PAYMENTS).where("record_id = 'untouched'").first()
+
+    facts = warehouse.propagate_corrections(spark, source.folder, store.folder)
+    assert sorted(rows_of(facts.select("record_id", "surgeon_key"))) == [("moved", 2), ("untouched", 1)]
+    assert untouched in facts.collect() and store.read(DIM_SURGEON).count() == 2
+    assert_holds(store.read(GOLD_PAYMENTS), {("untouched", 2020), ("neighbour", 2023), (None, None)})
+
+
+def test_a_delivery_is_validated_apart_from_the_history_before_it(spark, companies, geography):
+    def validated(*stored: dict, **options) -> tuple:
+        facts = table_frame(spark, FACT_PAYMENTS, [*map(fact, range(100, 200)), *stored])
+        return tuple(validate_delivery(delivery, facts, companies, geography, **options).first())
+
+    payments = [*[staged_payment("1")] * 3, staged_payment("2"), staged_payment("3", "0"), staged_payment(None)]
+    delivery = table_frame(spark, RAW_PAYMENTS, [payment | {"state": "AK"} for payment in payments])
+    assert validated(fact(1), fact(2)) == (6, 1, 1, 2, 0, 0, 100, False)
+    assert validated(fact(1)) == (6, 1, 1, 2, 1, 0, 100, True)
+    assert validated(fact(1), fact(2), fact(2)) == (6, 1, 1, 2, 0, 1, 100, True)
+    assert validated(fact(1), fact(2, "11")) == (6, 1, 1, 2, 1, 1, 100, True)
+    assert validated(*[fact(1)] * 3, fact(2), keep_repeats=True) == (6, 1, 1, 4, 0, 0, 100, False)
 
 
 def test_a_stopped_first_copy_is_made_again_but_a_finished_one_is_kept(spark, store, staged, notices, monkeypatch):

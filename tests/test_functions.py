@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fieldtally.functions import dates, measures, money, text
 from fieldtally.ingest import cleaning
 from fieldtally.rules import DEFAULT_QUOTA_PLAN, CleaningRules
-from tests.support import frame, rows_of, settings
+from fieldtally.session import settings
+from tests.support import frame, rows_of
 
 
 def assert_maps(spark, expression, cases: dict, kind: str = "string"):

@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.classic.dataframe import DataFrame
 
 from fieldtally.cli import JOBS
 from fieldtally.plans import sql, warehouse
@@ -16,19 +15,6 @@ STATED = [name for name in JOBS if (sql.FOLDER / f"{name}.sql").exists()]
 DOES_NOT_SCALE = r"CartesianProduct|NestedLoopJoin|EvalPython|(Sort|Window) .*\n.*Exchange SinglePartition"
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of everything that a job stores on the way to its result."""
-    plans, writer = [], DataFrame.write
-
-    def note_plan(rows):
-        plans.append(physical_plan(rows))
-        return writer.fget(rows)
-
-    monkeypatch.setattr(DataFrame, "write", property(note_plan))
-    return plans
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(spark, data_dir, written_plans, name):
     result = JOBS[name](spark, data_dir)
@@ -53,6 +39,7 @@ def assert_unique_payment_keys(facts):
     [
         (warehouse.load_star_schema, "facts_by_name_and_state"),
         (warehouse.load_fact_one_per_payment, "facts_by_all_attributes"),
+        (warehouse.propagate_corrections, "corrected_facts"),
     ],
 )
 def test_loaded_fact_matches_apart_from_its_keys(spark, data_dir, job, statement):

@@ -1,16 +1,35 @@
-"""A load fails rather than store a wrong fact."""
+"""A load stores and reports what it should, and fails rather than store a wrong fact."""
+
+import logging
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from fieldtally.tables import DIM_SURGEON, RAW_PAYMENTS
+from fieldtally.sources.store import SESSION_CATALOG, Store
+from fieldtally.tables import DIM_SURGEON, FACT_PAYMENTS, RAW_PAYMENTS
 from fieldtally.warehouse import surgeons
-from fieldtally.warehouse.load import require_balance
+from fieldtally.warehouse.load import create_dimensions, load_star, require_balance
 from fieldtally.warehouse.seeds import company_seed
 from tests.support import rows_of, staged_payment, table_frame
 
 
+def test_a_new_warehouse_has_empty_typed_tables_and_each_step_reports_its_rows(
+    spark, tmp_path, companies, geography, caplog
+):
+    caplog.set_level(logging.INFO, "fieldtally")
+    store = Store(spark, str(tmp_path), SESSION_CATALOG)
+    create_dimensions(store, companies, geography)
+    for table in (DIM_SURGEON, FACT_PAYMENTS):
+        stored = spark.table(f"dw.{table.name}")
+        assert (stored.select(*table.columns).schema, stored.count()) == (table.schema, 0)
+    load_star(store, table_frame(spark, RAW_PAYMENTS, map(staged_payment, "ab")), companies, geography)
+    assert caplog.messages == [
+        "Stored dimension rows: {'dim_company': 7, 'dim_geography': 50, 'dim_date': 2922}",
+        "Loaded rows: {'dim_surgeon': 1, 'fact_payments': 2}",
+    ]
+
+
 @pytest.mark.parametrize("loaded_amounts", [["10", "0"], ["10.01"], []])
 def test_a_load_must_balance_in_rows_and_in_dollars(spark, loaded_amounts):
     def payments(*amounts: str):

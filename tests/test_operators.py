@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 from itertools import combinations, pairwise, product
+from string import ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from fieldtally.operators.distinct import totals_with_distinct
 from fieldtally.operators.joins import broadcast_if_small, lookup_join
 from fieldtally.operators.ordering import number_rows, with_previous_row
 from fieldtally.operators.pagerank import bipartite_pagerank
-from fieldtally.operators.ranking import lower_median, rank_by_amount, top_by_amount
+from fieldtally.operators.ranking import lower_median, rank_by_amount, top_by_amount, top_in_groups
+from fieldtally.session import settings
 from tests import brute_force
-from tests.support import CLUSTER_LIKE, assert_same, frame, physical_plan, rows_of, settings
+from tests.support import CLUSTER_LIKE, assert_same, frame, physical_plan, rows_of
+
+LEGAL_FORM = "ORTHOPAEDIC IMPLANTS AND SURGICAL INSTRUMENTS MANUFACTURING, DISTRIBUTION AND HOLDING COMPANY, LIMITED"
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +55,12 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark):
     assert "Broadcast" not in physical_plan(rows.join(broadcast_if_small(spark.range(10**8)), "id"))
 
 
+@pytest.mark.parametrize(("size", "is_small"), [(7, True), (20_000, False)])
+def test_a_dimension_of_unknown_size_is_measured(spark, size, is_small):
+    dimension = spark.createDataFrame(zip(range(size)), "id long")
+    assert ("Broadcast" in physical_plan(spark.range(10).join(broadcast_if_small(dimension), "id"))) == is_small
+
+
 def test_distinct_keys_are_counted_exactly_at_every_grain(spark):
     draw = random.Random(0)
     keys = [*range(-130, 130), 2**63 - 1, -(2**63), None]
@@ -109,6 +119,12 @@ def test_the_top_keeps_everyone_tied_at_the_cut(spark):
     ]
 
 
+def test_the_top_of_each_group_is_that_of_the_full_ranking(spark, amounts):
+    rows = frame(spark, amounts, "team string, usd decimal(24,2)")
+    ranked = rank_by_amount(rows, "usd", ["team"]).where("rank <= 90")
+    assert_same(top_in_groups(rows, "usd", ["team"], 90), ranked.select("team", "usd", "rank"))
+
+
 def test_all_pairs_one_edit_apart_are_found_once(spark):
     words = ["".join(letters) for length in range(1, 5) for letters in product("aé𠮷", repeat=length)]
     entries = [(key, word, city) for key, (city, word) in enumerate(product("xy", random.Random(0).sample(words, 90)))]
@@ -129,11 +145,9 @@ def test_texts_within_two_edits_are_matched_at_every_length(spark):
             word = word[:place] + draw.choice(["", "a", "𠮷"]) + word[place + draw.randrange(2) :]
         return word
 
-    limit = fuzzy.LONGEST_BY_DELETION
-    known = [
-        "".join(draw.choices("abc", k=length)) for length in (0, 1, 2, 3, 9, *range(limit - 2, limit + 4), limit + 30)
-    ]
-    typed = {misspelt(word) for word in known for _ in range(14)}
+    lengths = (0, 1, 2, 3, 6, 7, 9, 12, 13, 19, 40, 130)
+    known = {shared + "".join(draw.choices("abc", k=length)) for length in lengths for shared in ("", "c" * 17)}
+    typed = {misspelt(word) for word in sorted(known) for _ in range(14)}
     matched = fuzzy.match_within_two_edits(
         frame(spark, zip(typed), "typed string"), "typed", frame(spark, zip(known), "known string"), "known"
     )
@@ -142,6 +156,14 @@ def test_texts_within_two_edits_are_matched_at_every_length(spark):
     assert sorted(rows_of(matched)) == sorted(pair for pair in distances if pair[2] <= 2)
 
 
+@pytest.mark.parametrize("form", ["{} " + LEGAL_FORM, LEGAL_FORM + " {}"])
+def test_long_names_that_share_most_of_their_text_give_few_candidates(spark, form):
+    draw = random.Random(0)
+    left, right = ([form.format("".join(draw.choices(ascii_uppercase, k=9))) for _ in range(2_000)] for _ in range(2))
+    candidates = fuzzy.two_edit_candidates(*(frame(spark, zip(names), "text string") for names in (left, right)))
+    assert candidates.count() < 2_000
+
+
 @pytest.mark.parametrize("edges_per_task", [150, 1_000_000])
 def test_components_follow_long_chains_and_hubs(spark, edges_per_task):
     draw = random.Random(0)

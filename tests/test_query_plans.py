@@ -6,13 +6,16 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from fieldtally.plans import ingest
-from fieldtally.plans.warehouse import STAR, partition_fact_by_year
+from fieldtally.ingest.load import ingest_extracts
+from fieldtally.plans import ingest, reports
+from fieldtally.plans.warehouse import STAR, load_star_schema, partition_fact_by_year
 from fieldtally.reports.territories import quota_attainment
+from fieldtally.session import settings
+from fieldtally.sources.extracts import extracts_in_tables
 from fieldtally.sources.store import Store, read_tables
-from fieldtally.tables import FACT_PAYMENTS
+from fieldtally.tables import EXTRACT_FILES, EXTRACT_LINES, FACT_PAYMENTS
 from fieldtally.warehouse.serving import star_slice
-from tests.support import CLUSTER_LIKE, fact, physical_plan, rows_of, settings, table_frame
+from tests.support import CLUSTER_LIKE, fact, physical_plan, rows_of, table_frame
 
 
 @pytest.fixture(autouse=True)
@@ -43,6 +46,29 @@ def test_only_the_fixed_dimensions_are_marked_for_broadcast(spark, sample_dir):
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"company_key", "geo_key", "date_key"}
 
 
+def test_the_leaderboard_ranks_all_accounts_on_plain_sums(spark, sample_dir, written_plans):
+    reports.surgeon_leaderboard(spark, sample_dir)
+    assert not re.search("SortAggregate|payment_type", "".join(written_plans))
+
+
+def test_target_accounts_are_cut_off_before_they_are_ranked(spark, sample_dir, written_plans):
+    reports.district_target_accounts(spark, sample_dir)
+    assert re.search(r"WindowGroupLimit .*, 25, Partial", written_plans[-1])
+
+
+def test_a_load_writes_each_table_once_and_samples_nothing(spark, sample_dir, written_plans, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "sample", None)
+    load_star_schema(spark, sample_dir)
+    assert len(written_plans) == 2
+
+
+def test_the_ingest_leaves_few_files_however_many_tasks_read(spark, sample_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+    listing, lines = read_tables(spark, sample_dir, EXTRACT_FILES, EXTRACT_LINES)
+    stored = ingest_extracts(extracts_in_tables(listing, lines.repartition(4)), store)
+    assert len(stored.inputFiles()) == stored.select("payment_year").distinct().count()
+
+
 def test_the_files_of_a_partitioned_fact_cover_separate_ranges_of_company_and_date(spark, sample_dir, tmp_path):
     partition_fact_by_year(spark, sample_dir, str(tmp_path))
     paths = tmp_path.glob("fact_payments.parquet/payment_year=2023/*.parquet")

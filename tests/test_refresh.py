@@ -12,6 +12,7 @@ from fieldtally.ingest.load import CLEAN_CSV, NULL_AUDIT_CSV
 from fieldtally.plans import quality, reports, staging
 from fieldtally.refresh import refresh
 from fieldtally.sources.delimited import read_clean_csv
+from fieldtally.sources.jdbc import Database
 from fieldtally.sources.store import SESSION_CATALOG, Store
 from fieldtally.tables import DIM_SURGEON, FACT_PAYMENTS, GOLD_PAYMENTS, INGEST_COUNTS, LOAD_VALIDATION, RAW_PAYMENTS
 from tests.support import assert_same, rows_of
@@ -73,6 +74,27 @@ def test_the_ingest_reports_its_counts(store):
     assert (counts["kept_by_company", "Veltrana"], counts["kept_by_payment_type", "Other"]) == (4, 5)
 
 
+@pytest.mark.parametrize(("option", "cities", "skipped"), [([], [], 2), (["--multiline"], [("New\nYork",)], 0)])
+def test_a_two_line_record_is_loaded_or_else_counted_as_skipped(spark, tmp_path, option, cities, skipped):
+    record = '1,Veltrana,Ann,Lee,Spine,"New\nYork",NY,1/1/2023,5,Gift'
+    lines = [",".join(HEADERS), record, "", "2" + ",surplus" * 10, "3,Unknown Maker"]
+    (tmp_path / "general_2023.csv").write_text("\n".join(lines))
+    target = Store(spark, str(tmp_path / "staging"))
+    cli.main(["ingest", "--extracts", str(tmp_path), "--years", "2023", "2023", "--target", target.folder, *option])
+    assert rows_of(target.read(RAW_PAYMENTS).select("city")) == cities
+    counts = {(measure, category): records for measure, category, records in rows_of(target.read(INGEST_COUNTS))}
+    assert [counts["rows_skipped", reason] for reason in ("empty", "open_quote", "too_many_fields")] == [1, skipped, 1]
+    assert (counts["rows_untracked", "all"], counts["rows_in_files", "all"]) == (1, 3 + skipped + len(cities))
+
+
+def test_the_command_line_ingests_into_a_database(spark, extracts, store, tmp_path):
+    options, url = tmp_path / "connection.toml", "jdbc:derby:memory:staging"
+    options.write_text('create = "true"')
+    database = ["--jdbc-url", url, "--jdbc-options", str(options)]
+    cli.main(["ingest", "--extracts", extracts, "--years", "2023", "2023", "--target", str(tmp_path), *database])
+    assert_same(Database(spark, url).read(RAW_PAYMENTS), store.read(RAW_PAYMENTS))
+
+
 def test_the_ingest_writes_a_copy_and_a_null_audit(spark, store):
     assert_same(read_clean_csv(spark, f"{store.folder}/{CLEAN_CSV}"), store.read(RAW_PAYMENTS))
     (audit,) = Path(store.folder, NULL_AUDIT_CSV).glob("*.csv")

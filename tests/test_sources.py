@@ -4,20 +4,26 @@ import csv
 import gzip
 import io
 import random
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally.ingest.extract_audits import header_drift
 from fieldtally.ingest.load import replace_raw_table
+from fieldtally.plans.ingest import quarantine_malformed_lines
+from fieldtally.session import settings
 from fieldtally.sources import delimited, files
 from fieldtally.sources.extracts import ExtractLayout, extracts_in_folder, flawed_lines, scan_extracts
 from fieldtally.sources.jdbc import Database
+from fieldtally.sources.records import read_records
 from fieldtally.sources.scratch import materialize, scratch_path, scratch_scope
-from fieldtally.tables import RAW_PAYMENTS
+from fieldtally.sources.store import Store
+from fieldtally.tables import DIM_SURGEON, RAW_PAYMENTS, SKIPPED_LINES
 from tests.awkward import COMMON_HEADERS
-from tests.support import assert_same, rows_of, settings, sorted_rows, staged_payment, table_frame
+from tests.support import assert_same, rows_of, sorted_rows, staged_payment, table_frame
 
 HEADER = ",".join(["Record_ID", *COMMON_HEADERS]).encode()
 ONE_YEAR = (2023, 2023)
@@ -104,6 +110,31 @@ def test_line_breaks_inside_quotes_stay_in_their_record(spark, tmp_path):
     assert rows_of(read) == [("1", 'two\nlines, "quoted"'), ("2", " café\\ "), ("3", None)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_lines_and_tasks_are_scanned_unchanged(spark, tmp_path, line_end):
+    draw = random.Random(0)
+    records = [[noise(draw, 9, "\n\n\r") for _ in range(7)] for _ in range(300)]
+    with open(tmp_path / "general_2023.csv", "w", encoding="latin-1", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([HEADER.decode().split(","), *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        scanned = scan_extracts(extracts_in_folder(spark, str(tmp_path), ONE_YEAR, ExtractLayout(multiline=True)))
+    values = scanned.select("record_id", "maker_name", "nature").fillna("")
+    assert sorted(rows_of(values)) == sorted((record[0], record[1], record[-1]) for record in records)
+
+
+def test_a_stray_quote_may_not_swallow_many_records(spark, tmp_path):
+    (tmp_path / "stray.csv").write_bytes(b'id\n1,"open\n2\n3\n4\n5,"two\nlines"\n')
+    with pytest.raises(Exception, match="line 2 of"):
+        read_records(spark, [str(tmp_path / "stray.csv")], max_lines=3)
+
+
+def test_the_quarantine_stores_the_skipped_lines_of_a_folder_of_files(spark, tmp_path):
+    open_file(spark, tmp_path, [HEADER, b"1,Short", b'2,"op\xe9n'])
+    target = Store(spark, str(tmp_path / "target"))
+    assert quarantine_malformed_lines(spark, str(tmp_path), target.folder, ONE_YEAR).count() == 2
+    assert rows_of(target.read(SKIPPED_LINES)) == [(2, "general_2023.csv", b'2,"op\xe9n', "open_quote")]
+
+
 def test_an_export_is_ordinary_csv_and_replaces_the_one_before(spark, tmp_path):
     for record_id in ("first", "second"):
         payments = table_frame(spark, RAW_PAYMENTS, [staged_payment(record_id, "5", device_name='Nail 12", é')])
@@ -125,16 +156,24 @@ def test_a_database_table_is_replaced_and_verified(spark):
     assert_same(database.read(RAW_PAYMENTS), payments)
 
 
-def cluster_session(checkpoint_dir: str | None):
-    """A stand-in for a session on a cluster."""
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
+@pytest.mark.parametrize("table", [RAW_PAYMENTS, DIM_SURGEON])
+def test_a_database_table_is_read_in_even_parts(spark, table):
+    days = [date(2018, 1, 1), *(date(2023, 1, 1) + timedelta(offset) for offset in range(99))]
+    rows = table_frame(spark, table, [staged_payment("1", day=day, surgeon_key=key) for key, day in enumerate(days)])
+    stored = Database(spark, "jdbc:derby:memory:parts", {"create": "true"}, connections=4).replace(table, rows)
+    assert [size for _, size in rows_of(stored.groupBy(F.spark_partition_id()).count())] == [25] * 4
+
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing(spark, tmp_path, master):
+    def on_cluster(checkpoint_dir: str | None):
+        context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
+        conf = {"spark.checkpoint.dir": checkpoint_dir}
+        return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
-def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
-    assert scratch_path(cluster_session("hdfs:///shared/"), "ranks").startswith("hdfs:///shared/fieldtally-")
+    assert scratch_path(on_cluster(f"file://{tmp_path}/"), "ranks").startswith(f"file:{tmp_path}/fieldtally-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(cluster_session(None), "ranks")
+        scratch_path(on_cluster(None), "ranks")
 
 
 def test_a_scratch_scope_removes_only_the_tables_made_inside_it(spark):

@@ -9,11 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from fieldtally import cli, tables
 from fieldtally.ingest import cleaning
+from fieldtally.session import settings
 from fieldtally.sources.store import Store
 from fieldtally.streaming import loading, monitoring
 from fieldtally.streaming.feed import Feed
+from fieldtally.warehouse import upserts
+from fieldtally.warehouse.load import load_star
 from tests.awkward import AwkwardTables
-from tests.support import assert_same, fact, rows_of, settings, staged_payment, table_frame, write_parquet
+from tests.support import assert_same, fact, rows_of, staged_payment, table_frame, write_parquet
 
 
 class StoppingFeed(Feed):
@@ -48,7 +51,7 @@ def deliver(store, tmp_path) -> Callable:
     return run
 
 
-def test_disclosures_are_cleaned_or_quarantined_exactly_once(spark, store, deliver):
+def test_disclosures_are_cleaned_or_quarantined_exactly_once_and_can_then_be_corrected(spark, store, deliver):
     draw = AwkwardTables(2)
     records = [draw.disclosure() for _ in range(200)]
     deliver(loading.clean_payments, tables.GENERAL_PAYMENTS, [records[:120], records[100:]])
@@ -56,6 +59,12 @@ def test_disclosures_are_cleaned_or_quarantined_exactly_once(spark, store, deliv
     assert_same(store.read(tables.RAW_PAYMENTS), cleaning.clean_payments(arrived))
     assert_same(cleaning.with_short_names(store.read(tables.REJECTED_PAYMENTS)), cleaning.rejected_payments(arrived))
 
+    record_id = store.read(tables.RAW_PAYMENTS).dropna().first().record_id
+    notice = table_frame(spark, tables.PAYMENT_CHANGES, [{"record_id": record_id, "change_type": "DELETED"}])
+    upserts.apply_notices(store, notice)
+    remaining = cleaning.clean_payments(arrived.where(~arrived.record_id.eqNullSafe(record_id)))
+    assert_same(store.read(tables.RAW_PAYMENTS), remaining)
+
 
 def test_a_late_row_counts_on_its_own_utc_day(spark, store, deliver):
     def disclosure(day: int, hour: int, amount: str) -> dict:
@@ -102,6 +111,25 @@ def test_surgeons_keep_the_key_of_their_first_sight(store, deliver, companies, g
     assert facts.select("payment_key").distinct().count() == 4
 
 
+def test_a_stream_goes_on_from_a_full_load_and_reads_the_surgeons_texts_only_once(
+    spark, store, deliver, companies, geography, monkeypatch
+):
+    def note_read(self, table):
+        tables_read.append(table)
+        return read(self, table)
+
+    first, *later = ([staged_payment(name, surgeon_name=name) for name in names] for names in ("Z", "ZA", "AB"))
+    load_star(store, table_frame(spark, tables.RAW_PAYMENTS, first), companies, geography)
+    read, tables_read = Store.read, []
+    monkeypatch.setattr(Store, "read", note_read)
+    deliver(loading.load_star, tables.RAW_PAYMENTS, later, companies, geography)
+    # Of the three batches, the second and its replay read nothing but the narrow table of keys.
+    assert tables_read.count(tables.SURGEON_KEYS) == 3 and tables_read[-2:] == [tables.SURGEON_KEYS] * 2
+    facts = store.read(tables.FACT_PAYMENTS)
+    assert sorted(rows_of(facts.select("record_id", "surgeon_key"))) == [*[("A", 2)] * 2, ("B", 3), *[("Z", 1)] * 2]
+    assert facts.select("payment_key").distinct().count() == 5
+
+
 def test_a_surgeon_in_two_deliveries_is_active_once(store, deliver, companies):
     first = [fact(1), fact(2, company_key=99)]
     second = [fact(3), fact(4, surgeon_key=2), fact(5, day=date(2018, 1, 9))]
