@@ -30,16 +30,21 @@ SMALLEST_VALUE = 1e-4
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. ``min_spread`` stands in for the quartile range of a group with near-equal values."""
+    """A ratio of two counts.
+
+    ``min_spread`` stands in for the quartile range of a group with near-equal values, and ``min_denominator``
+    keeps one stray symbol or line from making an outlier of a short text.
+    """
 
     name: str
     numerator: str
     denominator: str
     min_spread: float
+    min_denominator: int = 1
     can_be_too_low: bool = False
 
     def value(self) -> Column:
-        return F.col(self.numerator) / F.greatest(self.denominator, F.lit(1))
+        return F.col(self.numerator) / F.greatest(self.denominator, F.lit(self.min_denominator))
 
 
 @dataclass(frozen=True)
@@ -57,10 +62,10 @@ class QualityRules:
     min_group_size: int = 100
     signals: tuple[Signal, ...] = (
         Signal("word_length", "word_chars", "n_words", min_spread=0.6, can_be_too_low=True),
-        Signal("symbols", "n_symbols", "n_words", min_spread=0.03),
+        Signal("symbols", "n_symbols", "n_words", min_spread=0.03, min_denominator=50),
         Signal("capitals", "n_capitals", "word_chars", min_spread=0.08),
-        Signal("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.1),
-        Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.08),
+        Signal("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.1, min_denominator=10),
+        Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.08, min_denominator=200),
     )
 
 
