@@ -153,7 +153,8 @@ def _rare_seeds(pieces: DataFrame, texts: DataFrame, rules: MatchRules) -> DataF
                 columns = [owners, seeds.view(np.int64), np.full(len(places), step), words[places + step]]
                 yield pa.record_batch(columns, ["piece", "seed", "step", "word"])
 
-    words = materialize(pieces.mapInArrow(trigrams, "piece long, seed long, step long, word long").distinct(), "trigrams")
+    words = pieces.mapInArrow(trigrams, "piece bigint, seed bigint, step bigint, word bigint")
+    words = materialize(words.distinct(), "trigrams")
     counts = _word_counts(texts, _bitmap_of(words, "word"))
     total = (counts.agg(F.sum("count")).first()[0] or 0) + _UNSEEN_WORDS
     bits = F.sum(F.log2(total / (F.coalesce("count", F.lit(0)) + 1)).cast("decimal(9, 3)")).alias("bits")

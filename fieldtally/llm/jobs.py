@@ -43,7 +43,8 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds a copy of a benchmark item, edited or not, and where."""
-    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs = read_table(spark, data_dir, "documents")
+    return decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +69,8 @@ def token_shards(
     spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Store the documents' token ids at ``target``, or in scratch space, and check-sum each as read back."""
-    folder = target or scratch_path(spark, "tokens")
-    write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
+    docs, folder = read_table(spark, data_dir, "documents"), target or scratch_path(spark, "tokens")
+    write_tokens(docs, folder, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
     return read_tokens(spark, folder, packed=True).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )

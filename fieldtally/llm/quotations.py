@@ -105,7 +105,8 @@ def _sentences(parsed: DataFrame) -> DataFrame:
 
     def hashed(level: Column) -> Column:
         def describe(sentence: Column) -> Column:
-            return F.struct(level.alias("level"), F.xxhash64(sentence).alias("digest"), F.length(sentence).alias("chars"))
+            digest, chars = F.xxhash64(sentence), F.length(sentence)
+            return F.struct(level.alias("level"), digest.alias("digest"), chars.alias("chars"))
 
         sentences = F.split(F.lower(_text_at(F.col("lines"), level)), _SENTENCE_END)
         normal = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""))

@@ -96,7 +96,8 @@ def _search(pieces: DataFrame, anchor_lengths: list[int], block_bytes: int) -> D
 
 def _with_text(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     """Each segment's ``text`` and ``size`` for its place. A piece is joined once, however many segments it has."""
-    wanted = segments.groupBy("piece").agg(F.sort_array(F.collect_list(F.struct(*segments.columns[1:]))).alias("wanted"))
+    details = F.struct("start", "end", "anchor", "digest", "copies")
+    wanted = segments.groupBy("piece").agg(F.sort_array(F.collect_list(details)).alias("wanted"))
 
     def cut_out(segment: Column) -> Column:
         size = segment.end - segment.start
