@@ -3,6 +3,8 @@
 The packages follow the data: ``sources`` reads files and tables, ``ingest`` cleans disclosures,
 ``warehouse`` loads and maintains the star schema, and ``reports`` and ``models`` answer questions
 from it. ``plans`` wires these into runnable jobs and ``streaming`` runs them on arriving files.
+
+The optional ``llm`` package, which nothing else depends on, prepares text for training language models.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

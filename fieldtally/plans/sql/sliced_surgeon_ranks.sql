@@ -2,7 +2,9 @@ WITH payments AS (
     FROM fact_payments JOIN dim_surgeon USING (surgeon_key) LEFT JOIN dim_company USING (company_key)
 ),
 selected AS (
-    SELECT * REPLACE (if(by_company, company_name, NULL) AS company_name, if(by_year, payment_year, NULL) AS payment_year)
+    SELECT * REPLACE (
+        if(by_company, company_name, NULL) AS company_name, if(by_year, payment_year, NULL) AS payment_year
+    )
     FROM payments, (VALUES (true), (false)) AS companies(by_company), (VALUES (true), (false)) AS years(by_year)
     WHERE payments.company_name IS NOT NULL OR NOT by_company
 ),

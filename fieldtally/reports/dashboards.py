@@ -88,9 +88,11 @@ def sliced_surgeon_pages(facts: DataFrame, surgeons: DataFrame, companies: DataF
         .agg(total().alias("usd"))
         .join(broadcast_if_small(companies), "company_key", "left")
     )
-    choices = ((F.col(name), F.when(F.lit(False), F.col(name)).alias(name)) for name in ("company_name", "payment_year"))
-    selections = F.array_distinct(F.array(*(F.struct(*chosen) for chosen in product(*choices))))
-    return _ranked_visuals(cells, surgeons, selection=F.explode(selections)).select("selection.*", "*").drop("selection")
+    slicers = ["company_name", "payment_year"]
+    set_or_free = ((F.col(name), F.when(F.lit(False), F.col(name)).alias(name)) for name in slicers)
+    selections = F.array_distinct(F.array(*(F.struct(*chosen) for chosen in product(*set_or_free))))
+    ranked = _ranked_visuals(cells, surgeons, selection=F.explode(selections))
+    return ranked.select("selection.*", "*").drop("selection")
 
 
 def trend_page(

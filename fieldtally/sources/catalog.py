@@ -55,16 +55,16 @@ class CatalogEntry:
     def enter_as_view(self, changes: int, removing: list[int], not_cleared: str) -> None:
         """Show the table with its changes, by the same rules as ``Store.read``."""
         self._create_namespace()
-        columns = ", ".join(self.table.columns)
-        typed = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.table.schema)
+        columns, numbers = ", ".join(self.table.columns), ", ".join(map(str, [0, *removing]))
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.table.schema)
         rows = [
-            f"SELECT {typed}, 0 AS change WHERE false",
+            f"SELECT {', '.join(nulls)}, 0 AS change WHERE false",
             *self._select(f"{columns}, 0", ""),
             *self._select(f"{columns}, change", "/_changes/added", f"change <= {changes}"),
         ]
         removals = [
             "SELECT '' AS removed_id, 0 AS removed_by WHERE false",
-            *self._select("record_id, change", "/_changes/removed", f"change IN ({', '.join(map(str, [0, *removing]))})"),
+            *self._select("record_id, change", "/_changes/removed", f"change IN ({numbers})"),
         ]
         self.spark.sql(
             f"CREATE VIEW {self.name} AS SELECT {columns} FROM ({' UNION ALL '.join(rows)}) "

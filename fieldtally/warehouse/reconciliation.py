@@ -69,8 +69,10 @@ def validate_delivery(
         .agg(F.count("expected").alias("expected"), F.count_if(F.isnull("expected")).alias("stored"))
     )
     expected, stored, found = F.col("expected"), F.col("stored"), F.col("found")
-    records = payments.groupBy("record_id").agg(
-        F.sum(expected).alias("expected"), F.sum(stored).alias("stored"), F.sum(F.least(expected, stored)).alias("found")
+    records = (
+        payments.withColumn("found", F.least(expected, stored))
+        .groupBy("record_id")
+        .agg(*(F.sum(name).alias(name) for name in ("expected", "stored", "found")))
     )
     delivery = keyed.agg(
         F.count("*").alias("delivered_rows"),

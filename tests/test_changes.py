@@ -168,7 +168,7 @@ def test_a_stopped_compaction_is_noticed_by_readers_and_loses_no_row(store, stag
 
 
 @pytest.mark.parametrize("writes", range(4))
-def test_after_a_stopped_load_a_report_gets_the_old_answer_or_an_error(spark, store, companies, geography, stopping, writes):
+def test_a_stopped_load_leaves_the_old_answer_or_an_error(spark, store, companies, geography, stopping, writes):
     def load(*names: str) -> None:
         payments = [staged_payment(name, surgeon_name=name) for name in names]
         load_star(store, table_frame(spark, RAW_PAYMENTS, payments), companies, geography)

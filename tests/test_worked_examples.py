@@ -89,7 +89,10 @@ EXPECTED = {
     ),
     "device_payment_ranking": ("true", (V, 2023, "hip", 240, 2, 1, 60), (V, 2023, "knee", 160, 1, 2, 40)),
     "dashboard_executive_scorecard": (
-        "payment_year = 2023", (2023, None, 500, 4, -16.67, 80), (2023, V, 400, 3, 33.33, 80), (2023, A, 100, 1, -66.67, 20)
+        "payment_year = 2023",
+        (2023, None, 500, 4, -16.67, 80),
+        (2023, V, 400, 3, 33.33, 80),
+        (2023, A, 100, 1, -66.67, 20),
     ),
     "dashboard_territory_map": (
         "sales_district = 'Pacific' AND total_usd > 0",
@@ -240,7 +243,7 @@ def test_a_double_report_follows_its_look_alike_within_a_day(spark):
 
 def test_a_chain_of_identifiers_and_addresses_is_one_person_over_several_passes(spark):
     chain = [
-        {"surgeon_key": key, "npi": f"{key // 2:010}", "surgeon_name": f"N{(key + 1) // 2}", "city": "Reno", "state": "NV"}
+        staged_payment(None, surgeon_key=key, npi=f"{key // 2:010}", surgeon_name=f"N{(key + 1) // 2}")
         for key in [*range(60), 100]
     ]
     persons = identity.persons(table_frame(spark, DIM_SURGEON, chain), edges_per_task=10)
