@@ -66,6 +66,7 @@ class QualityRules:
         Signal("capitals", "n_capitals", "word_chars", min_spread=0.08),
         Signal("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.1, min_denominator=10),
         Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.08, min_denominator=200),
+        Signal("stutters", "n_stutters", "n_words", min_spread=0.08, min_denominator=50),
     )
 
 
@@ -171,6 +172,7 @@ def _counts(docs: DataFrame, carried: Column) -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_stutters": F.size(F.filter("words", lambda word, place: word == F.get("words", place - 1))),
         "n_repeat_words": _words_in_repeated_windows(F.col("words")),
     }
     return split.select("carried", "lang", "source", *(n.cast("bigint").alias(name) for name, n in counts.items()))

@@ -82,7 +82,7 @@ def test_quality_rules_reject_junk_and_keep_the_rest(spark, sample_dir, texts):
     verdicts = {row.doc_id: row for row in jobs.quality_verdicts(spark, sample_dir).collect()}
     assert {n: row[1:6] for n, row in verdicts.items()} == {n: plain.text_counts(text) for n, text in texts.items()}
     labels = [(verdicts[n], quality) for n, quality in table(sample_dir, "labels", "doc_id", "quality")]
-    assert np.mean([row.kept == quality for row, quality in labels if not row.base_failed]) > 0.93
+    assert np.mean([row.kept == quality for row, quality in labels if not row.base_failed]) > 0.99
 
 
 def test_bpe_gives_the_ids_of_tiktoken_and_the_text_back(spark, sample_dir, texts):
