@@ -31,6 +31,8 @@ SESSION_CATALOG = "spark_catalog"
 COMPACT_AT_CHANGES = 50
 COMPACT_AT_SHARE = 0.2
 
+Mark = int | str
+
 
 @dataclass(frozen=True)
 class TableState:
@@ -45,7 +47,7 @@ class TableState:
     changes: int = 0
     removing: list[int] = field(default_factory=list)
     clearing: list[tuple[int, int]] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, Mark] = field(default_factory=dict)
     catalog: str | None = None
 
     def not_cleared(self, table: Table) -> str:
@@ -114,7 +116,7 @@ class Store:
         marks = self.state(table).marks
         return marks["last_key"] if "last_key" in marks else _largest_key(table, self.read(table))
 
-    def replace(self, table: Table, rows: DataFrame, **marks: int) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, **marks: Mark) -> DataFrame:
         """Make ``rows`` the table's whole content, with the declared types, and return it as read back."""
         if self._is_read_by(table, rows):
             self._rewrite(table, rows, marks)
@@ -124,7 +126,7 @@ class Store:
         return self._read(table, self.path(table))
 
     @contextmanager
-    def replacing(self, *tables: Table, **marks: int) -> Iterator[None]:
+    def replacing(self, *tables: Table, **marks: Mark) -> Iterator[None]:
         """Keep other readers off tables that belong together, until the block has replaced all of them."""
         tables = [table for table in tables if table.name not in self._being_replaced]
         for table in tables:
@@ -146,7 +148,7 @@ class Store:
             self._publish(table, TableState())
 
     def change(
-        self, table: Table, add: DataFrame, remove: DataFrame | None = None, clear: int | None = None, **marks: int
+        self, table: Table, add: DataFrame, remove: DataFrame | None = None, clear: int | None = None, **marks: Mark
     ) -> None:
         """At one stroke ``remove`` the rows of some record ids, ``clear`` a partition, ``add`` rows and set ``marks``.
 
@@ -185,7 +187,7 @@ class Store:
             _writer(table, self._read(table, self._staging_folder(table, state.version))).save(self.path(table))
             self._publish(table, TableState(marks=state.marks))
 
-    def _rewrite(self, table: Table, rows: DataFrame, marks: dict[str, int]) -> None:
+    def _rewrite(self, table: Table, rows: DataFrame, marks: dict[str, Mark]) -> None:
         """Stage rows that come from the table itself, so that a stop never destroys their only copy."""
         staged = self._staging_folder(table, self.state(table).version + 1)
         _typed(table, rows).write.mode("overwrite").parquet(staged)

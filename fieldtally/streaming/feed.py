@@ -1,5 +1,6 @@
 """A folder into which deliveries arrive, and the running of a query over it."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldtally.sources.files import read_note
 from fieldtally.sources.scratch import scratch_scope
 from fieldtally.sources.store import Store
 from fieldtally.tables import Table
@@ -45,18 +47,28 @@ class Feed:
         rows: DataFrame,
         store: Store,
         name: str,
-        write_batch: Callable[[DataFrame, int], object],
+        write_batch: Callable[[DataFrame, str], object],
         mode: Literal["append", "update", "complete"] = "append",
     ) -> StreamingQuery:
-        """Start or resume the query ``name``. ``write_batch`` must be safe to call twice for a batch."""
-        spark = rows.sparkSession
+        """Start or resume the query ``name``.
+
+        ``write_batch`` gets the rows and a label that no other batch has, not even one of a query that was started
+        afresh. It must be safe to call twice for a batch.
+        """
+        spark, checkpoint = rows.sparkSession, f"{store.folder}/checkpoints/{name}"
+
+        def write_labelled(batch: DataFrame, number: int) -> None:
+            query_id = json.loads(read_note(spark, f"{checkpoint}/metadata"))["id"]
+            with scratch_scope():
+                write_batch(batch, f"{query_id}/{number}")
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(write_batch)).trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(write_labelled).trigger(**trigger)
         settings = {key: spark.conf.get(key, None) or value for key, value in STATE_DEFAULTS.items()}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         with _overridden(spark, settings):
-            return writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}").start()
+            return writer.option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager

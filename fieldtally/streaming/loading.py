@@ -26,11 +26,11 @@ TASKS_PER_BATCH = 2_048
 def clean_payments(feed: Feed, store: Store, rules: CleaningRules = DEFAULT_RULES) -> StreamingQuery:
     """Append each delivery's valid disclosures to the staging table, and its rejected ones to the quarantine."""
 
-    def write_batch(disclosures: DataFrame, batch_id: int) -> None:
+    def write_batch(disclosures: DataFrame, batch: str) -> None:
         with cached(cleaning.assess(disclosures.where(cleaning.is_tracked(rules)), rules)) as assessed:
             rejected = cleaning.with_published_names(assessed.where("reason IS NOT NULL"))
-            store.change(RAW_PAYMENTS, add=cleaning.accepted(assessed, rules), cleaned_batch=batch_id)
-            store.change(REJECTED_PAYMENTS, add=rejected, cleaned_batch=batch_id)
+            store.change(RAW_PAYMENTS, add=cleaning.accepted(assessed, rules), cleaned_batch=batch)
+            store.change(REJECTED_PAYMENTS, add=rejected, cleaned_batch=batch)
 
     store.create_if_absent(RAW_PAYMENTS, REJECTED_PAYMENTS)
     arriving = cleaning.with_short_names(feed.read(store.spark, GENERAL_PAYMENTS))
@@ -44,8 +44,8 @@ def apply_changes(feed: Feed, store: Store) -> StreamingQuery:
     notice and not the one that just arrived, so an older notice can never undo a newer one.
     """
 
-    def write_batch(latest: DataFrame, batch_id: int) -> None:
-        upserts.apply_notices(store, latest, notice_batch=batch_id)
+    def write_batch(latest: DataFrame, batch: str) -> None:
+        upserts.apply_notices(store, latest, notice_batch=batch)
 
     standing = latest_notices(feed.read(store.spark, PAYMENT_CHANGES))
     return feed.start(standing, store, "apply_changes", write_batch, "update")
@@ -54,11 +54,11 @@ def apply_changes(feed: Feed, store: Store) -> StreamingQuery:
 def load_star(feed: Feed, store: Store, companies: DataFrame, geography: DataFrame) -> StreamingQuery:
     """Load staged payments as they arrive: surgeons on first sight, then one fact row per payment."""
 
-    def write_batch(staged: DataFrame, batch_id: int) -> None:
+    def write_batch(staged: DataFrame, batch: str) -> None:
         loadable = facts.loadable_payments(staged, companies, geography)
         keys = upserts.add_surgeons(store, surgeons.spellings(loadable))
         values = facts.with_surgeon_keys(loadable, keys)
-        upserts.add_facts(store, values.coalesce(TASKS_PER_BATCH), loaded_batch=batch_id)
+        upserts.add_facts(store, values.coalesce(TASKS_PER_BATCH), loaded_batch=batch)
 
     store.create_if_absent(DIM_SURGEON, FACT_PAYMENTS)
     return feed.start(feed.read(store.spark, RAW_PAYMENTS), store, "load_star", write_batch)

@@ -96,7 +96,7 @@ def quota_progress(
         .agg(total(where=paid_in == year).alias("current"), total(where=paid_in < year).alias("prior"))
     )
 
-    def write_batch(paid: DataFrame, _: int) -> None:
+    def write_batch(paid: DataFrame, _: str) -> None:
         progress = (
             stack([paid, geography.select("sales_district")])
             .groupBy("sales_district")
@@ -106,7 +106,7 @@ def quota_progress(
         store.replace(QUOTA_PROGRESS, progress)
 
     if not store.exists(QUOTA_PROGRESS):
-        write_batch(literal_table(store.spark, [], districts.schema), 0)
+        write_batch(literal_table(store.spark, [], districts.schema), "")
     return feed.start(districts, store, "quota_progress", write_batch, "complete")
 
 
@@ -120,7 +120,7 @@ def competitor_alerts(feed: Feed, store: Store, companies: DataFrame, threshold:
         .where(F.col("total_at_alert") >= threshold)
     )
 
-    def write_batch(changed: DataFrame, _: int) -> None:
+    def write_batch(changed: DataFrame, _: str) -> None:
         store.change(COMPETITOR_ALERTS, add=changed.join(store.read(COMPETITOR_ALERTS), account, "left_anti"))
 
     store.create_if_absent(COMPETITOR_ALERTS)

@@ -27,10 +27,18 @@ def double_reports(staged: DataFrame, within_days: int = 1) -> DataFrame:
 
     Each is compared with the record just before it, so a run of n look-alikes gives n - 1 rows, not all pairs.
     """
-    records = (
+    payments = (
         staged.where((F.col("payment_usd") > 0) & has_text("surgeon_name"))
         .dropna(subset=["record_id", "company_name", "state", "payment_date"])
-        .groupBy("payment_usd", folded(["company_name", "surgeon_name", "state"]).alias("parties"), "record_id")
+        .withColumn("parties", folded(["company_name", "surgeon_name", "state"]))
+        .select("payment_usd", "parties", "record_id", "payment_date")
+        .withColumn("look", F.xxhash64("payment_usd", "parties"))
+    )
+    # Most payments look like no other, and need not be sorted.
+    shared_looks = materialize(payments.groupBy("look").count().where("count > 1"), "look-alikes")
+    records = (
+        lookup_join(payments, shared_looks, ["look"], "left_semi", key_counts=shared_looks)
+        .groupBy("payment_usd", "parties", "record_id")
         .agg(F.min("payment_date").alias("payment_date"))
     )
     previous = F.col("previous")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup_join
 from fieldtally.sources.scratch import materialize
-from fieldtally.sources.store import Store
+from fieldtally.sources.store import Mark, Store
 from fieldtally.tables import DIM_SURGEON, FACT_PAYMENTS, GOLD_PAYMENTS, RAW_PAYMENTS, SURGEON_KEYS
 from fieldtally.warehouse import facts, surgeons
 from fieldtally.warehouse.changes import corrected_rows
@@ -19,7 +19,7 @@ def replace_year(store: Store, year: int, payments: DataFrame) -> None:
     store.change(RAW_PAYMENTS, add=in_years(payments, year), clear=year)
 
 
-def apply_notices(store: Store, latest: DataFrame, **marks: int) -> DataFrame:
+def apply_notices(store: Store, latest: DataFrame, **marks: Mark) -> DataFrame:
     """Apply one notice per record to the stored staging table. Returns the notices, computed once."""
     latest = materialize(latest, "notices")
     store.change(RAW_PAYMENTS, add=corrected_rows(latest), remove=latest, **marks)
@@ -58,13 +58,15 @@ def add_surgeons(store: Store, spelt: DataFrame) -> DataFrame:
     wanted = spelt.select(*surgeons.FINGERPRINT)
     known = materialize(lookup_join(store.read(SURGEON_KEYS), wanted, surgeons.FINGERPRINT, "left_semi"), "known-keys")
     unseen = surgeons.assign_keys(spelt.join(known, surgeons.FINGERPRINT, "left_anti"), store.last_key(DIM_SURGEON))
+    if unseen.isEmpty():
+        return known
     new_keys = surgeons.keys_by_fingerprint(unseen)
     store.change(DIM_SURGEON, add=unseen)
     store.change(SURGEON_KEYS, add=new_keys, dimension=store.state(DIM_SURGEON).version)
     return known.unionByName(new_keys)
 
 
-def add_facts(store: Store, values: DataFrame, replaced: DataFrame | None = None, **marks: int) -> None:
+def add_facts(store: Store, values: DataFrame, replaced: DataFrame | None = None, **marks: Mark) -> None:
     """Give fact rows new keys and store them, in place of those with the ``replaced`` record ids."""
     keyed = facts.with_payment_keys(values, after=store.last_key(FACT_PAYMENTS))
     store.change(FACT_PAYMENTS, add=keyed, remove=replaced, **marks)
