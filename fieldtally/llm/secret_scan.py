@@ -13,7 +13,7 @@ from string import ascii_letters, digits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
@@ -82,7 +82,13 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1_000) -> DataFrame:
     words, digest, number = F.split(F.lower("phrase"), " "), F.md5("phrase"), F.abs(F.xxhash64("phrase") % 10**18)
     pascal_case = F.replace(F.initcap("phrase"), F.lit(" "))
     base64 = F.substring(F.base64(F.unhex(F.sha1("phrase"))), 1, 26)
-    ordinary = F.array(
+    base36 = F.concat(F.conv(F.left(digest, F.lit(16)), 16, 36), F.conv(F.right(digest, F.lit(16)), 16, 36))
+
+    def one_of(*forms: Column) -> Column:
+        drawn = F.pmod(F.hash("phrase"), len(forms))
+        return F.coalesce(*(F.when(drawn == place, form) for place, form in enumerate(forms)))
+
+    ordinary = one_of(
         pascal_case,
         F.concat(pascal_case, number % 100),
         F.array_join(words, ""),
@@ -92,18 +98,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1_000) -> DataFrame:
         F.concat_ws("/", words, number % 1_000, words[0]),
         number.cast("string"),
     )
-    random = F.array(
-        digest,
-        F.upper(digest),
-        base64,
-        F.translate(base64, "+/", "-_"),
-        F.concat(F.conv(F.left(digest, F.lit(16)), 16, 36), F.conv(F.right(digest, F.lit(16)), 16, 36)),
-    )
-    random = F.array_append(random, F.lower(random[4]))
-    forms = (F.get(choices, F.pmod(F.hash("phrase"), F.size(choices))) for choices in (ordinary, random))
-    return phrases.select(F.posexplode(F.array(*forms))).select(
-        F.col("col").alias("sample"), (F.col("pos") == 1).alias("is_random")
-    )
+    random = one_of(digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), base36, F.lower(base36))
+    return phrases.select(F.stack(F.lit(2), ordinary, F.lit(False), random, F.lit(True)).alias("sample", "is_random"))
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
