@@ -7,7 +7,7 @@ again, in a hash table, and finished rows leave the matrix. Documents are indepe
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -21,7 +21,7 @@ from fieldtally.llm import arrays
 from fieldtally.llm.columns import id_of, text_of
 from fieldtally.llm.hashing import MULTIPLIER
 from fieldtally.llm.shared import Shared
-from fieldtally.llm.word_cache import BATCH_BYTES, SPLIT_PATTERN, WordCache
+from fieldtally.llm.word_cache import SPLIT_PATTERN, WordCache
 from fieldtally.sources.files import read_note
 
 # Pads a row, and is the rank of a pair that does not merge.
@@ -30,6 +30,7 @@ NO_TOKEN = np.iinfo(np.int32).max
 MAX_TOKENS = 1 << 20
 # A row costs the square of its width, so longer pieces make the same merges in the same order from a heap.
 WIDEST_ROW = 1024
+CACHED_WORDS = 1 << 19
 
 
 class PairTable:
@@ -78,22 +79,24 @@ class Vocabulary:
         self._tokens = pa.array(tokens, pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(*np.array(merges, np.int32).reshape(-1, 3).T)
-        self._by_word = WordCache(self._split_and_merge)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._by_word(texts) if self._pattern == SPLIT_PATTERN else self._split_and_merge(texts.to_pylist())
+        matches = list(map(regex.compile(self._pattern).findall, texts.to_pylist()))
+        pieces = pa.array(chain.from_iterable(matches), pa.binary()).dictionary_encode()
+        ids = self._merge_pieces(pieces.dictionary).take(pieces.indices)
+        return arrays.concatenate_lists(ids, arrays.offsets_of(list(map(len, matches))))
+
+    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        """A faster :meth:`encode` for many texts, which remembers words if the pattern is known to allow that."""
+        if self._pattern != SPLIT_PATTERN:
+            return self.encode
+        return WordCache(self.encode, pc.binary_length(self._tokens).to_numpy(), CACHED_WORDS)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         values, offsets = arrays.flat_values(ids)
         data, token_offsets = arrays.flat_bytes(self._tokens.take(values))
         return arrays.as_binary(data, token_offsets[offsets])
 
-    def _split_and_merge(self, texts: list[str]) -> pa.ListArray:
-        matches = list(map(regex.compile(self._pattern).findall, texts))
-        pieces = pa.array(chain.from_iterable(matches), pa.binary()).dictionary_encode()
-        ids = self._merge_pieces(pieces.dictionary).take(pieces.indices)
-        return arrays.concatenate_lists(ids, arrays.offsets_of(list(map(len, matches))))
-
     def _merge_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """Each piece's ids are written over the start of the room that its bytes take, and then moved together."""
         data, offsets = arrays.flat_bytes(pieces)
@@ -149,14 +152,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool
 
     ``with_decoded`` adds the bytes that the ids decode to, which saves a second pass when they are to be verified.
     """
-    shared = Shared(docs.sparkSession, vocabulary)
+    shared = Shared(docs.sparkSession, vocabulary, prepare=lambda tokens: (tokens.encoder(), tokens.decode))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches, BATCH_BYTES):
-            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])})
-            for rows in arrays.text_slices(batch["text"]):
-                part = encoded[rows]
-                yield part.append_column("decoded", shared.value.decode(part["ids"])) if with_decoded else part
+        to_ids, to_bytes = shared.value
+        for batch in arrays.small_batches(batches):
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": to_ids(batch["text"])})
+            yield encoded.append_column("decoded", to_bytes(encoded["ids"])) if with_decoded else encoded
 
     schema = "doc_id bigint, ids array<int>" + (", decoded binary" if with_decoded else "")
     return docs.select(id_of(docs), text_of(docs)).mapInArrow(encode, schema)

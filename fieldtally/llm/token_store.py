@@ -8,6 +8,7 @@ Each attempt of a task uses file names of its own, and the index is committed la
 attempts that succeeded. A lost executor can thus leave a stray file, but never a wrong store.
 """
 
+import os
 import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -20,13 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fieldtally.llm import arrays
 from fieldtally.llm.addressable_codes import ID_LIMIT, AddressableIds, encode_ids
 from fieldtally.llm.columns import id_of, text_of
 from fieldtally.llm.shared import Shared
-from fieldtally.llm.word_cache import BATCH_BYTES, WordCache
+from fieldtally.llm.word_cache import WordCache
 from fieldtally.operators.joins import broadcast_if_small, lookup_join
 from fieldtally.session import shuffle_width
 from fieldtally.sources import files
@@ -34,9 +35,11 @@ from fieldtally.sources.literals import literal_table
 from fieldtally.sources.scratch import materialize
 
 INDEX_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, shard string, offset bigint"
+TEXT_BYTES_PER_SHARD = 12 << 20
+CACHED_WORDS = 1 << 21
 
 _TOKENS_PER_READ = 1 << 18
-_WORDS_PER_CALL = 2_000
+_BYTES_PER_CALL = 1 << 15
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
@@ -59,7 +62,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, tokenize, written = TaskContext.get(), tokenizer.value, 0
         file_system, path = fs.FileSystem.from_uri(location)
-        for number, batch in enumerate(arrays.small_batches(batches, BATCH_BYTES)):
+        for number, batch in enumerate(arrays.small_batches(batches, TEXT_BYTES_PER_SHARD)):
             ids, offsets = arrays.flat_values(tokenize(batch["text"]))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             name = f"{task.partitionId():06}-{number:05}-{task.taskAttemptId()}.dac"
@@ -129,33 +132,38 @@ def tokens_at(wanted: DataFrame, folder: str) -> DataFrame:
 
 def _tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to ids. It works word by word for tokenizers that are known to allow it."""
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
-        return arrays.as_lists(np.array(ids, np.int32), arrays.offsets_of(lengths))
-
-    splitter = tokenizer.pre_tokenizer
-    splits_as_usual = (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+    def encode(texts: pa.Array) -> pa.ListArray:
+        calls = (texts[rows].to_pylist() for rows in arrays.text_slices(texts, _BYTES_PER_CALL))
+        encodings = (one for some in calls for one in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()))
+
+    if not _is_plain_byte_level(tokenizer):
+        return encode
+    ids = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
+    token_bytes[list(ids.values())] = list(map(len, ids))
+    return WordCache(encode, token_bytes, CACHED_WORDS)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether it splits by the customary pattern, and its tokens spell out the text with a character for each byte."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and isinstance(model, models.BPE)
         and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
+        and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    return WordCache(encode_words) if splits_as_usual else encode_texts
 
 
 def _counted_through(placed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Tokenizing each distinct word once per worker.
+"""Tokenizing each distinct word about once per worker.
 
-Under ``SPLIT_PATTERN`` no piece runs from other characters into white space, and none depends on what comes before
-it. A text can therefore be cut wherever white space begins, and its tokens are those of its parts, end to end.
+Under ``SPLIT_PATTERN`` no piece runs from other characters into white space, or from a letter into punctuation,
+and none depends on what comes before it. A text can be cut at such places, and its tokens are those of its parts.
 """
 
 from collections.abc import Callable
@@ -10,54 +10,81 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fieldtally.llm.arrays import as_binary, concatenate_lists, flat_bytes
+from fieldtally.llm import arrays
+from fieldtally.llm.hashing import scramble
 
 # The customary pattern by which byte-level BPE vocabularies split text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Every batch is set against the whole cache, so batches should not be small.
-BATCH_BYTES = 12 << 20
-CACHE_BYTES = 48 << 20
 
+_SLICE_BYTES = 2 << 20
+_BYTES_PER_TEXT = 1 << 12
 _LAST_SPACE = 0x3000
 
 
 class WordCache:
-    """Gives texts the same ids as ``encode`` would, but calls it only on words that it has not seen."""
+    """Gives texts the same ids as ``encode`` would, but calls it only for words that are not in the cache.
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES):
-        self._encode, self._max_bytes = encode, max_bytes
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+    ``token_bytes`` holds the length of each id's token. The cache takes about 50 bytes for each of ``max_words``.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], token_bytes: np.ndarray, max_words: int):
+        self._encode, self._token_bytes, self._max_words = encode, token_bytes, max_words
+        self._space_endings = _space_endings()
+        self._hash_bits = (4 * max_words - 1).bit_length()
+        # Each hash remembers one entry. Entry 0 is the empty word, which matches nothing.
+        self._entry_of_hash = np.zeros(1 << self._hash_bits, np.int32)
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = flat_bytes(texts)
-        cuts = _word_starts(data, offsets)
-        words = as_binary(data, cuts).dictionary_encode()
-        slots = self._slots_of(words.dictionary).take(words.indices)
-        return concatenate_lists(self._ids.take(slots), np.searchsorted(cuts, offsets))
-
-    def _slots_of(self, distinct: pa.BinaryArray) -> pa.Array:
-        """Where the words are in the cache, once the new ones have been added."""
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            # Frequent words tend to be seen first, so it is the earlier half that is kept.
-            self._words, self._ids = (part[: len(part) // 2] for part in (self._words, self._ids))
-        places = pc.index_in(self._words, distinct)
-        slots = np.full(len(distinct), -1, np.int32)
-        slots[places.drop_null()] = pc.indices_nonzero(places.is_valid())
-        new_words = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new_words))
-        new_ids = self._encode(new_words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        return pa.array(slots)
-
-
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every ASCII space that cannot be the continuation of any white space."""
-    spaces = np.flatnonzero((data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r"))))
-    spaces = spaces[np.searchsorted(spaces, 2) :]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_space_endings()[data[spaces - 2], data[spaces - 1]]
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+        parts = (self._encode_slice(texts[rows]) for rows in arrays.text_slices(texts, _SLICE_BYTES))
+        return pa.concat_arrays([self._ids[:0], *parts])
+
+    def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
+        if len(self._words) > self._max_words:
+            self._forget_later_words()
+        data, offsets = arrays.flat_bytes(texts)
+        is_cut = self._safe_cuts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words, hashes = arrays.as_binary(data, cuts), (_hash_ends(data, cuts) >> 64 - self._hash_bits).view(np.int64)
+        entries = self._entry_of_hash.take(hashes)
+        missed = pc.indices_nonzero(pc.not_equal(self._words.take(entries), words)).to_numpy()
+        if len(missed):
+            new = words.take(missed).dictionary_encode()
+            entries[missed] = self._entry_of_hash[hashes[missed]] = len(self._words) + new.indices.to_numpy()
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(new.dictionary)])
+            self._words = pa.concat_arrays([self._words, new.dictionary])
+        return arrays.concatenate_lists(self._ids.take(entries), np.searchsorted(cuts, offsets))
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Few long texts are cheaper than many short ones, so words are joined wherever they could be cut again."""
+        data, offsets = arrays.flat_bytes(words)
+        stays_apart = ~self._safe_cuts(data)[offsets]
+        stays_apart[arrays.equal_runs(offsets[:-1] // _BYTES_PER_TEXT)] = True
+        ids = self._encode(arrays.as_binary(data, offsets[stays_apart]).cast(pa.string())).flatten()
+        return arrays.as_lists(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
+
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Marks each ASCII space that does not continue white space, and each stop or comma after a small letter."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        earlier, before, here = data[:-2], data[1:-1], data[2:]
+        is_cut[2:-1] = ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+        spaces = np.flatnonzero((here == ord(" ")) | ((here >= ord("\t")) & (here <= ord("\r"))))
+        is_cut[2:][spaces] = ~self._space_endings[earlier.take(spaces), before.take(spaces)]
+        return is_cut
+
+    def _forget_later_words(self) -> None:
+        """Frequent words tend to be seen first, so it is the earlier entries that are kept."""
+        kept = 1 + self._max_words * 3 // 4
+        self._words, self._ids = self._words[:kept], self._ids[:kept]
+        self._entry_of_hash[self._entry_of_hash >= kept] = 0
+
+
+def _hash_ends(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A hash of the first and the last eight bytes of each word."""
+    eights = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=(1,))
+    foreign_bits = (64 - 8 * np.minimum(np.diff(cuts), 8)).view(np.uint64)
+    return scramble(scramble(eights[8:][cuts[:-1]] << foreign_bits) + (eights[cuts[1:]] >> foreign_bits))
 
 
 def _space_endings() -> np.ndarray:

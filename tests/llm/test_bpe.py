@@ -19,7 +19,7 @@ def vocabulary(spark) -> bpe.Vocabulary:
 @settings(deadline=None, max_examples=60, database=None, derandomize=True)
 @given(st.lists(st.text(TRICKY, max_size=30) | st.text(st.characters(max_codepoint=0x800)), min_size=1, max_size=30))
 def test_any_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(vocabulary, texts):
-    ids = vocabulary.encode(pa.array(["cut off", *texts])[1:])
+    ids = vocabulary.encoder()(pa.array(["cut off", *texts])[1:])
     assert ids.to_pylist() == [plain.rank_encoder().encode_ordinary(text) for text in texts]
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
@@ -48,16 +48,17 @@ def test_missing_ids_and_missing_rows_give_nothing(spark, vocabulary):
     assert bpe.encode_documents(documents(spark, []), vocabulary, with_decoded=True).count() == 0
 
 
-@pytest.mark.parametrize(("max_bytes", "encoded_twice"), [(1 << 20, False), (300, True)])
-def test_the_word_cache_encodes_a_word_again_only_after_it_ran_full(draw, max_bytes, encoded_twice):
-    def as_bytes(words: list[str]) -> pa.ListArray:
-        encoded.extend(words)
-        return pa.array([list(word.encode()) for word in words], pa.list_(pa.int32()))
+@pytest.mark.parametrize(("max_words", "saves_work"), [(1 << 16, True), (8, False)])
+def test_the_word_cache_saves_work_and_stays_right_when_it_is_too_small(draw, max_words, saves_work):
+    def as_bytes(texts: pa.Array) -> pa.ListArray:
+        encoded.extend(texts.to_pylist())
+        return pa.array([list(text.encode()) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
-    cache, encoded = WordCache(as_bytes, max_bytes), []
-    for text in [prose(draw, 60) for _ in range(4)] * 2:
+    cache, encoded = WordCache(as_bytes, np.ones(256, int), max_words), []
+    texts = [f"{prose(draw, 60)} same-start-{number}-same-end" for number in range(4)]
+    for text in texts * 3:
         assert cache(pa.array([text, ""])).to_pylist() == [list(text.encode()), []]
-    assert (len(set(encoded)) < len(encoded)) == encoded_twice
+    assert (len("".join(encoded)) < len("".join(texts))) == saves_work
 
 
 def test_the_pair_table_finds_its_pairs_and_no_others():
