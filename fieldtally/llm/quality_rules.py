@@ -10,6 +10,7 @@ that rejects nothing from a group that is clean throughout.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from fieldtally.sources.scratch import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = "[#*$%&|<>]"
-REPEAT_WINDOW = 8
+_WINDOW_DOUBLINGS = 3
+REPEAT_WINDOW = 1 << _WINDOW_DOUBLINGS
 
 # Each bucket ends at this multiple of its start, so quantiles are right to 1%. Smaller values share one bucket.
 BUCKET_GROWTH = 1.02
@@ -179,7 +181,7 @@ def _counts(docs: DataFrame, carried: Column) -> DataFrame:
 
 
 def _words_in_repeated_windows(text_words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side, so a long text costs n log n."""
+    """A window's hash is that of its halves. Sorting puts equal ones side by side, so a long text costs n log n."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -196,8 +198,11 @@ def _words_in_repeated_windows(text_words: Column) -> Column:
         covered = let(let(F.sort_array(entries), repeated_starts), words_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
-    all_windows = F.transform(
-        F.sequence(F.lit(1), F.size(text_words) - REPEAT_WINDOW + 1),
-        lambda start: F.array_join(F.slice(text_words, start, REPEAT_WINDOW), " "),
-    )
-    return F.when(F.size(text_words) > REPEAT_WINDOW, let(all_windows, count_in)).otherwise(0)
+    def doubled(hashes: Column, width: int) -> Column:
+        count = F.size(hashes) - width
+        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, width + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    windows = F.transform(text_words, lambda word: F.xxhash64(word))
+    for doubling in range(_WINDOW_DOUBLINGS):
+        windows = let(windows, partial(doubled, width=1 << doubling))
+    return F.when(F.size(text_words) > REPEAT_WINDOW, let(windows, count_in)).otherwise(0)
