@@ -21,7 +21,8 @@ def id_of(docs: DataFrame) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """A join key for documents that is never null, parts texts that share an id, and spreads copies of one text."""
-    return F.struct(id_of(docs), F.xxhash64(docs["text"]).alias("text_hash")).alias("row_key")
+    # Cast to the very type that it has once stored. A cast within a join would cost the texts a second shuffle.
+    return F.struct(id_of(docs), F.xxhash64(docs["text"])).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def words(text: Column) -> Column:

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from fieldtally.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm import plain
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 
 def signed(bits: int) -> int:
@@ -41,6 +42,8 @@ def test_exactly_one_row_of_each_group_stays(spark, draw, cluster_like):
     staying = [(3, long + " more", "de", "a"), (3, other, "en", "a"), (None, nameless, "en", "a"), (8, None, "en", "a")]
     going = [(3, long + " more", "en", "a"), staying[0], (5, long), (None, long), (None, nameless), (9, " ")]
     kept = drop_near_duplicates(documents(spark, going + staying))
+    # By the row key alone, the texts are shuffled once and so are the keys to keep.
+    assert len(re.findall(r"Exchange hashpartitioning\([^#]*row_key#[^#]*\n", physical_plan(kept))) == 2
     assert_rows(kept, rows_of(documents(spark, staying)))
 
 
