@@ -5,14 +5,15 @@ No task could index the whole corpus, so the text is dealt out such that equal s
 1. The *anchor* of a window of ``min_bytes`` is the smallest hash among its shorter substrings (winnowing), so
    equal windows have equal anchors. Consecutive windows with one anchor form a *segment*.
 2. A segment whose anchor occurs nowhere else holds no repeat. Only the others are cut out of their documents, and
-   equal segments travel once, with their number of copies.
-3. Segments are shuffled by anchor and indexed in blocks. Windows whose matching statistic reaches ``min_bytes``
-   are marked, and the marks go back to every copy.
+   those that agree in anchor and 64-bit digest travel as one *variant*, with their number of copies.
+3. Variants are shuffled so that those of an anchor stay together, and indexed in blocks. Windows whose matching
+   statistic reaches ``min_bytes`` are marked, and the marks go back to every copy.
 
-An anchor inside boilerplate can gather more different segments than fit a block. Those segments go through the same
-steps with longer anchors, at last as long as the window itself, when an anchor's windows are all the same.
+An anchor inside boilerplate can gather more variants than fit a block. Those go through the same steps with
+longer anchors, at last as long as the window itself, when an anchor's windows are all the same.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,14 +26,18 @@ from xxhash import xxh3_64_intdigest
 from fieldtally.llm import arrays
 from fieldtally.llm.columns import row_key
 from fieldtally.llm.hashing import RangeHasher
-from fieldtally.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
+from fieldtally.llm.run_length_index import RunLengthIndex
 from fieldtally.operators.joins import lookup_join
 from fieldtally.session import shuffle_width
 from fieldtally.sources.scratch import materialize
 
 MIN_BYTES = 400
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 20
 
+# An anchor is crowded if fewer than this many of its size would fit a block.
+_ANCHORS_PER_BLOCK = 4
+_ROUTE_BYTES = 1 << 13
+_STITCHED_WINDOW_LENGTHS = 3
 _WINDOWS_PER_STEP = 1 << 16
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _SEGMENT = "copies bigint, start bigint, end bigint, anchor bigint, digest bigint, twice boolean"
@@ -45,8 +50,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int
     included. All occurrences go, so repeated rows lose their whole text. Texts shorter than ``min_bytes``, and null
     ones, lose nothing. Spans exclude their ``end`` and may cut through a character.
     """
-    if not 0 < 4 * min_bytes <= block_bytes <= MAX_SYMBOLS // 4:
-        raise ValueError(f"block_bytes must lie between four times min_bytes and {MAX_SYMBOLS // 4}")
+    if not 0 < 4 * min_bytes <= block_bytes <= BLOCK_BYTES:
+        raise ValueError(f"block_bytes must lie between four times min_bytes and {BLOCK_BYTES}")
     texts = docs.select(row_key(docs).alias("piece"), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
     anchor_lengths = sorted({max(min_bytes // 5, 1), max(min_bytes * 9 // 10, 1), min_bytes})
     found = _search(texts.withColumn("copies", F.lit(1).cast("bigint")), anchor_lengths, block_bytes)
@@ -71,41 +76,46 @@ def _search(pieces: DataFrame, anchor_lengths: list[int], block_bytes: int) -> D
     segments = lookup_join(segments.drop("twice"), materialize(shared, "anchors"), ["anchor"], "left_semi")
     segments = materialize(segments, "candidates")
 
-    first = F.min(F.struct("piece", "start", "end")).alias("first")
-    variants = segments.groupBy("anchor", "digest").agg(first, F.sum("copies").alias("copies"))
-    variants = materialize(_with_text(variants.select("first.*", "anchor", "digest", "copies"), pieces), "variants")
-    sizes = variants.groupBy("anchor").agg(F.sum("size").alias("size"))
-    crowded = materialize(sizes.where((F.col("size") > block_bytes) & F.lit(bool(longer))), "crowded-anchors")
-
-    variant = F.struct("anchor", "digest").alias("piece")
+    variants = _routed_variants(segments, block_bytes // _ANCHORS_PER_BLOCK if longer else math.inf)
+    variants = materialize(_with_text(variants, pieces), "variant-texts")
     mark = partial(_mark_repeats, min_bytes=min_bytes, block_bytes=block_bytes)
     marks = (
-        lookup_join(variants, crowded, ["anchor"], "left_anti")
-        .select("anchor", "digest", "copies", "text")
-        .repartition(shuffle_width(pieces.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
+        variants.where("route IS NOT NULL")
+        .repartition(shuffle_width(pieces.sparkSession), "route")
+        .sortWithinPartitions("route", "anchor")
         .mapInArrow(mark, "anchor bigint, digest bigint, mark_start bigint, mark_end bigint")
     )
+    crowded = variants.where("route IS NULL").select(F.struct("anchor", "digest").alias("piece"), "text", "copies")
     if not crowded.isEmpty():
-        postponed = lookup_join(variants, crowded, ["anchor"], "left_semi").select(variant, "text", "copies")
-        marks = marks.union(_search(postponed, longer, block_bytes).select("piece.*", "start", "end"))
+        marks = marks.union(_search(crowded, longer, block_bytes).select("piece.*", "start", "end"))
     return lookup_join(segments, materialize(marks, "marks"), ["anchor", "digest"]).selectExpr(
         "piece", "start + mark_start AS start", "start + mark_end AS end"
     )
 
 
+def _routed_variants(segments: DataFrame, crowded_bytes: float) -> DataFrame:
+    """The first of all equal segments, with their ``copies`` and its anchor's ``route``, null if that is crowded.
+
+    Anchors that first occur near each other share a route, so that overlapping segments tend to share a block.
+    """
+    first = F.min(F.struct("piece", "start", "end")).alias("first")
+    variants = materialize(segments.groupBy("anchor", "digest").agg(first, F.sum("copies").alias("copies")), "variants")
+    place = F.xxhash64("first.piece", F.floor(F.col("first.start") / _ROUTE_BYTES))
+    route = F.when(F.sum(F.col("first.end") - F.col("first.start")) <= crowded_bytes, F.min(place))
+    routes = materialize(variants.groupBy("anchor").agg(route.alias("route")), "routes")
+    return lookup_join(variants, routes, ["anchor"]).select("first.*", "anchor", "digest", "copies", "route")
+
+
 def _with_text(segments: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Each segment's ``text`` and ``size`` for its place. A piece is joined once, however many segments it has."""
-    details = F.struct("start", "end", "anchor", "digest", "copies")
+    """Add each segment's ``text``, and a hash of its piece as ``origin``. A piece is joined once for all of them."""
+    details = F.struct(*segments.drop("piece").columns)
     wanted = segments.groupBy("piece").agg(F.sort_array(F.collect_list(details)).alias("wanted"))
 
     def cut_out(segment: Column) -> Column:
-        size = segment.end - segment.start
-        text = F.substr("text", segment.start + 1, size)
-        return segment.dropFields("start", "end").withField("size", size).withField("text", text)
+        return segment.withField("text", F.substr("text", segment.start + 1, segment.end - segment.start))
 
-    texts = pieces.select("piece", "text").dropDuplicates(["piece"])
-    return texts.join(wanted, "piece").select(F.inline(F.transform("wanted", cut_out)))
+    texts = pieces.select("piece", "text").dropDuplicates(["piece"]).join(wanted, "piece")
+    return texts.select(F.xxhash64("piece").alias("origin"), F.inline(F.transform("wanted", cut_out)))
 
 
 def _cut_into_segments(
@@ -156,7 +166,7 @@ def _winnow(text: bytes, min_bytes: int, anchor_bytes: int, hasher: RangeHasher)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup segments that are sorted by anchor into blocks of about ``block_bytes`` that part no anchor."""
+    """Regroup segments that are grouped by anchor into blocks of about ``block_bytes`` that part no anchor."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
@@ -170,15 +180,16 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 def _mark_repeats(batches: Iterator[pa.RecordBatch], min_bytes: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The byte ranges of each segment that repeated windows cover."""
-    for block in _blocks(batches, block_bytes):
-        data, offsets = arrays.flat_bytes(block["text"])
-        rows = arrays.row_numbers(offsets)
-        matched = RunLengthIndex(data, offsets).matching_statistics()
-        # A segment that stands for several copies matches another of them up to its end.
-        matched = np.where((block["copies"].to_numpy() > 1)[rows], offsets[rows + 1] - np.arange(len(data)), matched)
+    for unsorted in _blocks(batches, block_bytes):
+        block = unsorted.sort_by([("origin", "ascending"), ("start", "ascending")])
+        windows = block["end"].to_numpy() - block["start"].to_numpy() - (min_bytes - 1)
+        data, offsets, places = _stitched(block, min_bytes)
+        repeated = RunLengthIndex(data, offsets).matching_statistics()[arrays.ranges(places, windows)] >= min_bytes
+        # A segment that stands for several copies matches another of them throughout.
+        repeated |= np.repeat(block["copies"].to_numpy() > 1, windows)
         # The gap after each segment keeps a run of marks from reaching into the next.
-        starts, ends = arrays.true_runs(np.insert(matched >= min_bytes, offsets[1:], False))
-        firsts = offsets + np.arange(len(offsets))
+        starts, ends = arrays.true_runs(np.insert(repeated, np.cumsum(windows), False))
+        firsts = arrays.offsets_of(windows + 1)
         marked = np.searchsorted(firsts, starts, "right") - 1
         yield pa.record_batch(
             {
@@ -190,6 +201,20 @@ def _mark_repeats(batches: Iterator[pa.RecordBatch], min_bytes: int, block_bytes
         )
 
 
+def _stitched(block: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes and offsets of the strings to index, and the place of each segment in them.
+
+    A few consecutive segments of a piece become one string, in which their overlaps are indexed only once.
+    """
+    data, offsets = arrays.flat_bytes(block["text"])
+    origin, start, end = (block[name].to_numpy() for name in ("origin", "start", "end"))
+    overlap, stretch = min_bytes - 1, start // (_STITCHED_WINDOW_LENGTHS * min_bytes)
+    goes_on = (origin[1:] == origin[:-1]) & (start[1:] + overlap == end[:-1]) & (stretch[1:] == stretch[:-1])
+    lengths = end - start - overlap * np.append(goes_on, False)
+    places = arrays.offsets_of(lengths)
+    return data[arrays.ranges(offsets[:-1], lengths)], places[np.r_[True, ~goes_on, True]], places[:-1]
+
+
 def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unite each text's sorted spans where they overlap or touch, and take their bytes out."""
     for batch in arrays.small_batches(batches):

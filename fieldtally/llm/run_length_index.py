@@ -1,7 +1,7 @@
 """A run-length Burrows-Wheeler index over one block of byte strings, for finding what repeats in it.
 
-The transform of repetitive text has few runs, and the index keeps a constant number of values per run. Suffix
-array entries are sampled only at the two ends of each run, as in the r-index (Gagie, Navarro and Prezza, 2020).
+The transform of repetitive text has few runs, and the index keeps a few values per run and two bits per byte.
+Suffix array entries are sampled only at the two ends of each run, as in the r-index (Gagie and others, 2020).
 
 Matching statistics are streamed from the end of a string to its start, as in PHONI (Boucher and others, 2021).
 Inside a run, the neighbouring suffixes are preceded by the same byte, so both matches grow by one. At the end of a
@@ -20,6 +20,8 @@ MAX_SYMBOLS = (1 << _POSITION_BITS) - 1
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _SYMBOL_BITS = 9
 _FIRST_DEPTH = 4
+_SYMBOLS_PER_STEP = 1 << 16
+_BITS_UP_TO = (2 << np.arange(32)) - 1
 
 
 class RunLengthIndex:
@@ -32,21 +34,21 @@ class RunLengthIndex:
         self._offsets = offsets
         # Suffixes that start with a separator sort right after the one that is only the end symbol.
         self._last_rows = 1 + np.argsort(suffixes[1 : len(offsets)])
-        self._run_offsets = equal_runs(transform)
+        run_offsets = equal_runs(transform)
+        self._run_marks = _ranked_marks(run_offsets[1:-1], len(text))
 
         # A step back in the text takes a run to consecutive rows. Ordered by symbol, the runs tile all rows.
-        tiling = np.argsort(transform[self._run_offsets[:-1]], kind="stable")
-        heads, tails = self._run_offsets[tiling], self._run_offsets[tiling + 1] - 1
-        head_samples, tail_samples = suffixes[heads] - 1, suffixes[tails] - 1
-        at_seams = _common_prefix_lengths(text, tail_samples[:-1], head_samples[1:])
-        self._jump, self._above_head, self._below_tail = np.zeros((3, len(tiling)), np.int32)
-        self._jump[tiling] = offsets_of(tails + 1 - heads)[:-1] - heads
-        self._above_head[tiling[1:]] = at_seams
-        self._below_tail[tiling[:-1]] = at_seams
+        tiling = np.argsort(transform[run_offsets[:-1]], kind="stable")
+        heads, tails = run_offsets[tiling], run_offsets[tiling + 1] - 1
+        jumps = offsets_of(tails + 1 - heads)[:-1] - heads
+        head_samples, tail_samples = ((suffixes[rows] - 1) % len(text) for rows in (heads, tails))
+        at_seams = np.pad(_common_prefix_lengths(text, tail_samples[:-1], head_samples[1:]), 1)
+        self._runs = np.empty((len(tiling), 5), np.int32)
+        self._runs[tiling] = np.stack([heads, tails, jumps, at_seams[:-1], at_seams[1:]], axis=1, dtype=np.int32)
 
     @property
     def runs(self) -> int:
-        return len(self._jump)
+        return len(self._runs)
 
     def matching_statistics(self) -> np.ndarray:
         """For each byte, the length of the longest string that starts there and also at another place.
@@ -61,20 +63,25 @@ class RunLengthIndex:
         unfinished = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         for step, count in enumerate(unfinished.tolist(), start=1):
             rows = rows[:count]
-            run = np.searchsorted(self._run_offsets, rows, "right") - 1
-            above = np.where(rows == self._run_offsets[run], self._above_head[run], above[:count] + 1)
-            below = np.where(rows + 1 == self._run_offsets[run + 1], self._below_tail[run], below[:count] + 1)
+            head, tail, jump, above_head, below_tail = self._runs.take(self._run_of(rows), axis=0).T
+            above = np.where(rows == head, above_head, above[:count] + 1)
+            below = np.where(rows == tail, below_tail, below[:count] + 1)
             statistics[ends[:count] - step] = np.maximum(above, below)
-            rows = rows + self._jump[run]
+            rows = rows + jump
         return statistics
 
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        marks = self._run_marks[rows >> 5]
+        return (marks >> 32) + np.bitwise_count(marks & _BITS_UP_TO[rows & 31])
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of a text whose last symbol is its only zero, by doubling the length that is compared."""
     if len(text) > MAX_SYMBOLS:
         raise ValueError(f"A block holds at most {MAX_SYMBOLS} symbols")
     positions = np.arange(len(text))
-    keys, ranks = np.zeros((2, len(text)), np.int64)
+    keys, order = np.zeros((2, len(text)), np.int64)
+    ranks = np.zeros(len(text), np.int32)
     for ahead in range(_FIRST_DEPTH):
         keys <<= _SYMBOL_BITS
         keys[: max(len(text) - ahead, 0)] |= text[ahead:]
@@ -84,24 +91,34 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         keys <<= _POSITION_BITS
         keys |= positions
         keys.sort()
-        order = keys & MAX_SYMBOLS
+        np.bitwise_and(keys, MAX_SYMBOLS, out=order)
         keys >>= _POSITION_BITS
         is_new = keys[1:] != keys[:-1]
         if is_new.all():
             return order
-        ranks[order[1:]] = np.cumsum(is_new)
-        np.left_shift(ranks, _POSITION_BITS, out=keys)
+        ranks[order[1:]] = np.cumsum(is_new, dtype=np.int32)
+        np.left_shift(ranks, _POSITION_BITS, out=keys, dtype=np.int64)
         keys[:-depth] |= ranks[depth:]
         depth *= 2
 
 
+def _ranked_marks(places: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap of the places, 32 to a word, with the number of earlier places in each word's upper half."""
+    bits = np.zeros(size + -size % 32, bool)
+    bits[places] = True
+    words = np.packbits(bits, bitorder="little").view("<u4")
+    return offsets_of(np.bitwise_count(words))[:-1] << 32 | words
+
+
 def _common_prefix_lengths(text: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For how many bytes the text reads alike from each two places."""
+    """For how many bytes the text reads alike from each two places. Ever longer stretches are compared at once."""
     lengths = np.zeros(len(one), np.int32)
-    pending = np.arange(len(one))
+    pending, done = np.arange(len(one)), 0
     while len(pending):
-        symbols = text[one]
-        alike = np.flatnonzero((symbols == text[other]) & (symbols >= _FIRST_BYTE))
-        pending, one, other = pending[alike], one[alike] + 1, other[alike] + 1
-        lengths[pending] += 1
+        ahead = done + np.arange(max(min(done, _SYMBOLS_PER_STEP // len(pending)), 1))[:, None]
+        symbols = text.take(one + ahead, mode="clip")
+        alike = np.logical_and.accumulate((symbols == text.take(other + ahead, mode="clip")) & (symbols >= _FIRST_BYTE))
+        lengths[pending] = done + alike.sum(axis=0)
+        going = np.flatnonzero(alike[-1])
+        pending, one, other, done = pending[going], one[going], other[going], done + len(ahead)
     return lengths
