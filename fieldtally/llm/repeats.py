@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fieldtally.llm import arrays
-from fieldtally.llm.columns import row_key
+from fieldtally.llm.columns import let, row_key
 from fieldtally.llm.hashing import RangeHasher
 from fieldtally.llm.run_length_index import RunLengthIndex
 from fieldtally.operators.joins import lookup_join
@@ -53,18 +53,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int
     if not 0 < 4 * min_bytes <= block_bytes <= BLOCK_BYTES:
         raise ValueError(f"block_bytes must lie between four times min_bytes and {BLOCK_BYTES}")
     texts = docs.select(row_key(docs).alias("piece"), F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
-    anchor_lengths = sorted({max(min_bytes // 5, 1), max(min_bytes * 9 // 10, 1), min_bytes})
-    found = _search(texts.withColumn("copies", F.lit(1).cast("bigint")), anchor_lengths, block_bytes)
-    spans = found.groupBy("piece").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    anchor_lengths = sorted({max(min_bytes // 5, 1), max(min_bytes * 19 // 20, 1), min_bytes})
+    spans = _search(texts.withColumn("copies", F.lit(1).cast("bigint")), anchor_lengths, block_bytes)
     return (
         lookup_join(texts, materialize(spans, "repeated-spans"), ["piece"], "left")
-        .select("piece.doc_id", "text", F.coalesce(F.sort_array("spans"), F.array()).alias("spans"))
+        .select("piece.doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
         .mapInArrow(_cut_out_spans, f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary")
     )
 
 
 def _search(pieces: DataFrame, anchor_lengths: list[int], block_bytes: int) -> DataFrame:
-    """The ``start`` and ``end`` of the repeats in the ``text`` of each ``piece``, which stands for some ``copies``.
+    """The maximal ``spans`` of repeats in the ``text`` of each ``piece``, which stands for some ``copies``.
 
     The last of the anchor lengths is that of a window.
     """
@@ -87,10 +86,17 @@ def _search(pieces: DataFrame, anchor_lengths: list[int], block_bytes: int) -> D
     )
     crowded = variants.where("route IS NULL").select(F.struct("anchor", "digest").alias("piece"), "text", "copies")
     if not crowded.isEmpty():
-        marks = marks.union(_search(crowded, longer, block_bytes).select("piece.*", "start", "end"))
-    return lookup_join(segments, materialize(marks, "marks"), ["anchor", "digest"]).selectExpr(
-        "piece", "start + mark_start AS start", "start + mark_end AS end"
-    )
+        marks = marks.union(_search(crowded, longer, block_bytes).select("piece.*", F.inline("spans")))
+    marked = lookup_join(segments, materialize(marks, "marks"), ["anchor", "digest"])
+    span = F.expr("struct(start + mark_start AS start, start + mark_end AS end)")
+    return marked.groupBy("piece").agg(let(F.sort_array(F.collect_set(span)), _united).alias("spans"))
+
+
+def _united(spans: Column) -> Column:
+    """Unite sorted spans that overlap or touch. They come from different windows, so their ends are sorted too."""
+    opening = F.filter(spans, lambda span, place: (place == 0) | (F.get(spans, place - 1).end < span.start))
+    closing = F.filter(spans, lambda span, place: F.coalesce(span.end < F.get(spans, place + 1).start, F.lit(True)))
+    return F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
 
 
 def _routed_variants(segments: DataFrame, crowded_bytes: float) -> DataFrame:
@@ -216,24 +222,16 @@ def _stitched(block: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.nda
 
 
 def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unite each text's sorted spans where they overlap or touch, and take their bytes out."""
     for batch in arrays.small_batches(batches):
         data, offsets = arrays.flat_bytes(batch["text"])
-        rows = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths())
-        starts, ends = (offsets[rows] + edge.to_numpy() for edge in batch["spans"].flatten().flatten())
-        ends = np.maximum.accumulate(ends)
-        opens = np.ones(len(rows), bool)
-        opens[1:] = (starts[1:] > ends[:-1]) | (rows[1:] != rows[:-1])
-        rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
-
-        span_offsets = np.searchsorted(rows, np.arange(len(offsets)))
-        spans = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
-        kept = np.delete(data, arrays.ranges(starts, ends - starts))
+        span_offsets = arrays.offsets_of(batch["spans"].value_lengths().to_numpy())
+        starts, ends = (edge.to_numpy() for edge in batch["spans"].flatten().flatten())
+        kept = np.delete(data, arrays.ranges(offsets[arrays.row_numbers(span_offsets)] + starts, ends - starts))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(offsets),
-                "spans": arrays.as_lists(spans, span_offsets),
+                "spans": batch["spans"],
                 "kept": arrays.as_binary(kept, offsets - arrays.offsets_of(ends - starts)[span_offsets]),
             }
         )

@@ -73,7 +73,7 @@ def test_crowded_anchors_are_searched_again_with_longer_ones(spark, draw, cluste
     boilerplate = ["a shared line here.", "and one that is longer than that"]
     texts = [noise(30) + draw.choice(boilerplate) + noise(30) for _ in range(90)]
     assert_matches_plain_version(spark, list(enumerate([*texts, noise(3_000)])), min_bytes=20, block_bytes=320)
-    assert anchor_lengths == [4, 18, 20]
+    assert anchor_lengths == [4, 19, 20]
 
 
 def test_no_documents_give_no_rows(spark):
