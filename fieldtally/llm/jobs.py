@@ -94,9 +94,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets in each document, with counts and a digest of those that the patterns find."""
+    """List each document's secrets, count and digest those that the patterns find, and count the random ones."""
     docs = read_table(spark, data_dir, "documents")
-    found = secret_scan.find_secrets(docs, secret_scan.train_randomness_model(secret_scan.labelled_samples(docs)))
+    model = secret_scan.train_randomness_model(secret_scan.labelled_samples(docs))
+    found = secret_scan.find_secrets(docs, model)
+    random = F.filter("spans", lambda span: span.bits_per_char >= model.min_bits_per_char)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -109,6 +111,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size(random).cast("bigint").alias("n_read_as_random"),
     )
 
 

@@ -9,12 +9,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_letters, digits
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fieldtally.llm import arrays
 from fieldtally.llm.columns import hash_sample, row_key, text_of
@@ -35,9 +37,17 @@ _SYMBOLS = len(ALPHABET) + 1
 _CODE_OF_BYTE = np.array([ALPHABET.find(chr(byte)) + 1 for byte in range(256)], np.uint8)
 # A context's counts are blended with the next shorter context's probabilities, as if those were this many samples.
 _SMOOTHING = 32.0
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_PLACES = dict.fromkeys(["start", "end", "secret_start"], pa.int64())
+_SCORED_SPANS = pa.list_(pa.struct({"kind": pa.string(), **_PLACES, "bits_per_char": pa.float64()}))
 
-Span = tuple[str, int, int]
+
+class Span(NamedTuple):
+    """A whole match. In an assignment, the secret itself starts only after the name and the sign."""
+
+    kind: str
+    start: int
+    end: int
+    secret_start: int
 
 
 @dataclass(frozen=True)
@@ -51,6 +61,12 @@ class RandomnessModel:
     min_length: int = 16
     min_bits_per_char: float = 1.0
 
+    def bits_per_char(self, strings: pa.Array) -> np.ndarray:
+        """The mean log-likelihood ratio of each string's characters of the alphabet, zero if it has none."""
+        rows, trigrams = _all_trigrams(strings)
+        bits = np.bincount(rows, self.log_ratios[trigrams], len(strings))
+        return bits / np.maximum(np.bincount(rows, minlength=len(strings)), 1)
+
     def random_runs(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """The row of each run that reads as random, and its start and end in code points."""
         data, offsets = arrays.flat_bytes(_spaced(texts))
@@ -111,11 +127,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, _SYMBOLS, _SYMBOLS, _SYMBOLS), np.int64)
         for batch in batches:
-            data, offsets = arrays.flat_bytes(_spaced(batch["sample"]))
-            codes = _CODE_OF_BYTE.take(data)
-            starts, ends = arrays.true_runs(codes > 0)
-            labels = batch["label"].to_numpy()[np.searchsorted(offsets, starts, "right") - 1]
-            np.add.at(counts, (np.repeat(labels, ends - starts), *_trigrams(codes, starts, ends - starts)), 1)
+            rows, trigrams = _all_trigrams(batch["sample"])
+            np.add.at(counts, (batch["label"].to_numpy()[rows], *trigrams), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     usable = samples.select("sample", F.col("is_random").cast("int").alias("label")).dropna()
@@ -129,20 +142,23 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """For each row: ``doc_id`` and its ``spans`` of ``kind``, ``start`` and ``end``, in code points without the end.
 
+    A span is a whole match, whose secret begins at ``secret_start``. ``bits_per_char`` is the model's score of that
+    secret, which parts likely keys from stand-ins such as ``password=your_password_here``.
+
     Spans are ordered by start and then as in ``KINDS``. Those of different patterns may overlap; a random run is
     left out if one of them covers it. Null and empty texts have none.
     """
     shared = Shared(docs.sparkSession, model)
 
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array(_scan(texts, shared.value), _SPANS)
+        return _scored(texts, _scan(texts, shared.value), shared.value)
 
-    find = F.arrow_udf(spans, "array<struct<kind: string, start: bigint, end: bigint>>")
+    find = F.arrow_udf(spans, from_arrow_type(_SCORED_SPANS))
     return docs.select("doc_id", find(text_of(docs)).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """All rows, with each run of overlapping secrets in their ``text`` replaced. Null texts stay null."""
+    """All rows, with each run of overlapping secrets in their ``text`` replaced. Their names and null texts stay."""
     shared = Shared(docs.sparkSession, model)
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -158,25 +174,36 @@ def _scan(texts: pa.Array, model: RandomnessModel) -> list[list[Span]]:
     for kind, (pattern, min_length) in PATTERNS.items():
         # Arrow tells quickly which texts match at all. Only those are searched for the places.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            places = (match.span(match.lastindex) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
-            found[row] += [(kind, start, end) for start, end in places if end - start >= min_length]
+            matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
+            spans = (Span(kind, *match.span(), match.start(match.lastindex)) for match in matches)
+            found[row] += [span for span in spans if span.end - span.secret_start >= min_length]
     for rows in arrays.text_slices(texts):
         for row, start, end in model.random_runs(texts[rows]):
-            found[rows.start + row].append(("random", start, end))
+            found[rows.start + row].append(Span("random", start, end, start))
     return [list(_in_order(spans)) if spans else spans for spans in found]
 
 
 def _in_order(spans: list[Span]) -> Iterator[Span]:
     covered_to = 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        if kind in PATTERNS or end > covered_to:
-            yield kind, start, end
-        covered_to = max(covered_to, end)
+    for span in sorted(spans, key=lambda span: span.start):
+        if span.kind in PATTERNS or span.end > covered_to:
+            yield span
+        covered_to = max(covered_to, span.end)
+
+
+def _scored(texts: pa.Array, found: list[list[Span]], model: RandomnessModel) -> pa.ListArray:
+    secrets = []
+    for row, spans in enumerate(found):
+        if spans:
+            text = texts[row].as_py()
+            secrets += [text[span.secret_start : span.end] for span in spans]
+    scores = iter(model.bits_per_char(pa.array(secrets, pa.string())).tolist())
+    return pa.array([[(*span, next(scores)) for span in spans] for spans in found], _SCORED_SPANS)
 
 
 def _replaced(text: str, spans: list[Span], placeholder: str) -> str:
     parts, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted((span.secret_start, span.end) for span in spans):
         if start >= done:
             parts += [text[done:start], placeholder]
         done = max(done, end)
@@ -188,6 +215,14 @@ def _spaced(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
 
 
+def _all_trigrams(strings: pa.Array) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The row and the trigram of each character of the alphabet."""
+    data, offsets = arrays.flat_bytes(_spaced(strings))
+    codes = _CODE_OF_BYTE.take(data)
+    starts, ends = arrays.true_runs(codes > 0)
+    return arrays.row_numbers(offsets)[codes > 0], _trigrams(codes, starts, ends - starts)
+
+
 def _trigrams(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """The codes of each character of the runs and of the two before it in its run."""
     places = arrays.ranges(starts, lengths)

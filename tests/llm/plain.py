@@ -66,7 +66,7 @@ def without_repeats(texts: list[str | None], min_bytes: int) -> list[tuple[int,
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        *(("assign", *m.span(2)) for m in re.finditer(assignment, text or "", re.ASCII | re.I) if len(m[2]) >= 8),
+        *(("assign", *m.span()) for m in re.finditer(assignment, text or "", re.ASCII | re.I) if len(m[2]) >= 8),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32),
     ]

@@ -57,15 +57,23 @@ def test_pattern_spans_match_the_plain_version(spark, model, draw, tiny_batches)
     found = secret_scan.find_secrets(documents(spark, rows), model)
     expected = [(doc_id, plain.pattern_secrets(text)) for doc_id, text in rows]
     assert {span[0] for _, spans in expected for span in spans} == set(secret_scan.PATTERNS)
+    by_pattern = found.selectExpr("doc_id", "filter(spans, span -> span.kind <> 'random') AS spans")
     assert_rows(
-        found.selectExpr("doc_id", "filter(spans, span -> span.kind <> 'random')"),
+        by_pattern.selectExpr("doc_id", "arrays_zip(spans.kind, spans.start, spans.end)"),
         ((doc_id, [dict(zip(["kind", "start", "end"], span)) for span in spans]) for doc_id, spans in expected),
     )
 
 
 def test_a_random_run_is_reported_in_code_points_unless_a_pattern_covers_it(spark, model):
     found = secret_scan.find_secrets(documents(spark, [(1, f"é😀 {KEY} token={KEY}")]), model).first().spans
-    assert list(map(tuple, found)) == [("random", 3, 27), ("assign", 34, 58)]
+    assert [span[:4] for span in found] == [("random", 3, 27, 3), ("assign", 28, 58, 34)]
+    assert found[0].bits_per_char == found[1].bits_per_char
+
+
+def test_the_score_parts_an_assigned_key_from_a_stand_in(spark, model):
+    text = f"token={KEY} password: another_thing_here secret=........"
+    key, stand_in, dots = secret_scan.find_secrets(documents(spark, [(1, text)]), model).first().spans
+    assert stand_in.bits_per_char < dots.bits_per_char == 0 < model.min_bits_per_char < key.bits_per_char
 
 
 def test_redaction_changes_only_the_secrets(spark, model):
