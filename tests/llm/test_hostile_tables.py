@@ -49,8 +49,9 @@ def folder(spark, tmp_path_factory) -> str:
         "messages": rows.selectExpr("id message_id", "id sent_at", "string(NULL) role", "text"),
     }
     path = tmp_path_factory.mktemp("hostile")
+    extras = [F.lit(1).alias(name.upper()) for name in CLASHING]
     for name, table in tables.items():
-        table.select("*", *(F.lit(1).alias(extra.upper()) for extra in CLASHING)).write.parquet(f"{path}/{name}.parquet")
+        table.select("*", *extras).write.parquet(f"{path}/{name}.parquet")
     return str(path)
 
 

@@ -1,4 +1,5 @@
 import os
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,8 @@ def test_crowded_anchors_are_searched_again_with_longer_ones(spark, draw, cluste
     monkeypatch.setattr(repeats, "_search", search_and_note)
     boilerplate = ["a shared line here.", "and one that is longer than that"]
     texts = [noise(30) + draw.choice(boilerplate) + noise(30) for _ in range(90)]
+    # A line one byte short of a window stays crowded under the middle anchors if many different bytes stand beside it.
+    texts += [letter + boilerplate[0] + letter for letter in ascii_letters]
     assert_matches_plain_version(spark, list(enumerate([*texts, noise(3_000)])), min_bytes=20, block_bytes=320)
     assert anchor_lengths == [4, 19, 20]
 
