@@ -115,10 +115,13 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
 def _bucketed(rows: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Put each fingerprint in one bucket for each choice of the blocks, among its free bits, that may differ."""
     choices = [(mask, narrower) for mask in masks for narrower in _narrower_masks(mask, max_distance)]
-    table = literal_table(rows.sparkSession, choices, StructType.fromDDL("free_bits bigint, narrower bigint"))
-    return rows.join(broadcast_if_small(table), "free_bits").selectExpr(
-        "fingerprint", "narrower AS free_bits", "fingerprint & ~narrower AS blocks"
-    )
+    if len(masks) == 1:
+        # A join on a constant key would be planned as a nested loop.
+        rows = rows.withColumn("narrower", F.explode(F.array(*(F.lit(bits).cast("bigint") for _, bits in choices))))
+    else:
+        table = literal_table(rows.sparkSession, choices, StructType.fromDDL("free_bits bigint, narrower bigint"))
+        rows = rows.join(broadcast_if_small(table), "free_bits")
+    return rows.selectExpr("fingerprint", "narrower AS free_bits", "fingerprint & ~narrower AS blocks")
 
 
 def _narrower_masks(mask: int, max_distance: int) -> list[int]:

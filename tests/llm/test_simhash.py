@@ -47,5 +47,6 @@ def test_exactly_one_row_of_each_group_stays(spark, draw, cluster_like):
     assert_rows(kept, rows_of(documents(spark, staying)))
 
 
-def test_no_documents_give_no_groups(spark):
+def test_no_documents_give_no_groups_and_every_join_has_a_key(spark, written_plans):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+    assert not any(re.search("CartesianProduct|NestedLoopJoin", plan) for plan in written_plans)
