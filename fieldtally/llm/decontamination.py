@@ -8,6 +8,8 @@
 
 Words are runs of letters and digits, so case, punctuation and layout do not hide a copy. Only a bitmap of bounded
 size is broadcast, whatever the size of the benchmark, and only passages that it lets through are shuffled.
+Seeds that the same pieces hold form a *family*, which a passage joins once however many of them it has. The pairs
+are dealt out by passage and piece, so that a large family or a much copied item is aligned by all tasks.
 """
 
 from collections.abc import Iterator
@@ -43,15 +45,15 @@ _BITMAP_BITS_PER_HASH, _LARGEST_BITMAP_BITS = 1 << 10, 1 << 26
 class MatchRules:
     """Which trigrams are seeds, and which alignments are copies.
 
-    A trigram is rare if its words would meet by chance less than once in ``2 ** seed_bits`` places, and at most
-    ``max_pieces_per_seed`` pieces have it. Each piece's ``min_seeds`` rarest trigrams are seeds in any case.
+    A trigram is rare if its words would meet by chance less than once in ``2 ** seed_bits`` places, however many
+    pieces have it. Each piece's ``min_seeds`` rarest trigrams are seeds in any case. So whether a copy of an item is
+    found does not depend on the other items.
 
     A copy reaches ``min_similarity`` of the piece's own score. It must be worth ``min_words`` equal words, or all
     of a shorter piece, and need never be worth more than ``enough_words``, so that excerpts are found too.
     """
 
     seed_bits: float = 24.0
-    max_pieces_per_seed: int = 16
     min_seeds: int = 4
     min_similarity: float = 0.55
     min_words: int = 8
@@ -112,7 +114,10 @@ def _best_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> D
     passages = _passages(texts, _bitmap_of(seeds, "seed"))
 
     passage = ["row_key", "block"]
-    hits = lookup_join(passages.select(*passage, F.explode("seeds").alias("seed")), seeds, ["seed"])
+    families, members = _families(seeds)
+    met = lookup_join(passages.select(*passage, F.explode("seeds").alias("seed")), families, ["seed"])
+    met = met.select(*passage, "family").repartition(shuffle_width(docs.sparkSession), *passage, "family").distinct()
+    hits = lookup_join(met, members, ["family"])
     pairs = hits.select(*passage, "piece").distinct().join(passages.drop("seeds").distinct(), passage)
     pairs = lookup_join(pairs, pieces.withColumnRenamed("words", "piece_words"), ["piece"], sample_from=hits)
     aligned = pairs.repartition(shuffle_width(docs.sparkSession), *passage, "piece").mapInArrow(
@@ -160,13 +165,18 @@ def _rare_seeds(pieces: DataFrame, texts: DataFrame, rules: MatchRules) -> DataF
     bits = F.sum(F.log2(total / (F.coalesce("count", F.lit(0)) + 1)).cast("decimal(9, 3)")).alias("bits")
     scored = materialize(lookup_join(words, counts, ["word"], "left").groupBy("piece", "seed").agg(bits), "rarity")
 
-    sharing = scored.groupBy("seed").agg(F.greatest(F.count("*") - rules.max_pieces_per_seed, F.lit(0)).alias("excess"))
-    rank = F.row_number().over(Window.partitionBy("piece").orderBy("excess", F.desc("bits"), "seed"))
-    is_rare = (F.col("bits") >= rules.seed_bits) & (F.col("excess") == 0)
-    chosen = lookup_join(scored, sharing, ["seed"]).withColumn("chosen", is_rare | (rank <= rules.min_seeds))
+    rank = F.row_number().over(Window.partitionBy("piece").orderBy(F.desc("bits"), "seed"))
+    chosen = scored.withColumn("chosen", (F.col("bits") >= rules.seed_bits) | (rank <= rules.min_seeds))
     return materialize(chosen.where("chosen").select("seed", "piece"), "seeds")
 
 
+def _families(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``family`` of each ``seed``, which is a hash of the set of its pieces, and each ``piece`` of each family."""
+    families = materialize(seeds.groupBy("seed").agg(F.bit_xor("piece").alias("family")), "seed-families")
+    one_seed_each = families.groupBy("family").agg(F.min("seed").alias("seed"))
+    return families, materialize(lookup_join(seeds, one_seed_each, ["seed"]).drop("seed"), "family-members")
+
+
 def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
     """How often each wanted ``word`` occurs in all texts. The other words are counted together, as word zero."""
 

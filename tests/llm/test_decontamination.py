@@ -56,6 +56,23 @@ def test_an_item_in_a_third_of_all_documents_is_still_found(spark, draw, cluster
     assert_rows(drop_contaminated(docs, frame(spark, items, BENCHMARK)), rows_of(docs.where("doc_id % 3 > 0")))
 
 
+def test_copies_are_found_however_many_items_share_their_text(spark, draw, cluster_like):
+    stems = {size: [prose(draw, 12) for _ in range(3)] for size in (16, 17, 300)}
+
+    def variant(size: int, number: int) -> str:
+        return f" {number} ".join(stems[size])
+
+    items = [(1_000 * size + number, variant(size, number)) for size in stems for number in range(size)]
+    unlisted = [(size, f"{prose(draw, 50)} {variant(size, 999)}") for size in stems]
+    last = [(-size, variant(size, size - 1)) for size in stems]
+    too_short = (0, " ".join(stems[300][0].split()[:7]))
+    leaks = find_leaks(documents(spark, [*unlisted, *last, too_short]), frame(spark, items, BENCHMARK))
+    assert_rows(
+        leaks.where("contaminated").select("doc_id", "item_id", "score"),
+        [*((size, 1_000 * size, 70) for size in stems), *((-size, 1_001 * size - 1, 76) for size in stems)],
+    )
+
+
 def test_an_empty_benchmark_or_corpus_has_no_leaks(spark):
     rows = [(1, "some words to look for")]
     assert_rows(find_leaks(documents(spark, rows), frame(spark, [], BENCHMARK)), [(1, False, *[None] * 5)])
