@@ -5,8 +5,10 @@
    recognised when it was trimmed, wrapped anew or answered point by point.
 3. Each quoted sentence is joined to the latest earlier message that says it as its own. That is one partner per
    sentence, however many messages say "Thanks".
-4. The message that supplies most of the shallowest quote is the parent. Pointer jumping then finds each message's
-   first ancestor and depth in a logarithmic number of joins.
+4. A partner that holds the whole quote is its original. Otherwise all earlier messages that could hold as much as
+   the best partner are found by the quote's rarer sentences, and scored against the whole quote.
+5. The message that supplies most of the shallowest quote is the parent, the latest among equals. Pointer jumping
+   then finds each message's first ancestor and depth in a logarithmic number of joins.
 """
 
 import math
@@ -23,6 +25,7 @@ from fieldtally.sources.scratch import materialize
 MIN_QUOTED_SHARE = 0.3
 TURNS_PER_PART = 64
 
+_QUOTE = ["number", "level"]
 _MARKERS = r"^[ \t]*>[> \t]*"
 _ATTRIBUTION = r"(?md)^(?:>[> \t]*+)?.{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*\n(?=\s*+>)"
 _SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])|\n\s*\n"
@@ -118,6 +121,74 @@ def _sentences(parsed: DataFrame) -> DataFrame:
 def _parents(sentences: DataFrame, messages_per_period: int, min_quoted_share: float) -> DataFrame:
     """The ``parent`` of each message ``number`` that has one.
 
+    Of the latest originals of a quote's sentences, only the earliest can hold them all. If it does, no message
+    holds more and no later one as much. Only the other quotes need a search.
+    """
+    own = sentences.where("level = 0").select(F.col("number").alias("parent"), "digest")
+    quote = Window.partitionBy(*_QUOTE)
+    quoted = _with_latest_original(sentences, messages_per_period).withColumn("total", F.sum("chars").over(quote))
+    quoted = quoted.where(F.isnotnull("latest")).withColumns(
+        {"known": F.sum("chars").over(quote), "parent": F.min("latest").over(quote)}
+    )
+    quoted = materialize(quoted.where(F.col("known") / F.col("total") >= min_quoted_share), "quoted")
+
+    backed = _held(quoted, own, "parent").where("held = known").select(*_QUOTE, "held", "parent")
+    backed = materialize(backed, "whole-quotes")
+    unsettled = materialize(quoted.drop("parent").join(backed, _QUOTE, "left_anti"), "unsettled-quotes")
+    if not unsettled.isEmpty():
+        backed = stack([backed, _searched_originals(unsettled, own, messages_per_period, min_quoted_share)])
+    return backed.groupBy("number").agg(F.max(F.struct(-F.col("level"), "held", "parent")).parent.alias("parent"))
+
+
+def _searched_originals(
+    quoted: DataFrame, own: DataFrame, messages_per_period: int, min_quoted_share: float
+) -> DataFrame:
+    """Messages that supply enough of each quote, the best among them: each ``parent`` and the characters ``held``.
+
+    The best holds at least as much as any sentence's latest original. A quote's commonest sentences are not looked
+    up while together they fall short of that, since the best must then hold one of the rarer ones too.
+    """
+    partners = quoted.select(*_QUOTE, F.col("latest").alias("parent")).distinct()
+    least = _held(partners.join(quoted, _QUOTE), own, "parent").groupBy(*_QUOTE).agg(F.max("held").alias("least"))
+    speakers, wordings = _wordings(lookup_join(own, quoted.select("digest").distinct(), ["digest"], "left_semi"))
+
+    counted = lookup_join(quoted, wordings.groupBy("digest").count(), ["digest"]).join(least, _QUOTE)
+    commonest_first = Window.partitionBy(*_QUOTE).orderBy(F.desc("count"), "digest")
+    is_enough = (F.col("held") >= F.col("least")) & (F.col("held") / F.col("total") >= min_quoted_share)
+    telling = counted.withColumn("held", F.sum("chars").over(commonest_first)).where(is_enough)
+    telling = materialize(telling.select(*_QUOTE, "least", "digest"), "telling-sentences")
+    candidates = lookup_join(telling, wordings, ["digest"]).where("first_said < number")
+    candidates = materialize(candidates.select(*_QUOTE, "least", "wording").distinct(), "candidates")
+
+    scored = _held(candidates.join(quoted, _QUOTE), wordings.drop("first_said"), "wording").where(is_enough)
+    asked = scored.selectExpr(*_QUOTE, "wording AS digest", "held")
+    said = speakers.selectExpr("parent AS number", "0 AS level", "wording AS digest", "0L AS held")
+    found = _with_latest_original(materialize(stack([asked, said]), "scored-wordings"), messages_per_period)
+    return found.select(*_QUOTE, "held", F.col("latest").alias("parent"))
+
+
+def _wordings(own: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``wording`` of each ``parent``, and each ``digest`` of each wording with the message that ``first_said`` it.
+
+    A wording stands for all messages with the same set of the given sentences, so that they are scored only once.
+    """
+    speakers = own.groupBy("parent").agg(F.sort_array(F.collect_list("digest")).alias("digests"))
+    speakers = materialize(speakers.withColumn("wording", F.xxhash64("digests")), "speakers")
+    distinct = speakers.groupBy("wording", "digests").agg(F.min("parent").alias("first_said"))
+    wordings = distinct.select("wording", "first_said", F.explode("digests").alias("digest"))
+    return speakers.drop("digests"), materialize(wordings, "wordings")
+
+
+def _held(quoted: DataFrame, said: DataFrame, holder: str) -> DataFrame:
+    """One row per quote and ``holder``, with the characters ``held``: those of the quoted sentences that it says."""
+    sentences = quoted.drop("latest")
+    shared = lookup_join(sentences, said, [holder, "digest"], "left_semi")
+    return shared.groupBy(*sentences.drop("digest", "chars").columns).agg(F.sum("chars").alias("held"))
+
+
+def _with_latest_original(sentences: DataFrame, messages_per_period: int) -> DataFrame:
+    """The quoted rows, each with the ``latest`` earlier message that has its ``digest`` at level zero, or null.
+
     Time is cut into periods, and a sentence's latest original is sought within its period and else carried over
     from earlier ones. With periods of the root of the number of messages, no window is longer than about that.
     """
@@ -131,16 +202,12 @@ def _parents(sentences: DataFrame, messages_per_period: int, min_quoted_share: f
         .dropna()
     )
     earlier = Window.partitionBy("digest", "period").orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
-    votes = (
+    return (
         timed.join(carried, ["digest", "period"], "left")
-        .withColumn("parent", F.coalesce(F.max(as_original).over(earlier), "carried"))
+        .withColumn("latest", F.coalesce(F.max(as_original).over(earlier), "carried"))
         .where("level > 0")
-        .groupBy("number", "level", "parent")
-        .agg(F.sum("chars").alias("chars"))
-        .withColumn("share", F.col("chars") / F.sum("chars").over(Window.partitionBy("number", "level")))
+        .drop("period", "carried")
     )
-    backed = votes.where(F.isnotnull("parent") & (F.col("share") >= min_quoted_share))
-    return backed.groupBy("number").agg(F.max(F.struct(-F.col("level"), "chars", "parent")).parent.alias("parent"))
 
 
 def _with_roots(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from fieldtally.llm.quotations import build_chats, link_replies
+from fieldtally.llm.quotations import MIN_QUOTED_SHARE, build_chats, link_replies
 from tests.llm.corpus import assert_rows, prose
 from tests.support import frame, physical_plan
 
@@ -66,6 +66,34 @@ def test_a_long_chain_a_hub_and_a_common_opening_come_back_in_order(spark, draw,
     assert_rows(build_chats(messages(spark, draw.sample(rows, len(rows))), turns_per_part=50), expected)
 
 
+def test_interleaved_conversations_with_one_long_footer_stay_apart(spark):
+    footer = "This message is meant only for the people whom it names, so delete it if it has reached you by mistake."
+    steps = [f"This is step {number}." for number in range(5)]
+    texts = [f"When does the shop open? {footer}", f"Who has my ladder? {footer}", " ".join(["Do so.", *steps]), *steps]
+    texts += [f"At nine.\n{quoting(texts[0])}", f"I do.\n{quoting(texts[1])}", f"Done.\n{quoting(' '.join(steps))}"]
+    links = link_replies(messages(spark, [(n, n, "user", text) for n, text in enumerate(texts)]))
+    assert_rows(links.where("depth > 0").select("message_id", "parent_id"), [(8, 0), (9, 1), (10, 2)])
+
+
+def test_parents_match_a_comparison_of_every_quote_with_every_earlier_message(spark, draw, cluster_like):
+    pool = [f"s{number}{'x' * draw.choice([0, 0, 9, 30])}" for number in range(40)]
+    weights = [1 / rank for rank in range(1, 41)]
+    levels = [[set(draw.choices(pool, weights, k=draw.randint(0, 7))) for _ in range(3)] for _ in range(200)]
+
+    def text(n: int) -> str:
+        return "\n".join(f"{'>' * level}{sentence}." for level in range(3) for sentence in sorted(levels[n][level]))
+
+    def parent(n: int) -> int | None:
+        for quote in filter(None, levels[n][1:]):
+            held, best = max(((len("".join(quote & levels[m][0])), m) for m in range(n)), default=(0, None))
+            if held / len("".join(quote)) >= MIN_QUOTED_SHARE:
+                return best
+        return None
+
+    links = link_replies(messages(spark, [(n, n, "user", text(n)) for n in range(200)]))
+    assert_rows(links.select("message_id", "parent_id"), [(n, parent(n)) for n in range(200)])
+
+
 def test_no_messages_give_no_rows_and_no_step_runs_python(spark, written_plans):
     chats = build_chats(messages(spark, []))
     assert chats.count() == 0
