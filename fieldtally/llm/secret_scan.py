@@ -35,8 +35,11 @@ PLACEHOLDER = "[SECRET]"
 # Code 0 stands for every character outside the alphabet, and so for the start of a string.
 _SYMBOLS = len(ALPHABET) + 1
 _CODE_OF_BYTE = np.array([ALPHABET.find(chr(byte)) + 1 for byte in range(256)], np.uint8)
+_FIRST_SEPARATOR = _CODE_OF_BYTE[ord("+")]
 # A context's counts are blended with the next shorter context's probabilities, as if those were this many samples.
 _SMOOTHING = 32.0
+# Characters are plainly random or plainly ordinary when one model leads by this many bits over them.
+_PLAIN_BITS = 10.0
 _PLACES = dict.fromkeys(["start", "end", "secret_start"], pa.int64())
 _SCORED_SPANS = pa.list_(pa.struct({"kind": pa.string(), **_PLACES, "bits_per_char": pa.float64()}))
 
@@ -55,6 +58,8 @@ class RandomnessModel:
     """``log_ratios`` says by how many bits a character, after two others, is likelier in a random string.
 
     A run of at least ``min_length`` characters of the alphabet is a secret if they average ``min_bits_per_char``.
+    In a run that falls short, every stretch of at least that length is held to the same average, so that a path or
+    an identifier cannot hide a key. Overlapping stretches are one secret, without the ordinary words at its ends.
     """
 
     log_ratios: np.ndarray
@@ -68,7 +73,7 @@ class RandomnessModel:
         return bits / np.maximum(np.bincount(rows, minlength=len(strings)), 1)
 
     def random_runs(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
-        """The row of each run that reads as random, and its start and end in code points."""
+        """The row of each run or stretch of one that reads as random, and its start and end in code points."""
         data, offsets = arrays.flat_bytes(_spaced(texts))
         codes = _CODE_OF_BYTE.take(data)
         starts, ends = arrays.true_runs(codes > 0)
@@ -76,7 +81,9 @@ class RandomnessModel:
         starts, lengths = starts[long_enough], (ends - starts)[long_enough]
         bits = np.add.reduceat(self.log_ratios[_trigrams(codes, starts, lengths)], arrays.offsets_of(lengths)[:-1])
         is_random = bits >= self.min_bits_per_char * lengths
-        starts, lengths = starts[is_random], lengths[is_random]
+        whole = np.column_stack([starts, lengths])[is_random]
+        found = np.vstack([whole, *self._random_stretches(codes, starts[~is_random], lengths[~is_random])])
+        starts, lengths = found[found[:, 0].argsort()].T
 
         rows = np.searchsorted(offsets, starts, "right") - 1
         trailing_bytes = np.flatnonzero(data & 0xC0 == 0x80)
@@ -84,6 +91,35 @@ class RandomnessModel:
         starts = starts - offsets[rows] - skipped
         return zip(rows.tolist(), starts.tolist(), (starts + lengths).tolist())
 
+    def _random_stretches(
+        self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """The start and length of each secret inside the runs."""
+        places, bits = arrays.ranges(starts, lengths), self.log_ratios[_trigrams(codes, starts, lengths)]
+        ends = _furthest_ends(bits - self.min_bits_per_char, arrays.offsets_of(lengths))
+        firsts = np.flatnonzero(ends - np.arange(len(ends)) >= self.min_length)
+        reached = np.maximum.accumulate(ends[firsts])
+        groups = arrays.equal_runs(np.cumsum(firsts >= np.append(0, reached)[:-1]))
+        for first, end in zip(firsts[groups[:-1]], reached[groups[1:] - 1]):
+            stretch, is_separator = bits[first:end], codes[places[first:end]] >= _FIRST_SEPARATOR
+            before = self._ordinary_lead(stretch, is_separator)
+            length = end - first - before - self._ordinary_lead(stretch[::-1], is_separator[::-1])
+            if length >= self.min_length:
+                yield places[first] + before, length
+
+    def _ordinary_lead(self, bits: np.ndarray, is_separator: np.ndarray) -> int:
+        """The length of the leading words that are plainly ordinary. Keys have separators too, so doubts stay in."""
+        lead = word_start = 0
+        for separator in np.flatnonzero(is_separator):
+            sums = np.append(0, np.cumsum(bits[lead:separator]))
+            rises = sums - np.minimum.accumulate(sums)
+            if rises.max() >= _PLAIN_BITS:
+                break
+            if rises[-1] == 0 and bits[word_start:separator].sum() <= -_PLAIN_BITS:
+                lead = separator + 1
+            word_start = separator + 1
+        return lead
+
 
 def labelled_samples(docs: DataFrame, max_documents: int = 1_000) -> DataFrame:
     """Training rows of ``sample`` and ``is_random``, for users without their own, from a sample of the documents.
@@ -230,6 +266,16 @@ def _trigrams(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tup
     return tuple(np.where(into_run >= back, codes[places - back], 0) for back in (2, 1, 0))
 
 
+def _furthest_ends(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """From each place, where the longest stretch of its row with a sum of zero or more ends. If none, not beyond it.
+
+    Complex numbers are ordered by their real part first, which keeps the rows apart.
+    """
+    rows, sums = arrays.row_numbers(offsets), np.cumsum(values)
+    highest = np.maximum.accumulate((1j * sums - rows)[::-1])
+    return len(values) - np.searchsorted(highest, 1j * (sums - values) - rows)
+
+
 def _transitions(counts: np.ndarray) -> np.ndarray:
     """The probability of each character after each two, smoothed towards shorter contexts."""
     probabilities = 1 / len(ALPHABET)

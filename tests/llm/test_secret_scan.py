@@ -84,6 +84,35 @@ def test_redaction_changes_only_the_secrets(spark, model):
     assert_rows(result.drop("n_chars"), rows_of(documents(spark, redacted + clean).drop("n_chars")))
 
 
+@pytest.mark.parametrize("separator", ["/", "_", "-", "+", ""])
+def test_keys_are_found_among_the_words_of_a_long_run(model, draw, separator):
+    def words() -> str:
+        return separator.join(word.strip(".,") for word in prose(draw, 40).split())
+
+    texts = [separator.join([words(), KEY, words(), KEY[::-1]]) for _ in range(20)]
+    found = list(model.random_runs(pa.array(texts)))
+    for key in (KEY, KEY[::-1]):
+        assert [row for row, start, end in found if key in texts[row][start:end]] == list(range(20))
+    # Only random samples have a plus sign, so words joined by it may share one span with both keys.
+    assert len(found) == 40 or separator == "+"
+
+
+def test_keys_with_separators_of_their_own_are_found_whole_in_a_path(model, draw):
+    path = "/the/rester/of/anthing" * 8 + "/"
+    keys = ["".join(draw.choices(secret_scan.ALPHABET, k=32)) for _ in range(200)]
+    texts = [path + key + path for key in keys]
+    whole = [row for row, start, end in model.random_runs(pa.array(texts)) if keys[row] in texts[row][start:end]]
+    assert whole == list(range(200))
+
+
+def test_a_key_at_the_end_of_a_long_path_is_reported_and_redacted(spark, model):
+    path = "é https://example.org/" + "the/rester/of/anthing/" * 8
+    docs = documents(spark, [(1, path + KEY)])
+    spans = secret_scan.find_secrets(docs, model).first().spans
+    assert [span[:3] for span in spans] == [("random", len(path), len(path + KEY))]
+    assert secret_scan.redact_secrets(docs, model).first().text == path + "[SECRET]"
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     model = secret_scan.train_randomness_model(secret_scan.labelled_samples(docs))
