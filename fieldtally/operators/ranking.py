Rank rows inside their band of amounts

Symptom: sliced_surgeon_ranks wrote 183 MB of shuffle and read 202 MB for 18 MB of input.
Evidence: rank_by_amount wrote 111 MB of that. It built a standing for each of 563,090 distinct amounts, shuffled those three times and joined them back to 897,641 rows.
Fix: Shuffle each row once to its narrow band and rank it there. A band with over a quarter of a task's rows still goes through counts per amount and the salted lookup, so heavy ties stay spread out. Only those bands, fewer than four per shuffle partition, are broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 531 -> 472 s, shuffle 1.96 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 505 -> 188 MB; at 6 GB of input CPU 1556 -> 1410 s, shuffle 9.12 -> 4.83 GB, spill 0.01 -> 0.00 GB, read 2.42 -> 1.18 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 923 -> 470 MB; with hot keys, at 1 GB of input CPU 465 -> 487 s, shuffle 1.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 472 -> 188 MB.

@@ -1,7 +1,7 @@
 """Exact ranks and medians of dollar amounts in groups of any size.
 
-A ``rank`` window sorts a whole group in one task. These operators count the rows at each distinct
-amount first, so ties cost nothing, and then add up the counts in many small pieces.
+A ``rank`` window sorts a whole group in one task. These operators cut a group into narrow bands of amounts
+and add up their sizes. Where many rows are tied, they count the rows at each distinct amount, so ties cost nothing.
 """
 
 from collections.abc import Sequence
@@ -9,14 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.functions.logic import ColumnOrName
 from fieldtally.functions.money import total
+from fieldtally.operators.frames import stack
 from fieldtally.operators.joins import lookup_join
+from fieldtally.session import shuffle_width
 from fieldtally.sources.literals import literal_table
 from fieldtally.sources.scratch import materialize
 from fieldtally.tables import LONG, TOTAL, schema_of
 
 # Amounts fall into bands on a logarithmic scale. A band is 0.4% wide, so some 9,000 reach a trillion dollars.
 BANDS_PER_LOG_UNIT = 256
+# A band is crowded beyond this share of the rows that an even split gives one task.
+CROWDED_TASK_SHARE = 0.25
 
 
 def amount_levels(rows: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:
@@ -24,24 +29,16 @@ def amount_levels(rows: DataFrame, amount: str, by: Sequence[str] = ()) -> DataF
 
     ``overall_amount`` is the sum over all the group's rows.
     """
-    band = F.floor(F.signum(amount) * F.log1p(F.abs(amount) * 100) * BANDS_PER_LOG_UNIT)
     levels = (
         rows.groupBy(*by, amount)
         .agg(F.count("*").alias("tied"))
-        .withColumn("_band", F.struct(*by, band.alias("_number")))
+        .withColumn("_band", F.struct(*by, _band_number(amount).alias("_number")))
     )
 
-    group = Window.partitionBy(*(F.col("_band")[name] for name in by))
-    down_to_band = group.orderBy(F.desc("_band._number")).rowsBetween(Window.unboundedPreceding, 0)
     bands = (
         levels.groupBy("_band")
         .agg(F.sum("tied").alias("size"), total(F.col(amount) * F.col("tied")).alias("band_amount"))
-        .select(
-            "_band",
-            (F.sum("size").over(down_to_band) - F.col("size")).alias("above_band"),
-            F.sum("size").over(group).alias("group_size"),
-            F.sum("band_amount").over(group).alias("overall_amount"),
-        )
+        .select("_band", *_band_standing([F.col("_band")[name] for name in by], "_band._number"))
     )
 
     down_to_level = Window.partitionBy("_band").orderBy(F.desc(amount)).rowsBetween(Window.unboundedPreceding, 0)
@@ -65,10 +62,31 @@ def rank_by_amount(rows: DataFrame, amount: str, by: Sequence[str] = ()) -> Data
 
     Adds ``rank`` (ties share one and leave a gap), ``below`` (the rows with a smaller amount),
     ``others`` (all other rows of the group) and ``overall_amount`` (the group's sum).
+
+    Each row is shuffled once. The rows of a band meet in one task and are ranked there. Those of a crowded
+    band, such as that of a standard fee, stay spread out and look up the standing of their amount.
     """
-    stored = materialize(rows, "ranked")
-    standings = amount_levels(stored, amount, by).select(*by, amount, *_standing())
-    return lookup_join(stored, materialize(standings, "standings"), [*by, amount])
+    number, band = _band_number(amount), ["_band_number", *by]
+    banded = materialize(rows, "ranked").withColumn("_band_number", number)
+    sizes = banded.groupBy(*band).agg(F.count("*").alias("size"), total(amount).alias("band_amount"))
+    bands = materialize(sizes.select(*band, "size", *_band_standing(by, "_band_number")), "bands")
+
+    # However many rows there are, fewer than 1 / CROWDED_TASK_SHARE bands per task can be crowded.
+    rows_per_task = (bands.agg(F.sum("size")).first()[0] or 0) / shuffle_width(rows.sparkSession)
+    crowded = F.broadcast(bands.where(F.col("size") > rows_per_task * CROWDED_TASK_SHARE))
+    sparse_rows, crowded_rows = (banded.join(crowded, band, how) for how in ("left_anti", "left_semi"))
+
+    # Working the number out again is cheaper than carrying it through the shuffle.
+    gathered = sparse_rows.repartition(number, *by).withColumn("_band_number", number)
+    downwards = Window.partitionBy(*band).orderBy(F.desc(amount))
+    above = F.rank().over(downwards) - 1
+    placed = gathered.withColumns({"above": above, "tied": F.count("*").over(downwards) - above})
+    # The rows are in band order already, so a broadcast of all bands would save nothing.
+    ranked = _across_bands(placed, bands.hint("merge"), band).select(*rows.columns, *_standing())
+
+    levels = _across_bands(amount_levels(crowded_rows, amount, band).drop("overall_amount"), crowded, band)
+    standings = materialize(levels.select(*by, amount, *_standing()), "standings")
+    return stack([lookup_join(crowded_rows.select(*rows.columns), standings, [*by, amount]), ranked])
 
 
 def top_by_amount(rows: DataFrame, amount: str, top: int) -> DataFrame:
@@ -122,6 +140,30 @@ def lower_median(rows: DataFrame, amount: str, by: Sequence[str], name: str) ->
     return amount_levels(rows, amount, by).where(holds_middle).select(*by, F.col(amount).alias(name))
 
 
+def _band_number(amount: str) -> Column:
+    return F.floor(F.signum(amount) * F.log1p(F.abs(amount) * 100) * BANDS_PER_LOG_UNIT)
+
+
+def _band_standing(by: Sequence[ColumnOrName], number: str) -> list[Column]:
+    """Where a band stands in its group, from the ``size`` and ``band_amount`` of each."""
+    group = Window.partitionBy(*by)
+    down_to_band = group.orderBy(F.desc(number)).rowsBetween(Window.unboundedPreceding, 0)
+    return [
+        (F.sum("size").over(down_to_band) - F.col("size")).alias("above_band"),
+        F.sum("size").over(group).alias("group_size"),
+        F.sum("band_amount").over(group).alias("overall_amount"),
+    ]
+
+
+def _across_bands(placed: DataFrame, bands: DataFrame, on: list[str]) -> DataFrame:
+    """From the rows ``above`` and ``tied`` within a band to those ``above`` and ``below`` in the whole group."""
+    return (
+        placed.join(bands.drop("size"), on)
+        .withColumn("above", F.col("above_band") + F.col("above"))
+        .withColumn("below", F.col("group_size") - F.col("above") - F.col("tied"))
+    )
+
+
 def _standing() -> list[Column]:
     above, tied, below = F.col("above"), F.col("tied"), F.col("below")
     return [(above + 1).alias("rank"), below, (above + tied + below - 1).alias("others"), F.col("overall_amount")]

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise, product
 from string import ascii_uppercase
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldtally.operators import fuzzy
@@ -100,6 +101,31 @@ def test_ranks_count_the_larger_amounts_of_the_group(spark, amounts):
         assert row.overall_amount == sum(peers)
 
 
+def test_ranking_stores_a_standing_per_band_and_not_per_amount(spark):
+    totals = spark.range(20_000).select((100 + F.col("id") / 100).cast("decimal(24,2)").alias("usd"))
+    stored = rank_by_amount(totals, "usd").inputFiles()
+    assert spark.read.parquet(*stored).count() < 21_000
+
+
+def test_the_rows_of_a_crowded_band_are_ranked_in_many_tasks(spark):
+    cents = F.when(F.col("id") % 3 == 0, 10_000).otherwise(F.col("id") - F.col("id") % 2)
+    totals = spark.range(0, 24_000, numPartitions=8).withColumn("usd", (cents / 100).cast("decimal(24,2)"))
+    ranked = rank_by_amount(totals, "usd")
+    in_one_task = F.rank().over(Window.orderBy(F.desc("usd"))).cast("long").alias("rank")
+    assert_same(ranked.select("id", "rank"), totals.select("id", in_one_task))
+    assert len({task for usd, task in rows_of(ranked.select("usd", F.spark_partition_id())) if usd == 100}) >= 4
+
+
+@pytest.mark.parametrize("fillers", [0, 400], ids=["crowded", "sparse"])
+def test_rows_with_a_null_get_no_rank_but_a_null_amount_counts_as_smaller(spark, fillers):
+    odd = [("a", Decimal(9)), ("a", Decimal(9)), ("a", Decimal(-1)), ("a", None), (None, Decimal(5)), ("b", None)]
+    rows = frame(spark, odd + [("rest", Decimal(usd)) for usd in range(fillers)], "team string, usd decimal(24,2)")
+    ranked = rank_by_amount(rows, "usd", ["team"]).select("team", "usd", "rank", "below", "others", "overall_amount")
+    assert sorted(row for row in rows_of(ranked) if row[0] != "rest") == [
+        ("a", -1, 3, 1, 3, 17), ("a", 9, 1, 2, 3, 17), ("a", 9, 1, 2, 3, 17)
+    ]
+
+
 def test_the_median_is_the_lower_middle_value(spark, amounts):
     amounts += [(None, Decimal(value)) for value in (1, 2, 3, 4)]
     groups = defaultdict(list)
