Sum each surgeon's selections without another shuffle

Symptom: sliced_surgeon_ranks still wrote and read 129 MB of shuffle for 18 MB of input.
Evidence: The rows were already partitioned by surgeon for the name join. Grouping both visuals at once threw that away and shuffled 900,932 partial sums (37 MB) to get 897,641 totals.
Fix: Group each visual by itself from one shared shuffle by surgeon, so surgeon totals finish in place and only the few payment-type sums move again. Payments are still summed before that shuffle, so a much-paid surgeon is only a few rows. The step takes twice the session's partitions to keep tasks small.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 531 -> 472 s, shuffle 1.96 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 505 -> 188 MB; at 6 GB of input CPU 1556 -> 1410 s, shuffle 9.12 -> 4.83 GB, spill 0.01 -> 0.00 GB, read 2.42 -> 1.18 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 923 -> 470 MB; with hot keys, at 1 GB of input CPU 465 -> 487 s, shuffle 1.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 472 -> 188 MB.

@@ -15,6 +15,7 @@ from fieldtally.operators.ranking import rank_by_amount
 from fieldtally.reports.territories import quota_attainment
 from fieldtally.reports.trends import company_months
 from fieldtally.rules import DEFAULT_QUOTA_PLAN, REPORT_YEAR, REPORT_YEARS, QuotaPlan, YearRange
+from fieldtally.session import shuffle_width
 from fieldtally.warehouse.star import in_years, with_company, with_market
 
 
@@ -75,7 +76,13 @@ def surgeon_page(
     With ``companies``, only their payments count.
     """
     selected = in_years(facts if companies is None else with_company(facts, companies), year)
-    return _ranked_visuals(selected.groupBy("surgeon_key", "payment_type").agg(total().alias("usd")), surgeons)
+    cells = selected.groupBy("surgeon_key", "payment_type").agg(total().alias("usd"))
+    items = (
+        _once_per_visual(cells, surgeons)
+        .groupBy("visual", F.when(F.col("visual") == "surgeon", F.col("surgeon_key")).alias("surgeon_key"), "label")
+        .agg(total("usd").alias("total_usd"))
+    )
+    return _ranked_visuals(items)
 
 
 def sliced_surgeon_pages(facts: DataFrame, surgeons: DataFrame, companies: DataFrame) -> DataFrame:
@@ -86,13 +93,19 @@ def sliced_surgeon_pages(facts: DataFrame, surgeons: DataFrame, companies: DataF
     cells = (
         facts.groupBy("surgeon_key", "payment_type", "company_key", "payment_year")
         .agg(total().alias("usd"))
+        # A surgeon now has few rows, so one shuffle can serve both the names and the sums of every selection.
+        # A task then holds its partial and its final sums at once, so it gets half as many surgeons.
+        .repartition(2 * shuffle_width(facts.sparkSession), "surgeon_key")
         .join(broadcast_if_small(companies), "company_key", "left")
     )
     slicers = ["company_name", "payment_year"]
     set_or_free = ((F.col(name), F.when(F.lit(False), F.col(name)).alias(name)) for name in slicers)
     selections = F.array_distinct(F.array(*(F.struct(*chosen) for chosen in product(*set_or_free))))
-    ranked = _ranked_visuals(cells, surgeons, selection=F.explode(selections))
-    return ranked.select("selection.*", "*").drop("selection")
+    selected = _once_per_visual(cells, surgeons).withColumn("selection", F.explode(selections))
+    by_surgeon = selected.where(F.col("visual") == "surgeon").groupBy("selection", "visual", "surgeon_key", "label")
+    by_type = selected.where(F.col("visual") == "payment_type").groupBy("selection", "visual", "label")
+    items = stack(groups.agg(total("usd").alias("total_usd")) for groups in (by_surgeon, by_type))
+    return _ranked_visuals(items, "selection").select("selection.*", "*").drop("selection")
 
 
 def trend_page(
@@ -136,16 +149,16 @@ def slicer_cube(facts: DataFrame, companies: DataFrame, geography: DataFrame) ->
     return totals_with_distinct(payments, slicers, sums, "surgeon_key", "unique_surgeons", groupings=choices)
 
 
-def _ranked_visuals(cells: DataFrame, surgeons: DataFrame, **within: Column) -> DataFrame:
-    """Rank the ``usd`` of cells of surgeon and payment type by either, within each value of the further columns."""
-    items = (
-        cells.join(surgeons.select("surgeon_key", F.col("surgeon_name").alias("surgeon")), "surgeon_key")
-        .withColumns(within)
-        .unpivot([*within, "surgeon_key", "usd"], ["surgeon", "payment_type"], "visual", "label")
-        .withColumn("surgeon_key", F.when(F.col("visual") == "surgeon", F.col("surgeon_key")))
-        .groupBy(*within, "visual", "surgeon_key", "label")
-        .agg(total("usd").alias("total_usd"))
-    )
+def _once_per_visual(cells: DataFrame, surgeons: DataFrame) -> DataFrame:
+    """The cells of known surgeons, each once per ``visual`` and with its ``label`` there."""
+    # Unlike unpivot, stack lets the planner see that the rows are still partitioned by surgeon.
+    labels = F.stack(F.lit(2), F.lit("surgeon"), "surgeon_name", F.lit("payment_type"), "payment_type")
+    named = cells.join(surgeons.select("surgeon_key", "surgeon_name"), "surgeon_key")
+    return named.select(*cells.columns, labels.alias("visual", "label"))
+
+
+def _ranked_visuals(items: DataFrame, *within: str) -> DataFrame:
+    """Rank the ``total_usd`` of each visual's items, within each value of the further columns."""
     share = measures.percent("total_usd", "overall_amount")
     ranked = rank_by_amount(items, "total_usd", [*within, "visual"])
     return ranked.select(*items.columns, F.col("rank").alias("item_rank"), share.alias("share_pct"))

@@ -56,6 +56,14 @@ def test_target_accounts_are_cut_off_before_they_are_ranked(spark, sample_dir, w
     assert re.search(r"WindowGroupLimit .*, 25, Partial", written_plans[-1])
 
 
+def test_the_selections_of_a_surgeon_are_summed_without_a_shuffle(spark, sample_dir, written_plans):
+    # Without adaptive planning, a plan shows which shuffles it reuses before it has run.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        reports.sliced_surgeon_ranks(spark, sample_dir)
+    assert not re.search(r"Exchange hashpartitioning\(selection[^)]*surgeon_key", written_plans[0])
+    assert len(re.findall(r"FileScan .*fact_payments", written_plans[0])) == 1
+
+
 def test_a_load_writes_each_table_once_and_samples_nothing(spark, sample_dir, written_plans, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "sample", None)
     load_star_schema(spark, sample_dir)

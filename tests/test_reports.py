@@ -1,13 +1,14 @@
 """Report behaviour that comparing unordered rows under the default options does not show."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from fieldtally.plans import ingest, reports, staging
-from fieldtally.reports import slices, trends
+from fieldtally.reports import dashboards, slices, trends
 from fieldtally.tables import FACT_PAYMENTS
-from tests.support import fact, rows_of, table_frame
+from tests.support import fact, frame, rows_of, table_frame
 
 
 @pytest.mark.parametrize(
@@ -58,3 +59,29 @@ def test_market_share_sees_past_the_company_filter_but_not_the_region_filter(spa
     assert rows_of(
         measured.select("region", "total_usd", "unique_surgeons", "focal_share_pct")
     ) == [("West", 75, 1, 25.0)]
+
+
+def test_sliced_pages_count_repeated_keys_and_keep_null_labels(spark, companies):
+    rows = [
+        fact(1, "10"),
+        fact(1, "10"),
+        fact(2, "30", surgeon_key=2, payment_type=None),
+        fact(3, "5", company_key=None, payment_year=None),
+        fact(4, "70", surgeon_key=None),
+        fact(5, "70", surgeon_key=99),
+        fact(6, surgeon_key=3, payment_usd=None),
+    ]
+    surgeons = frame(spark, [(1, "Ann"), (2, "Bo"), (2, None), (3, "Cy")], "surgeon_key long, surgeon_name string")
+    pages = dashboards.sliced_surgeon_pages(table_frame(spark, FACT_PAYMENTS, rows), surgeons, companies)
+    own_usd = {("Veltrana", 2023): 20, ("Veltrana", None): 20, (None, 2023): 20, (None, None): 25}
+    assert Counter(rows_of(pages.drop("share_pct"))) == Counter(
+        (*selection, *item)
+        for selection, usd in own_usd.items()
+        for item in [
+            ("surgeon", 2, "Bo", 30, 1),
+            ("surgeon", 2, None, 30, 1),
+            ("surgeon", 1, "Ann", usd, 3),
+            ("payment_type", None, None, 60, 1),
+            ("payment_type", None, "Travel", usd, 2),
+        ]
+    )
