Weed out unmatched name forms before they are shuffled

Symptom: find_similar_surgeons wrote 64 MB of shuffle and read 88 MB for 2 MB of input.
Evidence: Each name became a row per character. Those 1,351,600 rows were written twice (44 MB) and read three times to find 2,124 pairs.
Fix: Names one edit apart begin or end alike, so shuffle each name to the blocks of its two ends within its city, shorten it there, and pass only shared forms and their names to the joins. A block too large for one task is dealt out to all tasks and keeps every form. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 280 -> 241 s, shuffle 0.69 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 311 -> 77 MB; at 6 GB of input CPU 661 -> 390 s, shuffle 4.14 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 344 -> 167 MB; with hot keys, at 1 GB of input CPU 280 -> 237 s, shuffle 0.69 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 311 -> 77 MB.

@@ -6,12 +6,13 @@ they meet in an equi-join on their shortened forms. A final ``levenshtein`` test
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.logic import all_of
+from fieldtally.functions.logic import ColumnOrName, all_of
 from fieldtally.operators.frames import stack
 from fieldtally.operators.joins import lookup_join
+from fieldtally.operators.skew import has_crowded_key
 from fieldtally.session import shuffle_width
 from fieldtally.sources.scratch import materialize
 
@@ -19,6 +20,8 @@ from fieldtally.sources.scratch import materialize
 WINDOW = 12
 _STRIDE = WINDOW // 2
 _CHUNK = 3
+# Texts one edit apart begin or end alike. They are gathered by up to this many characters at either end.
+_END = 5
 
 
 def pairs_one_edit_apart(entries: DataFrame, key: str, text: str, within: Sequence[str]) -> DataFrame:
@@ -29,23 +32,18 @@ def pairs_one_edit_apart(entries: DataFrame, key: str, text: str, within: Sequen
     so only true pairs meet and the work follows the size of the result, not that of a group.
     """
     stored = materialize(entries, "entries")
-    form = F.xxhash64(*within, _without(F.col(text), F.col("place")))
-    shortened = (
-        _spread(stored, key)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select(F.col(key).alias("one"), "place", form.alias("form"))
-        # The optimizer does not see how much an explode grows a table, and might broadcast it.
-        .hint("merge")
-    )
+    forms = materialize(_shared_forms(stored, key, text, within), "shared-forms")
+    shortened, whole = forms.where("place > 0"), forms.where("place = 0")
     replaced = shortened.join(shortened.withColumnRenamed("one", "other"), ["form", "place"]).where("one < other")
-    inserted = shortened.join(stored.select(F.col(key).alias("other"), F.xxhash64(*within, text).alias("form")), "form")
+    inserted = shortened.join(whole.select(F.col("one").alias("other"), "form"), "form")
     pairs = (
         replaced.select("one", "other")
         .union(inserted.select(F.least("one", "other"), F.greatest("one", "other")))
         .distinct()
     )
+    partners = materialize(stored.join(forms.select(F.col("one").alias(key)), key, "left_semi"), "partners")
     for end, name in (("one", "a"), ("other", "b")):
-        pairs = pairs.join(stored.select(F.col(key).alias(end), F.struct(*stored.columns).alias(name)), end)
+        pairs = pairs.join(partners.select(F.col(key).alias(end), F.struct(*stored.columns).alias(name)), end)
     a, b = F.col("a"), F.col("b")
     same_group = all_of(a[name].eqNullSafe(b[name]) for name in within)
     return pairs.where(same_group & (F.levenshtein(a[text], b[text]) == 1)).select("a", "b")
@@ -105,7 +103,48 @@ def two_edit_candidates(left: DataFrame, right: DataFrame) -> DataFrame:
     return meeting.where("abs(one_length - other_length) <= 2").select("one", "other")
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
+def _shared_forms(entries: DataFrame, key: str, text: str, within: Sequence[str]) -> DataFrame:
+    """Each hashed ``form`` in which entry ``one`` may meet another: without the character at ``place``, or whole at 0.
+
+    A text has a form per character and nearly all match nothing. So the texts are shuffled to their blocks, and the
+    forms are made and weeded out there. A crowded block is dealt out to all tasks instead, and keeps all its forms.
+    """
+    blocks, place = _end_blocks(entries, key, text, within), F.col("place")
+    is_crowded = has_crowded_key(blocks, "block")
+    route = F.when(is_crowded, F.xxhash64("text")).otherwise(F.col("block"))
+    form = F.xxhash64("block", F.when(place == 0, F.col("text")).otherwise(_without(F.col("text"), place)))
+    alike = Window.partitionBy("form", route)
+    of_two_entries = F.min("one").over(alike) < F.max("one").over(alike)
+    whole_and_shortened = (F.min(place).over(alike) == 0) & (F.max(place).over(alike) > 0)
+    return (
+        _spread(blocks, route)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        # A block of equal beginnings looks for edits after them, and one of equal endings for the rest.
+        .where((place == 0) | ((place > F.col("width")) == F.col("by_beginning")))
+        .withColumn("form", form)
+        .withColumn("is_shared", of_two_entries | whole_and_shortened)
+        .where(F.col("is_shared") | is_crowded)
+        .select("one", "place", "form")
+    )
+
+
+def _end_blocks(entries: DataFrame, key: str, text: str, within: Sequence[str]) -> DataFrame:
+    """Put each text in a ``block`` by its first ``width`` characters and in one by its last; an edit spares one end.
+
+    The ends must not overlap, so those of a short text are narrower. It is also filed under the width of a
+    text that is one character shorter, where that differs.
+    """
+    widths = (F.least(((F.length("text") - less) / 2).cast("int"), F.lit(_END)) for less in (1, 0))
+    end = F.when(F.col("by_beginning"), F.left("text", "width")).otherwise(F.right("text", "width"))
+    return (
+        entries.select(F.col(key).alias("one"), F.col(text).alias("text"), F.struct(*within).alias("group"))
+        .withColumn("width", F.explode(F.sequence(*widths)))
+        .withColumn("by_beginning", F.explode(F.lit([True, False])))
+        .select("one", "text", "width", "by_beginning", F.xxhash64("group", "by_beginning", end).alias("block"))
+    )
+
+
+def _spread(rows: DataFrame, key: ColumnOrName) -> DataFrame:
     """Use every task for a step that multiplies its input, however small that input is."""
     return rows.repartition(shuffle_width(rows.sparkSession), key)
 

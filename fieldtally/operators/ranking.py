@@ -13,6 +13,7 @@ from fieldtally.functions.logic import ColumnOrName
 from fieldtally.functions.money import total
 from fieldtally.operators.frames import stack
 from fieldtally.operators.joins import lookup_join
+from fieldtally.operators.skew import CROWDED_TASK_SHARE
 from fieldtally.session import shuffle_width
 from fieldtally.sources.literals import literal_table
 from fieldtally.sources.scratch import materialize
@@ -20,8 +21,6 @@ from fieldtally.tables import LONG, TOTAL, schema_of
 
 # Amounts fall into bands on a logarithmic scale. A band is 0.4% wide, so some 9,000 reach a trillion dollars.
 BANDS_PER_LOG_UNIT = 256
-# A band is crowded beyond this share of the rows that an even split gives one task.
-CROWDED_TASK_SHARE = 0.25
 
 
 def amount_levels(rows: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:

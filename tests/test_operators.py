@@ -1,10 +1,11 @@
 """The distributed operators against brute force, with limits lowered so that small inputs take the large paths."""
 
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 from itertools import combinations, pairwise, product
-from string import ascii_uppercase
+from string import ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import Window
@@ -17,6 +18,7 @@ from fieldtally.operators.joins import broadcast_if_small, lookup_join
 from fieldtally.operators.ordering import number_rows, with_previous_row
 from fieldtally.operators.pagerank import bipartite_pagerank
 from fieldtally.operators.ranking import lower_median, rank_by_amount, top_by_amount, top_in_groups
+from fieldtally.operators.skew import has_crowded_key
 from fieldtally.session import settings
 from tests import brute_force
 from tests.support import CLUSTER_LIKE, assert_same, frame, physical_plan, rows_of
@@ -50,6 +52,12 @@ def test_hot_keys_are_spread_over_tasks(spark, lopsided):
     assert tasks[7] >= 4 and tasks[None] >= 4
 
 
+def test_crowded_keys_are_told_from_the_rest(lopsided):
+    crowded = has_crowded_key(lopsided, "key")
+    assert set(rows_of(lopsided.where(crowded).select("key"))) == {(7,), (None,)}
+    assert lopsided.where(crowded.isNull()).isEmpty()
+
+
 def test_a_dimension_is_broadcast_only_while_it_is_small(spark):
     rows = spark.range(10)
     assert "Broadcast" in physical_plan(rows.join(broadcast_if_small(spark.range(50)), "id"))
@@ -162,6 +170,55 @@ def test_all_pairs_one_edit_apart_are_found_once(spark):
     ]
 
 
+def one_edit_pairs(spark, entries):
+    pairs = fuzzy.pairs_one_edit_apart(
+        frame(spark, entries, "key long, word string, city string"), "key", "word", ["city"]
+    )
+    return pairs.select(F.col("a.word").alias("first"), "b.word")
+
+
+def test_an_edit_is_found_at_every_place_of_short_and_long_texts(spark):
+    words = [ascii_uppercase[:length] for length in range(2, 15)]
+    expected = [
+        (word, word[:at] + new + word[at + 1 :]) for word in words for at in range(len(word)) for new in ("", "𠮷")
+    ]
+    entries = [(2 * city + side, pair[side], str(city)) for city, pair in enumerate(expected) for side in (0, 1)]
+    assert sorted(rows_of(one_edit_pairs(spark, entries))) == sorted(expected)
+
+
+def test_forms_that_match_nothing_are_never_shuffled(spark, written_plans):
+    draw = random.Random(0)
+    words = ["ANN LEE", "ANNE LEE", *("".join(draw.choices(ascii_uppercase, k=14)) for _ in range(40))]
+    pairs = one_edit_pairs(spark, [(key, word, "x") for key, word in enumerate(words)])
+    assert rows_of(pairs) == [("ANN LEE", "ANNE LEE")]
+    for plan in [*written_plans, physical_plan(pairs)]:
+        assert not re.search(r"Exchange(.*\n)+.*Generate .*\[place#", plan)
+    assert spark.read.parquet(*pairs.inputFiles()).count() < len(words)
+
+
+def test_texts_that_all_begin_alike_are_paired_in_many_tasks(spark):
+    numbers = set(random.Random(0).sample(range(100_000), 2_000))
+    words = sorted(f"CLINIC {number:05}" for number in numbers)
+    known = set(words)
+    changed = ((word, word[:at] + digit + word[at + 1 :]) for word in words for at in range(7, 12) for digit in digits)
+    pairs = one_edit_pairs(spark, [(key, word, "x") for key, word in enumerate(words)])
+    assert sorted(rows_of(pairs)) == sorted((word, other) for word, other in changed if word < other and other in known)
+    forms_by_task = [spark.read.parquet(path).count() for path in pairs.inputFiles() if "shared-forms" in path]
+    assert max(forms_by_task) < sum(forms_by_task) / 4
+
+
+def test_one_edit_pairs_with_nulls_empty_texts_and_repeated_keys(spark):
+    entries = [
+        (1, "ann", None), (2, "anne", None), (3, None, None), (None, "an", None),
+        (4, "", "x"), (5, "a", "x"),
+        (6, "lee", "y"), (6, "leen", "y"),
+        (7, "kim", "z"), (7, "kim", "z"), (8, "tim", "z"),
+    ]
+    assert sorted(rows_of(one_edit_pairs(spark, entries))) == [
+        ("", "a"), ("ann", "anne"), ("kim", "tim"), ("kim", "tim"), ("lee", "leen"), ("leen", "lee")
+    ]
+
+
 def test_texts_within_two_edits_are_matched_at_every_length(spark):
     draw = random.Random(0)
 
