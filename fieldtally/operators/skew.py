@@ -8,6 +8,8 @@ from fieldtally.session import shuffle_width
 
 # A key is crowded beyond this share of the rows that an even split gives one task.
 CROWDED_TASK_SHARE = 0.25
+# A partial result is about twice as wide as a row and is shuffled up to twice, so it pays from about this many rows.
+ROWS_PER_PARTIAL_RESULT = 3
 
 
 def has_crowded_key(rows: DataFrame, key: str) -> Column:
@@ -20,3 +22,23 @@ def has_crowded_key(rows: DataFrame, key: str) -> Column:
     # The largest count of the rollup is its grand total. An empty sample has none.
     (_, sampled), *largest = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(most + 1) or [(None, 0)]
     return hashed.isin([value for value, count in largest if count > max(1, sampled / most)])
+
+
+def split_for_regrouping(rows: DataFrame, key: str, *details: str) -> list[DataFrame]:
+    """Prepare ``rows`` to be grouped by ``key`` and ``details``, and then again by ``key`` and fewer of them.
+
+    The parts hold all rows and share no key, so group each by itself and stack the results.
+
+    Spark shuffles partial results for both groupings, which pays only where a task reads several rows of a group.
+    Otherwise the plain rows are shuffled by ``key``, once for both, except for those of the crowded keys.
+    Choosing between the two takes a pass over the named columns.
+    """
+    partial_results = rows.select(F.xxhash64(F.spark_partition_id(), key, *details).alias("group"))
+    size, groups = partial_results.agg(F.count("*"), F.approx_count_distinct("group")).first()
+    if size >= ROWS_PER_PARTIAL_RESULT * groups:
+        return [rows]
+
+    is_crowded = has_crowded_key(rows, key)
+    # A task then holds the results of both groupings at once, so it gets half as many keys.
+    gathered = rows.where(~is_crowded).repartition(2 * shuffle_width(rows.sparkSession), key)
+    return [gathered, rows.where(is_crowded)]

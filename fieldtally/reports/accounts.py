@@ -1,6 +1,6 @@
 """Who are the most valuable surgeon and hospital accounts?"""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from fieldtally.functions.dates import month_boundaries
 from fieldtally.functions.measures import percent, percent_to_tenth
 from fieldtally.functions.money import total, total_or_zero, whole_dollars
 from fieldtally.functions.text import fold, folded, has_text
+from fieldtally.operators.frames import stack
 from fieldtally.operators.joins import lookup_join
 from fieldtally.operators.ranking import rank_by_amount, top_by_amount, top_in_groups
+from fieldtally.operators.skew import split_for_regrouping
 from fieldtally.rules import REPORT_YEAR, TOP_ACCOUNTS
 from fieldtally.sources.scratch import materialize
 from fieldtally.warehouse.facts import one_row_per_record
@@ -117,8 +119,12 @@ def account_concentration(
 def relationship_summary(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Value, length, rank and percentile of every relationship between a company and a surgeon key."""
     keys = ["company_name", "surgeon_key"]
-    payments = with_calendar(with_company(facts, companies))
-    relationships = _by_payment_type(payments, keys).groupBy(*keys).agg(*_relationship_measures())
+    # A relationship has one row per type here, so its types need no distinct count.
+    measures = _relationship_measures(count_types=F.count)
+    relationships = stack(
+        _by_payment_type(with_calendar(with_company(part, companies)), keys).groupBy(*keys).agg(*measures)
+        for part in split_for_regrouping(facts, "surgeon_key", "company_key", "payment_type")
+    )
     return rank_by_amount(relationships, "total_paid", ["company_name"]).select(
         *relationships.columns,
         F.col("rank").alias("national_rank"),
@@ -190,12 +196,12 @@ def _by_payment_type(dated_payments: DataFrame, keys: Sequence[str]) -> DataFram
     )
 
 
-def _relationship_measures() -> list[Column]:
+def _relationship_measures(count_types: Callable[[str], Column] = F.count_distinct) -> list[Column]:
     first_day, last_day = F.min("first_day"), F.max("last_day")
     return [
         total("usd").alias("total_paid"),
         F.sum("payments").alias("payment_count"),
-        F.count_distinct("payment_type").alias("payment_type_count"),
+        count_types("payment_type").alias("payment_type_count"),
         F.max("largest").alias("largest_single_payment"),
         first_day.alias("first_payment_date"),
         last_day.alias("most_recent_payment"),

@@ -18,7 +18,7 @@ from fieldtally.operators.joins import broadcast_if_small, lookup_join
 from fieldtally.operators.ordering import number_rows, with_previous_row
 from fieldtally.operators.pagerank import bipartite_pagerank
 from fieldtally.operators.ranking import lower_median, rank_by_amount, top_by_amount, top_in_groups
-from fieldtally.operators.skew import has_crowded_key
+from fieldtally.operators.skew import has_crowded_key, split_for_regrouping
 from fieldtally.session import settings
 from tests import brute_force
 from tests.support import CLUSTER_LIKE, assert_same, frame, physical_plan, rows_of
@@ -58,6 +58,18 @@ def test_crowded_keys_are_told_from_the_rest(lopsided):
     assert lopsided.where(crowded.isNull()).isEmpty()
 
 
+def test_scattered_rows_are_gathered_by_key_except_for_crowded_keys(lopsided):
+    gathered, crowded = split_for_regrouping(lopsided, "key", "id")
+    assert_same(gathered.union(crowded), lopsided)
+    assert set(rows_of(crowded.select("key"))) == {(7,), (None,)}
+    assert "Exchange hashpartitioning(key" in physical_plan(gathered) and "Exchange" not in physical_plan(crowded)
+
+
+def test_rows_that_shrink_well_in_their_task_are_not_gathered(spark):
+    rows = spark.range(0, 24_000, numPartitions=4).withColumn("key", F.col("id") % 500)
+    assert split_for_regrouping(rows, "key") == [rows]
+
+
 def test_a_dimension_is_broadcast_only_while_it_is_small(spark):
     rows = spark.range(10)
     assert "Broadcast" in physical_plan(rows.join(broadcast_if_small(spark.range(50)), "id"))

@@ -9,6 +9,7 @@ import pytest
 from fieldtally.ingest.load import ingest_extracts
 from fieldtally.plans import ingest, reports
 from fieldtally.plans.warehouse import STAR, load_star_schema, partition_fact_by_year
+from fieldtally.reports.accounts import relationship_summary
 from fieldtally.reports.territories import quota_attainment
 from fieldtally.session import settings
 from fieldtally.sources.extracts import extracts_in_tables
@@ -64,6 +65,12 @@ def test_the_selections_of_a_surgeon_are_summed_without_a_shuffle(spark, sample_
     assert len(re.findall(r"FileScan .*fact_payments", written_plans[0])) == 1
 
 
+def test_scattered_payments_become_relationships_in_one_shuffle(spark, companies, written_plans):
+    facts = table_frame(spark, FACT_PAYMENTS, [fact(key, surgeon_key=key) for key in range(100)])
+    relationship_summary(facts, companies)
+    assert written_plans[0].count("Exchange hashpartitioning") == 1
+
+
 def test_a_load_writes_each_table_once_and_samples_nothing(spark, sample_dir, written_plans, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "sample", None)
     load_star_schema(spark, sample_dir)

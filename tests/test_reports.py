@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from fieldtally.plans import ingest, reports, staging
-from fieldtally.reports import dashboards, slices, trends
+from fieldtally.reports import accounts, dashboards, slices, trends
 from fieldtally.tables import FACT_PAYMENTS
 from tests.support import fact, frame, rows_of, table_frame
 
@@ -85,3 +85,30 @@ def test_sliced_pages_count_repeated_keys_and_keep_null_labels(spark, companies)
             ("payment_type", None, "Travel", usd, 2),
         ]
     )
+
+
+def test_relationships_of_crowded_null_and_repeated_keys(spark):
+    first, last = date(2023, 1, 31), date(2023, 2, 1)
+    rows = [
+        *(fact(key, "1", first, payment_type=f"Type {key // 2}") for key in range(2_000)),
+        fact(1, "10", first, surgeon_key=None),
+        fact(1, "10", first, surgeon_key=None),
+        fact(2, "5", last, surgeon_key=None, payment_type=None),
+        fact(3, "25", last, surgeon_key=2, company_key=50),
+        fact(4, day=last, surgeon_key=2, payment_usd=None),
+        fact(5, surgeon_key=3, payment_usd=None),
+        fact(6, surgeon_key=4, date_key=None),
+        fact(7, surgeon_key=4, company_key=None),
+    ]
+    namesakes = frame(spark, [(1, "Veltrana"), (50, "Veltrana")], "company_key long, company_name string")
+    summary = accounts.relationship_summary(table_frame(spark, FACT_PAYMENTS, rows), namesakes)
+    assert Counter(rows_of(summary)) == {
+        ("Veltrana", 1, 2_000, 2_000, 1_000, 1, first, first, 0, 1, 1.0): 1,
+        ("Veltrana", None, 25, 3, 1, 10, first, last, 1, 2, 1 / 3): 1,
+        ("Veltrana", 2, 25, 2, 1, 25, last, last, 0, 2, 1 / 3): 1,
+    }
+
+
+@pytest.mark.parametrize("rows", [[], [fact(1, date_key=None)], [fact(1, date_key=20230230)]])
+def test_there_are_no_relationships_without_dated_payments(spark, companies, rows):
+    assert accounts.relationship_summary(table_frame(spark, FACT_PAYMENTS, rows), companies).isEmpty()
